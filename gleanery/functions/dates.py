@@ -30,7 +30,17 @@ _FIELD_SHAPES = {
 
 def read_date(text: Column, date_format: str) -> Column:
     """The date that the whole of `text` spells in one format, or null."""
-    return F.when(matches(text, _shape(date_format)), F.try_to_date(text, date_format))
+    fits = matches(text, _shape(date_format))
+    numeric = re.fullmatch(r"(y{4}|MM?|dd?)([-./])(y{4}|MM?|dd?)\2(y{4}|MM?|dd?)", date_format)
+    if not numeric:
+        return F.when(fits, F.try_to_date(text, date_format))
+    # Reordering three numbers and casting them is several times faster than Spark's date parser.
+    separator = numeric[2]
+    leading = F.substring_index(text, separator, 2)
+    numbers = [F.substring_index(part, separator, side) for part, side in ((text, 1), (leading, -1), (text, -1))]
+    fields = {field[0]: number for field, number in zip(numeric.group(1, 3, 4), numbers)}
+    iso = F.concat_ws("-", fields["y"], fields["M"], fields["d"])
+    return F.when(text.contains(separator) & fits, iso.try_cast("date"))
 
 
 def parse_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -66,11 +76,16 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
-def utc_period(instant: Column | str, unit: str) -> Column:
-    """The first day of the UTC 'day', 'week', 'month', 'quarter' or 'year' of a timestamp."""
+def period_start(day: Column | str, unit: str) -> Column:
+    """The first day of the 'day', 'week', 'month', 'quarter' or 'year' that a date lies in."""
     if unit not in ("day", "week", "month", "quarter", "year"):
         raise ValueError(f"unknown calendar unit {unit!r}")
-    return utc_date(instant) if unit == "day" else F.trunc(utc_date(instant), unit)
+    return F.to_date(day) if unit == "day" else F.trunc(day, unit)
+
+
+def utc_period(instant: Column | str, unit: str) -> Column:
+    """The `period_start` of a timestamp's UTC day."""
+    return period_start(utc_date(instant), unit)
 
 
 def in_utc_quarter(instant: str, first_day: dt.date) -> Column:

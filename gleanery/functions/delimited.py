@@ -4,6 +4,7 @@ Spark's CSV reader takes one delimiter and one header per scan. A drop folder mi
 so here the delimiter is a column and one scan reads them all.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -16,7 +17,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Candidate delimiters; a tie goes to the earliest.
 DELIMITERS = [",", ";", "\t", "|"]
 
-_QUOTED = '(?:"(?:[^"]++|"")*+"?)?+'
+_QUOTED = '(?:"(?:[^"]+|"")*+"?)?+'
 
 
 def without_bom(content: Column) -> Column:
@@ -52,9 +53,14 @@ def first_record(content: Column, delimiter: Column) -> Column:
 
 def split_cells(record: Column, delimiter: Column) -> Column:
     """The cells of a record, without their leading spaces and their quoting."""
-    pattern = _pattern_for(delimiter, lambda d: f"[{d}] *+({_QUOTED}[^{d}]*+)")
-    cells = F.regexp_extract_all(F.concat(delimiter, record), pattern, 1)
-    return F.transform(cells, lambda c: F.when(c.startswith('"'), F.regexp_replace(c, r'\A"|"("?)', "$1")).otherwise(c))
+
+    def unquoted(cell: Column) -> Column:
+        return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(F.ltrim(cell))
+
+    pattern = _pattern_for(delimiter, lambda d: f"[{d}] *+({_QUOTED}[^{d}]*)")
+    around_quotes = F.regexp_extract_all(F.concat(delimiter, record), pattern, 1)
+    at_every_delimiter = F.split(record, _pattern_for(delimiter, re.escape))
+    return F.transform(F.when(record.contains('"'), around_quotes).otherwise(at_every_delimiter), unquoted)
 
 
 def ends_inside_quotes(text: Column, delimiter: Column) -> Column:
@@ -64,11 +70,12 @@ def ends_inside_quotes(text: Column, delimiter: Column) -> Column:
 
 
 def _cell(delimiter: str) -> str:
-    return rf" *+{_QUOTED}[^{delimiter}\r\n]*+"
+    return rf"(?> *{_QUOTED}[^{delimiter}\r\n]*)"
 
 
 def _record(delimiter: str) -> str:
-    return rf"(?=[^\r\n]){_cell(delimiter)}(?:[{delimiter}]{_cell(delimiter)})*+"
+    without_quotes = r'(?>[^"\r\n]+)(?!")'
+    return rf"{without_quotes}|(?=[^\r\n]){_cell(delimiter)}(?:[{delimiter}]{_cell(delimiter)})*+"
 
 
 def _pattern_for(delimiter: Column, pattern: Callable[[str], str]) -> Column:

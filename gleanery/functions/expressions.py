@@ -7,13 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row and hand it to `body`.
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value`, an expression or a column name, once per row and hand it to `body`.
 
     Spark does not share a subexpression between the branches of a CASE, so without this a
     regular expression feeding five branches would run five times.
     """
-    return F.transform(F.array(value), body)[0]
+    return body(F.col(value)) if isinstance(value, str) else F.transform(F.array(value), body)[0]
 
 
 def constant(value: list | dict, data_type: str) -> Column:

@@ -2,91 +2,88 @@
 
 Every scan consumes comments, scripts, styles and unwanted tags whole, so markup that only looks
 like a tag inside one of them is never reported. A tag cut off by the end of the page is dropped.
+
+Attributes are returned as a struct with one field per requested name. A field is null if the
+attribute is absent and '' if it has no value; of a repeated attribute the last counts.
 """
 
-from html.entities import html5
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import constant, holds, let
+from gleanery.functions.entities import decode_entities
+from gleanery.functions.expressions import holds, let
+from gleanery.functions.text import matches
 
-# The pieces below describe what follows a '<'.
-_TAG_END = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+>"""
-_MARKUP = "|".join(
-    [
-        r"!--(?:-?>|.*?(?:--!?>|\z))",
-        rf"script(?=[\s/>]){_TAG_END}.*?(?=</script[\s/>]|\z)",
-        rf"style(?=[\s/>]){_TAG_END}.*?(?=</style[\s/>]|\z)",
-        rf"/?[a-z]{_TAG_END}",
-        r"[!?/][^>]*+>",
-        r"[a-z!?/].*+",
-    ]
-)
-_TOKEN = rf"[^<]++|<(?:{_MARKUP})?"
-_ATTRIBUTE = r"""(?<=[\s/"'])([^\s/>][^\s/>=]*+)(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)["']?+)?+"""
+# These patterns describe what follows a '<'.
+_TAG_END = r"""(?:[^>=]+|="[^"]*"|=\s*+(?:"[^"]*"|'[^']*'|(?!["'])[^\s>]*))*+>"""
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
+_RAW_TEXT = "|".join(rf"{name}(?=[\s/>]){_TAG_END}.*?(?=</{name}[\s/>]|\z)" for name in ("script", "style"))
+_DECLARATION = "[!?/][^>]*>"
+_CUT_OFF = "[a-z!?/].*"
+_MARKUP = f"{_COMMENT}|{_RAW_TEXT}|/?[a-z]{_TAG_END}|{_DECLARATION}|{_CUT_OFF}"
 
-# Entities that browsers also accept without the closing semicolon, longest first.
-_BARE_ENTITIES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_TOKEN = f"[^<]+|<(?:{_MARKUP})?"
+_ATTRIBUTE = r"""(?<=[\s/"'])([^\s/>][^\s/>=]*)(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)["']?)?"""
+_REGULAR_TAG = r'\w+(?: [a-z-]+="[^"]*"(?<!="))*+ ?/?>'
 
 
-def start_tags(html: Column, *names: str) -> Column:
-    """The start tags with one of the names, in document order.
+def start_tags(html: Column, names: Sequence[str], attributes: Sequence[str]) -> Column:
+    """The start tags with one of the names, in document order: the attributes, plus the lower-cased `tag_name`."""
 
-    Each is a struct of its lower-cased `name` and `attrs`, a map from lower-cased attribute names
-    to decoded values. An attribute without a value maps to '', and the last repeat counts.
-    """
-    wanted = rf"(?:{'|'.join(names)})(?=[\s/>]){_TAG_END}"
-    return F.transform(_scan(html, wanted), _parse_tag)
+    def parse(tag: Column) -> Column:
+        return _attributes(tag, attributes, tag_name=F.lower(F.regexp_extract(tag, r"\A[^\s/>]+", 0)))
+
+    return F.transform(_scan(html, _opening(f"(?:{'|'.join(names)})")), parse)
 
 
-def list_items(html: Column, name: str) -> Column:
-    """The elements of a kind that does not nest, such as li or tr, as structs of `attrs` and `html`.
+def list_items(html: Column, name: str, css_class: str) -> Column:
+    """The inner HTML of each element with that class, for a kind that does not nest, such as li or tr.
 
     An element ends at its end tag, at the next start tag of its kind or at the end of the page.
     """
-    opening = rf"{name}(?=[\s/>]){_TAG_END}"
 
-    def parse(element: Column) -> Column:
-        tag, inner = (F.regexp_extract(element, rf"(?is)\A({opening})(.*)", group) for group in (1, 2))
-        return F.struct(let(tag, _attributes).alias("attrs"), inner.alias("html"))
+    def part(element: Column, group: int) -> Column:
+        return F.regexp_extract(element, rf"(?is)\A({_opening(name)})(.*)", group)
 
-    return F.transform(_scan(html, rf"{opening}(?:(?!</?{name}[\s/>])(?:{_TOKEN}))*+"), parse)
+    elements = _scan(html, rf"{_opening(name)}(?:(?!</?{name}[\s/>])(?:{_TOKEN}))*+")
+    wanted = F.filter(elements, lambda element: has_word(_attributes(part(element, 1), ["class"])["class"], css_class))
+    return F.transform(wanted, lambda element: part(element, 2))
 
 
-def first_element(html: Column, name: str, css_class: str) -> Column:
-    """The first element with that name and class as a struct of `attrs` and `text`, or null.
+def first_element(html: Column, name: str, css_class: str, attributes: Sequence[str] = ()) -> Column:
+    """The first element with that name and class, or null: the attributes, plus its `text`.
 
     The text includes that of nested elements and runs to the matching end tag or the end of `html`.
     """
 
     def opens(token: Column) -> Column:
-        return token.rlike(rf"(?i)\A<{name}(?=[\s/>]){_TAG_END}")
+        return token.rlike(rf"(?i)\A<{_opening(name)}")
 
-    def read_text(state: Column, token: Column) -> Column:
+    def as_start(token: Column, index: Column) -> Column:
+        return F.when(opens(token), _attributes(F.substr(token, F.lit(2)), ["class", *attributes], body=index + 2))
+
+    def reading(depth: Column, text: Column) -> Column:
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    def read(state: Column, token: Column) -> Column:
         depth, text = state["depth"], state["text"]
         return (
             F.when(depth == 0, state)
-            .when(~token.rlike(r"(?s)\A<."), reading(depth, F.concat(text, decode_entities(token))))
+            .when(~token.startswith("<") | (token == "<"), reading(depth, F.concat(text, decode_entities(token))))
             .when(opens(token), reading(depth + 1, text))
             .when(token.rlike(rf"(?i)\A</{name}[\s/>]"), reading(depth - 1, text))
             .otherwise(state)
         )
 
-    def reading(depth: Column, text: Column) -> Column:
-        return F.struct(depth.alias("depth"), text.alias("text"))
-
     def find(tokens: Column) -> Column:
-        def opened(token: Column, index: Column) -> Column:
-            return F.when(opens(token), F.struct((index + 2).alias("body"), _attributes(token).alias("attrs")))
-
-        def element(start: Column) -> Column:
-            body = F.slice(tokens, start["body"], F.size(tokens))
-            text = F.aggregate(body, reading(F.lit(1), F.lit("")), read_text)["text"]
-            return F.struct(start["attrs"].alias("attrs"), text.alias("text"))
+        def with_text(start: Column) -> Column:
+            text = F.aggregate(F.slice(tokens, start["body"], F.size(tokens)), reading(F.lit(1), F.lit("")), read)
+            return F.struct(*[start[key].alias(key) for key in attributes], text["text"].alias("text"))
 
-        starts = F.filter(F.transform(tokens, opened), lambda start: has_word(start["attrs"]["class"], css_class))
-        return F.get(F.transform(F.slice(starts, 1, 1), element), 0)
+        starts = F.filter(F.transform(tokens, as_start), lambda start: has_word(start["class"], css_class))
+        return F.get(F.transform(F.slice(starts, 1, 1), with_text), 0)
 
     return let(F.regexp_extract_all(html, F.lit(f"(?is){_TOKEN}"), 0), find)
 
@@ -96,62 +93,37 @@ def has_word(value: Column, word: str) -> Column:
     return holds(value.rlike(rf"(?<!\S)\Q{word}\E(?!\S)"))
 
 
-def decode_entities(text: Column, in_attribute: bool = False) -> Column:
-    """Replace named and numeric entities by their characters, as a browser does.
-
-    In an attribute, a name without its semicolon is left alone before '=' or a letter, which
-    keeps query strings such as '?a=1&copy=2' intact.
-    """
-    # Map lookups are linear, so the everyday entities go first.
-    names = sorted(html5, key=lambda name: name.rstrip(";") not in html5)
-    characters = constant({f"&{name}": html5[name] for name in names}, "map<string,string>")
-    bare = "[A-Za-z0-9]++(?!=)" if in_attribute else "|".join(_BARE_ENTITIES)
-    entity = rf"&(?:#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++;|{bare})?"
-
-    def decode(piece: Column) -> Column:
-        return (
-            F.when(piece.startswith("&#"), _numeric_entity(piece))
-            .when(piece.startswith("&"), F.coalesce(characters[piece], piece))
-            .otherwise(piece)
-        )
-
-    pieces = F.regexp_extract_all(text, F.lit(f"[^&]++|{entity}"), 0)
-    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
+def _opening(name: str) -> str:
+    return rf"{name}(?=[\s/>]){_TAG_END}"
 
 
 def _scan(html: Column, wanted: str) -> Column:
     return F.array_remove(F.regexp_extract_all(html, F.lit(f"(?is)<(?:({wanted})|{_MARKUP})"), 1), "")
 
 
-def _parse_tag(tag: Column) -> Column:
-    return F.struct(F.lower(F.regexp_extract(tag, r"\A[^\s/>]+", 0)).alias("name"), _attributes(tag).alias("attrs"))
-
+def _attributes(tag: Column, names: Sequence[str], **more: Column) -> Column:
+    def values(regular: Column) -> Column:
+        def value(marker: Column) -> Column:
+            rest = F.call_function("substring_index", regular, marker, F.lit(-1))
+            return F.when(regular.contains(marker), F.substring_index(rest, '"', 1))
 
-def _attributes(tag: Column) -> Column:
-    def to_map(found: Column) -> Column:
-        names, values = found[0], found[1]
+        return F.transform(F.array(*[F.lit(f' {name}="') for name in names]), value)
 
-        def value_of(name: Column) -> Column:
-            return F.element_at(values, F.array_position(names, name).cast("int"))
+    def as_struct(found: Column) -> Column:
+        fields = {**{name: found[at] for at, name in enumerate(names)}, **more}
+        return F.struct(*[field.alias(name) for name, field in fields.items()])
 
-        return let(F.array_distinct(names), lambda keys: F.map_from_arrays(keys, F.transform(keys, value_of)))
+    raw = let(let(tag, _in_regular_form), values)
+    return let(F.transform(raw, lambda value: decode_entities(value, in_attribute=True)), as_struct)
 
-    names = F.regexp_extract_all(F.lower(tag), F.lit(_ATTRIBUTE), 1)
-    values = F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 2), lambda v: decode_entities(v, True))
-    return let(F.array(F.reverse(names), F.reverse(values)), to_map)
 
+def _in_regular_form(tag: Column) -> Column:
+    """The tag with every attribute written as ` name="value"`, so that plain text search finds it. Most already are."""
 
-def _numeric_entity(entity: Column) -> Column:
-    decimal = F.regexp_extract(entity, r"\A&#0*([0-9]{1,7});?\z", 1)
-    hexadecimal = F.conv(F.regexp_extract(entity, r"\A&#[xX]0*(\w{1,6});?\z", 1), 16, 10)
-    # Browsers read the codes of the C1 control characters as Windows-1252.
-    controls = bytes(range(0x80, 0xA0))
-    printable = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in controls)
+    def written(name: Column, value: Column) -> Column:
+        escaped = F.regexp_replace(F.replace(value, F.lit('"'), F.lit("&quot;")), r"( [^ &]+)=\z", "$1&#61;")
+        return F.concat(F.lit(" "), name, F.lit('="'), escaped, F.lit('"'))
 
-    def character(code: Column) -> Column:
-        utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
-        exists = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        decoded = F.translate(F.decode(utf32, "UTF-32"), controls.decode("latin-1"), printable)
-        return F.when(exists, decoded).otherwise("\N{REPLACEMENT CHARACTER}")
-
-    return let(F.when(decimal != "", decimal).otherwise(hexadecimal).try_cast("int"), character)
+    names = F.regexp_extract_all(F.lower(tag), F.lit(_ATTRIBUTE), 1)
+    values = F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 2)
+    return F.when(matches(tag, _REGULAR_TAG), tag).otherwise(F.array_join(F.zip_with(names, values, written), ""))

@@ -5,26 +5,27 @@ from collections.abc import Mapping
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import constant, first_where, holds, let
-
-# The kinds of value each supported schema type accepts. Booleans pass as the numbers 1 and 0.
-_ACCEPTED_KINDS = {
-    "object": ["dict"],
-    "array": ["list"],
-    "string": ["str"],
-    "number": ["int", "float", "bool"],
-    "boolean": ["bool"],
+from gleanery.functions.expressions import constant, first_where, let
+
+# For the first three letters of each Spark type that JSON parses to: the JSON type, and its name in messages.
+_KINDS = {
+    "STR": ("string", "str"),
+    "BIG": ("number", "int"),
+    "DEC": ("number", "float"),
+    "DOU": ("number", "float"),
+    "BOO": ("boolean", "bool"),
+    "ARR": ("array", "list"),
+    "OBJ": ("object", "dict"),
+    "VOI": ("null", "NoneType"),
 }
 
-# The JSON type of each kind of value.
-_JSON_TYPES = {
-    "str": "string",
-    "int": "number",
-    "float": "number",
-    "bool": "boolean",
-    "list": "array",
-    "dict": "object",
-    "NoneType": "null",
+# The JSON types that each supported schema type accepts. Booleans pass as the numbers 1 and 0.
+_ACCEPTED = {
+    "object": ["object"],
+    "array": ["array"],
+    "string": ["string"],
+    "number": ["number", "boolean"],
+    "boolean": ["boolean"],
 }
 
 
@@ -35,7 +36,7 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 def object_span(text: Column | str) -> Column:
     """The text from its first '{' through its last '}', or null."""
-    return let(F.regexp_extract(text, r"(?s)\A[^{]*+(\{.*\})", 1), lambda span: F.when(span != "", span))
+    return let(F.regexp_extract(text, r"(?s)\A(?>[^{]*)(\{.*\})", 1), lambda span: F.when(span != "", span))
 
 
 def parse_strict(json_text: Column) -> Column:
@@ -44,12 +45,17 @@ def parse_strict(json_text: Column) -> Column:
     # of a wrapping array proves that the first element used up the whole text.
     seal = F.xxhash64(json_text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return let(wrapped, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, _child(pair, "[0]")))
+
+    def unwrap(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return let(wrapped, unwrap)
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array', 'object' or 'null'."""
-    return constant(_JSON_TYPES, "map<string,string>")[_kind(value)]
+    types = constant({prefix: kind[0] for prefix, kind in _KINDS.items()}, "map<string,string>")
+    return types[F.schema_of_variant(value).substr(1, 3)]
 
 
 def first_violation(value: Column, schema: Mapping) -> Column:
@@ -68,67 +74,56 @@ def typed(value: Column, schema: Mapping) -> Column:
 
 
 def _violation(value: Column, schema: Mapping, path: Column) -> Column:
-    def property_violation(key: str, subschema: Mapping) -> Column:
-        where = F.concat(path, F.lit(f".{key}"))
-        return let(_member(value, key), lambda member: F.when(_present(member), _violation(member, subschema, where)))
-
-    def item_violation(item: Column, index: Column) -> Column:
+    expected = schema.get("type")
+    if expected not in (None, *_ACCEPTED):
+        raise ValueError(f"unsupported schema type {expected!r}; use one of {', '.join(_ACCEPTED)}")
+    if expected is None:
+        no_problem = F.lit(None).cast("string")
+        return F.coalesce(_in_object(value, schema, path, no_problem), _in_array(value, schema, path, no_problem))
+    mismatch = F.concat(path, F.lit(f": expected {expected}, got "), _kind_name(value))
+    if expected in ("object", "array"):
+        return (_in_object if expected == "object" else _in_array)(value, schema, path, mismatch)
+    return F.when(~json_type(value).isin(_ACCEPTED[expected]), mismatch)
+
+
+def _in_object(value: Column, schema: Mapping, path: Column, if_no_object: Column) -> Column:
+    required, properties = schema.get("required", ()), schema.get("properties", {})
+
+    def check(members: Column) -> Column:
+        problems = [F.when(members.isNull(), if_no_object)]
+        for key in required:
+            absent = members.isNotNull() & ~_present(members[key])
+            problems.append(F.when(absent, F.concat(path, F.lit(f".{key}: required field is missing/null"))))
+        for key, subschema in properties.items():
+            inner = _violation(members[key], subschema, F.concat(path, F.lit(f".{key}")))
+            problems.append(F.when(_present(members[key]), inner))
+        return F.coalesce(*problems)
+
+    return let(F.try_variant_get(value, "$", "map<string,variant>"), check)
+
+
+def _in_array(value: Column, schema: Mapping, path: Column, if_no_array: Column) -> Column:
+    def check_item(item: Column, index: Column) -> Column:
         return _violation(item, schema["items"], F.format_string("%s[%d]", path, index))
 
-    def absence(key: str) -> Column:
-        return F.when(~_present(_member(value, key)), F.concat(path, F.lit(f".{key}: required field is missing/null")))
-
-    checks = [absence(key) for key in schema.get("required", ())]
-    if "type" in schema:
-        checks.insert(0, _type_violation(value, schema["type"], path))
-    else:
-        checks = [F.when(_kind(value) == "dict", check) for check in checks]
-    checks += [property_violation(key, subschema) for key, subschema in schema.get("properties", {}).items()]
-    if "items" in schema:
-        items = F.try_variant_get(value, "$", "array<variant>")
-        checks.append(first_where(F.transform(items, item_violation), lambda problem: problem.isNotNull()))
-    return F.coalesce(*checks, F.lit(None).cast("string"))
-
-
-def _type_violation(value: Column, expected: object, path: Column) -> Column:
-    if not isinstance(expected, str) or expected not in _ACCEPTED_KINDS:
-        raise ValueError(f"unsupported schema type {expected!r}; use one of {', '.join(_ACCEPTED_KINDS)}")
-    message = F.lit(f": expected {expected}, got ")
-    return let(_kind(value), lambda kind: F.when(~kind.isin(_ACCEPTED_KINDS[expected]), F.concat(path, message, kind)))
-
-
-def _kind(value: Column) -> Column:
-    # The kind of value behind each Spark type, by the first three letters of the type's name.
-    kinds = {
-        "STR": "str",
-        "BIG": "int",
-        "DEC": "float",
-        "DOU": "float",
-        "OBJ": "dict",
-        "ARR": "list",
-        "BOO": "bool",
-        "VOI": "NoneType",
-    }
-
-    def name(spark_type: Column) -> Column:
-        beyond_bigint = spark_type.endswith(",0)") & spark_type.rlike(r"\ADECIMAL\((19|[23][0-9]),")
-        return F.when(beyond_bigint, "int").otherwise(constant(kinds, "map<string,string>")[spark_type.substr(1, 3)])
-
-    return let(F.schema_of_variant(value), name)
-
+    def check(items: Column) -> Column:
+        problem = F.when(items.isNull(), if_no_array)
+        if "items" not in schema:
+            return problem
+        return problem.otherwise(first_where(F.transform(items, check_item), F.isnotnull))
 
-def _member(value: Column, key: str) -> Column:
-    if '"' in key and "'" in key:
-        raise ValueError(f"a schema key cannot hold both kinds of quotes: {key}")
-    return _child(value, f"['{key}']" if '"' in key else f'["{key}"]')
+    return let(F.try_variant_get(value, "$", "array<variant>"), check)
 
 
-def _child(value: Column, step: str) -> Column:
-    return F.try_variant_get(value, f"${step}", "variant")
+def _kind_name(value: Column) -> Column:
+    spark_type = F.schema_of_variant(value)
+    names = constant({prefix: kind[1] for prefix, kind in _KINDS.items()}, "map<string,string>")
+    beyond_bigint = spark_type.rlike(r"\ADECIMAL\((19|[23][0-9]),0\)")
+    return F.when(beyond_bigint, "int").otherwise(names[spark_type.substr(1, 3)])
 
 
 def _present(value: Column) -> Column:
-    return holds(value.isNotNull() & ~F.is_variant_null(value))
+    return value.isNotNull() & ~F.is_variant_null(value)
 
 
 def _spark_type(schema: Mapping) -> str:

@@ -4,12 +4,15 @@ Spark silently shortens the fraction of a decimal result that needs more than 38
 functions here split their operands so that no intermediate value does.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import let
 from gleanery.functions.numbers import MAGNITUDE_LIMIT
 
+RATE = "decimal(12,6)"
 PRICE = "decimal(24,2)"
 TOTAL = "decimal(38,2)"
 
@@ -59,7 +62,38 @@ def sum_of_products(items: Column, left: str, right: str) -> Column:
 
     Null if the array is null or empty, or if any factor is missing or not usable.
     """
+    exact = F.coalesce(_sum_in_integers(items, left, right), _sum_in_decimals(items, left, right))
+    return F.when(F.array_size(items) > 0, exact)
+
+
+def decimal_text(number: Column) -> Column:
+    """A decimal without trailing zeros but with at least one decimal place: 410.0, 38.5."""
+    return F.regexp_replace(number.cast("string"), r"(?<!\.)0+\z", "")
+
+
+def double_text(number: Column) -> Column:
+    """A usable double in its shortest form, like `decimal_text` and never with an exponent."""
+    text = number.cast("string")
+    zeros = F.repeat(F.lit("0"), F.substring_index(text, "E-", -1).try_cast("int") - 1)
+    digits = F.regexp_replace(text, r"\A-|\.|0?E.*", "")
+    tiny = F.concat(F.when(number < 0, "-0.").otherwise("0."), zeros, digits)
+    return F.when(text.contains("E-"), tiny).when(text.contains("E"), decimal_text(as_decimal(number))).otherwise(text)
+
+
+def _sum_in_integers(items: Column, left: str, right: str) -> Column:
+    """The quick way for everyday factors with up to four decimals; null where it would not be exact."""
+
+    def scaled(number: Column) -> Column:
+        units = F.rint(number * 1e4)
+        return F.when((F.abs(number) < 1e10) & (units / 1e4 == number), units).cast("bigint")
 
+    def add(total: Column, item: Column) -> Column:
+        return F.try_add(total, F.try_multiply(scaled(item[left]), scaled(item[right])))
+
+    return (F.aggregate(items, F.lit(0).cast("bigint"), add) * F.lit(Decimal("0.00000001"))).cast(TOTAL)
+
+
+def _sum_in_decimals(items: Column, left: str, right: str) -> Column:
     def running(whole: Column, fraction: Column) -> Column:
         return F.struct(whole.cast("decimal(36,0)").alias("whole"), fraction.cast("decimal(37,30)").alias("fraction"))
 
@@ -82,21 +116,7 @@ def sum_of_products(items: Column, left: str, right: str) -> Column:
         return (total["whole"] - near + F.round(near + total["fraction"], 2)).cast(TOTAL)
 
     pairs = F.transform(items, lambda item: F.array(_split(item[left]), _split(item[right])))
-    return F.when(F.array_size(items) > 0, F.aggregate(pairs, running(F.lit(0), F.lit(0)), add, to_cents))
-
-
-def decimal_text(number: Column) -> Column:
-    """A decimal without trailing zeros but with at least one decimal place: 410.0, 38.5."""
-    return F.regexp_replace(number.cast("string"), r"(?<!\.)0+\z", "")
-
-
-def double_text(number: Column) -> Column:
-    """A usable double in its shortest form, like `decimal_text` and never with an exponent."""
-    text = number.cast("string")
-    zeros = F.repeat(F.lit("0"), F.substring_index(text, "E-", -1).try_cast("int") - 1)
-    digits = F.regexp_replace(text, r"\A-|\.|0?E.*", "")
-    tiny = F.concat(F.when(number < 0, "-0.").otherwise("0."), zeros, digits)
-    return F.when(text.contains("E-"), tiny).when(text.contains("E"), decimal_text(as_decimal(number))).otherwise(text)
+    return F.aggregate(pairs, running(F.lit(0), F.lit(0)), add, to_cents)
 
 
 def _split(number: Column) -> Column:

@@ -28,7 +28,10 @@ def parse_whole_number(text: Column | str) -> Column:
         whole = (F.abs(value) < MAGNITUDE_LIMIT) & (value == F.rint(value)) & ~too_long & ~underflow
         return F.when(whole, value.try_cast("bigint"))
 
-    return let(strip(text), lambda n: F.when(matches(n, "[0-9]{1,15}"), n.try_cast("bigint")).otherwise(any_notation(n)))
+    def parse(cell: Column) -> Column:
+        return F.when(matches(cell, "[0-9]{1,15}"), cell.try_cast("bigint")).otherwise(let(strip(cell), any_notation))
+
+    return let(text, parse)
 
 
 def parse_number(text: Column | str) -> Column:
@@ -44,7 +47,7 @@ def parse_amount(text: Column | str) -> Column:
     """
 
     def with_decimal_point(digits: Column) -> Column:
-        comma_is_decimal = digits.rlike(r",[0-9]{1,2}\z|\.[^.,]*+,[^.]*+\z")
+        comma_is_decimal = digits.contains(",") & digits.rlike(r",[0-9]{1,2}\z|\.[^.,]*+,[^.]*+\z")
         return F.when(comma_is_decimal, F.translate(digits, ",.", ".")).otherwise(F.replace(digits, F.lit(",")))
 
     return let(let(F.regexp_replace(text, "[^0-9.,-]+", ""), with_decimal_point), _to_cents)

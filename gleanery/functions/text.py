@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from gleanery.functions.expressions import constant, let
 
 SPACE = r"\p{IsWhite_Space}"
+# The characters that SPACE matches: Unicode's separators and six control characters.
+_SPACES = "\t\n\v\f\r\x85" + "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c).startswith("Z"))
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
@@ -19,12 +21,18 @@ def or_empty(text: Column | str) -> Column:
 
 def tidy(text: Column | str) -> Column:
     """Collapse each run of white space into one space and trim the ends; null becomes ''."""
-    return F.trim(F.regexp_replace(or_empty(text), f"{SPACE}+", " "))
+
+    def collapse(cell: Column) -> Column:
+        # Most cells are printable ASCII with single spaces, which is far cheaper to test than to rewrite.
+        plain = matches(cell, "[ -~]*") & ~cell.contains("  ")
+        return F.trim(F.when(plain, cell).otherwise(F.regexp_replace(or_empty(cell), f"{SPACE}+", " ")))
+
+    return let(text, collapse)
 
 
 def strip(text: Column | str) -> Column:
     """Remove white space from both ends and leave the inside alone."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -54,8 +62,8 @@ def match_key(text: Column | str) -> Column:
 
     'Việt Nam', 'VIET-NAM' and ' viet nam. ' all give 'viet nam'. Null gives ''.
     """
-    folded = let(or_empty(text), lambda t: F.when(F.octet_length(t) == F.length(t), t).otherwise(_to_ascii(t)))
-    return F.trim(F.regexp_replace(F.lower(folded), "[^a-z0-9]+", " "))
+    folded = let(text, lambda cell: F.when(F.octet_length(cell) == F.length(cell), cell).otherwise(_to_ascii(cell)))
+    return F.trim(F.regexp_replace(F.lower(or_empty(folded)), "[^a-z0-9]+", " "))
 
 
 def _to_ascii(text: Column) -> Column:

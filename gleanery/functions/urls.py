@@ -36,8 +36,12 @@ def without_fragment(url: Column | str) -> Column:
 
 def percent_decode(text: Column | str) -> Column:
     """Decode %XX sequences as UTF-8. Plus signs and stray percent signs stay as they are."""
-    protected = F.replace(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(protected)
+
+    def decode(encoded: Column) -> Column:
+        protected = F.replace(F.regexp_replace(encoded, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+        return F.when(encoded.contains("%"), F.url_decode(protected)).otherwise(encoded)
+
+    return let(text, decode)
 
 
 def resolve_url(base: Column, href: Column) -> Column:

@@ -2,18 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery import settings
 from gleanery.operators.staging import checkpoint, checkpoint_with, scanned_bytes
 
-BROADCAST_BYTES = "spark.gleanery.broadcastBytes"
-HOT_KEY_ROWS = "spark.gleanery.hotKeyRows"
-_DEFAULTS = {BROADCAST_BYTES: 128 * 2**20, HOT_KEY_ROWS: 1_000_000}
-
-# How much larger than its compressed files a table is allowed to be in memory.
-_EXPANSION = 16
-
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
@@ -34,14 +28,15 @@ def lookup_join(
 def measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The lookup, and whether it is small enough to be copied to every executor.
 
-    If the size of its files does not settle that, it is checkpointed and weighed on the way.
+    A lookup is no larger than the stored data it is filtered or aggregated from. Where that bound is
+    not enough, the lookup is checkpointed and its own size decides.
     """
-    limit = _setting(lookup.sparkSession, BROADCAST_BYTES)
-    on_disk = scanned_bytes(lookup)
-    if on_disk is not None and on_disk * _EXPANSION < limit:
+    limit = settings.BROADCAST_BYTES.get(lookup.sparkSession)
+    bound = scanned_bytes(lookup)
+    if bound is not None and bound < limit:
         return lookup, True
-    saved, seen = checkpoint_with(lookup, size=F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
-    return saved, (seen["size"] or 0) < limit
+    saved = checkpoint(lookup)
+    return saved, scanned_bytes(saved) < limit
 
 
 def asof_join(
@@ -63,21 +58,20 @@ def asof_join(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
-    per_task = _setting(rows.sparkSession, HOT_KEY_ROWS)
+    per_task = settings.HOT_KEY_ROWS.get(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     parts_needed = rows.groupBy(key_hash.alias("_key")).agg(F.ceil(F.count("*") / per_task).alias("_parts"))
-    # Sixteen bytes for every `per_task` rows at most: 16 MB for a trillion rows.
-    hot = F.broadcast(checkpoint(parts_needed.where("_parts > 1")))
+    hot, seen = checkpoint_with(parts_needed.where("_parts > 1"), keys=F.count("*"))
+    if not seen["keys"]:
+        return rows.join(lookup.hint("merge"), keys, how)
+    # At most sixteen bytes for every `per_task` rows: 80 MB for a trillion rows.
+    hot = F.broadcast(hot)
     parts = F.coalesce("_parts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, key_hash == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_parts")
 
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     scattered = salted(rows, F.pmod(F.xxhash64(*spread_by), parts))
     replicated = salted(lookup.withColumns(same_types), F.explode(F.sequence(F.lit(0), parts - 1)))
     return scattered.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))

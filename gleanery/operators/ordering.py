@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from gleanery import settings
 from gleanery.functions.expressions import constant
 from gleanery.operators.staging import checkpoint_with, task_count
 
-MIN_SLICE_ROWS = "spark.gleanery.minSliceRows"
 _SAMPLES_PER_SLICE = 40
 
 
@@ -95,13 +95,13 @@ def _slice(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Column, in
     """The checkpointed rows with their `_slice`, the array of cuts, and the number of slices."""
     spark = rows.sparkSession
     rows, seen = checkpoint_with(rows, size=F.count("*"))
-    wanted = min(task_count(spark), math.ceil(seen["size"] / int(spark.conf.get(MIN_SLICE_ROWS, "20000"))))
+    wanted = min(task_count(spark), math.ceil(seen["size"] / settings.MIN_SLICE_ROWS.get(spark)))
     key = F.struct(*order)
     picked = []
     if wanted > 1:
-        sample_size = wanted * _SAMPLES_PER_SLICE
-        sampled = rows.select(*order).sample(min(1.0, sample_size / seen["size"]), seed=0)
-        sample = sampled.orderBy(*order).limit(2 * sample_size).select(F.to_json(key)).collect()
+        fraction = min(1.0, wanted * _SAMPLES_PER_SLICE / seen["size"])
+        sample = rows.sample(fraction, seed=0).select(F.to_json(key), *order).collect()
+        sample.sort(key=lambda row: [(value is not None, value) for value in row[1:]])
         picked = [sample[len(sample) * index // wanted][0] for index in range(1, wanted) if sample]
     cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(picked)}]"), ArrayType(rows.select(*order).schema)))
     # Binary search for the number of cuts at or before the row.

@@ -7,12 +7,13 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import gleanery
 from gleanery.operators.staging import task_count
+from gleanery.sources.store import TableStore
 
 _ROWS_PER_BATCH = 256
 
@@ -20,6 +21,15 @@ _ROWS_PER_BATCH = 256
 cloudpickle.register_pickle_by_value(gleanery)
 
 
+def in_waves(rows: DataFrame, wave: Column) -> Iterator[DataFrame]:
+    """The rows of each `wave` number in turn, at least once. They are stored once, so a wave reads only its own."""
+    plan = TableStore(rows.sparkSession)
+    with plan.publish() as run:
+        run.append("waves", rows, partition_by=wave)
+    for number in sorted(map(int, plan.partitions("waves"))) or [0]:
+        yield plan.read("waves", [number])
+
+
 def call_per_row(
     rows: DataFrame, call: Callable[[dict], Iterable[dict]], schema: str, threads: int, tasks: int | None = None
 ) -> DataFrame:

@@ -5,9 +5,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.sources.storage import checkpoint_root
+from gleanery.sources.storage import Folder, checkpoint_root
 
-_SPLIT_BYTES = 128 * 2**20
+_SMALL_INPUT_BYTES = 2**30
+_WORTH_A_TASK_BYTES = 96 * 2**10
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -35,22 +36,31 @@ def pin(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input that is too small to be read in one split per core.
+    """Share a small input out over the cores before CPU-heavy parsing, by `keys` that identify a row.
 
-    For use before CPU-heavy parsing. Larger inputs are returned as they are, without a shuffle.
+    A small table is often a single row group, which one task would parse alone. From 1 GB on, the
+    input is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = scanned_bytes(rows)
-    return rows.repartition(cores, *keys) if size is not None and size < cores * _SPLIT_BYTES else rows
+    if size is None or not 2 * _WORTH_A_TASK_BYTES <= size < _SMALL_INPUT_BYTES:
+        return rows
+    return rows.repartition(min(cores, size // _WORTH_A_TASK_BYTES), *keys)
 
 
 def scanned_bytes(rows: DataFrame) -> int | None:
-    """The total size of the files and literal rows behind a DataFrame; None if it has other sources."""
+    """The stored size of all files, checkpoints and literal rows behind a DataFrame; None if it has other sources."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sources = [leaves.apply(index) for index in range(leaves.size())]
-    if any(source.nodeName() not in ("LogicalRelation", "LocalRelation") for source in sources):
-        return None
-    return sum(int(source.stats().sizeInBytes()) for source in sources)
+    sizes = {}
+    for source in (leaves.apply(index) for index in range(leaves.size())):
+        if source.nodeName() in ("LogicalRelation", "LocalRelation"):
+            sizes[len(sizes)] = int(source.stats().sizeInBytes())
+        elif source.nodeName() == "LogicalRDD" and source.rdd().getCheckpointFile().isDefined():
+            path = source.rdd().getCheckpointFile().get()
+            sizes[path] = Folder(rows.sparkSession, path).size()
+        else:
+            return None
+    return sum(sizes.values())
 
 
 def task_count(spark: SparkSession) -> int:

@@ -1,6 +1,9 @@
 """Reading the stored answers of language models, and comparing the models by them."""
 
+import json
 from collections.abc import Mapping
+from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +38,9 @@ def check(answers: DataFrame, schema: Mapping = INVOICE_SCHEMA) -> DataFrame:
 
     Sets `error` to the first violation, and adds `valid` and, for valid answers, the typed `record`.
     """
-    violation = json_values.first_violation(F.col("answer"), schema)
-    judged = answers.withColumn("error", F.coalesce("error", violation)).withColumn("valid", F.isnull("error"))
-    record = F.when(F.col("valid"), json_values.typed(F.col("answer"), schema))
-    return pin(judged.withColumn("record", record).drop("answer"), "valid")
+    error, record = _schema_columns(json.dumps(schema))
+    judged = answers.withColumn("error", error).withColumns({"valid": F.isnull("error"), "record": record})
+    return pin(judged.drop("answer"), "valid")
 
 
 def once_each(responses: DataFrame, *columns: str | Column) -> DataFrame:
@@ -64,11 +66,9 @@ def key_drift(responses: DataFrame) -> DataFrame:
 def failure_causes(responses: DataFrame) -> DataFrame:
     """Per model, how often its answers pass ('ok') or fail for each cause, with the earliest example."""
     cause = F.coalesce(F.regexp_replace("error", r"\[\d+\]", "[]"), F.lit("ok")).alias("cause")
-    causes = checkpoint(
-        once_each(check(parse(responses)), "model", "responded_at", cause)
-        .groupBy("model", "cause")
-        .agg(F.count("*").alias("responses"), F.min(F.struct(*ANSWER_ORDER))["response_id"].alias("example_response_id"))
-    )
+    example = F.min_by("response_id", F.struct(*ANSWER_ORDER)).alias("example_response_id")
+    judged = once_each(check(parse(responses)), "model", "responded_at", cause)
+    causes = checkpoint(judged.groupBy("model", "cause").agg(F.count("*").alias("responses"), example))
     shares = _with_share(causes, causes.groupBy("model").agg(F.sum("responses").alias("total")), ["model"], "cause")
     return shares.select("model", "cause", "responses", "share", "example_response_id")
 
@@ -82,8 +82,9 @@ def agreement_with_rules(documents: DataFrame, responses: DataFrame) -> DataFram
 
     def agrees(field: str) -> Column:
         said, found = F.col("said")[field], F.col("found")[field]
-        half_cent = F.lit("0.005").cast("decimal(3,3)")
-        same = F.abs(money.as_decimal(said) - money.as_decimal(found)) < half_cent if field == "total" else said == found
+        same = said == found
+        if field == "total":
+            same = F.abs(money.as_decimal(said) - money.as_decimal(found)) < F.lit(Decimal("0.005"))
         return F.when(found.isNotNull(), holds(same))
 
     verdicts = F.create_map(*[part for field in INVOICE_FIELDS for part in (F.lit(field), agrees(field))])
@@ -99,6 +100,13 @@ def agreement_with_rules(documents: DataFrame, responses: DataFrame) -> DataFram
     )
 
 
+@cache
+def _schema_columns(schema_json: str) -> tuple[Column, Column]:
+    schema, answer = json.loads(schema_json), F.col("answer")
+    error = F.coalesce("error", json_values.first_violation(answer, schema))
+    return error, F.when(F.isnull("error"), json_values.typed(answer, schema))
+
+
 def _gist(record: Column) -> Column:
     """An invoice reduced to what two extractions are compared by."""
     texts = [name for name in INVOICE_FIELDS if name not in ("total", "line_items")]

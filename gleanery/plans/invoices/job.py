@@ -34,9 +34,10 @@ def by_stored_answers(responses: DataFrame) -> Extractor:
 
     def extract(documents: DataFrame) -> DataFrame:
         linked = responses.where("doc_id is not null").select("doc_id", *answers.ANSWER_ORDER, "response")
-        latest = last_per_key(spread(linked, "doc_id"), ["doc_id"], answers.ANSWER_ORDER)
-        parsed = answers.parse(spread(documents.drop("text"), "doc_id").join(latest, "doc_id", "left"))
-        return parsed.withColumn("error", F.when(F.isnull("response_id"), "no model response").otherwise(F.col("error")))
+        latest = last_per_key(linked, ["doc_id"], answers.ANSWER_ORDER)
+        parsed = answers.parse(spread(documents.drop("text").join(latest, "doc_id", "left"), "doc_id"))
+        unanswered = F.when(F.isnull("response_id"), "no model response")
+        return parsed.withColumn("error", F.coalesce(unanswered, "error"))
 
     return extract
 
@@ -91,8 +92,9 @@ def publish(triaged: DataFrame, output: TableStore, threshold: float = REVIEW_TH
     with output.publish() as run:
         for name, rows in {**routes(triaged), "summary": summarize(triaged, threshold)}.items():
             run.replace(name, rows, "json")
-    flat = {"line_items": F.array_size("line_items"), "review_reasons": F.array_join("review_reasons", "; ")}
-    return triaged.withColumns(flat).withColumnRenamed("line_items", "item_count").drop("field_confidence", "needs_review")
+    flat = {"item_count": F.array_size("item_count"), "review_reasons": F.array_join("review_reasons", "; ")}
+    overview = triaged.drop("field_confidence", "needs_review").withColumnRenamed("line_items", "item_count")
+    return overview.withColumns(flat)
 
 
 def extract_folder(

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +37,8 @@ class RiskModel:
         wrong, right = seen["wrong"], seen["labels"] - seen["wrong"]
         if not wrong or not right:
             return cls(math.log((wrong + 1) / (right + 1)), {})
-        fitted = LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4).fit(examples)
+        # With so few features, reweighted least squares needs far fewer passes than gradient methods.
+        fitted = GeneralizedLinearRegression(family="binomial", regParam=0.002, maxIter=10, tol=0.01).fit(examples)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod
@@ -81,7 +81,7 @@ def risk_features() -> dict[str, Column]:
 
 
 def calibrate(scored: DataFrame) -> DataFrame:
-    """For each confidence with verdicts, the chance of being right, fitted so that it never falls as confidence rises."""
+    """For each confidence with verdicts, the chance of being right, fitted to never fall as confidence rises."""
     verdicts = (
         scored.where("found_wrong is not null")
         .groupBy(F.round(F.col("confidence") * 1000).alias("confidence_milli"))

@@ -1,6 +1,7 @@
 """Asking a hosted language model to extract documents, and keeping its answers."""
 
 import datetime as dt
+import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.remote import call_per_row
+from gleanery.operators.remote import call_per_row, in_waves
 from gleanery.operators.staging import checkpoint
 from gleanery.plans.invoices.schemas import prompt
 from gleanery.sources.store import TableStore
@@ -44,20 +45,27 @@ class Model:
 
 
 def ask_model(
-    documents: DataFrame, model: Model, store: TableStore, threads: int = 8, tasks: int | None = None
+    documents: DataFrame,
+    model: Model,
+    store: TableStore,
+    threads: int = 8,
+    tasks: int | None = None,
+    wave_size: int = 1_000_000,
 ) -> DataFrame:
     """Prompt the model for each document it has not answered yet, and return all stored responses.
 
-    At most `threads * tasks` requests are open at a time. Answers are appended to the table responses,
-    which `by_stored_answers` and the ledger can read. Calls that kept failing are listed in
-    failed_calls and are made again by the next run.
+    At most `threads * tasks` requests are open at a time. Answers are committed to the table responses
+    after every `wave_size` documents or so, which is all that a stopped run has to pay for again.
+    Calls that kept failing are logged in failed_calls and are made again by the next run.
     """
     if "responses" in store.tables:
         documents = documents.join(store.read("responses").where(F.col("model") == model.name), "doc_id", "anti")
-    prompts = documents.select("doc_id", prompt("text").alias("prompt"))
-    calls = checkpoint(call_per_row(prompts, model, _CALL_SCHEMA, threads, tasks))
-    answered = calls.where("error is null").drop("error")
-    with store.commit(f"run-{len(store.batches) + 1}") as commit:
-        commit.append("responses", answered.select(F.xxhash64("model", "doc_id").alias("response_id"), "*"))
-        commit.replace("failed_calls", calls.where("error is not null").drop("response"))
+    waves = max(1, math.ceil(documents.count() / wave_size))
+    for wave in in_waves(documents.select("doc_id", "text"), F.pmod(F.xxhash64("doc_id"), F.lit(waves))):
+        prompts = wave.select("doc_id", prompt("text").alias("prompt"))
+        calls = checkpoint(call_per_row(prompts, model, _CALL_SCHEMA, threads, tasks))
+        answered = calls.where("error is null").drop("error")
+        with store.commit(f"wave-{len(store.batches) + 1}") as commit:
+            commit.append("responses", answered.select(F.xxhash64("model", "doc_id").alias("response_id"), "*"))
+            commit.append("failed_calls", calls.where("error is not null").drop("response"))
     return store.read("responses")

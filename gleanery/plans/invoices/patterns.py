@@ -1,5 +1,7 @@
 """The rule-based extractor: invoice fields found in free text by regular expressions."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,16 +16,17 @@ _PATTERNS = {
     "vendor": r"(?:From|Vendor|Seller)\s*[:-]?\s*(.+)",
     "date": r"Date\s*[:-]?\s*([0-9A-Za-z ,/.-]+)",
     "total": r"(?<!sub)(?:total|amount due)[^0-9]{0,20}?([0-9][0-9.,]*)",
-    "line_item": r"\A\s*+([0-9]++)\s*+x\s*(.+?)\s*+@\s*+\$?([0-9.,]+)",
+    "line_item": r"\A\s*+[0-9]++\s*+x.+?@\s*+\$?[0-9.,]+",
 }
-_LINE_BREAK = r"[\n\r\x0B\x0C\x1C-\x1E\x85\u2028\u2029]"
+_LINE_BREAK = r"[\v\x1C\x1D\x1E]"
 
 # Currency codes and their signs, in order of precedence.
 _CURRENCY_SIGNS = {"USD": "$", "EUR": "€", "GBP": "£"}
 
 
-def invoice(text: Column | str) -> Column:
-    """All six invoice fields as a struct. What the text does not state is null."""
+@cache
+def invoice(text: str) -> Column:
+    """All six invoice fields of the column named `text`, as a struct. What the text does not state is null."""
 
     def fields(document: Column) -> Column:
         return F.struct(
@@ -71,17 +74,19 @@ def currency(text: Column) -> Column:
 
 def line_items(text: Column) -> Column:
     """`description`, `quantity` and `unit_price` of each line that starts like '2 x Desk Lamp @ $19.99'."""
-    pattern = _regex("line_item")
 
-    def item(line: Column) -> Column:
-        quantity, description, price = (F.regexp_extract(line, pattern, group) for group in (1, 2, 3))
+    def item(found: Column) -> Column:
+        quantity, description = F.regexp_extract(found, "[0-9]+", 0), F.regexp_extract(found, "(?s)[xX](.*)@", 1)
+        price = F.replace(F.substring_index(found, "@", -1), F.lit("$"))
         return F.struct(
             strip(description).alias("description"),
             quantity.cast("double").alias("quantity"),
             parse_number(price).cast("double").alias("unit_price"),
         )
 
-    return F.transform(F.filter(F.split(text, _LINE_BREAK), lambda line: line.contains("@") & line.rlike(pattern)), item)
+    lines = F.filter(F.split(text, _LINE_BREAK), lambda line: line.contains("@"))
+    found = F.transform(lines, lambda line: F.regexp_extract(line, _regex("line_item"), 0))
+    return F.transform(F.array_remove(found, ""), item)
 
 
 def _regex(field: str) -> str:

@@ -103,7 +103,8 @@ def reported_confidence_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confidence of each valid answer before and after folding in the model's own doubts."""
     valid = answers.check(answers.parse(_responses(spark, data_dir))).where("valid")
     blended = scoring.with_reported_confidence(scoring.with_scores(valid.select("response_id", "reported", "record.*")))
-    return answers.once_each(blended, F.col("confidence").alias("rule_confidence"), "blended_confidence", "needs_review")
+    rule_confidence = F.col("confidence").alias("rule_confidence")
+    return answers.once_each(blended, rule_confidence, "blended_confidence", "needs_review")
 
 
 def triage_model_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,7 +126,8 @@ def resume_invoice_extraction(
     responses = _responses(spark, data_dir)
     store = TableStore(spark, output_dir)
     if not store.batches:
-        ledger.resume(documents, responses.where(F.col("responded_at") < F.lit(first_run_until).cast("timestamp")), store)
+        early = responses.where(F.col("responded_at") < F.lit(first_run_until).cast("timestamp"))
+        ledger.resume(documents, early, store)
     reopened = TableStore(spark, store.root)
     ledger.resume(documents, responses, reopened)
     return ledger.read_ledger(reopened)
@@ -145,7 +147,8 @@ def invoice_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_review_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a person should check each invoice, with every reason in plain words."""
-    return _with_reason_text(_scored(spark, data_dir)).select("record_id", "confidence", "needs_review", "review_reasons")
+    scored = _with_reason_text(_scored(spark, data_dir))
+    return scored.select("record_id", "confidence", "needs_review", "review_reasons")
 
 
 def invoice_review_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

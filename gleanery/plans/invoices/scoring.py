@@ -3,6 +3,7 @@
 Everything here works on rows that have the six invoice fields as columns, without a shuffle.
 """
 
+from decimal import Decimal
 from functools import cache, reduce
 from operator import add
 
@@ -10,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import money
-from gleanery.functions.expressions import holds
+from gleanery.functions.expressions import holds, let
 from gleanery.functions.text import matches, strip
 from gleanery.operators.staging import pin
 from gleanery.plans.invoices.schemas import INVOICE_FIELDS
 
 REVIEW_THRESHOLD = 0.85
 WEAK_SCORE = 0.5
-TOLERANCE_PERCENT = 10
+TOLERANCE = Decimal("0.10")
 
 # The weight of each field in the confidence of a record.
 FIELD_WEIGHTS = {
@@ -47,13 +48,14 @@ def with_scores(invoices: DataFrame, threshold: float = REVIEW_THRESHOLD) -> Dat
 
 def reconciles(total: Column, items_sum: Column) -> Column:
     """Whether a stated total agrees with its items, within a tolerance for tax; null if either is unknown."""
-    stated = money.as_decimal(total)
     # A sum too large for this type is far beyond any usable total.
     summed = items_sum.try_cast("decimal(18,2)")
-    tolerance = (F.lit(TOLERANCE_PERCENT).cast("decimal(2,0)") / 100).cast("decimal(2,2)")
-    lowest = (summed - tolerance * F.greatest(summed, F.lit(1))).cast("decimal(21,4)")
-    in_range = (total > 0) & (stated >= lowest) & (stated * (1 - tolerance).cast("decimal(3,2)") <= summed)
-    return F.when(stated.isNotNull() & items_sum.isNotNull(), holds(in_range))
+    lowest = summed - F.greatest(summed, F.lit(1)) * F.lit(TOLERANCE)
+
+    def in_range(stated: Column) -> Column:
+        return (total > 0) & (stated >= lowest) & (stated * F.lit(1 - TOLERANCE) <= summed)
+
+    return F.when(money.usable(total) & items_sum.isNotNull(), holds(let(money.as_decimal(total), in_range)))
 
 
 def weighted_confidence(field_scores: Column) -> Column:

@@ -13,8 +13,3 @@ def build_lookup(name_aliases: DataFrame) -> DataFrame:
         F.count("*").alias("entries"),
         (F.min("canonical") != F.max("canonical")).alias("conflicting"),
     )
-
-
-def lookup_of(name_aliases: DataFrame, kind: str) -> DataFrame:
-    """`match_key` and `canonical` for 'header' or 'country'."""
-    return build_lookup(name_aliases.where(F.col("kind") == kind)).select("match_key", "canonical")

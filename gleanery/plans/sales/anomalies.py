@@ -72,7 +72,8 @@ def implied_currencies(sales: DataFrame, config: CleaningConfig) -> DataFrame:
 
     The implied rate is the median of a product's usual USD price in configured feeds over this feed's price.
     """
-    priced = checkpoint(sales.select(feed().alias("feed"), "product", "unit_price_original", "unit_price_usd", "raw_id"))
+    prices = ("unit_price_original", "unit_price_usd")
+    priced = checkpoint(sales.select("raw_id", feed().alias("feed"), "product", *prices))
     rules = config.currency_rules.where("kind = 'feed'").select(F.col("subject").alias("feed"), "currency")
     usable = priced.where("product != '' and unit_price_original > 0 and unit_price_usd > 0")
     ruled = lookup_join(usable, rules, ["feed"], spread_by=["raw_id"])

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import money
 from gleanery.functions.dates import parse_date
-from gleanery.functions.expressions import let
 from gleanery.functions.numbers import parse_amount, parse_whole_number
 from gleanery.functions.text import match_key, matches, tidy, title_case
 from gleanery.operators.groups import first_per_key, last_per_key, with_original
-from gleanery.operators.joins import asof_join, lookup_join
+from gleanery.operators.joins import asof_join
 from gleanery.operators.rules import Rule, issues, reject_reasons
 from gleanery.operators.staging import pin
-from gleanery.plans.sales.aliases import lookup_of
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.exports import feed
 
@@ -47,38 +45,32 @@ def parse_cells(rows: DataFrame, config: CleaningConfig) -> DataFrame:
 
 def with_country(parsed: DataFrame, config: CleaningConfig) -> DataFrame:
     """Add `country` and `country_status`: 'matched', 'blank' or 'unrecognized' (kept in title case)."""
-    keyed = parsed.withColumn("match_key", match_key("raw_country"))
-    joined = lookup_join(keyed, lookup_of(config.name_aliases, "country"), ["match_key"], SOURCE_ORDER)
-    status = F.when(F.isnotnull("canonical"), "matched").when(F.col("country") == "", "blank").otherwise("unrecognized")
-    named = joined.withColumn("country", F.coalesce("canonical", title_case("raw_country")))
-    return named.withColumn("country_status", status).drop("match_key", "canonical")
+    key, labelled = _country_columns()
+    return config.lookups.attach(parsed, "country", key, "country", SOURCE_ORDER).withColumns(labelled)
 
 
 def with_currency(located: DataFrame, config: CleaningConfig) -> DataFrame:
-    """Add `feed` and `currency_original`, the currency of the feed or, for a 'LOCAL' feed, of the country."""
-    rows = located.withColumn("feed", feed())
-    for kind in ("feed", "country"):
-        rules = config.currency_rules.where(F.col("kind") == kind)
-        currencies = rules.select(F.col("subject").alias(kind), F.col("currency").alias(f"{kind}_currency"))
-        rows = lookup_join(rows, currencies, [kind], SOURCE_ORDER)
-    ruled = F.when(F.col("feed_currency") == "LOCAL", F.col("country_currency")).otherwise(F.col("feed_currency"))
+    """Add `currency_original`: the currency of the row's feed or, for a 'LOCAL' feed, of its country."""
+    rows = config.lookups.attach(located, "feed currency", feed(), "by_feed", SOURCE_ORDER)
+    rows = config.lookups.attach(rows, "country currency", F.col("country"), "by_country", SOURCE_ORDER)
+    ruled = F.when(F.col("by_feed") == "LOCAL", F.col("by_country")).otherwise(F.col("by_feed"))
     currency = F.coalesce(ruled, F.lit(config.default_currency))
-    return rows.withColumn("currency_original", currency).drop("feed_currency", "country_currency")
+    return rows.withColumn("currency_original", currency).drop("by_feed", "by_country")
 
 
 def with_amounts(rows: DataFrame, config: CleaningConfig) -> DataFrame:
     """Add unit price and line total in the reporting currency; null where a price or a rate is missing."""
-    price, rate = F.col("unit_price_original"), F.col("rate_to_usd")
-    rates = config.fx_rates.withColumnRenamed("currency", "currency_original")
+    price = F.col("unit_price_original")
+    rate, target_rate = (F.col(name).cast(money.RATE) for name in ("rate", "target_rate"))
+    rows = config.lookups.attach(rows, "rate", F.col("currency_original"), "rate", SOURCE_ORDER)
     if config.reporting_currency == "USD":
         converted = money.convert(price, rate)
     else:
-        target = config.fx_rates.where((F.col("currency") == config.reporting_currency) & (rate > 0))
-        rates = rates.withColumn("target_rate", target.agg(F.max(rate)).scalar())
-        converted = money.cross_convert(price, rate, F.col("target_rate"))
-    joined = lookup_join(rows, rates, ["currency_original"], SOURCE_ORDER).withColumn(config.unit_price, converted)
+        rows = config.lookups.attach(rows, "rate", F.lit(config.reporting_currency), "target_rate", SOURCE_ORDER)
+        converted = money.cross_convert(price, rate, F.when(target_rate > 0, target_rate))
     total = money.line_total(F.col(config.unit_price), F.col("quantity"))
-    return joined.withColumn(config.line_total, total).drop("rate_to_usd", "target_rate")
+    priced = rows.withColumn(config.unit_price, converted).drop("rate", "target_rate")
+    return priced.withColumn(config.line_total, total)
 
 
 def at_dated_rates(rows: DataFrame, config: CleaningConfig, fx_history: DataFrame) -> DataFrame:
@@ -117,7 +109,7 @@ def validation_rules(min_quantity: int, unit_price: str) -> list[Rule]:
         return F.format_string(f"{template} '%s'", tidy(cell))
 
     email, quantity, price = F.col("email"), F.col("quantity"), F.col("unit_price_original")
-    undated, blank_date = F.isnull("order_date"), tidy("raw_order_date") == ""
+    refused_date = F.when(F.isnull("order_date"), tidy("raw_order_date"))
     nameless = F.col("customer_name") == ""
     unknown_country = F.col("country_status") == "unrecognized"
     too_few = F.format_string(f"quantity %d below minimum {min_quantity}", quantity)
@@ -127,8 +119,8 @@ def validation_rules(min_quantity: int, unit_price: str) -> list[Rule]:
         Rule("email", email == "", "missing email", F.lit("missing email")),
         Rule("email", (email != "") & ~F.col("email_valid"), "invalid email", quoting("invalid email", "email")),
         Rule("country", unknown_country, None, quoting("unrecognized country", "raw_country"), "title-cased as-is"),
-        Rule("order_date", undated & blank_date, "missing date", F.lit("missing date")),
-        Rule("order_date", undated & ~blank_date, "unparseable date", quoting("unparseable date", "raw_order_date")),
+        Rule("order_date", refused_date == "", "missing date", F.lit("missing date")),
+        Rule("order_date", refused_date != "", "unparseable date", quoting("unparseable date", "raw_order_date")),
         Rule("quantity", quantity.isNull(), "invalid quantity", quoting("non-numeric quantity", "raw_quantity")),
         Rule("quantity", quantity < min_quantity, "quantity below minimum", too_few),
         Rule("unit_price", price.isNull(), "invalid unit_price", quoting("unparseable amount", "raw_unit_price")),
@@ -140,7 +132,7 @@ def validation_rules(min_quantity: int, unit_price: str) -> list[Rule]:
 @cache
 def _parsed_cells(date_formats: tuple[str, ...]) -> dict[str, Column]:
     return {
-        "order_id": let(tidy("order_id"), lambda text: F.when(text == "", BLANK_ORDER_ID).otherwise(text)),
+        "order_id": F.coalesce(F.nullif(tidy("order_id"), F.lit("")), F.lit(BLANK_ORDER_ID)),
         "customer_name": tidy("customer_name"),
         "email": F.lower(tidy("email")),
         "product": tidy("product"),
@@ -150,6 +142,13 @@ def _parsed_cells(date_formats: tuple[str, ...]) -> dict[str, Column]:
     }
 
 
+@cache
+def _country_columns() -> tuple[Column, dict[str, Column]]:
+    status = F.when(F.isnotnull("country"), "matched").when(tidy("raw_country") == "", "blank")
+    label = F.coalesce("country", title_case("raw_country"))
+    return match_key("raw_country"), {"country": label, "country_status": status.otherwise("unrecognized")}
+
+
 @cache
 def _verdict(min_quantity: int, unit_price: str) -> dict[str, Column]:
     rules = validation_rules(min_quantity, unit_price)

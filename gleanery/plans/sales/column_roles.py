@@ -10,23 +10,18 @@ from pyspark.sql import functions as F
 from gleanery.functions.expressions import constant
 from gleanery.functions.text import tidy
 from gleanery.operators.staging import pin
+from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.exports import header_cells
 from gleanery.sources.csv_files import data_records, file_pieces
 
 # Shapes of a cell. The share of a column's cells with each shape is one feature.
 _SHAPES = {
-    "address": "@",
     "date": r"\A\w{1,9}[-./ ]\d{1,2},?[-./ ]\d{1,4}\z",
-    "small_number": r"\A\d{1,2}\z",
-    "long_number": r"\A\D{0,4}\d{4,}\z",
-    "decimal": r"\A\D{0,5}[\d.,' ]*[.,]\d{2,3}\D{0,4}\z",
-    "words_only": r"\A[^\d@]+\z",
-    "one_word": r"\A\p{L}+\z",
-    "words_and_number": r"\p{L} \S+ \d",
+    "amount": r"\A\D{0,5}+\d[\d.,' ]*(?<=[.,]\d\d\d? ?)\D{0,4}\z",
 }
 
 
-def describe_columns(files: DataFrame, name_aliases: DataFrame, min_cells: int = 5) -> DataFrame:
+def describe_columns(files: DataFrame, config: CleaningConfig, min_cells: int = 5) -> DataFrame:
     """One row per export column with enough non-empty cells: its header, its configured role and `features`.
 
     The features summarize all cells of the column and know nothing of its header or position.
@@ -39,7 +34,7 @@ def describe_columns(files: DataFrame, name_aliases: DataFrame, min_cells: int =
         .agg(F.count("*").alias("cells"), array_to_vector(F.array(*_features(F.col("cell")))).alias("features"))
         .where(F.col("cells") >= min_cells)
     )
-    headers = header_cells(files, name_aliases).select("source_file", "cell_no", "header", "canonical")
+    headers = header_cells(files, config).select("source_file", "cell_no", "header", "canonical")
     return described.join(headers, ["source_file", "cell_no"])
 
 
@@ -48,7 +43,7 @@ def train(columns: DataFrame) -> PipelineModel | None:
     labelled = columns.where("canonical is not null")
     if labelled.isEmpty():
         return None
-    forest = RandomForestClassifier(numTrees=25, maxDepth=8, seed=1)
+    forest = RandomForestClassifier(numTrees=20, maxDepth=7, seed=1)
     return Pipeline(stages=[StringIndexer(inputCol="canonical", outputCol="label"), forest]).fit(labelled)
 
 
@@ -66,9 +61,8 @@ def predict_roles(model: PipelineModel | None, columns: DataFrame) -> DataFrame:
 
 def _features(cell: Column) -> list[Column]:
     length = F.length(cell)
-    digits = length - F.length(F.translate(cell, "0123456789", ""))
+    digits = length - F.length(F.regexp_replace(cell, r"\d+", ""))
     spaces = length - F.length(F.replace(cell, F.lit(" ")))
-    size = F.log1p(F.regexp_extract(cell, r"\d{1,15}", 0).try_cast("double"))
-    measures = [F.log(length), digits / length, F.log1p(spaces), F.coalesce(size, F.lit(0.0))]
-    shares = [F.avg(cell.rlike(shape).cast("double")) for shape in _SHAPES.values()]
-    return [*shares, *map(F.avg, measures), *map(F.stddev_pop, measures)]
+    measures = [F.log(length), F.log1p(digits), F.log1p(spaces), digits / length]
+    traits = [cell.contains("@"), digits == 0, *[cell.rlike(shape) for shape in _SHAPES.values()]]
+    return [*[F.avg(trait.cast("double")) for trait in traits], *map(F.avg, measures), *map(F.stddev_pop, measures)]

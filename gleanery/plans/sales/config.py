@@ -3,14 +3,17 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gleanery.functions.dates import DATE_FORMATS
+from gleanery.functions.dates import DATE_FORMATS, period_start
+from gleanery.operators.lookups import Lookups
+from gleanery.plans.sales.aliases import build_lookup
 from gleanery.sources.tables import SCHEMAS, read_table
 
 # The canonical columns that every export is mapped to.
@@ -71,17 +74,19 @@ class CleaningConfig:
 
     A feed's currency may be 'LOCAL', which means that it follows the row's country. Feeds and
     countries without a rule use `default_currency`. `email_pattern` is a Java regular expression
-    that the whole tidied, lower-cased address must match.
+    that the whole tidied, lower-cased address must match. Incremental jobs partition their stored
+    sales by the `stored_period` of the order date, which should be about as long as a batch.
     """
 
     name_aliases: DataFrame
     currency_rules: DataFrame
     fx_rates: DataFrame
     min_quantity: int = 1
-    email_pattern: str = r"[^@\s]+@[^@\s]+\.[^@\s]+"
+    email_pattern: str = r"[^@ ]+@[^@ ]+\.[^@ ]+"
     reporting_currency: str = "USD"
     default_currency: str = "USD"
     date_formats: Sequence[str] = DATE_FORMATS
+    stored_period: str = "month"
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **settings: Any) -> "CleaningConfig":
@@ -108,6 +113,14 @@ class CleaningConfig:
             **settings,
         )
 
+    @cached_property
+    def lookups(self) -> Lookups:
+        """The lookups 'header' and 'country' by match key, 'feed currency', 'country currency' and 'rate'."""
+        aliases = build_lookup(self.name_aliases).selectExpr("kind", "match_key as key", "canonical as value")
+        currencies = self.currency_rules.selectExpr("kind || ' currency'", "subject", "currency")
+        rates = self.fx_rates.selectExpr("'rate'", "currency", "string(rate_to_usd)")
+        return Lookups(aliases.union(currencies).union(rates))
+
     @property
     def unit_price(self) -> str:
         """The name of the unit price column in the reporting currency."""
@@ -123,6 +136,11 @@ class CleaningConfig:
         """What makes two rows the same sale. Ids, addresses and countries differ between systems."""
         return ["customer_name", "product", "order_date", "quantity", self.unit_price]
 
+    @property
+    def sale_partition(self) -> Column:
+        """The partition of a stored sale. It follows from the sale key, so all copies of a sale share it."""
+        return period_start("order_date", self.stored_period).cast("string")
+
     @property
     def sale_columns(self) -> list[str]:
         """The columns of the clean table."""

@@ -7,11 +7,10 @@ from gleanery.functions.delimited import without_bom
 from gleanery.functions.expressions import constant, let
 from gleanery.functions.text import match_key, or_empty
 from gleanery.operators.groups import with_original
-from gleanery.operators.joins import lookup_join, measure
+from gleanery.operators.joins import lookup_join
 from gleanery.operators.ordering import over_earlier_rows, previous
 from gleanery.operators.staging import checkpoint, pin
-from gleanery.plans.sales.aliases import lookup_of
-from gleanery.plans.sales.config import CELL_COLUMNS
+from gleanery.plans.sales.config import CELL_COLUMNS, CleaningConfig
 from gleanery.sources.csv_files import data_records, file_pieces
 
 _ARRIVAL = ["received_at", "source_file"]
@@ -22,44 +21,32 @@ def feed(source_file: str = "source_file") -> Column:
     return F.substring_index(source_file, "-", 1)
 
 
-def with_header_roles(pieces: DataFrame, name_aliases: DataFrame) -> DataFrame:
+def with_header_roles(pieces: DataFrame, config: CleaningConfig) -> DataFrame:
     """Add `roles`: the canonical column of each header cell, null where the header is unknown."""
-    aliases, small = measure(lookup_of(name_aliases, "header"))
-    if small:
-        # Looking headers up in place spares the files a second scan and a shuffle.
-        canonical = constant(dict(aliases.collect()), "map<string,string>")
+    canonical = config.lookups.as_map("header")
+    if canonical is not None:
         return pieces.withColumn("roles", F.transform("header", lambda cell: canonical[match_key(cell)]))
     cells = pieces.select("header").distinct().select("header", F.posexplode("header").alias("index", "cell"))
-    mapped = lookup_join(cells.withColumn("match_key", match_key("cell")), aliases, ["match_key"], ["header"])
+    mapped = config.lookups.attach(cells, "header", match_key("cell"), "canonical", spread_by=["header"])
     in_order = F.sort_array(F.collect_list(F.struct("index", "canonical")))["canonical"]
     layouts = mapped.groupBy("header").agg(in_order.alias("roles"))
     return lookup_join(pieces, layouts, ["header"], spread_by=["source_file", "records_before"])
 
 
-def conform(pieces: DataFrame, name_aliases: DataFrame) -> DataFrame:
+def conform(pieces: DataFrame, config: CleaningConfig) -> DataFrame:
     """`source_file`, `row_no` and the canonical columns as text, '' where an export has nothing.
 
     Unknown columns and surplus cells are dropped. Of two columns with the same role, the leftmost
     non-empty cell counts.
     """
-
-    def places(column: Column) -> Column:
-        return F.array_compact(F.transform("roles", lambda role, index: F.when(role == column, index)))
-
-    def leftmost(indexes: Column) -> Column:
-        return F.aggregate(
-            indexes, F.lit(""), lambda found, at: F.when(found == "", or_empty(F.get("cells", at))).otherwise(found)
-        )
-
-    columns = constant(list(CELL_COLUMNS), "array<string>")
-    located = with_header_roles(pieces, name_aliases).withColumn("places", F.transform(columns, places))
-    rows = data_records(located, "places").withColumn("cells", F.transform("places", leftmost))
+    located = with_header_roles(pieces, config).withColumn("places", let(F.col("roles"), _places_by_column))
+    rows = data_records(located, "places").withColumn("cells", let(F.col("cells"), _cells_by_column))
     return rows.selectExpr("source_file", "row_no", *[f"cells[{at}] as {name}" for at, name in enumerate(CELL_COLUMNS)])
 
 
-def header_cells(files: DataFrame, name_aliases: DataFrame) -> DataFrame:
+def header_cells(files: DataFrame, config: CleaningConfig) -> DataFrame:
     """Every header cell with its canonical column, and whether a cell further left already has that role."""
-    mapped = pin(with_header_roles(file_pieces(files), name_aliases), "header")
+    mapped = pin(with_header_roles(file_pieces(files), config), "header")
     cells = mapped.select("source_file", "roles", F.posexplode("header").alias("index", "header"))
     cell_no, canonical = F.col("index") + 1, F.get("roles", "index")
     return cells.select(
@@ -80,9 +67,9 @@ def malformed_records(pieces: DataFrame) -> DataFrame:
     return counted.where("not found_cells <=> expected_cells").withColumn("problem", problem)
 
 
-def layout_changes(files: DataFrame, name_aliases: DataFrame) -> DataFrame:
+def layout_changes(files: DataFrame, config: CleaningConfig) -> DataFrame:
     """The files whose delimiter or headers differ from those of the file their feed sent just before."""
-    mapped = pin(with_header_roles(file_pieces(files), name_aliases), "header").where("header is not null")
+    mapped = pin(with_header_roles(file_pieces(files), config), "header").where("header is not null")
     layouts = mapped.select(
         feed().alias("feed"),
         *_ARRIVAL,
@@ -116,3 +103,19 @@ def resent_files(files: DataFrame) -> DataFrame:
     digests = checkpoint(files.select(*_ARRIVAL, digest.alias("digest"))).where("digest is not null")
     repeats = with_original(digests, ["digest"], _ARRIVAL).where("original is not null")
     return repeats.select("source_file", F.col("original.source_file").alias("original_file"), "original.copies")
+
+
+def _places_by_column(roles: Column) -> Column:
+    """For each canonical column, the indexes of the header cells that have that role."""
+
+    def places(column: Column) -> Column:
+        return F.array_compact(F.transform(roles, lambda role, index: F.when(role == column, index)))
+
+    return F.transform(constant(list(CELL_COLUMNS), "array<string>"), places)
+
+
+def _cells_by_column(cells: Column) -> Column:
+    def leftmost(found: Column, place: Column) -> Column:
+        return F.when(found == "", or_empty(F.get(cells, place))).otherwise(found)
+
+    return F.transform("places", lambda places: F.aggregate(places, F.lit(""), leftmost))

@@ -8,8 +8,6 @@ from gleanery.plans.sales.cleaning import SOURCE_ORDER
 from gleanery.plans.sales.exports import feed
 from gleanery.plans.sales.report import outcome_counts
 
-_ALL = "(all)"
-
 
 def feed_scorecard(outcomes: DataFrame) -> DataFrame:
     """Per feed and UTC month of arrival, what became of its rows. Takes the result of `with_outcome`."""
@@ -28,7 +26,7 @@ def reasons_by_feed(assessed: DataFrame) -> DataFrame:
     return (
         assessed.where("not valid")
         .withColumn("reason", F.explode(F.split("reject_reasons", "; ")))
-        .groupBy("feed", "reason")
+        .groupBy(feed().alias("feed"), "reason")
         .agg(
             F.count("*").alias("rows_rejected"),
             F.count_if(sole_cause).alias("sole_cause_rows"),
@@ -40,26 +38,21 @@ def reasons_by_feed(assessed: DataFrame) -> DataFrame:
 
 def revenue_rollup(sales: DataFrame) -> DataFrame:
     """Sales, customers, units and revenue per country and month, per country, and overall."""
-    # Reducing to one row per customer first keeps the three levels from tripling the full table.
-    per_customer = sales.groupBy("country", F.col("order_date").cast("string").substr(1, 7).alias("order_month"), "customer_name").agg(
-        F.count("*").alias("sale_count"), F.sum("quantity").alias("units"), F.sum("line_total_usd").alias("revenue_usd")
-    )
-    levels = F.stack(
-        F.lit(3),
-        *[F.lit("month"), F.col("country"), F.col("order_month")],
-        *[F.lit("country"), F.col("country"), F.lit(_ALL)],
-        *[F.lit("all"), F.lit(_ALL), F.lit(_ALL)],
-    )
-    keys, measures = ["level", "country", "order_month"], ["sale_count", "units", "revenue_usd"]
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
-    customers = per_customer.select(levels.alias(*keys), "customer_name", *measures).groupBy(*keys, "customer_name").agg(*sums)
-    grand_total = sales.sparkSession.range(1).select(F.lit("all"), F.lit(_ALL), F.lit(_ALL)).toDF(*keys)
-    return (
-        customers.unionByName(grand_total, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*sums, F.count("customer_name").alias("customers"))
-        .select(*keys, "sale_count", "customers", "units", "revenue_usd")
+    levels = (
+        sales.withColumn("order_month", F.col("order_date").cast("string").substr(1, 7))
+        .rollup("country", "order_month")
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.count_distinct("customer_name").alias("customers"),
+            F.sum("quantity").alias("units"),
+            F.sum("line_total_usd").alias("revenue_usd"),
+        )
     )
+    # A rollup of nothing has no grand total, so a row of zeros is added to it.
+    zeros = sales.sparkSession.sql("select null, null, 0, 0, 0, 0")
+    level = F.when(F.isnull("country"), "all").when(F.isnull("order_month"), "country").otherwise("month")
+    sums = [F.sum(name).alias(name) for name in ("sale_count", "customers", "units", "revenue_usd")]
+    return levels.union(zeros).groupBy(level.alias("level"), "country", "order_month").agg(*sums).fillna("(all)")
 
 
 def line_total_quantiles(sales: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Keeping a stored clean table current without cleaning the whole history again.
 
 The store holds `sales`, one row per sale, and `quarantine`, the rejected rows with their raw cells.
-`sales` is partitioned by order month. The order date is part of a sale's identity, so a batch reads
-and rewrites only the months it touches. Input rows need `raw_id` and `received_at`.
+`sales` is partitioned by order date, which is part of a sale's identity, so a batch reads and
+rewrites only the periods it touches. Input rows need `raw_id` and `received_at`.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.dates import in_utc_quarter, utc_period
@@ -37,9 +37,9 @@ def merge_batch(rows: DataFrame, batch: str, config: CleaningConfig, store: Tabl
     """
     if batch in store.batches:
         return
-    assessed, months = _assess_batch(rows, config)
+    assessed, periods = _assess_batch(rows, config)
     with store.commit(batch) as commit:
-        _merge_sales(assessed, months, config, store, commit)
+        _merge_sales(assessed, periods, config, store, commit)
         commit.append("quarantine", assessed.where("not valid").drop("valid"))
 
 
@@ -50,11 +50,11 @@ def replay_quarantine(config: CleaningConfig, store: TableStore) -> DataFrame:
     """
     cells = [F.col(RAW_CELLS.get(name, name)).alias(name) for name in CELL_COLUMNS]
     quarantined = store.read("quarantine").select("raw_id", "received_at", *SOURCE_ORDER, *cells)
-    assessed, months = _assess_batch(quarantined, config)
+    assessed, periods = _assess_batch(quarantined, config)
     with store.commit(f"replay-{len(store.batches) + 1}") as commit:
-        _merge_sales(assessed, months, config, store, commit)
+        _merge_sales(assessed, periods, config, store, commit)
         commit.replace("quarantine", assessed.where("not valid").drop("valid"))
-    kept = store.read("sales", months).select("raw_id", F.lit(True).alias("kept"))
+    kept = store.read("sales", periods).select("raw_id", F.lit(True).alias("kept"))
     outcome = F.when(~F.col("valid"), "rejected").when(F.col("kept"), "clean").otherwise("duplicate")
     return assessed.join(kept, "raw_id", "left").withColumn("outcome", outcome).drop("kept")
 
@@ -66,17 +66,12 @@ def with_missing_rates(config: CleaningConfig, fx_history: DataFrame) -> Cleanin
     return replace(config, fx_rates=config.fx_rates.unionByName(added))
 
 
-def order_month() -> Column:
-    """The partition of a stored sale."""
-    return F.trunc("order_date", "month")
-
-
 def _assess_batch(rows: DataFrame, config: CleaningConfig) -> tuple[DataFrame, list[str]]:
     columns = ["raw_id", *config.sale_columns, "row_no", "received_at", "valid", "reject_reasons"]
     raw_cells = [F.when(~F.col("valid"), F.col(name)).alias(name) for name in RAW_CELLS.values()]
-    touched = F.collect_set(F.when(F.col("valid"), order_month().cast("string")))
-    assessed, seen = checkpoint_with(assess(rows, config).select(*columns, *raw_cells), months=touched)
-    return assessed, seen["months"]
+    touched = F.collect_set(F.when(F.col("valid"), config.sale_partition))
+    assessed, seen = checkpoint_with(assess(rows, config).select(*columns, *raw_cells), periods=touched)
+    return assessed, seen["periods"]
 
 
 def _candidates(assessed: DataFrame, config: CleaningConfig) -> DataFrame:
@@ -85,9 +80,9 @@ def _candidates(assessed: DataFrame, config: CleaningConfig) -> DataFrame:
 
 
 def _merge_sales(
-    assessed: DataFrame, months: list[str], config: CleaningConfig, store: TableStore, commit: Commit
+    assessed: DataFrame, periods: list[str], config: CleaningConfig, store: TableStore, commit: Commit
 ) -> None:
-    both = store.read_with("sales", _candidates(assessed, config), months)
+    both = store.read_with("sales", _candidates(assessed, config), periods)
     history = {"copies": F.sum("copies"), "first_batch": F.min("first_batch")}
     merged = first_per_key(both, config.sale_key, SOURCE_ORDER, **history)
-    commit.replace_partitions("sales", merged.select(*both.columns), order_month(), months)
+    commit.replace_partitions("sales", merged.select(*both.columns), config.sale_partition, periods)

@@ -30,7 +30,7 @@ def clean_folder(
     """
     config = config or CleaningConfig.from_mapping(spark)
     folder = open_exports(spark, input_dir)
-    rows = spread(conform(folder_pieces(folder), config.name_aliases), *SOURCE_ORDER)
+    rows = spread(conform(folder_pieces(folder), config), *SOURCE_ORDER)
     assessed = checkpoint(
         assess(rows, config).select(*config.sale_columns, "row_no", "valid", "reject_reasons", "issues")
     )

@@ -9,7 +9,6 @@ from gleanery.operators.groups import first_per_key
 from gleanery.operators.joins import lookup_join
 from gleanery.operators.spelling import close_spellings
 from gleanery.operators.staging import checkpoint, pin
-from gleanery.plans.sales.aliases import lookup_of
 from gleanery.plans.sales.cleaning import parse_cells
 from gleanery.plans.sales.config import CELL_COLUMNS, CleaningConfig
 from gleanery.plans.sales.exports import feed
@@ -58,16 +57,17 @@ def date_order_by_file(rows: DataFrame) -> DataFrame:
 
 
 def suggest_country_aliases(
-    rows: DataFrame, name_aliases: DataFrame, max_edits: int = 2, min_length: int = 4
+    rows: DataFrame, config: CleaningConfig, max_edits: int = 2, min_length: int = 4
 ) -> DataFrame:
     """Each unrecognized country spelling with its row count and the nearest configured alias, if one is near.
 
     Keys shorter than `min_length` are not compared, since any two country codes are a few edits apart.
     """
-    aliases = lookup_of(name_aliases, "country")
-    spellings = rows.groupBy("country").agg(F.count("*").alias("row_count"))
-    keyed = pin(spellings, "country").where(tidy("country") != "").groupBy(match_key("country").alias("match_key"))
-    unknown = checkpoint(pin(keyed.agg(F.sum("row_count").alias("row_count")), "match_key").join(aliases, "match_key", "anti"))
+    aliases = config.lookups.table("country").toDF("match_key", "canonical")
+    spellings = rows.groupBy("country").count().withColumn("match_key", match_key("country"))
+    named = pin(spellings, "country", "match_key").where(tidy("country") != "")
+    keys = named.groupBy("match_key").agg(F.sum("count").alias("row_count"))
+    unknown = checkpoint(keys.join(aliases, "match_key", "anti"))
     known = aliases.where(F.length("match_key") >= min_length).toDF("alias_key", "suggested_country")
     comparable = unknown.where(F.length("match_key") >= min_length).select("match_key")
     close = close_spellings(comparable, "match_key", known, "alias_key", max_edits)

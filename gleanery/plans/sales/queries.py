@@ -44,7 +44,7 @@ def csv_sniff_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical column of every header cell, exposing unknown and doubled headers."""
-    return exports.header_cells(_csv_files(spark, data_dir), read_table(spark, data_dir, "name_aliases"))
+    return exports.header_cells(_csv_files(spark, data_dir), CleaningConfig.from_tables(spark, data_dir))
 
 
 def csv_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def csv_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a feed changed its export layout, and which canonical columns it lost or gained."""
-    return exports.layout_changes(_csv_files(spark, data_dir), read_table(spark, data_dir, "name_aliases"))
+    return exports.layout_changes(_csv_files(spark, data_dir), CleaningConfig.from_tables(spark, data_dir))
 
 
 def csv_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every export, how many rows were kept, rejected or removed, and the revenue it brought."""
     config = CleaningConfig.from_tables(spark, data_dir)
     files = _csv_files(spark, data_dir)
-    rows = exports.conform(file_pieces(spread(files, "file_id")), config.name_aliases)
+    rows = exports.conform(file_pieces(spread(files, "file_id")), config)
     assessed = _saved(spread(rows, *cleaning.SOURCE_ORDER), config, "issues", config.line_total)
     return for_analysis(report.file_manifest(assessed, files, config))
 
@@ -74,7 +74,7 @@ def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_column_roles(spark: SparkSession, data_dir: str, cutoff: str = "2025-09-01T00:00:00Z") -> DataFrame:
     """Recognize the columns of exports received from `cutoff` on by their cells, having learned from earlier ones."""
     files = spread(_csv_files(spark, data_dir), "file_id")
-    columns = checkpoint(column_roles.describe_columns(files, read_table(spark, data_dir, "name_aliases")))
+    columns = checkpoint(column_roles.describe_columns(files, CleaningConfig.from_tables(spark, data_dir)))
     earlier = F.col("received_at") < F.lit(cutoff).cast("timestamp")
     return column_roles.predict_roles(column_roles.train(columns.where(earlier)), columns.where(~earlier))
 
@@ -102,7 +102,8 @@ def order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's quantity as a whole number, marking those that are invalid or below the minimum."""
-    parsed = read_table(spark, data_dir, "order_rows").select("raw_id", parse_whole_number("quantity").alias("quantity"))
+    rows = read_table(spark, data_dir, "order_rows")
+    parsed = rows.select("raw_id", parse_whole_number("quantity").alias("quantity"))
     too_few = F.col("quantity") < CleaningConfig.min_quantity
     status = F.when(F.isnull("quantity"), "invalid").when(too_few, "below_minimum").otherwise("ok")
     return parsed.withColumn("status", status)
@@ -205,7 +206,7 @@ def orders_custom_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_export_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the rows quarter by quarter into a stored clean table, and return that table."""
-    config = CleaningConfig.from_tables(spark, data_dir)
+    config = CleaningConfig.from_tables(spark, data_dir, stored_period="quarter")
     rows = read_table(spark, data_dir, "order_rows")
     return for_analysis(incremental.merge_by_quarter(rows, config, TableStore(spark, output_dir)).drop("row_no"))
 
@@ -215,7 +216,7 @@ def reprocess_rejected_orders(spark: SparkSession, data_dir: str, output_dir: st
 
     `output_dir` is the store of `merge_export_batches`. A new store is first loaded with all rows.
     """
-    rows, config = _staged(spark, data_dir)
+    rows, config = _staged(spark, data_dir, stored_period="quarter")
     store = TableStore(spark, output_dir)
     if not store.batches:
         incremental.merge_batch(rows, "initial-load", config, store)
@@ -280,7 +281,7 @@ def ambiguous_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrecognized country spellings with the nearest configured alias, to extend the configuration."""
     rows = read_table(spark, data_dir, "order_rows")
-    return profiling.suggest_country_aliases(rows, read_table(spark, data_dir, "name_aliases"))
+    return profiling.suggest_country_aliases(rows, CleaningConfig.from_tables(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,13 +33,15 @@ def product_cards(page: Column) -> Column:
     """The default page parser: every div whose class is exactly 'product', read from its data- attributes."""
 
     def raw_fields(tag: Column) -> Column:
-        return F.struct(*[or_empty(tag["attrs"][f"data-{name}"]).alias(f"raw_{name}") for name in RAW_FIELDS])
+        return F.struct(*[or_empty(tag[f"data-{name}"]).alias(f"raw_{name}") for name in RAW_FIELDS])
 
-    return F.transform(F.filter(html.start_tags(page, "div"), is_product_card), raw_fields)
+    divs = html.start_tags(page, ["div"], ["class", *[f"data-{name}" for name in RAW_FIELDS]])
+    return F.transform(F.filter(divs, is_product_card), raw_fields)
 
 
 def is_product_card(tag: Column) -> Column:
-    return (tag["name"] == "div") & (tag["attrs"]["class"] == "product")
+    """Whether a start tag, read with its class attribute, opens a product card."""
+    return (tag["tag_name"] == "div") & (tag["class"] == "product")
 
 
 @dataclass(frozen=True)
@@ -58,21 +60,19 @@ class ListMarkup:
     rating: str | None = None
 
     def __call__(self, page: Column) -> Column:
-        name, css_class = self.item.split(".", 1)
-        items = F.filter(html.list_items(page, name), lambda item: html.has_word(item["attrs"]["class"], css_class))
-        return F.transform(items, lambda item: self._raw_fields(item["html"]))
+        return F.transform(html.list_items(page, *self.item.split(".", 1)), self._raw_fields)
 
     def _raw_fields(self, inner: Column) -> Column:
-        def find(selector: str) -> Column:
-            return html.first_element(inner, *selector.split(".", 1))
+        def find(selector: str, *attributes: str) -> Column:
+            return html.first_element(inner, *selector.split(".", 1), attributes)
 
         def assemble(link: Column) -> Column:
             selectors = {"price": self.price, "currency": self.currency, "stock": self.stock, "rating": self.rating}
             fields = {name: find(selector)["text"] if selector else F.lit("") for name, selector in selectors.items()}
-            fields.update(name=tidy(link["text"]), url=link["attrs"]["href"])
+            fields.update(name=tidy(link["text"]), url=link["href"])
             return F.struct(*[or_empty(fields[name]).alias(f"raw_{name}") for name in RAW_FIELDS])
 
-        return let(find(self.link), assemble)
+        return let(find(self.link, "href"), assemble)
 
 
 def successful(fetches: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def successful(fetches: DataFrame) -> DataFrame:
 
 def latest_pages(fetches: DataFrame) -> DataFrame:
     """The latest successful fetch of each URL."""
-    return last_per_key(spread(successful(fetches), "url"), ["url"], FETCH_ORDER)
+    return spread(last_per_key(successful(fetches), ["url"], FETCH_ORDER), "url")
 
 
 def raw_products(pages: DataFrame, parser: PageParser = product_cards, keep_empty: bool = False) -> DataFrame:
@@ -90,7 +90,7 @@ def raw_products(pages: DataFrame, parser: PageParser = product_cards, keep_empt
     With `keep_empty`, a page without products gives one row whose `item_no` is null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    found = pages.withColumnRenamed("url", "page_url").select("*", explode(parser(F.col("html"))).alias("index", "raw"))
+    found = pages.withColumnRenamed("url", "page_url").select("*", explode(_parsed_page(parser)).alias("index", "raw"))
     return found.select("*", (F.col("index") + 1).alias("item_no"), "raw.*").drop("html", "index", "raw")
 
 
@@ -106,6 +106,11 @@ def sightings(fetches: DataFrame, parser: PageParser = product_cards) -> DataFra
     return seen.drop("item_no")
 
 
+@cache
+def _parsed_page(parser: PageParser) -> Column:
+    return parser(F.col("html"))
+
+
 @cache
 def _typed_fields() -> dict[str, Column]:
     return {

@@ -8,6 +8,7 @@ one piece. A large file is cut into many, so that no task has to hold or parse a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery import settings
 from gleanery.functions import delimited
 from gleanery.functions.expressions import holds
 from gleanery.operators.joins import lookup_join
@@ -15,7 +16,6 @@ from gleanery.operators.ordering import latest_known, over_earlier_rows, total
 from gleanery.operators.staging import checkpoint
 from gleanery.sources.folders import TextFolder
 
-WHOLE_FILE_BYTES = 64 * 2**20
 _PIECE_COLUMNS = ("source_file", "delimiter", "header", "records_before", "content")
 
 
@@ -28,8 +28,9 @@ def file_pieces(files: DataFrame) -> DataFrame:
     )
 
 
-def folder_pieces(folder: TextFolder, whole_file_bytes: int = WHOLE_FILE_BYTES, block_lines: int = 10_000) -> DataFrame:
-    """The pieces of all files in a folder."""
+def folder_pieces(folder: TextFolder, block_lines: int = 10_000) -> DataFrame:
+    """The pieces of all files in a folder. A piece of a large file has about `block_lines` lines."""
+    whole_file_bytes = settings.WHOLE_FILE_BYTES.get(folder.spark)
     pieces = file_pieces(folder.small_texts(whole_file_bytes)).select(*_PIECE_COLUMNS)
     lines = folder.large_lines(whole_file_bytes)
     return pieces if lines is None else pieces.unionByName(_pieces_from_lines(lines, block_lines))

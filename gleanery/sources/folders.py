@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.urls import percent_decode
-from gleanery.operators.staging import scanned_bytes, task_count
+from gleanery.operators.staging import scanned_bytes, spread, task_count
 from gleanery.sources.storage import Folder, escape_glob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -21,7 +21,7 @@ class TextFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str, suffix: str):
-        self._spark, self._path, self._suffix = spark, str(path), suffix
+        self.spark, self._path, self._suffix = spark, str(path), suffix
         self._folder = Folder(spark, path)
         if not self._folder.exists():
             raise FileNotFoundError(f"there is no folder {path}")
@@ -46,7 +46,7 @@ class TextFolder:
     def small_texts(self, max_bytes: int | None = None) -> DataFrame:
         """Like `texts`, without the empty files and those that `large_lines` returns."""
         scan = self._scan if max_bytes is None else self._scan.where(F.col("length") <= max_bytes)
-        files = self._packed(scan.select("source_file", "uri", "content"))
+        files = spread(self._packed(scan.select("source_file", "uri", "content")), "source_file")
         return _decoded(files.unionByName(self._hidden_files()) if self._hidden else files)
 
     def large_lines(self, max_bytes: int) -> DataFrame | None:
@@ -56,7 +56,7 @@ class TextFolder:
         """
         if scanned_bytes(self._scan) <= max_bytes or self._scan.where(F.col("length") > max_bytes).isEmpty():
             return None
-        lines = _reader(self._spark.read, self._suffix).text(escape_glob(self._path), lineSep="\n")
+        lines = _reader(self.spark.read, self._suffix).text(escape_glob(self._path), lineSep="\n")
         large = lines.where(F.col("_metadata.file_size") > max_bytes).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -67,11 +67,11 @@ class TextFolder:
 
     def _packed(self, scan: DataFrame) -> DataFrame:
         """Spark plans a task per 32 files however tiny they are; a light folder needs far fewer."""
-        tasks = task_count(self._spark)
+        tasks = task_count(self.spark)
         return scan.coalesce(tasks) if scanned_bytes(scan) < tasks * 2**25 else scan
 
     def _hidden_names(self) -> DataFrame:
-        return self._spark.createDataFrame(list(self._hidden.items()), "source_file string, uri string")
+        return self.spark.createDataFrame(list(self._hidden.items()), "source_file string, uri string")
 
     def _hidden_files(self) -> DataFrame:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

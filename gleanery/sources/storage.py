@@ -49,6 +49,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

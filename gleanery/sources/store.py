@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -98,13 +98,13 @@ class TableStore:
 
     def folders(self, table: str, partitions: Iterable | None = None) -> list[str]:
         """Where the current files of a table, or of some of its partitions, lie."""
-        stored = self._manifest["tables"][table]["folders"]
+        stored = self._entry(table)["folders"]
         wanted = stored if partitions is None else sorted(set(map(str, partitions)))
         return [f"{self.root}/{folder}" for partition in wanted for folder in stored.get(partition, [])]
 
     def read(self, table: str, partitions: Iterable | None = None) -> DataFrame:
         """The current rows of a table. Later commits do not change what the result reads."""
-        entry = self._manifest["tables"][table]
+        entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         folders = [escape_glob(folder) for folder in self.folders(table, partitions)]
         if not folders:
@@ -129,7 +129,7 @@ class TableStore:
         tables = dict(self._manifest["tables"]) if keep_tables else {}
 
         def run(write: _Write) -> dict:
-            return self._write(write, f"{folder}/{write.table}", tables.get(write.table, {}).get("folders", {}))
+            return self._write(write, f"{folder}/{write.table}", tables.get(write.table))
 
         with ThreadPoolExecutor() as pool:
             running = {w.table: pool.submit(inheritable_thread_target(self.spark)(run), w) for w in commit.writes}
@@ -138,11 +138,23 @@ class TableStore:
         self._log.create_text(f"{version}.json", json.dumps(manifest))
         self._manifest = manifest
 
-    def publish(self):
+    def publish(self) -> AbstractContextManager[Commit]:
         """A commit that replaces all earlier output, including tables it does not write again."""
         return self.commit(f"run-{len(self.batches) + 1}", keep_tables=False)
 
-    def _write(self, write: _Write, folder: str, stored: dict[str, list[str]]) -> dict:
+    def _entry(self, table: str) -> dict:
+        if table not in self.tables:
+            raise LookupError(f"no table {table} has been committed to {self.root}")
+        return self._manifest["tables"][table]
+
+    def _write(self, write: _Write, folder: str, before: dict | None) -> dict:
+        """Write the rows and return the table's new manifest entry."""
+        layout = {"format": write.file_format, "partition_by": str(write.partition_by)}
+        folders = {}
+        if before and write.superseded is not None:
+            if any(before[aspect] != value for aspect, value in layout.items()):
+                raise ValueError(f"table {write.table} is stored with another format or partitioning than {layout}")
+            folders = {name: paths for name, paths in before["folders"].items() if name not in write.superseded}
         path = f"{self.root}/{folder}"
         options = _OPTIONS[write.file_format]
         if write.partition_by is None:
@@ -153,8 +165,6 @@ class TableStore:
             rows.write.save(path, write.file_format, partitionBy=_PARTITION, **options)
             names = [name for name in Folder(self.spark, path).names() if name.startswith(f"{_PARTITION}=")]
             added = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-        superseded = stored.keys() if write.superseded is None else write.superseded
-        folders = {partition: paths for partition, paths in stored.items() if partition not in superseded}
         for partition, new in added.items():
             folders[partition] = [*folders.get(partition, []), new]
-        return {"format": write.file_format, "schema": write.rows.schema.jsonValue(), "folders": folders}
+        return {**layout, "schema": write.rows.schema.jsonValue(), "folders": folders}

@@ -82,14 +82,16 @@ def match_responses(
 
 def _outcomes(documents: DataFrame, checked: DataFrame) -> DataFrame:
     wait = (F.unix_micros("responded_at") - F.unix_micros("received_at")).alias("wait_us")
-    timely = lookup_join(checked, documents, ["doc_id"], ["response_id"], "inner").where(wait.between(0, _TIMEOUT_MICROS))
+    paired = lookup_join(checked, documents, ["doc_id"], spread_by=["response_id"], how="inner")
+    timely = paired.where(wait.between(0, _TIMEOUT_MICROS))
     first_valid = F.min(F.when(F.col("valid"), F.struct(wait, "response_id"))).alias("first")
     tallied = (
         timely.unionByName(documents, allowMissingColumns=True)
         .groupBy("doc_id", "received_at")
         .agg(F.count("response_id").alias("timely_responses"), first_valid)
     )
-    status = F.when(F.isnotnull("first"), "answered").when(F.col("timely_responses") > 0, "invalid").otherwise("timed_out")
+    unanswered = F.when(F.col("timely_responses") > 0, "invalid").otherwise("timed_out")
+    status = F.when(F.isnotnull("first"), "answered").otherwise(unanswered)
     return tallied.select(
         "doc_id", status.alias("status"), "timely_responses", "first.response_id", "first.wait_us", "received_at"
     )

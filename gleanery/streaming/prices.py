@@ -28,7 +28,9 @@ def price_changes(sightings: DataFrame) -> DataFrame:
     )
 
 
-def track_prices(fetches: DataFrame, store: TableStore, period: str = "month", every: str | None = None) -> StreamingQuery:
+def track_prices(
+    fetches: DataFrame, store: TableStore, period: str = "month", every: str | None = None
+) -> StreamingQuery:
     """Keep the table changes current from a stream of fetches.
 
     A late fetch can create, alter or cancel a change reported before. So the prices seen are stored,

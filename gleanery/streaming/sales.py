@@ -9,8 +9,7 @@ from gleanery.operators.groups import last_per_key
 from gleanery.operators.staging import checkpoint, checkpoint_with
 from gleanery.plans.sales.cleaning import SOURCE_ORDER, assess, distinct_sales
 from gleanery.plans.sales.config import CleaningConfig
-from gleanery.plans.sales.exports import conform
-from gleanery.plans.sales.incremental import order_month
+from gleanery.plans.sales.exports import conform, feed
 from gleanery.plans.sales.report import issue_entries
 from gleanery.sources.csv_files import file_pieces
 from gleanery.sources.store import Commit, TableStore
@@ -19,27 +18,29 @@ from gleanery.streaming import batches
 _LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 
 
-def clean_exports(files: DataFrame, config: CleaningConfig, store: TableStore, every: str | None = None) -> StreamingQuery:
+def clean_exports(
+    files: DataFrame, config: CleaningConfig, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Clean a stream of CSV files (see `stream_texts`) into the tables sales, quarantine and issues.
 
     A sale is appended once, from the first batch that holds it. Copies are recognized against the
-    stored sales of the same order months, so no watermark limits how late they may come.
+    stored sales of the same order periods, so no watermark limits how late they may come.
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         columns = [*config.sale_columns, "row_no"]
-        rows = assess(conform(file_pieces(batch), config.name_aliases), config)
+        rows = assess(conform(file_pieces(batch), config), config)
         assessed, seen = checkpoint_with(
             rows.select(*columns, "valid", "reject_reasons", "issues"),
-            months=F.collect_set(F.when(F.col("valid"), order_month().cast("string"))),
+            periods=F.collect_set(F.when(F.col("valid"), config.sale_partition)),
         )
         sales = distinct_sales(assessed, config, *columns)
         if "sales" in store.tables:
-            sales = sales.join(store.read("sales", seen["months"]), config.sale_key, "anti")
+            sales = sales.join(store.read("sales", seen["periods"]), config.sale_key, "anti")
         new_sales = checkpoint(sales.select(*columns))
         kept = new_sales.select(*SOURCE_ORDER, F.lit(True).alias("kept"))
         issues = issue_entries(assessed.join(kept, SOURCE_ORDER, "left"), F.col("valid") & F.isnull("kept"))
-        commit.append("sales", new_sales, partition_by=order_month())
+        commit.append("sales", new_sales, partition_by=config.sale_partition)
         commit.append("quarantine", assessed.where("not valid").select(*columns, "reject_reasons"))
         commit.append("issues", issues)
 
@@ -57,7 +58,7 @@ def watch_feed_quality(
     late = F.unix_micros("received_at") - F.unix_micros(event_time) > _LATE_AFTER_MICROS
     figures = (
         assess(rows, config)
-        .groupBy("feed", utc_date(event_time).alias("export_day"))
+        .groupBy(feed().alias("feed"), utc_date(event_time).alias("export_day"))
         .agg(
             F.count("*").alias("rows_in"),
             F.count_if(~F.col("valid")).alias("rows_rejected"),
