@@ -3,16 +3,16 @@ from pathlib import Path
 
 import pytest
 
-from gleanery.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
-from gleanery.operators.ordering import MIN_SLICE_ROWS
+from gleanery import settings
 from gleanery.session import build_session
 from tests.odd_tables import OddTables, write_tables
 
 # Settings under which tiny tables take the code paths of huge ones, in a time zone far from UTC.
 AS_IF_HUGE = {
-    BROADCAST_BYTES: "0",
-    HOT_KEY_ROWS: "10",
-    MIN_SLICE_ROWS: "3",
+    settings.BROADCAST_BYTES.name: "0",
+    settings.HOT_KEY_ROWS.name: "10",
+    settings.MIN_SLICE_ROWS.name: "3",
+    settings.WHOLE_FILE_BYTES.name: "600",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
@@ -20,24 +20,45 @@ AS_IF_HUGE = {
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.master": "local[4]", "spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
-    session = build_session("gleanery-tests", {**settings, "spark.ui.showConsoleProgress": "false"})
+    local = {
+        "spark.master": "local[4]",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("gleanery-tests", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture
-def as_if_huge(spark):
-    before = {name: spark.conf.get(name, None) for name in AS_IF_HUGE}
-    for name, value in AS_IF_HUGE.items():
-        spark.conf.set(name, value)
-    yield
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def apply(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield apply
     for name, value in before.items():
         spark.conf.unset(name)
         if value is not None:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_huge(configure):
+    configure(AS_IF_HUGE)
+
+
+@pytest.fixture(params=["small", "as_if_huge"])
+def either_size(request, configure):
+    """Run a test once on the code paths for small tables and once on those for huge ones."""
+    configure(AS_IF_HUGE if request.param == "as_if_huge" else {})
+
+
 @pytest.fixture(scope="session")
 def typical_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
@@ -45,20 +66,9 @@ def typical_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), OddTables(1).tables())
-
-
-@pytest.fixture
-def odd_as_if_huge_dir(odd_dir, as_if_huge):
-    return odd_dir
+    return write_tables(tmp_path_factory.mktemp("odd"), OddTables(2).tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.fixture(params=["typical", "odd_as_if_huge", "empty"])
-def data_dir(request):
-    """Each kind of input that every query has to get right."""
-    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,22 +1,53 @@
-"""Every query with one right answer equals its brute-force version."""
+"""Every query with one right answer equals its brute-force version, and its SQL where it has some."""
 
 from functools import cache
+from pathlib import Path
 
+import duckdb
 import pytest
 
 from gleanery.plans.invoices import queries as invoice_queries
+from gleanery.plans.invoices import sql as invoice_sql
 from gleanery.plans.sales import queries as sales_queries
+from gleanery.plans.sales import sql as sales_sql
 from gleanery.plans.web import queries as web_queries
+from gleanery.plans.web import sql as web_sql
 from tests.brute_force.invoices import Invoices
 from tests.brute_force.sales import Sales
 from tests.brute_force.web import Web
 from tests.comparing import assert_same_rows
 
-CASES = [
-    pytest.param(getattr(queries, name), brute_force, id=name)
-    for queries, brute_force in ((sales_queries, Sales), (web_queries, Web), (invoice_queries, Invoices))
+DOMAINS = [(sales_queries, Sales, sales_sql), (web_queries, Web, web_sql), (invoice_queries, Invoices, invoice_sql)]
+EXACT = {
+    name: (getattr(queries, name), brute_force)
+    for queries, brute_force, _ in DOMAINS
     for name in vars(brute_force)
     if not name.startswith("_") and hasattr(queries, name)
+}
+SQL = {name.lower(): text for *_, sql in DOMAINS for name, text in vars(sql).items() if not name.startswith("_")}
+
+# Between them, these use every operator that has a separate code path for huge tables.
+SIZE_SENSITIVE = [
+    "csv_layout_drift",
+    "order_run_report",
+    "order_dated_fx",
+    "near_duplicate_orders",
+    "order_price_outliers",
+    "crawl_schedule",
+    "product_price_history",
+    "duplicate_invoices",
+]
+# These return rows even without input, or loop or store in ways that could trip over nothing.
+EMPTINESS_SENSITIVE = [
+    "order_run_report",
+    "revenue_by_country_month",
+    "merge_export_batches",
+    "customer_identity_clusters",
+    "pagination_crawl",
+    "upsert_product_catalog",
+    "invoice_triage_summary",
+    "review_threshold_sweep",
+    "learn_confidence_calibration",
 ]
 
 
@@ -25,6 +56,40 @@ def loaded(brute_force, folder):
     return brute_force(folder)
 
 
-@pytest.mark.parametrize(("query", "brute_force"), CASES)
-def test_query_equals_brute_force(spark, data_dir, query, brute_force):
-    assert_same_rows(query(spark, data_dir), getattr(loaded(brute_force, data_dir), query.__name__)())
+def assert_equals_brute_force(spark, name, folder):
+    query, brute_force = EXACT[name]
+    assert_same_rows(query(spark, folder), getattr(loaded(brute_force, folder), name)())
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_odd_rows(spark, odd_dir, name):
+    assert_equals_brute_force(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", SIZE_SENSITIVE)
+def test_odd_rows_as_if_huge(spark, odd_dir, as_if_huge, name):
+    assert_equals_brute_force(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", EMPTINESS_SENSITIVE)
+def test_empty_tables(spark, empty_dir, name):
+    assert_equals_brute_force(spark, name, empty_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("tables", ["typical_dir", "odd_dir", "empty_dir"])
+def test_every_query_on_every_input(spark, request, tables, name):
+    if tables == "odd_dir":
+        request.getfixturevalue("as_if_huge")
+    assert_equals_brute_force(spark, name, request.getfixturevalue(tables))
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_typical_rows_against_sql(spark, typical_dir, name):
+    with duckdb.connect() as database:
+        for table in Path(typical_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
+        expected, result = database.sql(SQL[name]), EXACT[name][0](spark, typical_dir)
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())
