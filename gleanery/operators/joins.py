@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gleanery import settings
 from gleanery.operators.staging import checkpoint, checkpoint_with, scanned_bytes
 
+_SAMPLES_PER_PART = 100
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
@@ -60,11 +62,13 @@ def asof_join(
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
     per_task = settings.HOT_KEY_ROWS.get(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
-    parts_needed = rows.groupBy(key_hash.alias("_key")).agg(F.ceil(F.count("*") / per_task).alias("_parts"))
+    share = min(1.0, _SAMPLES_PER_PART / per_task)
+    sampled = rows.select(key_hash.alias("_key")).sample(share, seed=0)
+    parts_needed = sampled.groupBy("_key").agg(F.ceil(F.count("*") / (share * per_task)).alias("_parts"))
     hot, seen = checkpoint_with(parts_needed.where("_parts > 1"), keys=F.count("*"))
     if not seen["keys"]:
         return rows.join(lookup.hint("merge"), keys, how)
-    # At most sixteen bytes for every `per_task` rows: 80 MB for a trillion rows.
+    # About sixteen bytes for every `per_task` rows at most: 80 MB for a trillion rows.
     hot = F.broadcast(hot)
     parts = F.coalesce("_parts", F.lit(1))
 

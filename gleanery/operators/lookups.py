@@ -12,14 +12,18 @@ from gleanery.operators.joins import lookup_join
 
 
 class Lookups:
-    """Several text-to-text lookups in one table of `kind`, `key` and `value`, with one row per kind and key."""
+    """Several text-to-text lookups in one table of `kind`, `key`, `value` and `priority`.
+
+    Of entries with the same kind and key, the one with the highest priority counts.
+    """
 
     def __init__(self, entries: DataFrame):
         self._entries = entries
 
     def table(self, kind: str) -> DataFrame:
         """`key` and `value` of one lookup."""
-        return self._entries.where(F.col("kind") == kind).select("key", "value")
+        entries = self._entries.where(F.col("kind") == kind)
+        return entries.groupBy("key").agg(F.max_by("value", "priority").alias("value"))
 
     def as_map(self, kind: str) -> Column | None:
         """One lookup as a map literal, or None if there are too many entries for that."""
@@ -38,5 +42,5 @@ class Lookups:
     @cached_property
     def _few_entries(self) -> list | None:
         limit = settings.INLINE_ENTRIES.get(self._entries.sparkSession)
-        entries = self._entries.take(limit + 1)
-        return entries if len(entries) <= limit else None
+        entries = self._entries.coalesce(1).take(limit + 1)
+        return sorted(entries, key=lambda entry: entry.priority) if len(entries) <= limit else None

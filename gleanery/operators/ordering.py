@@ -105,8 +105,7 @@ def _slice(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Column, in
         picked = [sample[len(sample) * index // wanted][0] for index in range(1, wanted) if sample]
     cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(picked)}]"), ArrayType(rows.select(*order).schema)))
     # Binary search for the number of cuts at or before the row.
-    strides = constant([2**power for power in reversed(range(len(picked).bit_length()))], "array<int>")
-    slice_no = F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= key, at + stride).otherwise(at)
-    )
-    return rows.withColumn("_slice", slice_no), cuts, len(picked) + 1
+    sliced, at = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for stride in (2**power for power in reversed(range(len(picked).bit_length()))):
+        sliced = sliced.withColumn("_slice", F.when(F.get(cuts, at + stride - 1) <= key, at + stride).otherwise(at))
+    return sliced, cuts, len(picked) + 1

@@ -14,7 +14,8 @@ from gleanery.operators.staging import checkpoint, spread
 from gleanery.plans.invoices import answers, job, learning, ledger, patterns, payables, review, schemas, scoring
 from gleanery.plans.results import for_analysis
 from gleanery.plans.web.catalog import best_offers
-from gleanery.plans.web.job import permitted_products
+from gleanery.plans.web.job import permitted_pages
+from gleanery.plans.web.listings import products
 from gleanery.plans.web.robots import site_policies
 from gleanery.sources.store import TableStore
 from gleanery.sources.tables import read_table
@@ -179,7 +180,8 @@ def invoice_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoiced unit prices against the cheapest scraped offer for the same product, to find overcharges."""
     fx_rates = read_table(spark, data_dir, "fx_rates")
     policies = site_policies(read_table(spark, data_dir, "robots_files"))
-    offers = best_offers(permitted_products(read_table(spark, data_dir, "listing_pages"), policies), fx_rates, count=1)
+    pages = permitted_pages(read_table(spark, data_dir, "listing_pages"), policies)
+    offers = best_offers(products(pages), fx_rates, count=1)
     return for_analysis(payables.overcharges(_records(spark, data_dir), offers, fx_rates))
 
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.expressions import constant, holds
+from gleanery.functions.expressions import constant
 from gleanery.operators.ordering import number_rows
 from gleanery.plans.invoices.schemas import INVOICE_FIELDS
 from gleanery.plans.invoices.scoring import specific_doubts
@@ -21,29 +21,21 @@ def queue(scored: DataFrame) -> DataFrame:
 
 def threshold_sweep(scored: DataFrame, percents: Sequence[int] = range(80, 101)) -> DataFrame:
     """For each threshold, how many records would go to review and how many wrong ones would slip through."""
-    # Confidence has three decimals, so any number of records reduces to at most 6,006 tallies.
-    tallies = scored.groupBy(
-        F.round(F.col("confidence") * 1000).cast("int").alias("milli"),
-        F.coalesce(*specific_doubts()).isNotNull().alias("doubted"),
-        "found_wrong",
-    ).count()
-    thresholds = tallies.agg(F.collect_list(F.struct(*tallies.columns)).alias("tallies")).withColumn(
-        "threshold_pct", F.explode(constant(list(percents), "array<int>"))
-    )
-
-    def records(flagged: bool, found_wrong: bool | None = None) -> Column:
-        def add(total: Column, tally: Column) -> Column:
-            routed = (tally["doubted"] | (tally["milli"] < F.col("threshold_pct") * 10)) == flagged
-            counted = routed if found_wrong is None else routed & holds(tally["found_wrong"] == found_wrong)
-            return total + F.when(counted, tally["count"]).otherwise(0)
-
-        return F.aggregate("tallies", F.lit(0).cast("bigint"), add)
-
-    return thresholds.select(
-        "threshold_pct",
-        records(flagged=True).alias("needs_review"),
-        records(flagged=False).alias("auto_approved"),
-        records(flagged=True, found_wrong=True).alias("wrong_caught"),
-        records(flagged=False, found_wrong=True).alias("wrong_approved"),
-        records(flagged=True, found_wrong=False).alias("needless_reviews"),
+    # Confidence has three decimals, so any number of records reduces to a few thousand tallies.
+    doubted = F.coalesce(*specific_doubts()).isNotNull().alias("doubted")
+    tallies = scored.groupBy("confidence", doubted, "found_wrong").count()
+    # An empty tally keeps every threshold in the result when there are no records.
+    padded = tallies.unionByName(scored.sparkSession.sql("select 0L as count"), allowMissingColumns=True)
+    flagged, wrong = F.col("doubted") | (F.col("confidence") < F.col("threshold_pct") / 100), F.col("found_wrong")
+    groups = {
+        "needs_review": flagged,
+        "auto_approved": ~flagged,
+        "wrong_caught": flagged & wrong,
+        "wrong_approved": ~flagged & wrong,
+        "needless_reviews": flagged & ~wrong,
+    }
+    return (
+        padded.withColumn("threshold_pct", F.explode(constant(list(percents), "array<int>")))
+        .groupBy("threshold_pct")
+        .agg(*[F.sum(F.when(member, F.col("count")).otherwise(0)).alias(name) for name, member in groups.items()])
     )

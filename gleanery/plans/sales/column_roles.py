@@ -44,7 +44,9 @@ def train(columns: DataFrame) -> PipelineModel | None:
     if labelled.isEmpty():
         return None
     forest = RandomForestClassifier(numTrees=20, maxDepth=7, seed=1)
-    return Pipeline(stages=[StringIndexer(inputCol="canonical", outputCol="label"), forest]).fit(labelled)
+    # The spare class that 'keep' adds lets the forest train even on a single role.
+    roles = StringIndexer(inputCol="canonical", outputCol="label", handleInvalid="keep")
+    return Pipeline(stages=[roles, forest]).fit(labelled)
 
 
 def predict_roles(model: PipelineModel | None, columns: DataFrame) -> DataFrame:

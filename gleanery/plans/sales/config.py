@@ -12,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gleanery.functions.dates import DATE_FORMATS, period_start
+from gleanery.functions.text import match_key
 from gleanery.operators.lookups import Lookups
-from gleanery.plans.sales.aliases import build_lookup
 from gleanery.sources.tables import SCHEMAS, read_table
 
 # The canonical columns that every export is mapped to.
@@ -116,10 +116,10 @@ class CleaningConfig:
     @cached_property
     def lookups(self) -> Lookups:
         """The lookups 'header' and 'country' by match key, 'feed currency', 'country currency' and 'rate'."""
-        aliases = build_lookup(self.name_aliases).selectExpr("kind", "match_key as key", "canonical as value")
-        currencies = self.currency_rules.selectExpr("kind || ' currency'", "subject", "currency")
-        rates = self.fx_rates.selectExpr("'rate'", "currency", "string(rate_to_usd)")
-        return Lookups(aliases.union(currencies).union(rates))
+        aliases = self.name_aliases.select("kind", match_key("spelling"), "canonical", "entry_no")
+        currencies = self.currency_rules.selectExpr("kind || ' currency'", "subject", "currency", "0")
+        rates = self.fx_rates.selectExpr("'rate'", "currency", "string(rate_to_usd)", "0")
+        return Lookups(aliases.union(currencies).union(rates).toDF("kind", "key", "value", "priority"))
 
     @property
     def unit_price(self) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from gleanery.operators.staging import checkpoint, spread
+from gleanery.operators.staging import checkpoint
 from gleanery.plans.sales import report
 from gleanery.plans.sales.cleaning import SOURCE_ORDER, assess
 from gleanery.plans.sales.config import CleaningConfig
@@ -30,7 +30,7 @@ def clean_folder(
     """
     config = config or CleaningConfig.from_mapping(spark)
     folder = open_exports(spark, input_dir)
-    rows = spread(conform(folder_pieces(folder), config), *SOURCE_ORDER)
+    rows = conform(folder_pieces(folder), config)
     assessed = checkpoint(
         assess(rows, config).select(*config.sale_columns, "row_no", "valid", "reject_reasons", "issues")
     )

@@ -67,7 +67,7 @@ def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     config = CleaningConfig.from_tables(spark, data_dir)
     files = _csv_files(spark, data_dir)
     rows = exports.conform(file_pieces(spread(files, "file_id")), config)
-    assessed = _saved(spread(rows, *cleaning.SOURCE_ORDER), config, "issues", config.line_total)
+    assessed = _saved(rows, config, "issues", config.line_total)
     return for_analysis(report.file_manifest(assessed, files, config))
 
 

@@ -16,7 +16,8 @@ from gleanery.functions.expressions import let
 from gleanery.functions.numbers import parse_number
 from gleanery.functions.text import or_empty, strip, tidy
 from gleanery.functions.urls import resolve_url
-from gleanery.operators.groups import first_per_key, last_per_key
+from gleanery.operators.groups import first_per_key
+from gleanery.operators.joins import lookup_join
 from gleanery.operators.staging import spread
 
 PageParser = Callable[[Column], Column]
@@ -79,9 +80,15 @@ def successful(fetches: DataFrame) -> DataFrame:
     return fetches.where("status = 200")
 
 
-def latest_pages(fetches: DataFrame) -> DataFrame:
-    """The latest successful fetch of each URL."""
-    return spread(last_per_key(successful(fetches), ["url"], FETCH_ORDER), "url")
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """`url` and `fetch_id` of the latest successful fetch of each URL."""
+    return successful(fetches).groupBy("url").agg(F.max(F.struct(*FETCH_ORDER))["fetch_id"].alias("fetch_id"))
+
+
+def pages_of(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The whole rows of the `chosen` fetch ids. Choosing first means that HTML is shuffled once at most."""
+    pages = spread(successful(fetches), "fetch_id")
+    return lookup_join(pages, chosen.select("fetch_id"), ["fetch_id"], spread_by=["fetch_id"], how="inner")
 
 
 def raw_products(pages: DataFrame, parser: PageParser = product_cards, keep_empty: bool = False) -> DataFrame:

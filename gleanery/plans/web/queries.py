@@ -57,8 +57,8 @@ def scrape_health_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's three cheapest offers in stock, compared across sites in USD."""
-    products = job.permitted_products(read_table(spark, data_dir, "listing_pages"), _policies(spark, data_dir))
-    return for_analysis(catalog.best_offers(products, read_table(spark, data_dir, "fx_rates")))
+    pages = job.permitted_pages(read_table(spark, data_dir, "listing_pages"), _policies(spark, data_dir))
+    return for_analysis(catalog.best_offers(listings.products(pages), read_table(spark, data_dir, "fx_rates")))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link to the following page on the latest fetch of every listing page."""
-    pages = listings.latest_pages(read_table(spark, data_dir, "listing_pages"))
+    fetches = read_table(spark, data_dir, "listing_pages")
+    pages = listings.pages_of(listings.latest_fetches(fetches), fetches)
     return pages.select(F.col("url").alias("page_url"), "fetch_id", links.next_page_url().alias("next_url"))
 
 

@@ -5,7 +5,9 @@ The unit of work is a *piece*: a run of whole records with the columns `source_f
 one piece. A large file is cut into many, so that no task has to hold or parse all of it.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery import settings
@@ -13,9 +15,10 @@ from gleanery.functions import delimited
 from gleanery.functions.expressions import holds
 from gleanery.operators.joins import lookup_join
 from gleanery.operators.ordering import latest_known, over_earlier_rows, total
-from gleanery.operators.staging import checkpoint
-from gleanery.sources.folders import TextFolder
+from gleanery.operators.staging import checkpoint, checkpoint_with, spread
+from gleanery.sources.folders import TextFolder, read_lines, stream_texts
 
+_BLOCK_LINES = 10_000
 _PIECE_COLUMNS = ("source_file", "delimiter", "header", "records_before", "content")
 
 
@@ -28,24 +31,41 @@ def file_pieces(files: DataFrame) -> DataFrame:
     )
 
 
-def folder_pieces(folder: TextFolder, block_lines: int = 10_000) -> DataFrame:
+def folder_pieces(folder: TextFolder, block_lines: int = _BLOCK_LINES) -> DataFrame:
     """The pieces of all files in a folder. A piece of a large file has about `block_lines` lines."""
     whole_file_bytes = settings.WHOLE_FILE_BYTES.get(folder.spark)
-    pieces = file_pieces(folder.small_texts(whole_file_bytes)).select(*_PIECE_COLUMNS)
-    lines = folder.large_lines(whole_file_bytes)
-    return pieces if lines is None else pieces.unionByName(_pieces_from_lines(lines, block_lines))
+    return _all_pieces(folder.texts_up_to(whole_file_bytes), folder.uris_above(whole_file_bytes), block_lines)
+
+
+def stream_files(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The .csv files that land in a folder, as a stream whose micro-batches `batch_pieces` reads."""
+    return stream_texts(spark, path, ".csv", settings.WHOLE_FILE_BYTES.get(spark), files_per_batch)
+
+
+def batch_pieces(batch: DataFrame) -> DataFrame:
+    """The pieces of the files in a micro-batch of `stream_files`."""
+    files, seen = checkpoint_with(batch, large=F.collect_list(F.when(F.isnull("content"), F.col("uri"))))
+    return _all_pieces(files.where("content is not null"), seen["large"], _BLOCK_LINES)
 
 
 def data_records(pieces: DataFrame, *columns: str) -> DataFrame:
-    """Every record after the header: `source_file`, `row_no` from 1, `cells` and the given columns."""
+    """Every record after the header: `source_file`, `row_no` from 1, the given columns and `cells`."""
     delimiter = F.col("delimiter")
-    records = F.posexplode(delimited.split_records(F.col("content"), delimiter)).alias("index", "record")
-    return (
-        pieces.select("source_file", "delimiter", "records_before", *columns, records)
+    split = F.posexplode(delimited.split_records(F.col("content"), delimiter)).alias("index", "record")
+    records = (
+        pieces.select("source_file", "delimiter", "records_before", *columns, split)
         .withColumn("row_no", F.col("records_before") + F.col("index"))
         .where("row_no > 0")
-        .select("source_file", "row_no", *columns, delimited.split_cells(F.col("record"), delimiter).alias("cells"))
     )
+    cells = delimited.split_cells(F.col("record"), delimiter).alias("cells")
+    return spread(records, "source_file", "row_no").select("source_file", "row_no", *columns, cells)
+
+
+def _all_pieces(small_files: DataFrame, large_uris: Sequence[str], block_lines: int) -> DataFrame:
+    pieces = file_pieces(small_files).select(*_PIECE_COLUMNS)
+    if not large_uris:
+        return pieces
+    return pieces.unionByName(_pieces_from_lines(read_lines(pieces.sparkSession, large_uris), block_lines))
 
 
 def _header() -> Column:

@@ -1,13 +1,15 @@
-"""Folders of UTF-8 text files as tables with one row per file."""
+"""Folders of UTF-8 text files as tables of `source_file` (the name), `uri` and `content`."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.urls import percent_decode
-from gleanery.operators.staging import scanned_bytes, spread, task_count
+from gleanery.operators.staging import spread, task_count
 from gleanery.sources.storage import Folder, escape_glob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -21,91 +23,93 @@ class TextFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str, suffix: str):
-        self.spark, self._path, self._suffix = spark, str(path), suffix
-        self._folder = Folder(spark, path)
-        if not self._folder.exists():
+        self.spark = spark
+        folder = Folder(spark, path)
+        if not folder.exists():
             raise FileNotFoundError(f"there is no folder {path}")
-        scan = _reader(spark.read, suffix).format("binaryFile").load(escape_glob(path))
+        scan = spark.read.load(escape_glob(path), "binaryFile", **_selecting(suffix))
         # One string crosses from the JVM, where `inputFiles()` would make two calls per file.
-        listed = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n").split("\n")
-        self._listed = spark.createDataFrame(pa.table({"uri": pa.array(filter(None, listed), pa.string())}))
-        self._scan = _named(scan, F.col("_metadata.file_path"), self._folder)
-        self._hidden = self._folder.files_matching(f"[_.]*{escape_glob(suffix)}")
+        uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ").split()
+        self._listed = _directly_inside(spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})), folder)
+        self._scan = _directly_inside(scan.withColumn("uri", F.col("_metadata.file_path")), folder)
+        self._hidden = folder.files_matching(f"[_.]*{escape_glob(suffix)}")
 
     def names(self) -> DataFrame:
         """`source_file` and `uri` of every file."""
-        names = _named(self._listed, F.col("uri"), self._folder).select("source_file", "uri")
-        return names.unionByName(self._hidden_names()) if self._hidden else names
+        return self._listed.unionByName(self._hidden_names()) if self._hidden else self._listed
 
     def texts(self) -> DataFrame:
-        """`source_file`, `uri` and `content` of every file."""
-        visible = _named(self._listed, F.col("uri"), self._folder)
-        empty = visible.join(self._packed(self._scan.select("source_file")), "source_file", "anti")
-        return self.small_texts().unionByName(empty.select("source_file", "uri", F.lit("").alias("content")))
-
-    def small_texts(self, max_bytes: int | None = None) -> DataFrame:
-        """Like `texts`, without the empty files and those that `large_lines` returns."""
-        scan = self._scan if max_bytes is None else self._scan.where(F.col("length") <= max_bytes)
-        files = spread(self._packed(scan.select("source_file", "uri", "content")), "source_file")
+        """Every file with its whole content."""
+        # Spark plans a task per 32 files however little there is to read; their names need far fewer.
+        filled = self._scan.select("source_file").coalesce(task_count(self.spark))
+        empty = self._listed.join(filled, "source_file", "anti").withColumn("content", F.lit(""))
+        return spread(self._read(self._scan).unionByName(empty), "source_file")
+
+    def texts_up_to(self, max_bytes: int) -> DataFrame:
+        """The non-empty files that `uris_above` leaves out, with their whole content."""
+        return spread(self._read(self._scan.where(F.col("length") <= max_bytes)), "source_file")
+
+    def uris_above(self, max_bytes: int) -> list[str]:
+        """The files too large to be read as one value. Spark has listed them already, so none is opened."""
+        large = self._scan.where(F.col("_metadata.file_size") > max_bytes)
+        return [row.uri for row in large.select("uri").collect()]
+
+    def _read(self, scan: DataFrame) -> DataFrame:
+        files = scan.select("source_file", "uri", "content")
         return _decoded(files.unionByName(self._hidden_files()) if self._hidden else files)
 
-    def large_lines(self, max_bytes: int) -> DataFrame | None:
-        """The LF-terminated lines of files above `max_bytes`, read in parallel splits; None without such files.
-
-        A file's lines are in order of `split`, then `position`.
-        """
-        if scanned_bytes(self._scan) <= max_bytes or self._scan.where(F.col("length") > max_bytes).isEmpty():
-            return None
-        lines = _reader(self.spark.read, self._suffix).text(escape_glob(self._path), lineSep="\n")
-        large = lines.where(F.col("_metadata.file_size") > max_bytes).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.make_valid_utf8("value").alias("line"),
-        )
-        return _named(large, F.col("uri"), self._folder).drop("uri")
-
-    def _packed(self, scan: DataFrame) -> DataFrame:
-        """Spark plans a task per 32 files however tiny they are; a light folder needs far fewer."""
-        tasks = task_count(self.spark)
-        return scan.coalesce(tasks) if scanned_bytes(scan) < tasks * 2**25 else scan
-
     def _hidden_names(self) -> DataFrame:
-        return self.spark.createDataFrame(list(self._hidden.items()), "source_file string, uri string")
+        names = {"source_file": list(self._hidden), "uri": list(self._hidden.values())}
+        return self.spark.createDataFrame(pa.table(names))
 
     def _hidden_files(self) -> DataFrame:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            from pyarrow.fs import FileSystem
-
             for file in (file for batch in batches for file in batch.to_pylist()):
-                files, path = FileSystem.from_uri(file["uri"].replace("s3a://", "s3://", 1))
-                with files.open_input_stream(path) as stream:
+                storage, path = FileSystem.from_uri(file["uri"].replace("s3a://", "s3://", 1))
+                with storage.open_input_stream(path) as stream:
                     yield pa.RecordBatch.from_pylist([{**file, "content": stream.read()}])
 
         return self._hidden_names().mapInArrow(read, "source_file string, uri string, content binary")
 
 
-def stream_texts(spark: SparkSession, path: str, suffix: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`source_file`, `uri` and `content` of the non-empty files that land in a folder.
+def stream_texts(spark: SparkSession, path: str, suffix: str, max_bytes: int, files_per_batch: int) -> DataFrame:
+    """The non-empty files that land in a folder. Those above `max_bytes` are not read: their `content` is null.
 
     As usual for Spark streams, a name that starts with '_' or '.' marks a file still being uploaded.
     """
-    reader = _reader(spark.readStream, suffix).format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.option("maxFilesPerTrigger", files_per_batch).load(escape_glob(path))
-    named = _named(files, F.col("_metadata.file_path"), Folder(spark, path))
-    return _decoded(named.select("source_file", "uri", "content"))
+    # By default Spark would skip a file that lands with a modification time a week older than the newest.
+    options = {**_selecting(suffix), "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    scan = spark.readStream.load(escape_glob(path), "binaryFile", _FILE_SCHEMA, **options)
+    files = _directly_inside(scan.withColumn("uri", F.col("_metadata.file_path")), Folder(spark, path))
+    small = _decoded(files.where(F.col("length") <= max_bytes).select("source_file", "uri", "content"))
+    large = files.where(F.col("length") > max_bytes).select("source_file", "uri")
+    return small.unionByName(large, allowMissingColumns=True)
+
+
+def read_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """The LF-terminated lines of files, read in parallel splits. `split`, then `position`, gives their order."""
+    return spark.read.text([escape_glob(unquote(uri)) for uri in uris], lineSep="\n").select(
+        _file_name(F.col("_metadata.file_path")).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+
+
+def _selecting(suffix: str) -> dict:
+    # Recursive lookup stops Spark from taking a subfolder named like 'year=2025' for a partition.
+    return {"pathGlobFilter": f"*{escape_glob(suffix)}", "recursiveFileLookup": True}
 
 
-def _reader(reader, suffix: str):
-    # Recursive lookup stops Spark from taking a subfolder named like 'year=2025' for a partition.
-    return reader.options(pathGlobFilter=f"*{escape_glob(suffix)}", recursiveFileLookup=True)
+def _directly_inside(files: DataFrame, folder: Folder) -> DataFrame:
+    uri = F.col("uri")
+    one_level_down = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folder.depth + 1}}}\z"
+    named = {"source_file": _file_name(uri), "uri": F.regexp_replace(uri, r"\Afile:/+", "file:///")}
+    return files.where(uri.rlike(one_level_down)).withColumns(named)
 
 
-def _named(files: DataFrame, uri: Column, folder: Folder) -> DataFrame:
-    directly_inside = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folder.depth + 1}}}\z"
-    name = percent_decode(F.substring_index(uri, "/", -1))
-    standard_uri = F.regexp_replace(uri, r"\Afile:/+", "file:///")
-    return files.where(uri.rlike(directly_inside)).withColumns({"source_file": name, "uri": standard_uri})
+def _file_name(uri: Column) -> Column:
+    return percent_decode(F.substring_index(uri, "/", -1))
 
 
 def _decoded(files: DataFrame) -> DataFrame:

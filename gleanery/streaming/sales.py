@@ -11,7 +11,7 @@ from gleanery.plans.sales.cleaning import SOURCE_ORDER, assess, distinct_sales
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.exports import conform, feed
 from gleanery.plans.sales.report import issue_entries
-from gleanery.sources.csv_files import file_pieces
+from gleanery.sources.csv_files import batch_pieces
 from gleanery.sources.store import Commit, TableStore
 from gleanery.streaming import batches
 
@@ -21,7 +21,7 @@ _LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 def clean_exports(
     files: DataFrame, config: CleaningConfig, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Clean a stream of CSV files (see `stream_texts`) into the tables sales, quarantine and issues.
+    """Clean a stream of CSV files (see `stream_files`) into the tables sales, quarantine and issues.
 
     A sale is appended once, from the first batch that holds it. Copies are recognized against the
     stored sales of the same order periods, so no watermark limits how late they may come.
@@ -29,7 +29,7 @@ def clean_exports(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         columns = [*config.sale_columns, "row_no"]
-        rows = assess(conform(file_pieces(batch), config), config)
+        rows = assess(conform(batch_pieces(batch), config), config)
         assessed, seen = checkpoint_with(
             rows.select(*columns, "valid", "reject_reasons", "issues"),
             periods=F.collect_set(F.when(F.col("valid"), config.sale_partition)),

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from gleanery.plans.results import for_analysis
 from gleanery.plans.sales.config import CleaningConfig
-from gleanery.sources.folders import stream_texts
+from gleanery.sources.csv_files import stream_files
 from gleanery.sources.storage import Folder
 from gleanery.sources.store import TableStore
 from gleanery.sources.tables import stream_table
@@ -51,7 +51,7 @@ def test_export_folder(spark, odd_dir, tmp_path, run_with_crashes):
 
     def start(part, store):
         folder = write_files(tmp_path / "in", dict(pick(odd.export_files[part::PARTS], "source_file content")))
-        return sales.clean_exports(stream_texts(spark, folder, ".csv"), config, store)
+        return sales.clean_exports(stream_files(spark, folder), config, store)
 
     store = run_with_crashes(start)
     kept = [row for row in odd.file_rows if row.outcome == "clean"]
