@@ -1,3 +1 @@
 """Spark jobs that turn CSV exports, listing pages and invoice texts into validated tables."""
-
-__version__ = "0.1.0"

@@ -103,11 +103,8 @@ def _scan(html: Column, wanted: str) -> Column:
 
 def _attributes(tag: Column, names: Sequence[str], **more: Column) -> Column:
     def values(regular: Column) -> Column:
-        def value(marker: Column) -> Column:
-            rest = F.call_function("substring_index", regular, marker, F.lit(-1))
-            return F.when(regular.contains(marker), F.substring_index(rest, '"', 1))
-
-        return F.transform(F.array(*[F.lit(f' {name}="') for name in names]), value)
+        occurrences = [F.regexp_extract_all(regular, F.lit(rf' \Q{name}\E="([^"]*)'), 1) for name in names]
+        return F.array(*[F.try_element_at(found, F.lit(-1)) for found in occurrences])
 
     def as_struct(found: Column) -> Column:
         fields = {**{name: found[at] for at, name in enumerate(names)}, **more}
@@ -118,9 +115,10 @@ def _attributes(tag: Column, names: Sequence[str], **more: Column) -> Column:
 
 
 def _in_regular_form(tag: Column) -> Column:
-    """The tag with every attribute written as ` name="value"`, so that plain text search finds it. Most already are."""
+    """The tag with every attribute written as ` name="value"`, so that a plain search finds it. Most already are."""
 
     def written(name: Column, value: Column) -> Column:
+        # A value that ends like ' name=' would look like the start of an attribute.
         escaped = F.regexp_replace(F.replace(value, F.lit('"'), F.lit("&quot;")), r"( [^ &]+)=\z", "$1&#61;")
         return F.concat(F.lit(" "), name, F.lit('="'), escaped, F.lit('"'))
 

@@ -36,7 +36,7 @@ def parse_whole_number(text: Column | str) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """A plain number with optional thousands commas, rounded to two places. Symbols make it null."""
-    return let(strip(F.replace(text, F.lit(","))), _to_cents)
+    return let(F.replace(text, F.lit(",")), _to_cents)
 
 
 def parse_amount(text: Column | str) -> Column:
@@ -57,13 +57,16 @@ def _approximate(number: Column) -> Column:
     return F.when(matches(number, _PLAIN_NUMBER), number.try_cast("double"))
 
 
-def _to_cents(number: Column) -> Column:
-    def any_notation(size: Column) -> Column:
+def _to_cents(text: Column) -> Column:
+    everyday = matches(text, r"[0-9]{1,15}(?:\.[0-9]*+)?")
+    return F.when(everyday, text.try_cast(CENTS)).otherwise(let(strip(text), _any_notation_to_cents))
+
+
+def _any_notation_to_cents(number: Column) -> Column:
+    def by_size(size: Column) -> Column:
         # As a double, 999999999999999.99 is indistinguishable from the limit itself.
-        just_below = (size == MAGNITUDE_LIMIT) & number.rlike(_FIRST_SIGNIFICANT + "9")
+        in_range = (size < MAGNITUDE_LIMIT) | ((size == MAGNITUDE_LIMIT) & number.rlike(_FIRST_SIGNIFICANT + "9"))
         # Tiny values are settled first: a decimal cast would expand an exponent like e-999999999.
-        return F.when(size < 0.001, F.lit(0).cast(CENTS)).when((size < MAGNITUDE_LIMIT) | just_below, exact)
+        return F.when(size < 0.001, F.lit(0).cast(CENTS)).when(in_range, number.try_cast(CENTS))
 
-    exact = number.try_cast(CENTS)
-    everyday = matches(number, r"[0-9]{1,15}(?:\.[0-9]*+)?")
-    return F.when(everyday, exact).otherwise(let(F.abs(_approximate(number)), any_notation))
+    return let(F.abs(_approximate(number)), by_size)

@@ -42,5 +42,6 @@ class Lookups:
     @cached_property
     def _few_entries(self) -> list | None:
         limit = settings.INLINE_ENTRIES.get(self._entries.sparkSession)
+        # One entry beyond the limit shows that there are too many; the single task stops reading there.
         entries = self._entries.coalesce(1).take(limit + 1)
         return sorted(entries, key=lambda entry: entry.priority) if len(entries) <= limit else None

@@ -11,7 +11,8 @@ _FULL_WIDTH = {chr(code + 0xFEE0): chr(code) for code in range(128) if chr(code)
 
 def _match_key(cell: str) -> str:
     folded = f"strip_accents(translate({cell}, '{''.join(_FULL_WIDTH)}', '{''.join(_FULL_WIDTH.values())}'))"
-    ascii_only = rf"regexp_replace(regexp_replace(coalesce({folded}, ''), '\p{{Zs}}', ' ', 'g'), '[^\x00-\x7f]', '', 'g')"
+    spaced = rf"regexp_replace(coalesce({folded}, ''), '\p{{Zs}}', ' ', 'g')"
+    ascii_only = rf"regexp_replace({spaced}, '[^\x00-\x7f]', '', 'g')"
     return f"trim(regexp_replace(lower({ascii_only}), '[^a-z0-9]+', ' ', 'g'))"
 
 

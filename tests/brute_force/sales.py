@@ -189,12 +189,11 @@ class Sales(Tables):
         return pick([row.raw for row in self.file_rows], f"source_file row_no {CELLS}")
 
     def csv_malformed_rows(self):
-        return [
-            (f.source_file, no, len(f.header), len(cells), f"too {'few' if len(cells) < len(f.header) else 'many'} cells")
-            for f in self.files
-            for no, cells in enumerate(f.records, 1)
-            if len(cells) != len(f.header)
-        ]
+        for file in self.files:
+            expected = len(file.header)
+            for no, found in enumerate(map(len, file.records), 1):
+                if found != expected:
+                    yield file.source_file, no, expected, found, f"too {'few' if found < expected else 'many'} cells"
 
     def csv_layout_drift(self):
         def only(these, others):
@@ -278,7 +277,8 @@ class Sales(Tables):
     def order_issue_log(self):
         actions = {"customer_name": "flagged", "country": "title-cased as-is"}
         issues = [(row, *issue[1:], actions.get(issue[1], "rejected")) for row in self.rows for issue in row.issues]
-        issues += [(row, "(row)", "duplicate order", "removed (kept first occurrence)") for row in self.having("duplicate")]
+        removal = ("(row)", "duplicate order", "removed (kept first occurrence)")
+        issues += [(row, *removal) for row in self.having("duplicate")]
         return [(no, row.raw_id, row.source_file, row.order_id, *rest) for no, (row, *rest) in enumerate(issues, 1)]
 
     def order_run_summary(self):
@@ -345,7 +345,8 @@ class Sales(Tables):
                 yield *key, len(rows), len({row.customer_name for row in rows}), min(days), max(days), revenue(rows)
 
     def near_duplicate_orders(self):
-        alike = group(self.having("clean"), lambda r: (r.customer_name.lower(), r.product.lower(), r.units, r.converted))
+        clean = self.having("clean")
+        alike = group(clean, lambda row: (row.customer_name.lower(), row.product.lower(), row.units, row.converted))
         for rows in alike.values():
             for at, row in enumerate(rows):
                 if matches := [other for other in rows[:at] if abs((row.day - other.day).days) <= 2]:

@@ -133,7 +133,8 @@ class Web(Tables):
         for item_no, attrs in enumerate(cards, 1):
             raw = [attrs.get(f"data-{field}", "") for field in ("name", "price", "currency", "stock", "rating", "url")]
             name, price, currency, stock, rating = (value.strip(SPACES) for value in raw[:5])
-            card = extend(fetch, item_no=item_no, raw=raw, page_url=fetch.url, url=resolve(fetch.url, raw[5]), name=name)
+            card = extend(fetch, item_no=item_no, raw=raw, page_url=fetch.url)
+            card.name, card.url = name, resolve(fetch.url, raw[5])
             card.price, card.rating = number_with_commas(price), number_with_commas(rating)
             card.currency, card.in_stock = currency.upper(), stock.lower() in {"1", "true", "yes", "in stock"}
             yield card
@@ -258,7 +259,8 @@ class Web(Tables):
         never = dt.datetime.max.replace(tzinfo=dt.UTC)
         remote = [url for url, allowed, reason, _ in self.robots_gate() if allowed and reason != "local"]
         remote.sort(key=lambda url: (min((row.discovered_at for row in found[url]), default=never), url))
-        return [(url, site, at + 1, float(at)) for site, urls in group(remote, origin).items() for at, url in enumerate(urls)]
+        for site, urls in group(remote, origin).items():
+            yield from ((url, site, at + 1, float(at)) for at, url in enumerate(urls))
 
     def fetch_retry_plan(self):
         for url, fetches in group(self.fetches, lambda fetch: fetch.url).items():

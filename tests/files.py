@@ -25,7 +25,8 @@ def deliver(data_dir: str, table: str, folder: Path, part: int, parts: int) -> s
 
 
 def part_texts(store: TableStore, table: str) -> list[str]:
-    return [part.read_bytes().decode() for folder in store.folders(table) for part in sorted(Path(folder).glob("part-*"))]
+    parts = [part for folder in store.folders(table) for part in sorted(Path(folder).glob("part-*"))]
+    return [part.read_bytes().decode() for part in parts]
 
 
 def lines_in(store: TableStore, table: str) -> list[str]:

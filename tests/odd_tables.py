@@ -29,7 +29,8 @@ CELLS = {
     "email": (["a@x.example", " B@X.example", "c+d@y.test"], ["a@@x.example", "a@x", "a b@x.test", "@x.test", "é@é.é"]),
     "order_date": (
         ["2025-03-04", "4/3/2025", "03/14/2025", "5.3.2025", "MAR 6 2025", "march\t07 2025", "2025/3/9", "31-12-2024"],
-        ["0000-01-01", "0001-1-1", "2025-02-29", "Sept 4 2025", "May 1, 2025", "2025-001-05", "13/13/2025", "9999-12-31"],
+        ["0000-01-01", "0001-1-1", "9999-12-31", "2025-02-29", "2025-001-05", "13/13/2025"]
+        + ["Sept 4 2025", "May 1, 2025"],
     ),
     "product": (["Lamp", "lamp", "Café 27\"", "Nut, bolt; set|x"], ["収納 " * 400, "\\"]),
     "quantity": (
@@ -50,6 +51,34 @@ CELLS = {
 FEEDS = ["us", "eu", "asia", "alps", "popup", "Émile"]
 HEADERS = ["Order No.", "KUNDE", "e-mail", "Créé le", "Item, name", "Amount", "price", "Land"]
 
+# Likewise, everyday and odd values for product cards, for the lines of an invoice and for its payment.
+CARD_ATTRIBUTES = {
+    "class": (["product"], ["Product", "product sale", " product", "pro&#100;uct"]),
+    "data-name": (["Lamp", " lamp\xa0", "Nut &amp;  Bolt"], ["", "a > b\n", "&#x1F600;&#150;&#0;&trade;&no;"]),
+    "data-price": (["10", "10.00", "9.995", "1,299.5"], ["", "$3", "-1", "0", "1e2", "4,5", "9" * 16]),
+    "data-currency": (["usd", " EUR "], ["", "xau", "chf"]),
+    "data-stock": (["yes", " In Stock"], ["no", "in-stock", "TRUE", "1"]),
+    "data-rating": (["4.5", "3"], ["new", ""]),
+}
+INVOICE_LINES = [
+    (["Invoice # : A-17", "INVOICE\xa0-\n204"], ["invoice pending", "Reinvoice7x9", "Invoice 5"]),
+    (["Date: 2025-02-03T10", "Date Sept. 4, 2025"], ["Updated February 30 2025", "Date: ?", "Date 3/4/25"]),
+    (["From: Oak & Elm ", "SELLER\n\nÉlan\u2028Ltd"], ["vendor-x", "no sender"]),
+    (["2 x Lamp @ $10.00", "\t2\xa0X Nut @ Bolt @10 each"], ["2 x a @ 1.2.3", "2 x a @ €5", "2 x  @ ,", "2x@5"]),
+    (["", "", "see 1 x Lamp @ 5"], ["1x Desk @ 0.005\x0c3 x Chair @ 1,000\x851 x y @ 5"]),
+    (["Subtotal 99\nTotal: 21.5", "amount due, in all 20"], ["Total 80.00.", "total 1.809,83", "total " + "9" * 16]),
+    (["USD", "EUR", "£"], ["usd", "xUSD GBP_", "éEUR", "From:", "From: \n"]),
+]
+PAYMENTS = (
+    [{"paid": True, "terms_days": None}, {"paid": False, "references": []}],
+    [{"paid": 1}, {}, "yes", {"paid": True, "references": ["a", None]}, {"paid": False, "terms_days": "x"}],
+)
+NEXT_LINKS = [
+    '<a rel="next" href="{}#x">',
+    "<link href='{}' rel='nofollow NEXT'>",
+    '<a rel=next href><a rel=next href="{}">',
+]
+
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write rows as the standard tables. Tables that are not given are written empty."""
@@ -82,28 +111,41 @@ class OddTables(random.Random):
         for at, (_, odd) in enumerate(CELLS.values()):
             sales += [[cell if at == i else usual[1] for i, (usual, _) in enumerate(CELLS.values())] for cell in odd]
         names = [f"Chain {number}" for number in self.sample(range(100), 40)]
-        sales += [["1", name, f"link{at + side}@x.test", *self.sale()[3:]] for at, name in enumerate(names) for side in (0, 1)]
+        for at, name in enumerate(names):
+            sales += [["1", name, f"link{link}@x.test", *self.sale()[3:]] for link in (at, at + 1)]
+        files = [f"{feed}-{day}.csv" for feed in FEEDS for day in (1, 10, 2)]
         for raw_id, row_no in enumerate(self.sample(range(len(sales)), len(sales))):
-            name = self.mostly([f"{feed}-{day}.csv" for feed in FEEDS for day in (1, 10, 2)], ["plain.csv", "us-1.csv"], 0.4)
-            yield raw_id, name, row_no, self.mostly([self.instant()], [None]), self.instant(), *sales[raw_id]
+            file = self.mostly(files, ["plain.csv", "us-1.csv"], 0.4)
+            yield raw_id, file, row_no, self.mostly([self.instant()], [None]), self.instant(), *sales[raw_id]
 
     def export(self, size):
         header = self.mostly([HEADERS], [[*HEADERS, "notes", "LAND"], HEADERS[:5], ["", *HEADERS[1:]]], 0.4)
         delimiter, newline = self.choice(",;\t|"), self.choice(["\n", "\r\n", "\r"])
-        records = [header] + [(self.sale() + ["a\r\n\n\"b\"\n", "Japan"])[: self.mostly([len(header)], [3, 10])] for _ in range(size)]
+        widths = [self.mostly([len(header)], [3, 10]) for _ in range(size)]
+        records = [[*self.sale(), 'a\r\n\n"b"\n', "Japan"][:width] for width in widths]
         lines = []
-        for record in records:
-            line = io.StringIO()
-            csv.writer(line, delimiter=delimiter, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
+        for record in [header, *records]:
+            line, quoting = io.StringIO(), self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            csv.writer(line, delimiter=delimiter, quoting=quoting).writerow(record)
             lines.append(self.mostly([""], ["  ", newline] if lines else [""]) + line.getvalue().removesuffix("\r\n"))
         return self.choice(["", "\ufeff"]) + newline.join(lines) + self.choice(["", newline])
 
     def export_files(self):
-        files = {f"{self.choice(FEEDS[:3])}-{number}.csv": self.export(12) for number in range(14)}
-        files |= {name: self.export(3) for name in ("us-x.CSV", "us-y.csv.bak", "_eu.csv", ".eu.csv", "é [1]+%20 {a}.csv")}
-        files |= {"us-big.csv": self.export(150), "us-empty.csv": "", "eu-mark.csv": "\ufeff", "eu-head.csv": "Land\n"}
-        files |= {"eu-late.csv": "\n\nKunde;Land\nx;y", "eu-inch.csv": 'Kunde, price,Land\n27" screen,  "1,5",\n \n,\n'}
-        files |= {"eu-a.csv": "Land\nUS\n", "eu-b.csv": "\ufeffLand\r\nUS\r\n\r\n", "us-c.csv": "Land\nUS", "x.csv": "Land\n"}
+        odd_names = ["us-x.CSV", "us-y.csv.bak", "_eu.csv", ".eu.csv", "é [1]+%20 {a}.csv"]
+        files = {
+            **{f"{self.choice(FEEDS[:3])}-{number}.csv": self.export(12) for number in range(14)},
+            **{name: self.export(3) for name in odd_names},
+            "us-big.csv": self.export(150),
+            "us-empty.csv": "",
+            "eu-mark-only.csv": "\ufeff",
+            "eu-header-only.csv": "Land\n",
+            "headeronly.csv": "Land\n",
+            "eu-late-header.csv": "\n\nKunde;Land\nx;y",
+            "eu-stray-quote.csv": 'Kunde, price,Land\n27" screen,  "1,5",\n \n,\n',
+            "eu-sent.csv": "Land\nUS\n",
+            "eu-sent-again.csv": "\ufeffLand\r\nUS\r\n\r\n",
+            "us-sent-again.csv": "Land\nUS",
+        }
         return [(number, name, self.instant(), content) for number, (name, content) in enumerate(files.items())]
 
     def name_aliases(self):
@@ -128,41 +170,41 @@ class OddTables(random.Random):
             for day in days:
                 for hours, rate in enumerate([Decimal(self.randrange(1, 2_000_000)) / 10**6, Decimal(1), None]):
                     published = NEW_YEAR + dt.timedelta(days=day, hours=hours)
-                    yield from [(currency, published.date(), rate, published)] * self.choice([1, 2] if day > 62 else [0, 2])
+                    copies = self.choice([1, 2] if day > 62 else [0, 2])
+                    yield from [(currency, published.date(), rate, published)] * copies
 
     def link(self):
-        odd = ["", "#top", "?", "?page=2&amp;x", "..", "../../../up", "./a/./b/../c/.", "//cdn.example/../x", "é/%zz"]
-        return self.mostly(["/p/1", "/p/1", "/p/2", "item/3#x", "https://a.example/p/1"], [*odd, "mailto:a@x.test"], 0.4)
+        usual = ["/p/1", "/p/1", "/p/2", "item/3#x", "https://a.example/p/1"]
+        dotted = ["..", "../../../up", "./a/./b/../c/.", "//cdn.example/../x"]
+        return self.mostly(usual, ["", "#top", "?", "?page=2&amp;x", "é/%zz", "mailto:a@x.test", *dotted], 0.4)
+
+    def attribute(self, name, value):
+        forms = [f'{name}="{value}"', f"{name}='{value}'", f'\n{name} = "{value}"']
+        return self.mostly(forms + [f"{name}={value} "] * value.isalnum(), [name], 0.03)
 
     def card(self):
-        values = {
-            "class": self.mostly(["product"], ["Product", "product sale", " product", "pro&#100;uct"]),
-            "data-name": self.mostly(["Lamp", " lamp\xa0", "Nut &amp;  Bolt"], ["", "a > b\n", "&#x1F600;&#150;&#0;&trade;&no;"]),
-            "data-price": self.mostly(["10", "10.00", "9.995", "1,299.5"], ["", "$3", "-1", "0", "1e2", "4,5", "9" * 16]),
-            "data-currency": self.mostly(["usd", " EUR "], ["", "xau", "chf"]),
-            "data-stock": self.mostly(["yes", " In Stock"], ["no", "in-stock", "TRUE", "1"]),
-            "data-rating": self.mostly(["4.5", "3"], ["new", ""]),
-            "data-url": self.link(),
-        }
-        pairs = [("data-price", "1")] * (self.random() < 0.1) + [pair for pair in values.items() if self.random() < 0.97]
-        forms = ['{}="{}"', "{}='{}'", '\n{} = "{}"']
-        written = [self.mostly(forms + ["{}={} "] * value.isalnum(), ["{}"], 0.03).format(name, value) for name, value in pairs]
-        card = f"<div {' '.join(written)}{self.choice(['></div>', '/>', ' >'])}"
-        hidden = ["<!-- {} -->", "<script>x = `{}`</script>", "<STYLE media=a>{}</STYLE>", "1 < 2 {}", "<?php ?>{}"]
-        return self.mostly(["{}"], hidden).format(self.mostly([card], [card.replace("<div", "<DIV"), card.replace("<div", "<divx")]))
+        values = {name: self.mostly(*choices) for name, choices in CARD_ATTRIBUTES.items()} | {"data-url": self.link()}
+        pairs = self.mostly([[]], [[("data-price", "1")]]) + [pair for pair in values.items() if self.random() < 0.97]
+        write = self.choice([self.attribute, '{}="{}"'.format])
+        tag, ending = self.mostly(["div"], ["DIV", "divx"]), self.choice(["></div>", "/>", " >"])
+        card = f"<{tag} {' '.join(write(*pair) for pair in pairs)}{ending}"
+        hidden = ["<!-- {} -->", "<script>x = `{}`</script>", "<STYLE media=a>{}</STYLE>"]
+        return self.mostly(["{}"], [*hidden, "1 < 2 {}", "<?php ?>{}"]).format(card)
 
     def offer(self):
         title = f'<a class="big title" href="{self.link()}"><b>Desk</b>\n&amp; <!-- no -->chair &copy 1</a>'
-        costs = ['<span class="cost">1,2<span>99</span>.5</span>0', '<span class="old-cost">1</span><SPAN class=cost>7', ""]
-        inside = self.mostly([title], ["<a class=title>Bare</a>", '<a class="titles">x</a>' + title]) + self.choice(costs)
-        return f'<li class="{self.mostly(["offer", "x offer"], ["offers"])}">{inside}{self.choice(["</li>", "", "<li>"])}'
+        link = self.mostly([title], ["<a class=title>Bare</a>", '<a class="titles">x</a>' + title])
+        nested = '<span class="cost">1,2<span>99</span>.5</span>0'
+        cost = self.choice([nested, '<span class="old-cost">1</span><SPAN class=cost>7', ""])
+        classes, ending = self.mostly(["offer", "x offer"], ["offers"]), self.choice(["</li>", "", "<li>"])
+        return f'<li class="{classes}">{link}{cost}{ending}'
 
     def page(self, following):
-        nexts = ['<a rel="next" href="{}#x">', "<link href='{}' rel='nofollow NEXT'>", '<a rel=next href><a rel=next href="{}">']
         decoys = "<p title=\"<div class='product'>\"><a name=top><a href><a rel=nextish href=' /spaced\n'>"
+        next_link = self.choice(NEXT_LINKS).format(following) if following else ""
         body = "".join(self.choice([self.card, self.card, self.offer])() for _ in range(self.randrange(8)))
-        ending = self.mostly(["</html>"], ['<div class="product" data-name="a>', "<!-- <a href=x>", "<script><a href=x>"])
-        return f"<!DOCTYPE html>{decoys}{self.choice(nexts).format(following) if following else ''}{body}{ending}"
+        cut_off = ['<div class="product" data-name="a>', "<!-- <a href=x>", "<script><a href=x>"]
+        return f"<!DOCTYPE html>{decoys}{next_link}{body}{self.mostly(['</html>'], cut_off)}"
 
     def listing_pages(self):
         following = {f"https://a.example/shop/{no}/": f"../{no + 1}/" for no in range(21)}
@@ -197,9 +239,10 @@ class OddTables(random.Random):
         for number in range(400):
             url = self.mostly([self.choice(sites) + self.choice([*paths, f"/n/{number}", f"/m/{number}"])], odd, 0.1)
             yield url, self.mostly([self.instant()], [None]), self.random() < 0.1
-        starts = ["https://a.example/shop/0/", "https://a.example/shop/5/", "https://a.example", "https://a.example/cart"]
-        starts += ["http://b.example:8080/l?page=0", "http://b.example:8080/l?page=3", "file:///saved/a.html"]
-        starts += ["HTTPS://A.EXAMPLE/x", "https://open.example/none", "https://open.example/1", "https://open.example/2"]
+        starts = [f"https://a.example{path}" for path in ("/shop/0/", "/shop/5/", "", "/cart")]
+        starts += [f"https://open.example/{path}" for path in ("none", 1, 2)]
+        starts += [f"http://b.example:8080/l?page={no}" for no in (0, 3)]
+        starts += ["HTTPS://A.EXAMPLE/x", "file:///saved/a.html"]
         yield from ((url, None, flag) for url in starts for flag in (True, True, False))
 
     def pages(self):
@@ -209,56 +252,55 @@ class OddTables(random.Random):
             yield number, self.choice(bases), self.mostly([links + self.page(None)], [None, ""])
 
     def invoice_text(self):
-        lines = [
-            self.mostly(["Invoice # : A-17", "INVOICE\xa0-\n204"], ["invoice pending", "Reinvoice7x9", "Invoice 5"]),
-            self.mostly(["Date: 2025-02-03T10", "Date Sept. 4, 2025"], ["Updated February 30 2025", "Date: ?", "Date 3/4/25"]),
-            self.mostly(["From: Oak & Elm ", "SELLER\n\nÉlan\u2028Ltd"], ["vendor-x", "no sender"]),
-            self.mostly(["2 x Lamp @ $10.00", "\t2\xa0X Nut @ Bolt @10 each"], ["2 x a @ 1.2.3", "2 x a @ €5", "2 x  @ ,"]),
-            self.mostly([""], ["1x Desk @ 0.005\x0c3 x Chair @ 1,000\x851 x y @ 5", "see 1 x Lamp @ 5"], 0.3),
-            self.mostly(["Subtotal 99\nTotal: 21.5", "amount due, in all 20"], ["Total 80.00.", "total 1.809,83", "total " + "9" * 16]),
-            self.mostly(["USD", "EUR", "£"], ["usd", "xUSD GBP_", "éEUR", "From:", "From: \n"]),
-        ]
-        return self.choice(["\n", "\r\n", "\r"]).join(lines)
+        return self.choice(["\n", "\r\n", "\r"]).join(self.mostly(*choices) for choices in INVOICE_LINES)
 
     def invoice_docs(self):
-        names = ["_a.txt", ".b.txt", "c d+%41[é].txt", "e.TXT", "f.txt.bak", *[f"doc{number}.txt" for number in range(115)]]
-        for number, name in enumerate(names):
+        odd_names = ["_a.txt", ".b.txt", "c d+%41[é].txt", "e.TXT", "f.txt.bak"]
+        for number, name in enumerate(odd_names + [f"doc{number}.txt" for number in range(115)]):
             yield number, name, self.instant(), self.mostly([self.invoice_text()], [None, ""], 0.08)
 
-    def invoice(self, odd_numbers):
-        def item():
-            quantity, price = (self.mostly(usual, odd_numbers, 0.1) for usual in ([2.0], [10.0]))
-            return {"description": self.mostly(["Lamp", "nut & bolt"], ["", None], 0.05), "quantity": quantity, "unit_price": price}
+    def item(self, odd_numbers):
+        return {
+            "description": self.mostly(["Lamp", "nut & bolt"], ["", None], 0.05),
+            "quantity": self.mostly([2.0], odd_numbers, 0.1),
+            "unit_price": self.mostly([10.0], odd_numbers, 0.1),
+        }
 
+    def invoice(self, odd_numbers):
+        items = [self.item(odd_numbers) for _ in range(self.mostly([1], [0, 2, 30]))]
+        odd_totals = [17.99, 22.23, 1.2e7 + 0.5, *odd_numbers]
         return {
             "invoice_number": self.mostly(["A-17", "a 17", f"B{self.randrange(300)}"], [None, "", "7", "A-17\n", "--"]),
             "invoice_date": self.mostly(["2025-02-03", "2025-13-45"], [None, "", "3/4/25", "it's %s"]),
             "vendor": self.mostly(["Oak & Elm", " OAK  ELM", "Élan™", "収納箱"], [None, "", " ab\xa0", "😀😀"]),
             "currency": self.mostly(["USD", "EUR", "CHF", "XAU"], [None, "", "$", "usd"]),
-            "total": self.mostly([20.0, 21.5, 18.0, 22.22, 20.004, 20.005], [17.99, 22.23, 1.2e7 + 0.5, *odd_numbers], 0.3),
-            "line_items": self.mostly([[item()]], [None, [], [None], [item() for _ in range(30)], [item(), item()]], 0.2),
+            "total": self.mostly([20.0, 21.5, 18.0, 22.22, 20.004, 20.005], odd_totals, 0.3),
+            "line_items": self.mostly([items], [None, [None]], 0.08),
         }
 
     def answer(self):
         invoice = self.invoice([None, 0, -1, 0.1 + 0.2, True, "5", [], {}, 10**20, 1e-7])
         if self.random() < 0.15:
-            invoice[self.choice([*invoice, "Total", "po.number", ""])] = self.choice([1, 1.0, 1e22, 10**25, False, [1], {"a": 1}, None])
-        payments = [{"paid": 1}, {}, "yes", {"paid": True, "references": ["a", None]}, {"paid": False, "terms_days": "x"}]
-        invoice["payment"] = self.mostly([{"paid": True, "terms_days": None}, {"paid": False, "references": []}], payments, 0.4)
+            key = self.choice([*invoice, "Total", "po.number", ""])
+            invoice[key] = self.choice([1, 1.0, 1e22, 10**25, False, [1], {"a": 1}, None])
+        invoice["payment"] = self.mostly(*PAYMENTS, 0.4)
         text = json.dumps(invoice, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
-        broken = [None, "", "} no {", "{}", text[:-9], text + text, f"{text}, {text}", f"{text}] {{}}", text[:-1] + ",}"]
-        broken += [text.replace('"', "'"), '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', text[:-1] + ', "total": null}']
-        return self.mostly([text, f"Sure:\n```json\n{text}\n```", '{"total": "?", ' + text[1:]], broken, 0.25)
+        readable = [text, f"Sure:\n```json\n{text}\n```", '{"total": "?", ' + text[1:]]
+        broken = [None, "", "} no {", "{}", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', text.replace('"', "'"), text[:-9]]
+        broken += [text + text, f"{text}, {text}", f"{text}] {{}}", text[:-1] + ",}", text[:-1] + ', "total": null}']
+        return self.mostly(readable, broken, 0.25)
 
     def model_responses(self):
-        fields = list(self.invoice([0]))
+        fields, odd_scores = list(self.invoice([0])), [None, NAN, -0.1, 1.5, 0.495, 0.494, 0.285]
         for number in self.sample(range(400), 400):
             doc_id = self.mostly([7, self.randrange(125), self.randrange(125)], [None], 0.05)
-            reported = {field: self.mostly([1.0, 0.9], [None, NAN, -0.1, 1.5, 0.495, 0.494, 0.285]) for field in fields}
-            row = (number, doc_id, self.choice(["small", "Small"]), self.instant(), self.answer(), self.choice([reported, None]))
+            reported = self.choice([{field: self.mostly([1.0, 0.9], odd_scores) for field in fields}, None])
+            row = (number, doc_id, self.choice(["small", "Small"]), self.instant(), self.answer(), reported)
             yield from [row] * self.mostly([1], [2, 5])
 
     def invoice_records(self):
         odd = [None, NAN, INFINITY, 0.0, -0.0, -1.0, 1e15, 1e15 - 1, 1 / 3, 0.1 + 0.2, 1e-7, 0.0025, -0.0025, 1e-300]
         for number in range(500):
             yield number, self.instant(), *self.invoice(odd).values(), self.choice([True, False, None])
+        one_cent = [{"description": "Lamp", "quantity": 1.0, "unit_price": 0.01}]
+        yield 500, NEW_YEAR, "C-1", "2025-02-03", "Oak & Elm", "USD", 1e-300, one_cent, None

@@ -73,6 +73,14 @@ def test_the_gate_stores_typed_records_and_quarantines_the_rest(spark, odd, odd_
     assert_same_rows(output.read("quarantine").select("response_id", "error", "response"), failed)
 
 
+def test_the_review_queue_is_written_nested_and_in_order(spark, odd, odd_dir, tmp_path, as_if_huge):
+    queries.invoice_review_queue(spark, odd_dir, tmp_path)
+    written = json_in(TableStore(spark, tmp_path), "queue")
+    expected = [(record_id, reasons) for record_id, *_, reasons in odd.invoice_review_queue()]
+    assert [(record["record_id"], "; ".join(record["review_reasons"])) for record in written] == expected
+    assert all("line_items" in record and "total" in record["field_confidence"] for record in written)
+
+
 def test_the_ledger_stores_each_record_once_and_a_third_run_changes_nothing(spark, odd, odd_dir, tmp_path):
     for _ in range(2):
         assert_same_rows(queries.resume_invoice_extraction(spark, odd_dir, tmp_path), odd.resume_invoice_extraction())

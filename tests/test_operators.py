@@ -44,9 +44,8 @@ def test_folds_equal_plain_windows(skewed, either_size):
     folds = {"sum": ordering.total(F.col("value")), "before": ordering.previous(), "first": ordering.earliest()}
     folded = ordering.over_earlier_rows(skewed, ["key"], ["value", "id"], **folds)
     earlier = by_value().rowsBetween(Window.unboundedPreceding, -1)
-    expected = skewed.select(
-        "id", F.coalesce(F.sum("value").over(earlier), F.lit(0)), F.lag("id").over(by_value()), F.first("id").over(earlier)
-    )
+    running_sum = F.coalesce(F.sum("value").over(earlier), F.lit(0))
+    expected = skewed.select("id", running_sum, F.lag("id").over(by_value()), F.first("id").over(earlier))
     assert_same_rows(folded.select("id", "sum", "before.id", "first.id"), rows_of(expected))
 
 

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from gleanery.plans.results import for_analysis
 from gleanery.plans.sales.config import CleaningConfig
+from gleanery.settings import WHOLE_FILE_BYTES
 from gleanery.sources.csv_files import stream_files
 from gleanery.sources.storage import Folder
 from gleanery.sources.store import TableStore
@@ -45,7 +46,8 @@ def run_with_crashes(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_export_folder(spark, odd_dir, tmp_path, run_with_crashes):
+def test_export_folder(spark, odd_dir, tmp_path, run_with_crashes, configure):
+    configure({WHOLE_FILE_BYTES.name: "8000"})
     odd, config = Sales(odd_dir), CleaningConfig.from_tables(spark, odd_dir)
     odd.export_files = [file for file in odd.export_files if file.source_file[0] not in "_."]
 
@@ -55,7 +57,8 @@ def test_export_folder(spark, odd_dir, tmp_path, run_with_crashes):
 
     store = run_with_crashes(start)
     kept = [row for row in odd.file_rows if row.outcome == "clean"]
-    assert_same_rows(store.read("sales").select(config.sale_key), pick(kept, "customer_name product day units converted"))
+    sale_keys = pick(kept, "customer_name product day units converted")
+    assert_same_rows(store.read("sales").select(config.sale_key), sale_keys)
     origins = rows_of(store.read("sales").select("source_file", "row_no"))
     chosen = [row for row in odd.file_rows if row.valid and (row.source_file, row.row_no) in origins]
     assert_same_rows(store.read("sales"), pick(chosen, f"{SALE} row_no"))

@@ -42,6 +42,12 @@ def test_both_exports_hold_the_records_and_denied_pages_are_reported(spark, odd,
     assert_same_rows(output.read("denied_pages"), denied)
 
 
+def test_allowed_and_denied_urls_are_stored_apart(spark, odd, odd_dir, tmp_path):
+    queries.robots_gate(spark, odd_dir, tmp_path)
+    for table, allowed in {"allowed": True, "denied": False}.items():
+        assert_same_rows(TableStore(spark, tmp_path).read(table), [v for v in odd.robots_gate() if v[1] is allowed])
+
+
 def test_catalog_ignores_batch_order_and_repeated_batches(spark, odd, odd_dir, tmp_path):
     fetches = read_table(spark, odd_dir, "listing_pages")
     policies = robots.site_policies(read_table(spark, odd_dir, "robots_files"))
@@ -75,7 +81,8 @@ def test_a_fetcher_backs_off_and_gives_up_after_three_attempts():
         return status, ""
 
     log = fetching.Fetcher(transport, sleep=pauses.append)({"urls": ["a", "b", "c"]})
-    assert [f"{entry['url']} {entry['status']}" for entry in log] == ["a 503", "a 200", "b 200", "c None", "c 500", "c 404"]
+    requests = [(entry["url"], entry["status"]) for entry in log]
+    assert requests == [("a", 503), ("a", 200), ("b", 200), ("c", None), ("c", 500), ("c", 404)]
     assert pauses == [2, 1, 1, 2, 4, 1]
 
 
@@ -87,7 +94,8 @@ def test_a_crawl_obeys_robots_rules_keeps_its_pace_and_resumes(spark, tmp_path):
 
     fetcher = fetching.Fetcher(transport, delay_seconds=0.05, sleep=time.sleep)
     wanted = [f"https://{site}.example/{number}" for site in "ab" for number in range(5)]
-    frontier = frontier_of(spark, [*wanted, *wanted, "https://a.example/cart", "https://down.example/", "file:///etc/x"])
+    off_limits = ["https://a.example/cart", "https://down.example/", "file:///saved/a.html"]
+    frontier = frontier_of(spark, wanted * 2 + off_limits)
     policies = robots.site_policies(fetching.fetch_robots_files(frontier, fetcher))
     fetching.fetch_frontier(frontier_of(spark, wanted[:1]), policies, TableStore(spark, tmp_path), fetcher)
     log = fetching.fetch_frontier(frontier, policies, TableStore(spark, tmp_path), fetcher, wave_size=3).collect()
