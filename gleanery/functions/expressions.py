@@ -1,7 +1,7 @@
 """Building blocks for larger column expressions."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def first_where(items: Column, test: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(items, test), 0)
 
 
+def row_per_entry(entries: Mapping[str, Column]) -> Column:
+    """A generator of one row per entry, with the entry's name and its value."""
+    return F.stack(F.lit(len(entries)), *[part for name, value in entries.items() for part in (F.lit(name), value)])
+
+
 def holds(condition: Column) -> Column:
     """`condition`, with unknown counted as false."""
     return condition.eqNullSafe(True)

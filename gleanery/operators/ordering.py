@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from gleanery import settings
 from gleanery.functions.expressions import constant
-from gleanery.operators.staging import checkpoint_with, task_count
+from gleanery.operators.staging import checkpoint_with, pin, task_count
 
 _SAMPLES_PER_SLICE = 40
 
@@ -65,7 +65,7 @@ def over_earlier_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str
     """Add one column per fold, computed over the rows of the same group that sort earlier."""
     sliced, cuts, count = _slice(rows, [*group, *order])
     before = (Window.unboundedPreceding, -1)
-    in_slice = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(*before)
+    in_slice = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(*before)
     partials = {name: fold.aggregate(fold.value(order)) for name, fold in folds.items()}
     result = sliced.repartitionById(count, "_slice").withColumns({n: p.over(in_slice) for n, p in partials.items()})
     if count == 1:
@@ -75,14 +75,12 @@ def over_earlier_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str
         return F.struct(*group) == F.struct(*[F.get(cuts, index)[name].alias(name) for name in group])
 
     # Only a group that contains a cut spans slices, so there are at most two summaries per slice.
-    summaries = (
-        sliced.where(is_cut_at(F.col("_slice") - 1) | is_cut_at(F.col("_slice")))
-        .groupBy(F.struct(*group).alias("_group"), "_slice")
-        .agg(*[partial.alias(name) for name, partial in partials.items()])
-    )
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(*before)
+    spanning = sliced.where(is_cut_at(F.col("_slice") - 1) | is_cut_at(F.col("_slice")))
+    summaries = spanning.groupBy(*group, "_slice").agg(*[partial.alias(name) for name, partial in partials.items()])
+    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(*before)
     carry = F.struct(*[fold.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, fold in folds.items()])
-    carried = F.broadcast(summaries.select("_group", "_slice", carry.alias("_carry")))
+    # Joining on a struct lets null group values match.
+    carried = F.broadcast(summaries.select(F.struct(*group).alias("_group"), "_slice", carry.alias("_carry")))
     return (
         result.withColumn("_group", F.struct(*group))
         .join(carried, ["_group", "_slice"], "left")
@@ -104,8 +102,10 @@ def _slice(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Column, in
         sample.sort(key=lambda row: [(value is not None, value) for value in row[1:]])
         picked = [sample[len(sample) * index // wanted][0] for index in range(1, wanted) if sample]
     cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(picked)}]"), ArrayType(rows.select(*order).schema)))
-    # Binary search for the number of cuts at or before the row.
+    # Binary search for the number of cuts at or before the row. Each step uses the one before three
+    # times, so without pinning a pushed-down filter would triple in size with every step.
     sliced, at = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
     for stride in (2**power for power in reversed(range(len(picked).bit_length()))):
-        sliced = sliced.withColumn("_slice", F.when(F.get(cuts, at + stride - 1) <= key, at + stride).otherwise(at))
+        step = F.when(F.get(cuts, at + stride - 1) <= key, at + stride).otherwise(at)
+        sliced = pin(sliced.withColumn("_slice", step), "_slice")
     return sliced, cuts, len(picked) + 1

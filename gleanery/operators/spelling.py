@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.joins import lookup_join
+
 
 def close_spellings(words: DataFrame, word: str, known: DataFrame, known_word: str, max_edits: int) -> DataFrame:
     """Join `words` with the `known` rows at most `max_edits` away (Levenshtein), adding `edits`.
@@ -12,21 +14,21 @@ def close_spellings(words: DataFrame, word: str, known: DataFrame, known_word: s
     finds every match (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012).
     """
     pieces = F.sequence(F.lit(0), F.lit(max_edits))
-    slack = F.sequence(F.lit(-max_edits), F.lit(max_edits))
-
-    def signatures(text: str, length: Column, shift: Column) -> Column:
-        def start(piece: Column) -> Column:
-            return F.floor(piece * length / (max_edits + 1)).cast("int")
-
-        def signature(piece: Column) -> Column:
-            return F.xxhash64(length, piece, F.substr(text, start(piece) + shift + 1, start(piece + 1) - start(piece)))
-
-        return F.transform(pieces, signature)
-
-    def probes(growth: Column) -> Column:
-        return F.flatten(F.transform(slack, lambda shift: signatures(word, F.length(word) + growth, shift)))
 
-    indexed = known.withColumn("_signature", F.explode(signatures(known_word, F.length(known_word), F.lit(0))))
-    probing = words.withColumn("_signature", F.explode(F.array_distinct(F.flatten(F.transform(slack, probes)))))
-    candidates = probing.join(indexed, "_signature").drop("_signature")
+    def signature(text: str, length: Column, piece: Column, shift: Column | int = 0) -> Column:
+        start, end = (F.floor(cut * length / (max_edits + 1)).cast("int") for cut in (piece, piece + 1))
+        return F.xxhash64(length, piece, F.substr(text, start + shift + 1, end - start))
+
+    def probes(growth: Column, piece: Column) -> Column:
+        # Some surviving piece has at most one edit for each piece before it, and one for each after it.
+        later = max_edits - piece
+        shifts = F.sequence(F.greatest(-piece, growth - later), F.least(piece, growth + later))
+        return F.transform(shifts, lambda shift: signature(word, F.length(word) - growth, piece, shift))
+
+    growths = F.sequence(F.lit(-max_edits), F.lit(max_edits))
+    tried = F.transform(growths, lambda growth: F.flatten(F.transform(pieces, lambda piece: probes(growth, piece))))
+    own = F.transform(pieces, lambda piece: signature(known_word, F.length(known_word), piece))
+    indexed = known.withColumn("_signature", F.explode(own))
+    probing = words.withColumn("_signature", F.explode(F.array_distinct(F.flatten(tried))))
+    candidates = lookup_join(probing, indexed, ["_signature"], spread_by=[word], how="inner").drop("_signature")
     return candidates.withColumn("edits", F.levenshtein(word, known_word, max_edits)).where("edits >= 0").distinct()

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import json_values, money
 from gleanery.functions.dates import utc_period
-from gleanery.functions.expressions import holds
-from gleanery.functions.text import tidy
+from gleanery.functions.expressions import holds, let, row_per_entry
+from gleanery.functions.numbers import CENTS, parse_amount
+from gleanery.functions.text import match_key, or_empty, tidy
 from gleanery.operators.joins import lookup_join
 from gleanery.operators.staging import checkpoint, pin
 from gleanery.plans.invoices import patterns
@@ -87,9 +88,9 @@ def agreement_with_rules(documents: DataFrame, responses: DataFrame) -> DataFram
             same = F.abs(money.as_decimal(said) - money.as_decimal(found)) < F.lit(Decimal("0.005"))
         return F.when(found.isNotNull(), holds(same))
 
-    verdicts = F.create_map(*[part for field in INVOICE_FIELDS for part in (F.lit(field), agrees(field))])
+    verdicts = row_per_entry({field: agrees(field) for field in INVOICE_FIELDS})
     return (
-        pairs.select("model", F.explode(verdicts).alias("field", "agrees"))
+        pairs.select("model", verdicts.alias("field", "agrees"))
         .groupBy("model", "field")
         .agg(
             F.count("*").alias("compared"),
@@ -100,6 +101,36 @@ def agreement_with_rules(documents: DataFrame, responses: DataFrame) -> DataFram
     )
 
 
+def ungrounded_values(documents: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each invoice number, vendor and total of a valid answer that its document does not contain.
+
+    Texts are compared as whole words by match key. A total may be written in either notation, with any sign.
+    """
+
+    def words(text: Column | str) -> Column:
+        return F.concat(F.lit(" "), match_key(text), F.lit(" "))
+
+    def unseen_text(field: str) -> Column:
+        return let(words(field), lambda said: F.when((F.trim(said) != "") & ~F.contains("words", said), F.col(field)))
+
+    numbers = F.array_distinct(F.regexp_extract_all(or_empty("text"), F.lit(r"\d(?:[\d.,]*\d)?"), 0))
+    amounts = F.transform(numbers, lambda number: parse_amount(number))
+    evidence = documents.select("doc_id", words("text").alias("words"), amounts.alias("amounts"))
+    fields = ("record.invoice_number", "record.vendor", "record.total")
+    claims = once_each(check(parse(responses)).where("valid"), "doc_id", "model", *fields)
+    total_seen = holds(F.array_contains("amounts", F.abs(money.as_decimal(F.col("total"))).cast(CENTS)))
+    unseen = {
+        "invoice_number": unseen_text("invoice_number"),
+        "vendor": unseen_text("vendor"),
+        "total": F.when(~total_seen, F.coalesce(money.double_text(F.col("total")), F.lit("out of range"))),
+    }
+    return (
+        lookup_join(claims, evidence, ["doc_id"], spread_by=["response_id"], how="inner")
+        .select("response_id", "doc_id", "model", row_per_entry(unseen).alias("field", "value"))
+        .where("value is not null")
+    )
+
+
 @cache
 def _schema_columns(schema_json: str) -> tuple[Column, Column]:
     schema, answer = json.loads(schema_json), F.col("answer")

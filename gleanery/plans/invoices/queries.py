@@ -100,6 +100,11 @@ def extractor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.agreement_with_rules(_documents(spark, data_dir), _responses(spark, data_dir))
 
 
+def ungrounded_model_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that pass the schema check but occur nowhere in the document, so the model misread or invented them."""
+    return answers.ungrounded_values(_documents(spark, data_dir), _responses(spark, data_dir))
+
+
 def reported_confidence_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confidence of each valid answer before and after folding in the model's own doubts."""
     valid = answers.check(answers.parse(_responses(spark, data_dir))).where("valid")

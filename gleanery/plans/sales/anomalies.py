@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions import money
 from gleanery.operators.graphs import connected_components
 from gleanery.operators.joins import lookup_join
 from gleanery.operators.medians import exact_medians
@@ -12,6 +13,9 @@ from gleanery.plans.sales.cleaning import BLANK_ORDER_ID, SOURCE_ORDER
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.exports import feed
 
+# Signs that name one currency. '$' and '¥' are each shared by several.
+_CURRENCY_SIGNS = {"€": "EUR", "£": "GBP", "₹": "INR", "₩": "KRW", "₫": "VND"}
+
 
 def reused_order_ids(sales: DataFrame) -> DataFrame:
     """The order ids that one feed gave to more than one sale."""
@@ -67,6 +71,25 @@ def price_outliers(sales: DataFrame, factor: int = 10, min_prices: int = 5) -> D
     )
 
 
+def currency_conflicts(sales: DataFrame, config: CleaningConfig) -> DataFrame:
+    """The sales whose `raw_unit_price` names another currency than the rules gave them, and their worth in that one."""
+    cell = F.col("raw_unit_price")
+    code = F.regexp_substr(cell, F.lit(r"(?<!\p{L})[A-Z]{3}(?!\p{L})"))
+    stated = F.coalesce(code, *[F.when(cell.contains(sign), currency) for sign, currency in _CURRENCY_SIGNS.items()])
+    marked = pin(sales.withColumn("stated_currency", stated), "stated_currency")
+    conflicts = marked.where("stated_currency != currency_original")
+    rated = config.lookups.attach(conflicts, "rate", F.col("stated_currency"), "rate", SOURCE_ORDER)
+    restated = money.convert(F.col("unit_price_original"), F.col("rate").cast(money.RATE))
+    return rated.select(
+        "raw_id",
+        feed().alias("feed"),
+        "currency_original",
+        "stated_currency",
+        "line_total_usd",
+        money.line_total(restated, F.col("quantity")).alias("restated_total_usd"),
+    )
+
+
 def implied_currencies(sales: DataFrame, config: CleaningConfig) -> DataFrame:
     """For each feed without a currency rule, the exchange rate its prices imply and the nearest currency.
 

@@ -46,7 +46,7 @@ STARTER_LOOKUPS = {
         "Singapore": ["singapore", "sg"],
         "Vietnam": ["vietnam", "vn"],
     },
-    "feed_currencies": {"sales_region_us.csv": "USD", "sales_region_eu.csv": "EUR", "sales_region_apac.csv": "LOCAL"},
+    "feed_currencies": {"us": "USD", "eu": "EUR", "apac": "LOCAL"},
     "country_currencies": {
         "Japan": "JPY",
         "Korea": "KRW",

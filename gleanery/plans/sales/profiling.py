@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.dates import date_readings
+from gleanery.functions.expressions import row_per_entry
 from gleanery.functions.text import match_key, tidy
 from gleanery.operators.groups import first_per_key
 from gleanery.operators.joins import lookup_join
 from gleanery.operators.spelling import close_spellings
-from gleanery.operators.staging import checkpoint, pin
+from gleanery.operators.staging import checkpoint, pin, spread
 from gleanery.plans.sales.cleaning import parse_cells
 from gleanery.plans.sales.config import CELL_COLUMNS, CleaningConfig
 from gleanery.plans.sales.exports import feed
@@ -16,13 +17,13 @@ from gleanery.plans.sales.exports import feed
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per feed and raw column: rows, blank cells, the longest cell and roughly how many distinct values."""
-    cells = F.create_map(*[part for name in CELL_COLUMNS for part in (F.lit(name), tidy(name))])
+    cells = row_per_entry({name: tidy(name) for name in CELL_COLUMNS})
     cell = F.col("cell")
     # 2^15 registers give a standard error of 0.6%.
     sketch = F.hll_sketch_agg(F.when(cell != "", cell), 15)
     return (
-        rows.withColumns({"feed": feed(), "cells": cells})
-        .select("feed", F.explode_outer("cells").alias("column_name", "cell"))
+        rows.withColumn("feed", feed())
+        .select("feed", cells.alias("column_name", "cell"))
         .groupBy("feed", "column_name")
         .agg(
             F.count("*").alias("row_count"),
@@ -70,7 +71,7 @@ def suggest_country_aliases(
     unknown = checkpoint(keys.join(aliases, "match_key", "anti"))
     known = aliases.where(F.length("match_key") >= min_length).toDF("alias_key", "suggested_country")
     comparable = unknown.where(F.length("match_key") >= min_length).select("match_key")
-    close = close_spellings(comparable, "match_key", known, "alias_key", max_edits)
+    close = close_spellings(spread(comparable, "match_key"), "match_key", known, "alias_key", max_edits)
     nearest = first_per_key(close, ["match_key"], ["edits", "alias_key"])
     return unknown.join(nearest, "match_key", "left").select(
         "match_key", "row_count", "alias_key", "edits", "suggested_country"
@@ -85,10 +86,9 @@ def frequent_refusals(rows: DataFrame, config: CleaningConfig, min_share: float
         "quantity": F.when(F.isnull("quantity"), tidy("raw_quantity")),
         "unit_price": F.when(F.isnull("unit_price_original"), tidy("raw_unit_price")),
     }
-    cells = F.create_map(*[part for name, text in refused.items() for part in (F.lit(name), text)])
     counts = checkpoint(
         parse_cells(rows, config)
-        .select(F.explode(cells).alias("column_name", "cell_text"))
+        .select(row_per_entry(refused).alias("column_name", "cell_text"))
         .where("cell_text != ''")
         .groupBy("column_name", "cell_text")
         .agg(F.count("*").alias("count_estimate"))

@@ -49,7 +49,7 @@ def csv_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with too few or too many cells, which reading would silently pad or cut."""
-    return exports.malformed_records(file_pieces(spread(_csv_files(spark, data_dir), "file_id")))
+    return exports.malformed_records(file_pieces(_csv_files(spark, data_dir)))
 
 
 def csv_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +66,14 @@ def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every export, how many rows were kept, rejected or removed, and the revenue it brought."""
     config = CleaningConfig.from_tables(spark, data_dir)
     files = _csv_files(spark, data_dir)
-    rows = exports.conform(file_pieces(spread(files, "file_id")), config)
+    rows = exports.conform(file_pieces(files), config)
     assessed = _saved(rows, config, "issues", config.line_total)
     return for_analysis(report.file_manifest(assessed, files, config))
 
 
 def learn_column_roles(spark: SparkSession, data_dir: str, cutoff: str = "2025-09-01T00:00:00Z") -> DataFrame:
     """Recognize the columns of exports received from `cutoff` on by their cells, having learned from earlier ones."""
-    files = spread(_csv_files(spark, data_dir), "file_id")
+    files = _csv_files(spark, data_dir)
     columns = checkpoint(column_roles.describe_columns(files, CleaningConfig.from_tables(spark, data_dir)))
     earlier = F.col("received_at") < F.lit(cutoff).cast("timestamp")
     return column_roles.predict_roles(column_roles.train(columns.where(earlier)), columns.where(~earlier))
@@ -261,6 +261,14 @@ def order_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_analysis(anomalies.price_outliers(_sales(spark, data_dir, "raw_id")))
 
 
+def price_currency_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose price cell names another currency than their feed's, and so were converted at the wrong rate."""
+    rows, config = _staged(spark, data_dir)
+    columns = ("raw_id", "raw_unit_price", "currency_original", "unit_price_original", "line_total_usd")
+    sales = cleaning.distinct_sales(cleaning.assess(rows, config), config, *columns)
+    return for_analysis(anomalies.currency_conflicts(sales, config))
+
+
 def infer_feed_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely currency of feeds that have no currency rule, from the prices they charge."""
     rows, config = _staged(spark, data_dir)
@@ -295,7 +303,8 @@ def frequent_unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "export_files").where(F.col("source_file").endswith(".csv"))
+    files = read_table(spark, data_dir, "export_files")
+    return spread(files.where(F.col("source_file").endswith(".csv")), "file_id")
 
 
 def _order_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ Queries that store their result take an `output_dir`; without one they write to
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gleanery.operators.staging import checkpoint, spread
 from gleanery.plans.results import for_analysis
@@ -50,6 +49,11 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_analysis(catalog.price_history(listings.sightings(_fetches(spark, data_dir))))
 
 
+def delisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that have disappeared from every page that listed them, which the catalog would keep forever."""
+    return for_analysis(catalog.delisted(read_table(spark, data_dir, "listing_pages")))
+
+
 def scrape_health_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well scraping works per site, so that broken selectors and unreadable prices stand out."""
     return catalog.health_by_site(_fetches(spark, data_dir))
@@ -71,7 +75,7 @@ def listing_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link to the following page on the latest fetch of every listing page."""
     fetches = read_table(spark, data_dir, "listing_pages")
     pages = listings.pages_of(listings.latest_fetches(fetches), fetches)
-    return pages.select(F.col("url").alias("page_url"), "fetch_id", links.next_page_url().alias("next_url"))
+    return links.next_links(pages).drop("cards")
 
 
 def pagination_crawl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ HOT_KEY_ROWS = Setting("spark.gleanery.hotKeyRows", 200_000)
 INLINE_ENTRIES = Setting("spark.gleanery.inlineEntries", 500)
 
 # An ordering is not cut into slices of fewer rows than this.
-MIN_SLICE_ROWS = Setting("spark.gleanery.minSliceRows", 10_000)
+MIN_SLICE_ROWS = Setting("spark.gleanery.minSliceRows", 2_000)
 
 # A CSV file above this size is read in parallel splits instead of as one value.
 WHOLE_FILE_BYTES = Setting("spark.gleanery.wholeFileBytes", 64 * 2**20)

@@ -25,6 +25,7 @@ from tests.brute_force.common import (
     tidy,
     times,
 )
+from tests.brute_force.sales import amount
 from tests.brute_force.web import Web
 
 FIELDS = ["invoice_number", "invoice_date", "vendor", "currency", "total", "line_items"]
@@ -251,6 +252,17 @@ class Invoices(Tables):
                 votes = [agree(row.answer[field], found[field]) for row, found in compared if found[field] is not None]
                 yield model, field, len(compared), len(compared) - len(votes), sum(votes), len(votes) - sum(votes)
 
+    def ungrounded_model_values(self):
+        for doc in self.documents:
+            amounts = {amount(number.rstrip(".,")) for number in re.findall("[0-9][0-9.,]*", doc.text or "")} - {None}
+            for row in (row for row in self.answers_to[doc.doc_id] if row.valid):
+                identity, total = (row.response_id, doc.doc_id, row.model), float(row.answer["total"])
+                for field in ("invoice_number", "vendor"):
+                    if (key := match_key(row.answer[field])) and not re.search(rf"\b{key}\b", match_key(doc.text)):
+                        yield *identity, field, row.answer[field]
+                if rounded(exact(abs(total))) not in amounts:
+                    yield *identity, "total", "out of range" if exact(total) is None else spell(repr(total))
+
     def reported_confidence_blend(self):
         for row in (row for row in self.responses if row.valid):
             score, claims = Score(row.answer), [(row.reported or {}).get(field) for field in FIELDS]

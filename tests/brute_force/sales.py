@@ -361,6 +361,15 @@ class Sales(Tables):
                     if not usual / 10 < row.converted < usual * 10:
                         yield row.raw_id, product, row.converted, usual, "high" if row.converted > usual else "low"
 
+    def price_currency_conflicts(self):
+        for row in self.having("clean"):
+            cell = row.raw.unit_price
+            named = [word for word in re.findall(r"[^\W\d_]+", cell) if re.fullmatch("[A-Z]{3}", word)]
+            named += [code for sign, code in zip("€£₹₩₫", "EUR GBP INR KRW VND".split()) if sign in cell]
+            if named and named[0] != row.currency:
+                restated = times(rounded(times(row.price, self.rates.get(named[0]))), row.units)
+                yield row.raw_id, feed(row), row.currency, named[0], row.total, restated
+
     def infer_feed_currency(self):
         configured = {rule.subject for rule in self.currency_rules if rule.kind == "feed"}
         rows = [row for row in self.having("clean") if row.product and row.price > 0 and row.converted > 0]

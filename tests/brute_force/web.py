@@ -185,6 +185,11 @@ class Web(Tables):
             for at, (offer, run) in enumerate(runs):
                 yield url, at + 1, *offer, starts[at], starts[at + 1], len(run)
 
+    def delisted_products(self):
+        for seen in self.sightings(self.fetches).values():
+            if all(self.latest[card.page_url].fetch_id != card.fetch_id for card in seen):
+                yield *pick(seen, "url name price currency fetched_at")[-1], len(seen)
+
     def stream_price_changes(self):
         for url, seen in self.sightings(self.fetches).items():
             for old, new in pairwise(card for card in seen if (card.price or 0) > 0):

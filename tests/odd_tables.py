@@ -41,7 +41,7 @@ CELLS = {
     "unit_price": (
         ["$10.00", "10,00 €", "9.14", "1.299,005", "0.125"],
         ["2,450", "2.450", "1e3", ".5", "1,234,56", "1.250.000", "12.50-", "-0.005", "0", "free", "-", "1,2.3,4"]
-        + ["9" * 15 + ".999", "1" + "0" * 15, "0.00" + "4" + "9" * 50, "1.2,345", "5,"],
+        + ["9" * 15 + ".999", "1" + "0" * 15, "0.00" + "4" + "9" * 50, "1.2,345", "5,", "CHF5", "EURO £5"],
     ),
     "country": (
         ["US", "ＪＰＮ", "Viet-Nam", "ÖSTERREICH", "Aus."],

@@ -13,7 +13,7 @@ from gleanery.operators.joins import lookup_join, measure
 from gleanery.operators.medians import exact_medians
 from gleanery.operators.spelling import close_spellings
 from gleanery.operators.staging import checkpoint, pin
-from gleanery.settings import BROADCAST_BYTES
+from gleanery.settings import BROADCAST_BYTES, MIN_SLICE_ROWS
 from tests.brute_force.sales import edit_distance
 from tests.comparing import assert_same_rows, rows_of
 
@@ -49,6 +49,12 @@ def test_folds_equal_plain_windows(skewed, either_size):
     assert_same_rows(folded.select("id", "sum", "before.id", "first.id"), rows_of(expected))
 
 
+def test_the_plan_stays_small_with_thousands_of_slices(skewed, configure, capsys):
+    configure({"spark.sql.shuffle.partitions": "3000", MIN_SLICE_ROWS.name: "1"})
+    ordering.over_earlier_rows(skewed, ["key"], ["id"], before=ordering.previous()).explain()
+    assert 12 <= capsys.readouterr().out.count("CASE WHEN") < 100
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_join_equals_a_plain_join(skewed, either_size, how):
     lookup = skewed.where("not key <=> '3'").groupBy("key").count()

@@ -24,18 +24,18 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.files import csv_in, lines_in, write_files
 
 REGIONAL_EXPORTS = {
-    "sales_region_apac.csv": (
+    "apac-2024.csv": (
         "OrderID,Client,Contact Email,Purchased On,SKU / Product,Units,Amount (per unit),Region\n"
         "31,Mori KK,mori@example.jp,2024-01-05,Mouse,3,2980,Japan\n"
         "32,Han Trading,,2024-13-45,Cable,15,1200,Korea\n"
         "33,Mori KK,MORI@EXAMPLE.JP,05/01/2024,Mouse,3,2980,jp\n"
     ),
-    "sales_region_eu.csv": (
+    "eu-2024.csv": (
         "order_id;customer;e-mail;date;item;quantity;price;country\n"
         '21;  Bär GmbH ;baer@example.de;07.01.2024;Stand;2;"1.299,00 €";Deutschland\n'
         "22;Sol S.L.;sol@example.es;08-01-2024;Keyboard;abc;45,00;España\n"
     ),
-    "sales_region_us.csv": (
+    "us-2024.csv": (
         "Order ID,Customer Name,Email,Order Date,Product,Qty,Unit Price,Country\n"
         '11,Oak Corp.,oak@example.com,01/06/2024,"Adapter, 4K",10,"$8.50",puerto rico\n'
         "12,,elm@example.com,Jan 8 2024,Keyboard,-1,$45.00,U.S.A.\n"
@@ -70,7 +70,7 @@ def test_folder_job_with_the_starter_configuration_and_a_rerun(spark, tmp_path):
     assert lines_in(output, "source_files") == sorted(REGIONAL_EXPORTS)
     report = lines_in(output, "report")
     assert (len(report), report[9]) == (21, " Total revenue (USD) : 2,950.75")
-    assert report[13] == "  1. [sales_region_apac.csv] order 32 / email: missing email -> rejected"
+    assert report[13] == "  1. [apac-2024.csv] order 32 / email: missing email -> rejected"
     assert report[19].endswith("order 33 / (row): duplicate order -> removed (kept first occurrence)")
 
     flawless = {"shop.csv": "client|email|date|qty|price\nOak|oak@example.com|2024-01-05|1|5\n"}
