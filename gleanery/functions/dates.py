@@ -1,6 +1,5 @@
 """Parsing dates from text, and UTC calendar periods that ignore the session's time zone."""
 
-import datetime as dt
 import re
 from collections.abc import Sequence
 
@@ -88,13 +87,6 @@ def utc_period(instant: Column | str, unit: str) -> Column:
     return period_start(utc_date(instant), unit)
 
 
-def in_utc_quarter(instant: str, first_day: dt.date) -> Column:
-    """Whether a timestamp lies in the quarter starting on that day, as a range that reaches the file scan."""
-    start = dt.datetime.combine(first_day, dt.time(), dt.UTC)
-    end = (start + dt.timedelta(days=100)).replace(day=1)
-    return (F.col(instant) >= F.lit(start)) & (F.col(instant) < F.lit(end))
-
-
 def _shape(date_format: str) -> str:
     tokens = [match.group() for match in re.finditer(r"(.)\1*", date_format)]
     unknown = [token for token in tokens if token.isalpha() and token not in _FIELD_SHAPES]

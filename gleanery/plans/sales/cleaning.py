@@ -86,10 +86,10 @@ def at_dated_rates(rows: DataFrame, config: CleaningConfig, fx_history: DataFram
     )
 
 
-def distinct_sales(assessed: DataFrame, config: CleaningConfig, *columns: str, **totals: Column) -> DataFrame:
+def distinct_sales(assessed: DataFrame, config: CleaningConfig, *columns: str) -> DataFrame:
     """The first valid row of each sale in source order, with the sale key, the source order and `columns`."""
     kept = dict.fromkeys([*config.sale_key, *SOURCE_ORDER, *columns])
-    return first_per_key(assessed.where("valid").select(*kept), config.sale_key, SOURCE_ORDER, **totals)
+    return first_per_key(assessed.where("valid").select(*kept), config.sale_key, SOURCE_ORDER)
 
 
 def with_outcome(assessed: DataFrame, config: CleaningConfig, *carry: str) -> DataFrame:

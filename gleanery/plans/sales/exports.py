@@ -39,6 +39,7 @@ def conform(pieces: DataFrame, config: CleaningConfig) -> DataFrame:
     Unknown columns and surplus cells are dropped. Of two columns with the same role, the leftmost
     non-empty cell counts.
     """
+    # Without `let`, Spark would move the splitting of cells into the loop over the eight columns.
     located = with_header_roles(pieces, config).withColumn("places", let(F.col("roles"), _places_by_column))
     rows = data_records(located, "places").withColumn("cells", let(F.col("cells"), _cells_by_column))
     return rows.selectExpr("source_file", "row_no", *[f"cells[{at}] as {name}" for at, name in enumerate(CELL_COLUMNS)])

@@ -10,23 +10,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.dates import in_utc_quarter, utc_period
+from gleanery.functions.dates import utc_period
 from gleanery.operators.groups import first_per_key, last_per_key
 from gleanery.operators.staging import checkpoint_with, spread
 from gleanery.plans.sales.cleaning import RAW_CELLS, SOURCE_ORDER, assess
 from gleanery.plans.sales.config import CELL_COLUMNS, CleaningConfig
+from gleanery.sources.arrivals import pending_quarters
 from gleanery.sources.store import Commit, TableStore
 
 
 def merge_by_quarter(rows: DataFrame, config: CleaningConfig, store: TableStore) -> DataFrame:
     """Merge the rows in batches by UTC quarter of arrival, oldest first, and return the stored sales.
 
-    Quarters that the store has already recorded are skipped, so a stopped run resumes where it was.
+    Rows that the store has already recorded are skipped, so a stopped run resumes where it was.
     """
-    quarters = rows.select(utc_period("received_at", "quarter")).distinct().collect()
-    for (quarter,) in sorted(quarters):
-        batch = spread(rows.where(in_utc_quarter("received_at", quarter)), "raw_id")
-        merge_batch(batch, str(quarter), config, store)
+    for name, batch in pending_quarters(rows, "received_at", store):
+        merge_batch(spread(batch, "raw_id"), name, config, store)
     return store.read("sales") if store.batches else _candidates(assess(rows, config), config)
 
 

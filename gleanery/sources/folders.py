@@ -32,11 +32,11 @@ class TextFolder:
         uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ").split()
         self._listed = _directly_inside(spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})), folder)
         self._scan = _directly_inside(scan.withColumn("uri", F.col("_metadata.file_path")), folder)
-        self._hidden = folder.files_matching(f"[_.]*{escape_glob(suffix)}")
+        self._hidden = hidden_names(spark, path, suffix)
 
     def names(self) -> DataFrame:
         """`source_file` and `uri` of every file."""
-        return self._listed.unionByName(self._hidden_names()) if self._hidden else self._listed
+        return self._listed if self._hidden is None else self._listed.unionByName(self._hidden)
 
     def texts(self) -> DataFrame:
         """Every file with its whole content."""
@@ -55,28 +55,30 @@ class TextFolder:
         return [row.uri for row in large.select("uri").collect()]
 
     def _read(self, scan: DataFrame) -> DataFrame:
-        files = scan.select("source_file", "uri", "content")
-        return _decoded(files.unionByName(self._hidden_files()) if self._hidden else files)
+        files = _decoded(scan.select("source_file", "uri", "content"))
+        return files if self._hidden is None else files.unionByName(read_hidden(self._hidden))
 
-    def _hidden_names(self) -> DataFrame:
-        names = {"source_file": list(self._hidden), "uri": list(self._hidden.values())}
-        return self.spark.createDataFrame(pa.table(names))
 
-    def _hidden_files(self) -> DataFrame:
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for file in (file for batch in batches for file in batch.to_pylist()):
-                storage, path = FileSystem.from_uri(file["uri"].replace("s3a://", "s3://", 1))
-                with storage.open_input_stream(path) as stream:
-                    yield pa.RecordBatch.from_pylist([{**file, "content": stream.read()}])
+def hidden_names(spark: SparkSession, path: str, suffix: str) -> DataFrame | None:
+    """`source_file` and `uri` of the files that Spark hides because their names start with '_' or '.', if any."""
+    uris = Folder(spark, path).files_matching(f"[_.]*{escape_glob(suffix)}")
+    return spark.createDataFrame(pa.table({"source_file": list(uris), "uri": list(uris.values())})) if uris else None
 
-        return self._hidden_names().mapInArrow(read, "source_file string, uri string, content binary")
 
+def read_hidden(names: DataFrame) -> DataFrame:
+    """Add `content` to `hidden_names`. The executors open the files through Arrow, since Spark will not."""
 
-def stream_texts(spark: SparkSession, path: str, suffix: str, max_bytes: int, files_per_batch: int) -> DataFrame:
-    """The non-empty files that land in a folder. Those above `max_bytes` are not read: their `content` is null.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            storage, path = FileSystem.from_uri(file["uri"].replace("s3a://", "s3://", 1))
+            with storage.open_input_stream(path) as stream:
+                yield pa.RecordBatch.from_pylist([{**file, "content": stream.read()}])
 
-    As usual for Spark streams, a name that starts with '_' or '.' marks a file still being uploaded.
-    """
+    return _decoded(names.mapInArrow(read, "source_file string, uri string, content binary"))
+
+
+def stream_texts(spark: SparkSession, path: str, suffix: str, max_bytes: int, files_per_batch: int) -> DataFrame:
+    """The non-empty files that land in a folder, except `hidden_names`. Above `max_bytes`, `content` is null."""
     # By default Spark would skip a file that lands with a modification time a week older than the newest.
     options = {**_selecting(suffix), "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     scan = spark.readStream.load(escape_glob(path), "binaryFile", _FILE_SCHEMA, **options)

@@ -11,7 +11,8 @@ from gleanery.plans.sales.cleaning import SOURCE_ORDER, assess, distinct_sales
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.exports import conform, feed
 from gleanery.plans.sales.report import issue_entries
-from gleanery.sources.csv_files import batch_pieces
+from gleanery.sources.csv_files import batch_pieces, stream_files
+from gleanery.sources.folders import hidden_names, read_hidden
 from gleanery.sources.store import Commit, TableStore
 from gleanery.streaming import batches
 
@@ -19,9 +20,9 @@ _LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 
 
 def clean_exports(
-    files: DataFrame, config: CleaningConfig, store: TableStore, every: str | None = None
+    input_dir: str, config: CleaningConfig, store: TableStore, files_per_batch: int = 10_000, every: str | None = None
 ) -> StreamingQuery:
-    """Clean a stream of CSV files (see `stream_files`) into the tables sales, quarantine and issues.
+    """Clean the CSV files that land in `input_dir` into the tables sales, quarantine and issues.
 
     A sale is appended once, from the first batch that holds it. Copies are recognized against the
     stored sales of the same order periods, so no watermark limits how late they may come.
@@ -29,7 +30,8 @@ def clean_exports(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         columns = [*config.sale_columns, "row_no"]
-        rows = assess(conform(batch_pieces(batch), config), config)
+        pieces = batch_pieces(_with_hidden_files(batch, input_dir, store, commit))
+        rows = assess(conform(pieces, config), config)
         assessed, seen = checkpoint_with(
             rows.select(*columns, "valid", "reject_reasons", "issues"),
             periods=F.collect_set(F.when(F.col("valid"), config.sale_partition)),
@@ -44,7 +46,7 @@ def clean_exports(
         commit.append("quarantine", assessed.where("not valid").select(*columns, "reject_reasons"))
         commit.append("issues", issues)
 
-    return batches.start(files, store, apply, every)
+    return batches.start(stream_files(store.spark, input_dir, files_per_batch), store, apply, every)
 
 
 def watch_feed_quality(
@@ -72,3 +74,14 @@ def watch_feed_quality(
         commit.replace("daily_quality", last_per_key(both, ["feed", "export_day"], ["rows_in"]))
 
     return batches.start(figures, store, apply, every, output_mode="update")
+
+
+def _with_hidden_files(batch: DataFrame, input_dir: str, store: TableStore, commit: Commit) -> DataFrame:
+    """Spark's file stream never lists names that start with '_' or '.', so new ones join the next batch."""
+    names = hidden_names(store.spark, input_dir, ".csv")
+    if names is None:
+        return batch
+    commit.replace("hidden_files", store.read_with("hidden_files", names).distinct())
+    if "hidden_files" in store.tables:
+        names = names.join(store.read("hidden_files"), "source_file", "anti")
+    return batch.unionByName(read_hidden(names))

@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from gleanery import settings
 from gleanery.plans.results import for_analysis
@@ -148,7 +147,7 @@ def test_merging_survives_a_stop_and_replaying_equals_a_full_run(spark, odd, odd
         queries.merge_export_batches(spark, odd_dir, tmp_path)
     stopped = TableStore(spark, tmp_path)
     assert len(stopped.batches) == 1
-    assert stopped.read("sales").where(F.col("first_batch") != stopped.batches[0]).isEmpty()
+    assert stopped.read("sales").where("first_batch != '2025-01-01'").isEmpty()
 
     for _ in range(2):
         assert_same_rows(queries.merge_export_batches(spark, odd_dir, tmp_path), odd.merge_export_batches())

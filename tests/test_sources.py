@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery import settings
 from gleanery.sources import storage
+from gleanery.sources.arrivals import pending_quarters
 from gleanery.sources.csv_files import data_records, folder_pieces
 from gleanery.sources.folders import TextFolder
 from gleanery.sources.store import TableStore
@@ -70,6 +71,16 @@ def test_only_the_named_partitions_are_rewritten(spark, tmp_path):
         commit.append("numbers", spark.range(6), partition_by=F.col("id") % 2)
 
 
+def test_a_quarter_applied_while_running_is_continued(spark, tmp_path):
+    log = spark.range(6).selectExpr("id", "timestamp '2025-01-01 00:00:00Z' + make_ym_interval(0, int(id)) as arrived")
+    store, applied = TableStore(spark, tmp_path), []
+    for rows_so_far in (4, 6, 6):
+        for name, batch in pending_quarters(log.where(F.col("id") < rows_so_far), "arrived", store):
+            with store.commit(name):
+                applied.append([row.id for row in batch.collect()])
+    assert applied == [[0, 1, 2], [3], [4, 5]]
+
+
 def test_a_writer_with_an_outdated_view_is_refused(spark, tmp_path):
     first, second = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     with first.publish() as run:

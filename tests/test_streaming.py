@@ -6,7 +6,6 @@ from pyspark.errors import StreamingQueryException
 from gleanery.plans.results import for_analysis
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.settings import WHOLE_FILE_BYTES
-from gleanery.sources.csv_files import stream_files
 from gleanery.sources.storage import Folder
 from gleanery.sources.store import TableStore
 from gleanery.sources.tables import stream_table
@@ -49,11 +48,10 @@ def run_with_crashes(spark, tmp_path, monkeypatch):
 def test_export_folder(spark, odd_dir, tmp_path, run_with_crashes, configure):
     configure({WHOLE_FILE_BYTES.name: "8000"})
     odd, config = Sales(odd_dir), CleaningConfig.from_tables(spark, odd_dir)
-    odd.export_files = [file for file in odd.export_files if file.source_file[0] not in "_."]
 
     def start(part, store):
         folder = write_files(tmp_path / "in", dict(pick(odd.export_files[part::PARTS], "source_file content")))
-        return sales.clean_exports(stream_files(spark, folder), config, store)
+        return sales.clean_exports(folder, config, store)
 
     store = run_with_crashes(start)
     kept = [row for row in odd.file_rows if row.outcome == "clean"]
