@@ -14,7 +14,7 @@ _SAMPLES_PER_PART = 100
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Attach to `rows` the columns of `lookup`, which has few rows per key. `how` is 'left' or 'inner'.
+    """Attach to `rows` the columns of `lookup`, which has few rows per key. `how` is 'left', 'inner' or 'anti'.
 
     A lookup that is shown to be small is broadcast. Otherwise the join is shuffled, and each hot key
     is cut into as many parts as it needs by the hash of `spread_by`: columns that vary within a key.

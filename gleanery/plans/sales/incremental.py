@@ -1,8 +1,11 @@
 """Keeping a stored clean table current without cleaning the whole history again.
 
-The store holds `sales`, one row per sale, and `quarantine`, the rejected rows with their raw cells.
-`sales` is partitioned by order date, which is part of a sale's identity, so a batch reads and
-rewrites only the periods it touches. Input rows need `raw_id` and `received_at`.
+A few late copies in every batch reach back into every earlier month, so rewriting the partitions that
+a batch touches would rewrite them all. Instead a batch appends its new and changed sales to the table
+`sale_versions` and lists the versions they replace in `superseded`. `stored_sales` reads the result.
+The table `quarantine` holds the rejected rows with their raw cells.
+
+Input rows need `raw_id` and `received_at` besides what `assess` needs.
 """
 
 from dataclasses import replace
@@ -12,12 +15,20 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.dates import utc_period
 from gleanery.operators.groups import first_per_key, last_per_key
-from gleanery.operators.staging import checkpoint_with, spread
+from gleanery.operators.joins import lookup_join
+from gleanery.operators.staging import checkpoint, checkpoint_with, spread
 from gleanery.plans.sales.cleaning import RAW_CELLS, SOURCE_ORDER, assess
 from gleanery.plans.sales.config import CELL_COLUMNS, CleaningConfig
 from gleanery.sources.arrivals import pending_quarters
 from gleanery.sources.store import Commit, TableStore
 
+_VERSION = ["raw_id", "commit_no"]
+
+
+def stored_sales(store: TableStore) -> DataFrame:
+    """The clean table: one row per sale, with its number of `copies` and the quarter of its `first_batch`."""
+    return _current_versions(store).drop("commit_no")
+
 
 def merge_by_quarter(rows: DataFrame, config: CleaningConfig, store: TableStore) -> DataFrame:
     """Merge the rows in batches by UTC quarter of arrival, oldest first, and return the stored sales.
@@ -26,7 +37,7 @@ def merge_by_quarter(rows: DataFrame, config: CleaningConfig, store: TableStore)
     """
     for name, batch in pending_quarters(rows, "received_at", store):
         merge_batch(spread(batch, "raw_id"), name, config, store)
-    return store.read("sales") if store.batches else _candidates(assess(rows, config), config)
+    return stored_sales(store) if store.batches else _candidates(assess(rows, config), config)
 
 
 def merge_batch(rows: DataFrame, batch: str, config: CleaningConfig, store: TableStore) -> None:
@@ -53,7 +64,8 @@ def replay_quarantine(config: CleaningConfig, store: TableStore) -> DataFrame:
     with store.commit(f"replay-{len(store.batches) + 1}") as commit:
         _merge_sales(assessed, periods, config, store, commit)
         commit.replace("quarantine", assessed.where("not valid").drop("valid"))
-    kept = store.read("sales", periods).select("raw_id", F.lit(True).alias("kept"))
+    written = store.read("sale_versions", periods).where(F.col("commit_no") == len(store.batches))
+    kept = written.select("raw_id", F.lit(True).alias("kept"))
     outcome = F.when(~F.col("valid"), "rejected").when(F.col("kept"), "clean").otherwise("duplicate")
     return assessed.join(kept, "raw_id", "left").withColumn("outcome", outcome).drop("kept")
 
@@ -81,7 +93,30 @@ def _candidates(assessed: DataFrame, config: CleaningConfig) -> DataFrame:
 def _merge_sales(
     assessed: DataFrame, periods: list[str], config: CleaningConfig, store: TableStore, commit: Commit
 ) -> None:
-    both = store.read_with("sales", _candidates(assessed, config), periods)
+    copies = _candidates(assessed, config)
+    if "sale_versions" in store.tables:
+        met = checkpoint(_versions_met_by(copies, periods, config, store))
+        commit.append("superseded", met)
+        stored = lookup_join(store.read("sale_versions", periods), met, _VERSION, spread_by=_VERSION, how="inner")
+        copies = copies.unionByName(stored.drop("commit_no"))
     history = {"copies": F.sum("copies"), "first_batch": F.min("first_batch")}
-    merged = first_per_key(both, config.sale_key, SOURCE_ORDER, **history)
-    commit.replace_partitions("sales", merged.select(*both.columns), config.sale_partition, periods)
+    merged = first_per_key(copies, config.sale_key, SOURCE_ORDER, **history)
+    versions = merged.select(*copies.columns, F.lit(len(store.batches) + 1).alias("commit_no"))
+    commit.append("sale_versions", versions, partition_by=config.sale_partition)
+
+
+def _versions_met_by(arriving: DataFrame, periods: list[str], config: CleaningConfig, store: TableStore) -> DataFrame:
+    """The stored versions that an arriving row may be a copy of.
+
+    Only hashes of the history are joined. A sale that matches by accident is just written again unchanged.
+    """
+    sale = F.xxhash64(*config.sale_key).alias("sale")
+    stored = _current_versions(store, periods).select(sale, *_VERSION)
+    return lookup_join(stored, arriving.select(sale).distinct(), ["sale"], spread_by=_VERSION, how="inner").drop("sale")
+
+
+def _current_versions(store: TableStore, periods: list[str] | None = None) -> DataFrame:
+    versions = store.read("sale_versions", periods)
+    if "superseded" not in store.tables:
+        return versions
+    return lookup_join(versions, store.read("superseded"), _VERSION, spread_by=_VERSION, how="anti")

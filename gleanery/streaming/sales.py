@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.dates import utc_date
 from gleanery.operators.groups import last_per_key
+from gleanery.operators.joins import lookup_join
 from gleanery.operators.staging import checkpoint, checkpoint_with
 from gleanery.plans.sales.cleaning import SOURCE_ORDER, assess, distinct_sales
 from gleanery.plans.sales.config import CleaningConfig
@@ -38,7 +39,10 @@ def clean_exports(
         )
         sales = distinct_sales(assessed, config, *columns)
         if "sales" in store.tables:
-            sales = sales.join(store.read("sales", seen["periods"]), config.sale_key, "anti")
+            # Narrowing the history to the batch's sales first means that it is scanned but not shuffled.
+            key, stored = config.sale_key, store.read("sales", seen["periods"])
+            known = lookup_join(stored.select(*key), sales.select(*key), key, spread_by=key, how="inner")
+            sales = lookup_join(sales, known, key, spread_by=key, how="anti")
         new_sales = checkpoint(sales.select(*columns))
         kept = new_sales.select(*SOURCE_ORDER, F.lit(True).alias("kept"))
         issues = issue_entries(assessed.join(kept, SOURCE_ORDER, "left"), F.col("valid") & F.isnull("kept"))

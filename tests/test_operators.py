@@ -55,7 +55,7 @@ def test_the_plan_stays_small_with_thousands_of_slices(skewed, configure, capsys
     assert 12 <= capsys.readouterr().out.count("CASE WHEN") < 100
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "anti"])
 def test_lookup_join_equals_a_plain_join(skewed, either_size, how):
     lookup = skewed.where("not key <=> '3'").groupBy("key").count()
     assert_same_rows(lookup_join(skewed, lookup, ["key"], ["id"], how), rows_of(skewed.join(lookup, "key", how)))

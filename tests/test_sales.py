@@ -12,6 +12,7 @@ from gleanery.plans.sales import queries
 from gleanery.plans.sales.cleaning import assess
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.exports import conform
+from gleanery.plans.sales.incremental import merge_batch, stored_sales
 from gleanery.plans.sales.job import clean_folder, open_exports
 from gleanery.sources.csv_files import folder_pieces
 from gleanery.sources.storage import Folder
@@ -134,6 +135,15 @@ def test_without_a_rate_for_the_reporting_currency_every_row_is_rejected(spark,
     assert assessed.where("valid or unit_price_zwl is not null").isEmpty()
 
 
+def test_a_late_copy_displaces_its_sale_and_nothing_else_is_written(spark, odd, odd_dir, tmp_path, either_size):
+    rows, config = read_table(spark, odd_dir, "order_rows"), CleaningConfig.from_tables(spark, odd_dir)
+    late, store = odd.having("duplicate")[0].kept.raw_id, TableStore(spark, tmp_path)
+    merge_batch(rows.where(f"raw_id != {late}"), "history", config, store)
+    merge_batch(rows.where(f"raw_id = {late}"), "late copy", config, store)
+    assert_same_rows(stored_sales(store).drop("row_no"), odd.merge_export_batches())
+    assert store.read("sale_versions").count() == len(odd.having("clean")) + 1
+
+
 def test_merging_survives_a_stop_and_replaying_equals_a_full_run(spark, odd, odd_dir, tmp_path, monkeypatch):
     create_text = Folder.create_text
 
@@ -147,18 +157,18 @@ def test_merging_survives_a_stop_and_replaying_equals_a_full_run(spark, odd, odd
         queries.merge_export_batches(spark, odd_dir, tmp_path)
     stopped = TableStore(spark, tmp_path)
     assert len(stopped.batches) == 1
-    assert stopped.read("sales").where("first_batch != '2025-01-01'").isEmpty()
+    assert stored_sales(stopped).where("first_batch != '2025-01-01'").isEmpty()
 
     for _ in range(2):
         assert_same_rows(queries.merge_export_batches(spark, odd_dir, tmp_path), odd.merge_export_batches())
     assert_same_rows(queries.reprocess_rejected_orders(spark, odd_dir, tmp_path), odd.reprocess_rejected_orders())
-    after_one_replay = rows_of(TableStore(spark, tmp_path).read("sales"))
+    after_one_replay = rows_of(stored_sales(TableStore(spark, tmp_path)))
     queries.reprocess_rejected_orders(spark, odd_dir, tmp_path)
     store = TableStore(spark, tmp_path)
-    assert_same_rows(store.read("sales"), after_one_replay)
-    for table, outcome in {"sales": "clean", "quarantine": "rejected"}.items():
+    assert_same_rows(stored_sales(store), after_one_replay)
+    for outcome, table in {"clean": stored_sales(store), "rejected": store.read("quarantine")}.items():
         expected = [(row.raw_id,) for row in odd.rows_with_added_rates if row.outcome == outcome]
-        assert_same_rows(store.read(table).select("raw_id"), expected)
+        assert_same_rows(table.select("raw_id"), expected)
 
 
 @pytest.mark.parametrize("tables", ["typical_dir", "odd_dir"])
