@@ -79,8 +79,7 @@ def read_hidden(names: DataFrame) -> DataFrame:
 
 def stream_texts(spark: SparkSession, path: str, suffix: str, max_bytes: int, files_per_batch: int) -> DataFrame:
     """The non-empty files that land in a folder, except `hidden_names`. Above `max_bytes`, `content` is null."""
-    # By default Spark would skip a file that lands with a modification time a week older than the newest.
-    options = {**_selecting(suffix), "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = {**_selecting(suffix), **stream_options(files_per_batch)}
     scan = spark.readStream.load(escape_glob(path), "binaryFile", _FILE_SCHEMA, **options)
     files = _directly_inside(scan.withColumn("uri", F.col("_metadata.file_path")), Folder(spark, path))
     small = _decoded(files.where(F.col("length") <= max_bytes).select("source_file", "uri", "content"))
@@ -88,6 +87,11 @@ def stream_texts(spark: SparkSession, path: str, suffix: str, max_bytes: int, fi
     return small.unionByName(large, allowMissingColumns=True)
 
 
+def stream_options(files_per_batch: int) -> dict:
+    """Options for a file stream. By default it would skip a file modified a week before the newest it has seen."""
+    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+
+
 def read_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """The LF-terminated lines of files, read in parallel splits. `split`, then `position`, gives their order."""
     return spark.read.text([escape_glob(unquote(uri)) for uri in uris], lineSep="\n").select(

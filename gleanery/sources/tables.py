@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.sources.folders import stream_options
+
 _FIELD_SCORES = "invoice_number:double,invoice_date:double,vendor:double,currency:double,total:double,line_items:double"
 
 SCHEMAS = {
@@ -39,4 +41,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the schema of the table `name`."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    return spark.readStream.schema(SCHEMAS[name]).options(**stream_options(files_per_batch)).parquet(str(folder))
