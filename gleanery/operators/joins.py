@@ -6,39 +6,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery import settings
-from gleanery.operators.staging import checkpoint, checkpoint_with, scanned_bytes
+from gleanery.operators.staging import checkpoint, checkpoint_with, is_stored, row_bytes
 
 _SAMPLES_PER_PART = 100
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    reread: bool = False,
 ) -> DataFrame:
-    """Attach to `rows` the columns of `lookup`, which has few rows per key. `how` is 'left', 'inner' or 'anti'.
+    """Attach to `rows` the columns of `lookup`, which has few rows per key. `how`: 'left', 'inner', 'semi' or 'anti'.
 
-    A lookup that is shown to be small is broadcast. Otherwise the join is shuffled, and each hot key
+    A lookup that is measured to be small is broadcast. Otherwise the join is shuffled, and each hot key
     is cut into as many parts as it needs by the hash of `spread_by`: columns that vary within a key.
+    Leave `spread_by` empty where no key repeats much in `rows`; no hot keys are looked for then.
+
+    Looking for them is a second pass over `rows`, which are therefore stored first, unless `reread` says
+    that computing them twice is cheaper.
     """
     lookup, small = measure(lookup)
     if small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.isStreaming:
-        return rows.join(lookup, list(keys), how)
+    if rows.isStreaming or not spread_by:
+        return rows.join(_never_broadcast(lookup), list(keys), how)
+    if not reread and not is_stored(rows):
+        rows = checkpoint(rows)
     return _salted_join(rows, lookup, list(keys), spread_by, how)
 
 
 def measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
-    """The lookup, and whether it is small enough to be copied to every executor.
-
-    A lookup is no larger than the stored data it is filtered or aggregated from. Where that bound is
-    not enough, the lookup is checkpointed and its own size decides.
-    """
-    limit = settings.BROADCAST_BYTES.get(lookup.sparkSession)
-    bound = scanned_bytes(lookup)
-    if bound is not None and bound < limit:
-        return lookup, True
-    saved = checkpoint(lookup)
-    return saved, scanned_bytes(saved) < limit
+    """The lookup, computed once, and whether its uncompressed rows are few enough to be copied to every executor."""
+    total = F.sum(row_bytes(lookup))
+    if is_stored(lookup):
+        size = lookup.agg(total).first()[0]
+    else:
+        lookup, seen = checkpoint_with(lookup, size=total)
+        size = seen["size"]
+    return lookup, (size or 0) < settings.BROADCAST_BYTES.get(lookup.sparkSession)
 
 
 def asof_join(
@@ -67,7 +75,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by:
     parts_needed = sampled.groupBy("_key").agg(F.ceil(F.count("*") / (share * per_task)).alias("_parts"))
     hot, seen = checkpoint_with(parts_needed.where("_parts > 1"), keys=F.count("*"))
     if not seen["keys"]:
-        return rows.join(lookup.hint("merge"), keys, how)
+        return rows.join(_never_broadcast(lookup), keys, how)
     # About sixteen bytes for every `per_task` rows at most: 80 MB for a trillion rows.
     hot = F.broadcast(hot)
     parts = F.coalesce("_parts", F.lit(1))
@@ -78,4 +86,11 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by:
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     scattered = salted(rows, F.pmod(F.xxhash64(*spread_by), parts))
     replicated = salted(lookup.withColumns(same_types), F.explode(F.sequence(F.lit(0), parts - 1)))
-    return scattered.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return scattered.join(_never_broadcast(replicated), [*keys, "_salt"], how).drop("_salt")
+
+
+def _never_broadcast(large: DataFrame) -> DataFrame:
+    """Leave the kind of join to Spark, unless its estimate from compressed files takes this side for a small one."""
+    estimate = int(large._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    automatic = large.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return large.hint("merge") if estimate <= automatic else large

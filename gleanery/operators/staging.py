@@ -4,6 +4,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gleanery.sources.storage import Folder, checkpoint_root
 
@@ -24,6 +25,40 @@ def checkpoint_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, d
     return saved, observation.get
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are plain columns of a table or checkpoint, so that reading them again computes nothing."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project" and plan.outputSet().subsetOf(plan.inputSet()):
+        plan = plan.child()
+    if plan.nodeName() == "LogicalRDD":
+        return plan.rdd().isCheckpointed()
+    return plan.nodeName() in ("LogicalRelation", "LocalRelation")
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The uncompressed size of a row: eight bytes for each value, plus the length of texts and binaries."""
+    return _value_bytes(F.struct("*"), rows.schema) - 8
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    slot = F.lit(8).cast("bigint")
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.VariantType():
+            content = F.octet_length(F.to_json(value))
+        case T.StructType():
+            content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case T.ArrayType():
+            content = F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, kind.elementType))
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            content = _value_bytes(F.map_entries(value), T.ArrayType(entry))
+        case _:
+            return slot
+    return slot + F.coalesce(content, F.lit(0))
+
+
 def pin(rows: DataFrame, *columns: str) -> DataFrame:
     """Make later filters and joins use these columns as computed instead of deriving them again.
 

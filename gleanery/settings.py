@@ -14,7 +14,7 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# A lookup whose stored, compressed size is below this is copied to every executor.
+# A lookup whose uncompressed size is below this is copied to every executor.
 BROADCAST_BYTES = Setting("spark.gleanery.broadcastBytes", 16 * 2**20)
 
 # In a shuffled join, a key is split into one part per this many rows.
