@@ -1,6 +1,7 @@
 """Many-to-one joins that never send all rows of a hot key to one task."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from gleanery import settings
 from gleanery.operators.staging import checkpoint, checkpoint_with, is_stored, row_bytes
 
 _SAMPLES_PER_PART = 100
+# Stored rows do not change, so a lookup that a loop joins again and again is measured once.
+_MEASURED_BYTES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def lookup_join(
@@ -40,13 +43,15 @@ def lookup_join(
 
 def measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The lookup, computed once, and whether its uncompressed rows are few enough to be copied to every executor."""
-    total = F.sum(row_bytes(lookup))
-    if is_stored(lookup):
-        size = lookup.agg(total).first()[0]
-    else:
-        lookup, seen = checkpoint_with(lookup, size=total)
-        size = seen["size"]
-    return lookup, (size or 0) < settings.BROADCAST_BYTES.get(lookup.sparkSession)
+    if lookup not in _MEASURED_BYTES:
+        total = F.sum(row_bytes(lookup))
+        if is_stored(lookup):
+            size = lookup.agg(total).first()[0]
+        else:
+            lookup, seen = checkpoint_with(lookup, size=total)
+            size = seen["size"]
+        _MEASURED_BYTES[lookup] = size or 0
+    return lookup, _MEASURED_BYTES[lookup] < settings.BROADCAST_BYTES.get(lookup.sparkSession)
 
 
 def asof_join(

@@ -14,8 +14,15 @@ _WORTH_A_TASK_BYTES = 96 * 2**10
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage, where they outlive any executor."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    saved = rows.checkpoint()
+    # A checkpoint inherits Spark's estimate of its size, which for a join is a product. In a loop that number would
+    # double its digits with every pass until planning stalls, so an estimate that has lost all meaning is dropped.
+    plan = saved._jdf.queryExecution().analyzed()
+    if plan.stats().sizeInBytes() > 2**63:
+        return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
+    return saved
 
 
 def checkpoint_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
