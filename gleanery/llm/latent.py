@@ -82,7 +82,8 @@ def weigh_terms(corpus: DataFrame) -> TermWeights:
             frequencies[0] += len(rows)
 
     frequencies = arrays.sum_over_tasks(corpus, count, (_BUCKETS,))
-    idf = np.log((frequencies[0] + 2) / (frequencies + 1)).astype(np.float32)
+    # The 1 that is added keeps an item visible even where it has leaked into most of the corpus.
+    idf = 1 + np.log((frequencies[0] + 1) / (frequencies + 1)).astype(np.float32)
     idf[0] = 0
     return TermWeights(idf, int(frequencies[0]))
 
