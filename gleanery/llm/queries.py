@@ -98,7 +98,6 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
         F.col("digest").alias("payload_digest"),
         warc.header_field("WARC-Type", "record").alias("record_type"),
         warc.page_id_of(warc.header_field("WARC-Refers-To", "record")).alias("refers_to"),
-        F.length("record").cast("bigint").alias("record_bytes"),
     )
 
 
