@@ -24,8 +24,8 @@ cloudpickle.register_pickle_by_value(gleanery)
 def in_waves(rows: DataFrame, wave: Column) -> Iterator[DataFrame]:
     """The rows of each `wave` number in turn, at least once. They are stored once, so a wave reads only its own."""
     plan = TableStore(rows.sparkSession)
-    with plan.publish() as run:
-        run.append("waves", rows, partition_by=wave)
+    with plan.commit("waves") as commit:
+        commit.append("waves", rows, partition_by=wave)
     for number in sorted(map(int, plan.partitions("waves"))) or [0]:
         yield plan.read("waves", [number])
 

@@ -20,6 +20,12 @@ from gleanery.sources.store import TableStore
 Extractor = Callable[[DataFrame], DataFrame]
 
 STATUSES = ("auto_approved", "needs_review", "failed")
+PUBLISHED_NAMES = {
+    "extracted": "extracted_invoices.json",
+    "needs_review": "needs_review.json",
+    "failed": "failed_documents.json",
+    "summary": "invoices_summary.json",
+}
 SCORE_COLUMNS = ("confidence", "field_confidence", "needs_review", "review_reasons")
 
 
@@ -84,14 +90,14 @@ def summarize(triaged: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFr
 
 
 def publish(triaged: DataFrame, output: TableStore, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """Write the three routes and the summary as nested JSON, replacing an earlier run's output at once.
+    """Write the three routes and the summary as nested JSON under the `PUBLISHED_NAMES`, replacing an earlier run's.
 
     Returns one flat row per document, with the number of line items and the reasons joined by '; '.
     """
     triaged = checkpoint(triaged)
     with output.publish() as run:
         for name, rows in {**routes(triaged), "summary": summarize(triaged, threshold)}.items():
-            run.replace(name, rows, "json")
+            run.replace(PUBLISHED_NAMES[name], rows, "json")
     flat = {"item_count": F.array_size("item_count"), "review_reasons": F.array_join("review_reasons", "; ")}
     overview = triaged.drop("field_confidence", "needs_review").withColumnRenamed("line_items", "item_count")
     return overview.withColumns(flat)

@@ -1,12 +1,17 @@
 """Small file operations on whatever file system Spark is configured for, and scratch space."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# What follows the path in the description of a Hadoop file status.
+_FILE_LENGTH = re.compile(r"; isDirectory=false; length=([0-9]+)")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which all executors can reach.
@@ -37,6 +42,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(str(path))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -46,6 +52,10 @@ class Folder:
         """The number of names in the folder's absolute path."""
         return self._files.makeQualified(self._path).depth()
 
+    @property
+    def uri(self) -> str:
+        return self._files.makeQualified(self._path).toUri().toASCIIString().rstrip("/")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -58,11 +68,27 @@ class Folder:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def files_matching(self, pattern: str) -> dict[str, str]:
-        """The URI of each file, by name, that a glob pattern selects."""
-        entries = self._files.globStatus(self._path_type(f"{escape_glob(self._path.toString())}/{pattern}")) or []
-        paths = [entry.getPath() for entry in entries if entry.isFile()]
-        return {path.getName(): path.toUri().toASCIIString() for path in paths}
+    def listing(self, chunk_size: int) -> Iterator[list[tuple[str, int]]]:
+        """Name and length of the files directly inside the folder, for at most `chunk_size` entries at a time."""
+        entries = self._files.listStatus(self._path)
+        hadoop = self._jvm.org.apache.hadoop
+        for start in range(0, len(entries), chunk_size):
+            # Two strings cross from the JVM per chunk, where asking each entry would take four calls per file.
+            chunk = self._gateway.new_array(hadoop.fs.FileStatus, min(chunk_size, len(entries) - start))
+            self._jvm.System.arraycopy(entries, start, chunk, 0, len(chunk))
+            joined = (self._joined(values).split("\0") for values in (hadoop.fs.FileUtil.stat2Paths(chunk), chunk))
+            found = ((path, _FILE_LENGTH.match(status.partition(path)[2])) for path, status in zip(*joined))
+            yield [(path.rpartition("/")[2], int(length[1])) for path, length in found if length]
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_type(self._path, name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another place below this folder, which must be free."""
+        source, target = (self._path_type(self._path, each) for each in (name, new_name))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(target.toString())
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_type(self._path, name))
@@ -73,15 +99,16 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
-        target = self._path_type(self._path, name)
-        draft = self._path_type(self._path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path_type(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.move(draft, name)
+
+    def _joined(self, values) -> str:
+        return self._jvm.scala.Predef.genericWrapArray(values).mkString("\0")
 
 
 def escape_glob(path: str) -> str:

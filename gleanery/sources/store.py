@@ -5,18 +5,22 @@ others old. Here every batch writes into a folder of its own and then adds one s
 says which folders make up each table::
 
     root/_commits/000002.json          the newest manifest is the current state
-    root/000002-1f3a9c2e/clean/...     plain Parquet, CSV, JSON or text, written by Spark
+    root/000002-1f3a9c2e/sales/...     a batch of a growing table: plain Parquet, CSV, JSON or text
+    root/products.csv/...              a published table, under its own name for any tool to read
+    root/_earlier/000002/...           what that run found under the names it published
 
-Nothing is overwritten or deleted. Folders that the newest manifest no longer names can be expired
-by the storage's own retention rules. A store has one writer at a time.
+Nothing is overwritten or deleted. `unused_folders` says what an operator may remove; age does not,
+since a growing table keeps its old folders. A store has one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +31,7 @@ from gleanery.sources.storage import Folder, escape_glob, scratch_folder
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Options under which each format reads back exactly what was written.
-_OPTIONS = {
+FORMAT_OPTIONS = {
     "parquet": {},
     "text": {},
     "json": {"ignoreNullFields": False, "timestampFormat": _MICROSECONDS},
@@ -57,6 +61,7 @@ class Commit:
 
     def __init__(self) -> None:
         self.writes: list[_Write] = []
+        self.withdrawn: list[str] = []
 
     def append(self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: Column | None = None):
         """Add rows to a table."""
@@ -66,6 +71,10 @@ class Commit:
         """Make the rows the whole table."""
         self.writes.append(_Write(table, rows, file_format, None, None))
 
+    def withdraw(self, table: str):
+        """Let there be no such table, whatever an earlier run wrote."""
+        self.withdrawn.append(table)
+
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: Column, partitions: Iterable):
         """Make the rows the content of those partitions (dates or numbers) and leave the others alone."""
         self.writes.append(_Write(table, rows, "parquet", partition_by, frozenset(map(str, partitions))))
@@ -77,6 +86,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "output")
+        self._root = Folder(spark, self.root)
         self._log = Folder(spark, f"{self.root}/_commits")
         versions = [int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json")]
         self._manifest = {"batches": [], "tables": {}}
@@ -98,18 +108,21 @@ class TableStore:
 
     def folders(self, table: str, partitions: Iterable | None = None) -> list[str]:
         """Where the current files of a table, or of some of its partitions, lie."""
-        stored = self._entry(table)["folders"]
+        entry = self._entry(table)
+        stored = entry["folders"]
+        if entry.get("published") and not self._root.has(*stored[""]):
+            return [f"{self.root}/{table}"]
         wanted = stored if partitions is None else sorted(set(map(str, partitions)))
         return [f"{self.root}/{folder}" for partition in wanted for folder in stored.get(partition, [])]
 
     def read(self, table: str, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows of a table. Later commits do not change what the result reads."""
+        """The current rows of a table. Later commits do not change what the result reads, but publishing does."""
         entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         folders = [escape_glob(folder) for folder in self.folders(table, partitions)]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.load(folders, entry["format"], schema, **_OPTIONS[entry["format"]])
+        rows = self.spark.read.load(folders, entry["format"], schema, **FORMAT_OPTIONS[entry["format"]])
         # CSV cannot tell an empty text from a missing one; the tables written as CSV have no missing ones.
         return rows.fillna("") if entry["format"] == "csv" else rows
 
@@ -119,17 +132,54 @@ class TableStore:
             return rows
         return self.read(table, partitions).select(*rows.columns).unionByName(rows)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no current table needs: superseded data and what failed batches left. Ask between runs."""
+        used = {folder.removeprefix(f"{self.root}/") for table in self.tables for folder in self.folders(table)}
+        above_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
+
+        def unused_in(folder: str) -> list[str]:
+            if folder not in above_used:
+                return [] if folder in used else [f"{self.root}/{folder}"]
+            names = Folder(self.spark, f"{self.root}/{folder}").names()
+            return [found for name in names if not name.startswith("_") for found in unused_in(f"{folder}/{name}")]
+
+        ours = [name for name in self._root.names() if re.fullmatch(r"[0-9]{6}-[0-9a-f]{8}|_earlier", name)]
+        return [found for name in ours for found in unused_in(name)]
+
     @contextmanager
-    def commit(self, batch: str, keep_tables: bool = True) -> Iterator[Commit]:
-        """Gather the writes of a batch, run them side by side and make them visible at once."""
+    def commit(self, batch: str) -> Iterator[Commit]:
+        """Gather the writes of a batch, if there are any, run them side by side and make them visible at once."""
         commit = Commit()
         yield commit
+        if commit.writes or commit.withdrawn:
+            self._apply(commit, batch, published=False)
+
+    @contextmanager
+    def publish(self) -> Iterator[Commit]:
+        """A commit whose tables end up directly in the root folder, under their own names.
+
+        Only after all are written does each take the place of its predecessor, which is kept under `_earlier`. So
+        a path never holds parts of two runs. On an object store, renaming a folder copies it and is not atomic.
+        """
+        commit = Commit()
+        yield commit
+        if any(write.superseded is not None for write in commit.writes):
+            raise ValueError("only whole tables can be published")
+        folder = self._apply(commit, f"run-{len(self.batches) + 1}", published=True)
+        for table in [*commit.withdrawn, *(write.table for write in commit.writes)]:
+            if self._root.has(table):
+                self._root.move(table, f"_earlier/{len(self.batches):06d}/{table}")
+            if table not in commit.withdrawn:
+                self._root.move(f"{folder}/{table}", table)
+
+    def _apply(self, commit: Commit, batch: str, published: bool) -> str:
+        """Run the writes, add the manifest, and return the name of the batch's folder."""
         version = f"{len(self.batches) + 1:06d}"
         folder = f"{version}-{uuid.uuid4().hex[:8]}"
-        tables = dict(self._manifest["tables"]) if keep_tables else {}
+        tables = {name: entry for name, entry in self._manifest["tables"].items() if name not in commit.withdrawn}
 
         def run(write: _Write) -> dict:
-            return self._write(write, f"{folder}/{write.table}", tables.get(write.table))
+            return self._write(write, f"{folder}/{write.table}", tables.get(write.table)) | {"published": published}
 
         with ThreadPoolExecutor() as pool:
             running = {w.table: pool.submit(inheritable_thread_target(self.spark)(run), w) for w in commit.writes}
@@ -137,10 +187,7 @@ class TableStore:
         manifest = {"batches": [*self.batches, batch], "tables": tables}
         self._log.create_text(f"{version}.json", json.dumps(manifest))
         self._manifest = manifest
-
-    def publish(self) -> AbstractContextManager[Commit]:
-        """A commit that replaces all earlier output, including tables it does not write again."""
-        return self.commit(f"run-{len(self.batches) + 1}", keep_tables=False)
+        return folder
 
     def _entry(self, table: str) -> dict:
         if table not in self.tables:
@@ -156,12 +203,12 @@ class TableStore:
                 raise ValueError(f"table {write.table} is stored with another format or partitioning than {layout}")
             folders = {name: paths for name, paths in before["folders"].items() if name not in write.superseded}
         path = f"{self.root}/{folder}"
-        options = _OPTIONS[write.file_format]
+        options = FORMAT_OPTIONS[write.file_format]
         if write.partition_by is None:
             write.rows.write.save(path, write.file_format, **options)
             added = {"": folder}
         else:
-            rows = write.rows.withColumn(_PARTITION, write.partition_by)
+            rows = write.rows.withColumn(_PARTITION, write.partition_by).hint("rebalance", _PARTITION)
             rows.write.save(path, write.file_format, partitionBy=_PARTITION, **options)
             names = [name for name in Folder(self.spark, path).names() if name.startswith(f"{_PARTITION}=")]
             added = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
