@@ -19,9 +19,10 @@ from gleanery.operators.joins import lookup_join
 from gleanery.operators.staging import checkpoint, checkpoint_with, spread
 from gleanery.plans.sales.cleaning import RAW_CELLS, SOURCE_ORDER, assess
 from gleanery.plans.sales.config import CELL_COLUMNS, CleaningConfig
-from gleanery.sources.arrivals import pending_quarters
+from gleanery.sources.arrivals import Arrivals
 from gleanery.sources.store import Commit, TableStore
 
+_ARRIVALS = Arrivals("raw_id", "received_at")
 _VERSION = ["raw_id", "commit_no"]
 
 
@@ -33,22 +34,23 @@ def stored_sales(store: TableStore) -> DataFrame:
 def merge_by_quarter(rows: DataFrame, config: CleaningConfig, store: TableStore) -> DataFrame:
     """Merge the rows in batches by UTC quarter of arrival, oldest first, and return the stored sales.
 
-    Rows that the store has already recorded are skipped, so a stopped run resumes where it was.
+    Rows that the store has already recorded are skipped, so a stopped run resumes where it was and a
+    rerun picks up what has arrived since, however late.
     """
-    for name, batch in pending_quarters(rows, "received_at", store):
-        merge_batch(spread(batch, "raw_id"), name, config, store)
+    for name, batch in _ARRIVALS.changed_quarters(rows, store):
+        merge_batch(batch, name, config, store)
     return stored_sales(store) if store.batches else _candidates(assess(rows, config), config)
 
 
 def merge_batch(rows: DataFrame, batch: str, config: CleaningConfig, store: TableStore) -> None:
-    """Apply a complete batch, unless one of that name was applied before.
+    """Apply the rows of a batch that were not applied before, under this name or any other.
 
     New sales are inserted, and a stored sale gives way to a copy that precedes it in source order.
     """
     if batch in store.batches:
         return
-    assessed, periods = _assess_batch(rows, config)
     with store.commit(batch) as commit:
+        assessed, periods = _assess_batch(spread(_ARRIVALS.claim(rows, rows, store, commit), "raw_id"), config)
         _merge_sales(assessed, periods, config, store, commit)
         commit.append("quarantine", assessed.where("not valid").drop("valid"))
 
@@ -96,8 +98,8 @@ def _merge_sales(
     copies = _candidates(assessed, config)
     if "sale_versions" in store.tables:
         met = checkpoint(_versions_met_by(copies, periods, config, store))
-        commit.append("superseded", met)
-        stored = lookup_join(store.read("sale_versions", periods), met, _VERSION, spread_by=_VERSION, how="inner")
+        commit.append("superseded", met, partition_by=config.sale_partition)
+        stored = lookup_join(store.read("sale_versions", periods), met.select(*_VERSION), _VERSION, [], "semi")
         copies = copies.unionByName(stored.drop("commit_no"))
     history = {"copies": F.sum("copies"), "first_batch": F.min("first_batch")}
     merged = first_per_key(copies, config.sale_key, SOURCE_ORDER, **history)
@@ -111,12 +113,12 @@ def _versions_met_by(arriving: DataFrame, periods: list[str], config: CleaningCo
     Only hashes of the history are joined. A sale that matches by accident is just written again unchanged.
     """
     sale = F.xxhash64(*config.sale_key).alias("sale")
-    stored = _current_versions(store, periods).select(sale, *_VERSION)
-    return lookup_join(stored, arriving.select(sale).distinct(), ["sale"], spread_by=_VERSION, how="inner").drop("sale")
+    stored = _current_versions(store, periods).select(sale, *_VERSION, "order_date")
+    return lookup_join(stored, arriving.select(sale).distinct(), ["sale"], [], "semi").drop("sale")
 
 
 def _current_versions(store: TableStore, periods: list[str] | None = None) -> DataFrame:
     versions = store.read("sale_versions", periods)
     if "superseded" not in store.tables:
         return versions
-    return lookup_join(versions, store.read("superseded"), _VERSION, spread_by=_VERSION, how="anti")
+    return lookup_join(versions, store.read("superseded", periods).select(*_VERSION), _VERSION, [], "anti")

@@ -1,26 +1,54 @@
-"""Cutting a table that only grows into the batches that a store has not seen yet."""
+"""Cutting a table that only grows into the batches that a store has not seen yet.
+
+Rows arrive late and times tie, so no time can mark how far a store has got. It keeps the ids that it has applied.
+"""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.dates import utc_period
-from gleanery.sources.store import TableStore
-
-
-def pending_quarters(rows: DataFrame, arrived_at: str, store: TableStore) -> Iterator[tuple[str, DataFrame]]:
-    """The name and the rows of one batch per UTC quarter of arrival that has new rows, oldest first.
-
-    A batch's name ends in the time of its newest row, in microseconds. So a quarter that was applied
-    while it was still running is continued from there, and a finished one is skipped.
-    """
-    micros = F.unix_micros(arrived_at)
-    quarters = rows.groupBy(utc_period(arrived_at, "quarter")).agg(F.min(micros), F.max(micros)).collect()
-    for quarter, oldest, newest in sorted(quarters):
-        prefix = f"quarter {quarter} through "
-        applied = [int(name.removeprefix(prefix)) for name in store.batches if name.startswith(prefix)]
-        start = max(applied) + 1 if applied else oldest
-        if start <= newest:
-            bounds = [F.timestamp_micros(F.lit(bound)) for bound in (start, newest)]
-            yield f"{prefix}{newest}", rows.where(F.col(arrived_at).between(*bounds))
+from gleanery.operators.joins import lookup_join
+from gleanery.sources.store import Commit, TableStore
+
+_APPLIED = "applied_rows"
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The columns that hold a row's unique id and its time of arrival."""
+
+    row_id: str
+    arrived_at: str
+
+    def changed_quarters(self, rows: DataFrame, store: TableStore) -> Iterator[tuple[str, DataFrame]]:
+        """A batch name and all rows for each UTC quarter that the store has not seen as it is now, oldest first.
+
+        The name holds the number of rows and a checksum of their ids, so a quarter gets a new one when it grows.
+        """
+        micros = F.unix_micros(self.arrived_at)
+        figures = F.min(micros), F.max(micros), F.count("*"), F.bit_xor(F.xxhash64(self.row_id))
+        for quarter, oldest, newest, count, checksum in sorted(rows.groupBy(self._quarter()).agg(*figures).collect()):
+            name = f"quarter {quarter} with {count} rows, checksum {checksum % 2**64:016x}"
+            if name not in store.batches:
+                bounds = [F.timestamp_micros(F.lit(bound)) for bound in (oldest, newest)]
+                yield name, rows.where(F.col(self.arrived_at).between(*bounds))
+
+    def claim(self, batch: DataFrame, derived: DataFrame, store: TableStore, commit: Commit) -> DataFrame:
+        """Record the batch's ids in `commit`, and return the rows `derived` from it that were not applied before.
+
+        Only the ids of the batch's own quarters are read.
+        """
+        ids = batch.select(self.row_id, self.arrived_at)
+        if _APPLIED in store.tables:
+            quarters = [quarter for (quarter,) in ids.select(self._quarter()).distinct().collect()]
+            if store.folders(_APPLIED, quarters):
+                applied = store.read(_APPLIED, quarters).select(self.row_id)
+                ids, derived = (lookup_join(rows, applied, [self.row_id], [], "anti") for rows in (ids, derived))
+        commit.append(_APPLIED, ids, partition_by=self._quarter())
+        return derived
+
+    def _quarter(self) -> Column:
+        return utc_period(self.arrived_at, "quarter").cast("string")

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,6 +25,14 @@ def deliver(data_dir: str, table: str, folder: Path, part: int, parts: int) -> s
     return str(folder)
 
 
+def first_rows(data_dir: str, table: str, folder: Path, share: float) -> str:
+    """A copy of the tables in which one has only the first `share` of its rows so far."""
+    shutil.copytree(data_dir, folder)
+    rows = pq.read_table(f"{data_dir}/{table}.parquet")
+    pq.write_table(rows[: int(share * len(rows))], folder / f"{table}.parquet")
+    return str(folder)
+
+
 def part_texts(store: TableStore, table: str) -> list[str]:
     parts = [part for folder in store.folders(table) for part in sorted(Path(folder).glob("part-*"))]
     return [part.read_bytes().decode() for part in parts]
