@@ -23,6 +23,9 @@ HOT_KEY_ROWS = Setting("spark.gleanery.hotKeyRows", 200_000)
 # Configuration with up to this many entries becomes part of the plan instead of being joined.
 INLINE_ENTRIES = Setting("spark.gleanery.inlineEntries", 500)
 
+# A folder's listing is taken over this many entries at a time.
+LISTING_CHUNK_FILES = Setting("spark.gleanery.listingChunkFiles", 100_000)
+
 # An ordering is not cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = Setting("spark.gleanery.minSliceRows", 2_000)
 

@@ -6,6 +6,7 @@ one piece. A large file is cut into many, so that no task has to hold or parse a
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from gleanery.functions.expressions import holds
 from gleanery.operators.joins import lookup_join
 from gleanery.operators.ordering import latest_known, over_earlier_rows, total
 from gleanery.operators.staging import checkpoint, checkpoint_with, spread
-from gleanery.sources.folders import TextFolder, read_lines, stream_texts
+from gleanery.sources import named_files
+from gleanery.sources.folders import TextFolder, read_lines, stream_texts, whole_texts
 
 _BLOCK_LINES = 10_000
 _PIECE_COLUMNS = ("source_file", "delimiter", "header", "records_before", "content")
@@ -34,18 +36,34 @@ def file_pieces(files: DataFrame) -> DataFrame:
 def folder_pieces(folder: TextFolder, block_lines: int = _BLOCK_LINES) -> DataFrame:
     """The pieces of all files in a folder. A piece of a large file has about `block_lines` lines."""
     whole_file_bytes = settings.WHOLE_FILE_BYTES.get(folder.spark)
-    return _all_pieces(folder.texts_up_to(whole_file_bytes), folder.uris_above(whole_file_bytes), block_lines)
+    lines = folder.lines_above(whole_file_bytes) if folder.largest > whole_file_bytes else None
+    return _all_pieces(folder.texts(whole_file_bytes), [lines], block_lines)
 
 
 def stream_files(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The .csv files that land in a folder, as a stream whose micro-batches `batch_pieces` reads."""
-    return stream_texts(spark, path, ".csv", settings.WHOLE_FILE_BYTES.get(spark), files_per_batch)
+    """The .csv files that land in a folder, as a stream whose micro-batches `batch_pieces` reads.
 
-
-def batch_pieces(batch: DataFrame) -> DataFrame:
-    """The pieces of the files in a micro-batch of `stream_files`."""
-    files, seen = checkpoint_with(batch, large=F.collect_list(F.when(F.isnull("content"), F.col("uri"))))
-    return _all_pieces(files.where("content is not null"), seen["large"], _BLOCK_LINES)
+    Every trigger has a batch, even an empty one, which is the occasion to look for files that Spark hides.
+    """
+    files = stream_texts(spark, path, ".csv", settings.WHOLE_FILE_BYTES.get(spark), files_per_batch)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return files.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
+
+
+def batch_pieces(batch: DataFrame, path: str, hidden: DataFrame | None) -> DataFrame | None:
+    """The pieces of a micro-batch of `stream_files` and of the listed `hidden` files; None if there is no file."""
+    spark = batch.sparkSession
+    large_uris = F.collect_list(F.when(F.isnull("content"), F.col("uri")))
+    files, seen = checkpoint_with(batch, count=F.count("*"), large=large_uris)
+    texts = files.where("content is not null")
+    lines = [read_lines(spark, path, seen["large"]) if seen["large"] else None]
+    if hidden is not None:
+        is_large = F.col("length") > settings.WHOLE_FILE_BYTES.get(spark)
+        texts = texts.union(whole_texts(hidden.where(~is_large)))
+        lines.append(None if hidden.where(is_large).isEmpty() else named_files.read_lines(hidden.where(is_large)))
+    elif not seen["count"]:
+        return None
+    return _all_pieces(texts, lines, _BLOCK_LINES)
 
 
 def data_records(pieces: DataFrame, *columns: str) -> DataFrame:
@@ -61,11 +79,11 @@ def data_records(pieces: DataFrame, *columns: str) -> DataFrame:
     return spread(records, "source_file", "row_no").select("source_file", "row_no", *columns, cells)
 
 
-def _all_pieces(small_files: DataFrame, large_uris: Sequence[str], block_lines: int) -> DataFrame:
+def _all_pieces(small_files: DataFrame, large_files: Sequence[DataFrame | None], block_lines: int) -> DataFrame:
     pieces = file_pieces(small_files).select(*_PIECE_COLUMNS)
-    if not large_uris:
-        return pieces
-    return pieces.unionByName(_pieces_from_lines(read_lines(pieces.sparkSession, large_uris), block_lines))
+    if lines := [each for each in large_files if each is not None]:
+        return pieces.unionByName(_pieces_from_lines(reduce(DataFrame.union, lines), block_lines))
+    return pieces
 
 
 def _header() -> Column:
@@ -86,12 +104,12 @@ def _pieces_from_lines(lines: DataFrame, block_lines: int) -> DataFrame:
     delimiters = blocks.where("block.split = 0").groupBy(*file).agg(F.min_by(sniffed, "block").alias("delimiter"))
     blocks = lookup_join(blocks, delimiters, file, spread_by=block)
 
-    glued = lookup_join(blocks, _piece_numbers(blocks), [*file, *block], spread_by=block)
+    glued = lookup_join(blocks, _piece_numbers(blocks), [*file, *block], [])
     pieces = checkpoint(glued.groupBy("source_file", "delimiter", "piece").agg(_concatenated("block")))
     records = F.size(delimited.split_records(F.col("content"), F.col("delimiter")))
     sizes = pieces.select(*file, "piece", records.alias("records"))
     offsets = over_earlier_rows(sizes, file, ["piece"], records_before=total(F.col("records")))
-    numbered = lookup_join(pieces, offsets, [*file, "piece"], spread_by=["piece"])
+    numbered = lookup_join(pieces, offsets, [*file, "piece"], [])
     headers = numbered.where("records_before = 0 and records > 0").select("source_file", _header().alias("header"))
     return lookup_join(numbered, headers, file, spread_by=["piece"]).select(*_PIECE_COLUMNS)
 

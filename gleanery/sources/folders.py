@@ -1,90 +1,111 @@
 """Folders of UTF-8 text files as tables of `source_file` (the name), `uri` and `content`."""
 
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery import settings
 from gleanery.functions.urls import percent_decode
-from gleanery.operators.staging import spread, task_count
-from gleanery.sources.storage import Folder, escape_glob
+from gleanery.operators.staging import spread
+from gleanery.sources import named_files
+from gleanery.sources.storage import Folder, escape_glob, scratch_folder
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = pa.schema({"source_file": pa.string(), "uri": pa.string(), "length": pa.int64()})
+_HIDING_PREFIXES = ("_", ".")
+# The characters besides letters and digits that stand for themselves in the path of a URI (RFC 3986).
+_PLAIN_IN_URI = "!$&'()*+,;=:@"
+# Hadoop's default local file system looks for a checksum beside each file, and fails at that if the name has a colon.
+_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
-class TextFolder:
-    """The files directly inside a folder whose names end in `suffix` (case matters).
+class Listing:
+    """The files directly inside a folder whose names end in `suffix` (case matters), and a few figures about them.
+
+    `files` has their `source_file`, `uri` and `length`. It is taken over in chunks, and beyond one chunk it is a
+    table on shared storage, so its size is not bounded by any process's memory.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, suffix: str, prefixes: tuple[str, ...] = ("",)):
+        self.folder = Folder(spark, path)
+        if not self.folder.exists():
+            raise FileNotFoundError(f"there is no folder {path}")
+        self.count, self.largest, self.has_hidden = 0, 0, False
+        chunks = self._chunks(suffix, prefixes, settings.LISTING_CHUNK_FILES.get(spark))
+        self.files = spark.createDataFrame(next(chunks, _LISTING_SCHEMA.empty_table()))
+        table = None
+        for chunk in chunks:
+            table = table or scratch_folder(spark, "listing")
+            spark.createDataFrame(chunk).write.parquet(table, mode="append")
+        if table:
+            self.files = self.files.union(spark.read.parquet(table))
+
+    def _chunks(self, suffix: str, prefixes: tuple[str, ...], chunk_size: int) -> Iterator[pa.Table]:
+        base = self.folder.uri
+        for entries in self.folder.listing(chunk_size):
+            if chosen := [entry for entry in entries if entry[0].endswith(suffix) and entry[0].startswith(prefixes)]:
+                names, lengths = zip(*chosen)
+                self.count += len(names)
+                self.largest = max(self.largest, *lengths)
+                self.has_hidden |= any(name.startswith(_HIDING_PREFIXES) for name in names)
+                uris = [f"{base}/{quote(name, _PLAIN_IN_URI)}" for name in names]
+                yield pa.table([names, uris, lengths], _LISTING_SCHEMA)
+
+
+class TextFolder(Listing):
+    """A `Listing` whose files can be read.
 
     Spark's readers pass over empty files and names that start with '_' or '.'. A job that accounts
     for every file cannot, so the tables here include them.
     """
 
     def __init__(self, spark: SparkSession, path: str, suffix: str):
-        self.spark = spark
-        folder = Folder(spark, path)
-        if not folder.exists():
-            raise FileNotFoundError(f"there is no folder {path}")
-        scan = spark.read.load(escape_glob(path), "binaryFile", **_selecting(suffix))
-        # One string crosses from the JVM, where `inputFiles()` would make two calls per file.
-        uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ").split()
-        self._listed = _directly_inside(spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})), folder)
-        self._scan = _directly_inside(scan.withColumn("uri", F.col("_metadata.file_path")), folder)
-        self._hidden = hidden_names(spark, path, suffix)
+        super().__init__(spark, path, suffix)
+        self.spark, self._path, self._options = spark, escape_glob(path), _selecting(suffix)
 
     def names(self) -> DataFrame:
         """`source_file` and `uri` of every file."""
-        return self._listed if self._hidden is None else self._listed.unionByName(self._hidden)
-
-    def texts(self) -> DataFrame:
-        """Every file with its whole content."""
-        # Spark plans a task per 32 files however little there is to read; their names need far fewer.
-        filled = self._scan.select("source_file").coalesce(task_count(self.spark))
-        empty = self._listed.join(filled, "source_file", "anti").withColumn("content", F.lit(""))
-        return spread(self._read(self._scan).unionByName(empty), "source_file")
-
-    def texts_up_to(self, max_bytes: int) -> DataFrame:
-        """The non-empty files that `uris_above` leaves out, with their whole content."""
-        return spread(self._read(self._scan.where(F.col("length") <= max_bytes)), "source_file")
-
-    def uris_above(self, max_bytes: int) -> list[str]:
-        """The files too large to be read as one value. Spark has listed them already, so none is opened."""
-        large = self._scan.where(F.col("_metadata.file_size") > max_bytes)
-        return [row.uri for row in large.select("uri").collect()]
+        return self.files.select("source_file", "uri")
 
-    def _read(self, scan: DataFrame) -> DataFrame:
-        files = _decoded(scan.select("source_file", "uri", "content"))
-        return files if self._hidden is None else files.unionByName(read_hidden(self._hidden))
+    def texts(self, max_bytes: int | None = None) -> DataFrame:
+        """Every file, or those of up to `max_bytes`, with its whole content."""
+        fits = F.lit(True) if max_bytes is None else F.col("length") <= max_bytes
+        scan = _directly_inside(self.spark.read.load(self._path, "binaryFile", **self._options), self.folder)
+        empty = self.files.where((F.col("length") == 0) & ~_is_hidden()).select("source_file", "uri", F.lit(""))
+        texts = _decoded(scan.where(fits)).union(empty)
+        if self.has_hidden:
+            texts = texts.union(whole_texts(self.files.where(_is_hidden() & fits)))
+        return spread(texts, "source_file")
 
+    def lines_above(self, max_bytes: int) -> DataFrame:
+        """The lines of the files that are longer than `max_bytes`, in the shape of `read_lines`."""
+        scan = self.spark.read.load(self._path, "text", lineSep="\n", **self._options)
+        lines = _numbered(_directly_inside(scan.where(F.col("_metadata.file_size") > max_bytes), self.folder))
+        if self.has_hidden:
+            return lines.union(named_files.read_lines(self.files.where(_is_hidden() & (F.col("length") > max_bytes))))
+        return lines
 
-def hidden_names(spark: SparkSession, path: str, suffix: str) -> DataFrame | None:
-    """`source_file` and `uri` of the files that Spark hides because their names start with '_' or '.', if any."""
-    uris = Folder(spark, path).files_matching(f"[_.]*{escape_glob(suffix)}")
-    return spark.createDataFrame(pa.table({"source_file": list(uris), "uri": list(uris.values())})) if uris else None
 
+def hidden_files(spark: SparkSession, path: str, suffix: str) -> Listing:
+    """The files that Spark does not see because their names start with '_' or '.'."""
+    return Listing(spark, path, suffix, _HIDING_PREFIXES)
 
-def read_hidden(names: DataFrame) -> DataFrame:
-    """Add `content` to `hidden_names`. The executors open the files through Arrow, since Spark will not."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            storage, path = FileSystem.from_uri(file["uri"].replace("s3a://", "s3://", 1))
-            with storage.open_input_stream(path) as stream:
-                yield pa.RecordBatch.from_pylist([{**file, "content": stream.read()}])
-
-    return _decoded(names.mapInArrow(read, "source_file string, uri string, content binary"))
+def whole_texts(files: DataFrame) -> DataFrame:
+    """`source_file`, `uri` and `content` of listed files that Spark's readers would pass over."""
+    return named_files.read_whole(files.select("source_file", "uri"), "uri")
 
 
 def stream_texts(spark: SparkSession, path: str, suffix: str, max_bytes: int, files_per_batch: int) -> DataFrame:
-    """The non-empty files that land in a folder, except `hidden_names`. Above `max_bytes`, `content` is null."""
+    """The non-empty files that land in a folder, except `hidden_files`. Above `max_bytes`, `content` is null."""
     options = {**_selecting(suffix), **stream_options(files_per_batch)}
     scan = spark.readStream.load(escape_glob(path), "binaryFile", _FILE_SCHEMA, **options)
-    files = _directly_inside(scan.withColumn("uri", F.col("_metadata.file_path")), Folder(spark, path))
-    small = _decoded(files.where(F.col("length") <= max_bytes).select("source_file", "uri", "content"))
+    files = _directly_inside(scan, Folder(spark, path))
     large = files.where(F.col("length") > max_bytes).select("source_file", "uri")
-    return small.unionByName(large, allowMissingColumns=True)
+    return _decoded(files.where(F.col("length") <= max_bytes)).unionByName(large, allowMissingColumns=True)
 
 
 def stream_options(files_per_batch: int) -> dict:
@@ -92,10 +113,19 @@ def stream_options(files_per_batch: int) -> dict:
     return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
 
-def read_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """The LF-terminated lines of files, read in parallel splits. `split`, then `position`, gives their order."""
-    return spark.read.text([escape_glob(unquote(uri)) for uri in uris], lineSep="\n").select(
-        _file_name(F.col("_metadata.file_path")).alias("source_file"),
+def read_lines(spark: SparkSession, path: str, uris: Sequence[str]) -> DataFrame:
+    """The LF-terminated lines of some files of a folder, read in parallel splits.
+
+    Returns `source_file`, `split`, `position` and `line`. `split`, then `position`, gives the lines' order.
+    """
+    scan = spark.read.load(escape_glob(path), "text", lineSep="\n", **_selecting(""))
+    names = [uri.rpartition("/")[2] for uri in uris]
+    return _numbered(_directly_inside(scan.where(F.col("_metadata.file_name").isin(names)), Folder(spark, path)))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        "source_file",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.make_valid_utf8("value").alias("line"),
@@ -104,19 +134,20 @@ def read_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
 
 def _selecting(suffix: str) -> dict:
     # Recursive lookup stops Spark from taking a subfolder named like 'year=2025' for a partition.
-    return {"pathGlobFilter": f"*{escape_glob(suffix)}", "recursiveFileLookup": True}
+    return {"pathGlobFilter": f"*{escape_glob(suffix)}", "recursiveFileLookup": True, **_NO_LOCAL_CHECKSUMS}
 
 
-def _directly_inside(files: DataFrame, folder: Folder) -> DataFrame:
-    uri = F.col("uri")
-    one_level_down = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folder.depth + 1}}}\z"
-    named = {"source_file": _file_name(uri), "uri": F.regexp_replace(uri, r"\Afile:/+", "file:///")}
-    return files.where(uri.rlike(one_level_down)).withColumns(named)
+def _is_hidden() -> Column:
+    return F.substring("source_file", 1, 1).isin(*_HIDING_PREFIXES)
 
 
-def _file_name(uri: Column) -> Column:
-    return percent_decode(F.substring_index(uri, "/", -1))
+def _directly_inside(scan: DataFrame, folder: Folder) -> DataFrame:
+    uri = F.col("_metadata.file_path")
+    one_level_down = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folder.depth + 1}}}\z"
+    name = percent_decode(F.substring_index(uri, "/", -1))
+    named = {"source_file": name, "uri": F.regexp_replace(uri, r"\Afile:/+", "file:///")}
+    return scan.where(uri.rlike(one_level_down)).withColumns(named)
 
 
 def _decoded(files: DataFrame) -> DataFrame:
-    return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+    return files.select("source_file", "uri", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))

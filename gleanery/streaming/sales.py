@@ -12,8 +12,8 @@ from gleanery.plans.sales.cleaning import SOURCE_ORDER, assess, distinct_sales
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.exports import conform, feed
 from gleanery.plans.sales.report import issue_entries
-from gleanery.sources.csv_files import batch_pieces, stream_files
-from gleanery.sources.folders import hidden_names, read_hidden
+from gleanery.sources.csv_files import batch_pieces, file_pieces, stream_files
+from gleanery.sources.folders import hidden_files
 from gleanery.sources.store import Commit, TableStore
 from gleanery.streaming import batches
 
@@ -31,8 +31,10 @@ def clean_exports(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         columns = [*config.sale_columns, "row_no"]
-        pieces = batch_pieces(_with_hidden_files(batch, input_dir, store, commit))
-        rows = assess(conform(pieces, config), config)
+        pieces = batch_pieces(batch, input_dir, _new_hidden_files(input_dir, store, commit))
+        if pieces is None and store.batches:
+            return
+        rows = assess(conform(file_pieces(batch) if pieces is None else pieces, config), config)
         assessed, seen = checkpoint_with(
             rows.select(*columns, "valid", "reject_reasons", "issues"),
             periods=F.collect_set(F.when(F.col("valid"), config.sale_partition)),
@@ -41,8 +43,8 @@ def clean_exports(
         if "sales" in store.tables:
             # Narrowing the history to the batch's sales first means that it is scanned but not shuffled.
             key, stored = config.sale_key, store.read("sales", seen["periods"])
-            known = lookup_join(stored.select(*key), sales.select(*key), key, spread_by=key, how="inner")
-            sales = lookup_join(sales, known, key, spread_by=key, how="anti")
+            known = lookup_join(stored.select(*key), sales.select(*key), key, [], "semi")
+            sales = lookup_join(sales, known, key, [], "anti")
         new_sales = checkpoint(sales.select(*columns))
         kept = new_sales.select(*SOURCE_ORDER, F.lit(True).alias("kept"))
         issues = issue_entries(assessed.join(kept, SOURCE_ORDER, "left"), F.col("valid") & F.isnull("kept"))
@@ -80,12 +82,15 @@ def watch_feed_quality(
     return batches.start(figures, store, apply, every, output_mode="update")
 
 
-def _with_hidden_files(batch: DataFrame, input_dir: str, store: TableStore, commit: Commit) -> DataFrame:
-    """Spark's file stream never lists names that start with '_' or '.', so new ones join the next batch."""
-    names = hidden_names(store.spark, input_dir, ".csv")
-    if names is None:
-        return batch
-    commit.replace("hidden_files", store.read_with("hidden_files", names).distinct())
+def _new_hidden_files(input_dir: str, store: TableStore, commit: Commit) -> DataFrame | None:
+    """Spark's file stream never lists names that start with '_' or '.', so the store keeps track of those."""
+    listing = hidden_files(store.spark, input_dir, ".csv")
+    if not listing.count:
+        return None
+    files = listing.files
     if "hidden_files" in store.tables:
-        names = names.join(store.read("hidden_files"), "source_file", "anti")
-    return batch.unionByName(read_hidden(names))
+        files = files.join(store.read("hidden_files"), "source_file", "anti")
+    if files.isEmpty():
+        return None
+    commit.append("hidden_files", files)
+    return files

@@ -2,13 +2,14 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gleanery import settings
 from gleanery.sources import storage
-from gleanery.sources.arrivals import pending_quarters
+from gleanery.sources.arrivals import Arrivals
 from gleanery.sources.csv_files import data_records, folder_pieces
 from gleanery.sources.folders import TextFolder
 from gleanery.sources.store import TableStore
@@ -21,9 +22,12 @@ def ids(store, table):
     return sorted(row.id for row in store.read(table).collect())
 
 
-def test_a_folder_gives_every_file_with_the_suffix(spark, tmp_path):
+@pytest.mark.parametrize("chunk_files", ["1000", "3"])
+def test_a_folder_gives_every_file_with_the_suffix(spark, tmp_path, configure, chunk_files):
+    configure({settings.LISTING_CHUNK_FILES.name: chunk_files})
     wanted = {"a.txt": "é\r\n", "empty.txt": "", "_under.txt": "u", ".dot.txt": "", "b c+%41[1].txt": "odd name"}
-    others = {"upper.TXT": "x", "a.txt.bak": "x", "year=2025/nested.txt": "x"}
+    wanted |= {"scan 10:30.txt": "colon", "_a:b.txt": "both", "c:.txt": "", "x; isDirectory=true; é.txt": "x"}
+    others = {"upper.TXT": "x", "a.txt.bak": "x", "year=2025/nested.txt": "x", "sync 10:30.log": "", "sub.txt/b.txt": "x"}
     folder = TextFolder(spark, write_files(tmp_path / "in [box]", wanted | others), ".txt")
     assert_same_rows(folder.texts().select("source_file", "content"), wanted.items())
     assert sorted(row.source_file for row in folder.names().collect()) == sorted(wanted)
@@ -41,10 +45,12 @@ def test_large_csv_files_are_read_in_parallel_pieces(spark, tmp_path, configure)
     cells = ["plain", '27"', "", '"a;b"', '"two\r\nlines"', '"\n\n;""\n"', '" ;\nx"', '"""\n"']
     body = "\r\n".join(";".join(choose.choices(cells, k=3)) for _ in range(300))
     files = {"large.csv": f"\ufeffa;b;c\r\n{body}", "late.csv": "\n" * 300 + "a,b\n1,2", "small.csv": "a|b\n1|2"}
+    files |= {"_hidden.csv": files["large.csv"], "at 10:30.csv": "a,b\n" * 60}
     pieces = folder_pieces(TextFolder(spark, write_files(tmp_path, files), ".csv"), block_lines=3)
     expected = [(name, no, row) for name in files for no, row in enumerate(read_export(files[name])[2]) if no]
     assert_same_rows(data_records(pieces), expected)
-    assert pieces.count() > 50
+    assert pieces.where("source_file = 'large.csv'").count() > 50
+    assert pieces.where("source_file = '_hidden.csv'").count() > 10
 
 
 def test_tables_change_together_or_not_at_all(spark, tmp_path):
@@ -71,14 +77,43 @@ def test_only_the_named_partitions_are_rewritten(spark, tmp_path):
         commit.append("numbers", spark.range(6), partition_by=F.col("id") % 2)
 
 
-def test_a_quarter_applied_while_running_is_continued(spark, tmp_path):
-    log = spark.range(6).selectExpr("id", "timestamp '2025-01-01 00:00:00Z' + make_ym_interval(0, int(id)) as arrived")
-    store, applied = TableStore(spark, tmp_path), []
-    for rows_so_far in (4, 6, 6):
-        for name, batch in pending_quarters(log.where(F.col("id") < rows_so_far), "arrived", store):
-            with store.commit(name):
-                applied.append([row.id for row in batch.collect()])
-    assert applied == [[0, 1, 2], [3], [4, 5]]
+def test_every_row_is_applied_once_however_late_it_comes(spark, tmp_path, either_size):
+    log = spark.range(6).selectExpr("id", "make_timestamp(2025, array(3, 5, 5, 1, 5, 4)[id], 15, 0, 0, 0) as arrived")
+    store, arrivals, applied = TableStore(spark, tmp_path), Arrivals("id", "arrived"), []
+    for rows_so_far in (3, 6, 6):
+        for name, batch in arrivals.changed_quarters(log.where(F.col("id") < rows_so_far), store):
+            with store.commit(name) as commit:
+                applied.append(sorted(row.id for row in arrivals.claim(batch, batch, store, commit).collect()))
+    assert applied == [[0], [1, 2], [3], [4, 5]]
+
+
+def test_a_published_table_lies_at_its_name_and_only_the_newest_run_is_there(spark, tmp_path):
+    with TableStore(spark, tmp_path).publish() as run:
+        for name in ("numbers", "leftovers", "of_another_job"):
+            run.replace(name, spark.range(3))
+    with pytest.raises(PySparkException), TableStore(spark, tmp_path).publish() as run:
+        run.replace("numbers", spark.range(9))
+        run.replace("leftovers", spark.range(1).selectExpr("bigint(raise_error('disk full')) as id"))
+    assert pq.read_table(tmp_path / "numbers")["id"].to_pylist() == [0, 1, 2]
+    with TableStore(spark, tmp_path).publish() as run:
+        run.replace("numbers", spark.range(5, 6))
+        run.withdraw("leftovers")
+    assert pq.read_table(tmp_path / "numbers")["id"].to_pylist() == [5]
+    assert ((tmp_path / "leftovers").exists(), ids(TableStore(spark, tmp_path), "of_another_job")) == (False, [0, 1, 2])
+    assert pq.read_table(tmp_path / "_earlier/000002/leftovers").num_rows == 3
+
+
+def test_unused_folders_are_those_that_no_table_reads(spark, tmp_path):
+    store, partition = TableStore(spark, write_files(tmp_path, {"notes/own.txt": ""})), F.col("id") % 2
+    with store.commit("first") as commit:
+        commit.append("numbers", spark.range(4), partition_by=partition)
+        commit.replace("state", spark.range(1))
+    superseded = store.folders("numbers", [1]) + store.folders("state")
+    assert store.unused_folders() == []
+    with store.commit("second") as commit:
+        commit.replace_partitions("numbers", spark.range(1, 2), partition, [1])
+        commit.replace("state", spark.range(2))
+    assert store.unused_folders() == superseded
 
 
 def test_a_writer_with_an_outdated_view_is_refused(spark, tmp_path):
