@@ -52,6 +52,15 @@ def parse_strict(json_text: Column) -> Column:
     return let(wrapped, unwrap)
 
 
+def with_short_numbers(json_text: Column, value: Column) -> Column:
+    """`value`, parsed from `json_text`, with overlong numbers cut short so that their type tells how they were written.
+
+    Beyond 18 digits, a variant no longer shows whether a number had a fraction or an exponent.
+    """
+    shortened = F.regexp_replace(json_text, r'("(?:[^"\\]++|\\.)*+")|([0-9]{18})[0-9]++', "$1$2")
+    return F.when(value.isNotNull() & json_text.rlike("[0-9]{19}"), F.try_parse_json(shortened)).otherwise(value)
+
+
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array', 'object' or 'null'."""
     types = constant({prefix: kind[0] for prefix, kind in _KINDS.items()}, "map<string,string>")
@@ -63,7 +72,7 @@ def first_violation(value: Column, schema: Mapping) -> Column:
 
     The keywords type, required, properties and items are understood. Checks go depth first: a
     value's type, its required keys, its non-null properties, then its items by index. A schema
-    that names an unsupported type raises ValueError.
+    that names an unsupported type raises ValueError. See `with_short_numbers` for very long numbers.
     """
     return _violation(value, schema, F.lit("$"))
 
@@ -116,10 +125,8 @@ def _in_array(value: Column, schema: Mapping, path: Column, if_no_array: Column)
 
 
 def _kind_name(value: Column) -> Column:
-    spark_type = F.schema_of_variant(value)
     names = constant({prefix: kind[1] for prefix, kind in _KINDS.items()}, "map<string,string>")
-    beyond_bigint = spark_type.rlike(r"\ADECIMAL\((19|[23][0-9]),0\)")
-    return F.when(beyond_bigint, "int").otherwise(names[spark_type.substr(1, 3)])
+    return names[F.schema_of_variant(value).substr(1, 3)]
 
 
 def _present(value: Column) -> Column:

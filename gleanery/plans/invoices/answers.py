@@ -40,8 +40,11 @@ def check(answers: DataFrame, schema: Mapping = INVOICE_SCHEMA) -> DataFrame:
     Sets `error` to the first violation, and adds `valid` and, for valid answers, the typed `record`.
     """
     error, record = _schema_columns(json.dumps(schema))
-    judged = answers.withColumn("error", error).withColumns({"valid": F.isnull("error"), "record": record})
-    return pin(judged.drop("answer"), "valid")
+    shape = F.col("answer")
+    if "json_text" in answers.columns:
+        shape = json_values.with_short_numbers(F.col("json_text"), shape)
+    checked = answers.withColumn("_shape", shape).withColumn("error", error)
+    return pin(checked.withColumns({"valid": F.isnull("error"), "record": record}).drop("answer", "_shape"), "valid")
 
 
 def once_each(responses: DataFrame, *columns: str | Column) -> DataFrame:
@@ -134,7 +137,7 @@ def ungrounded_values(documents: DataFrame, responses: DataFrame) -> DataFrame:
 @cache
 def _schema_columns(schema_json: str) -> tuple[Column, Column]:
     schema, answer = json.loads(schema_json), F.col("answer")
-    error = F.coalesce("error", json_values.first_violation(answer, schema))
+    error = F.coalesce("error", json_values.first_violation(F.col("_shape"), schema))
     return error, F.when(F.isnull("error"), json_values.typed(answer, schema))
 
 

@@ -16,7 +16,7 @@ _PATTERNS = {
     "vendor": r"(?:From|Vendor|Seller)\s*[:-]?\s*(.+)",
     "date": r"Date\s*[:-]?\s*([0-9A-Za-z ,/.-]+)",
     "total": r"(?<!sub)(?:total|amount due)[^0-9]{0,20}?([0-9][0-9.,]*)",
-    "line_item": r"\A\s*+[0-9]++\s*+x.+?@\s*+\$?[0-9.,]+",
+    "line_item": r"\A\s*+[0-9]++\s*+x\s*.+?@\s*+\$?[0-9.,]+",
 }
 _LINE_BREAK = r"[\v\x1C\x1D\x1E]"
 
