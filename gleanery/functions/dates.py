@@ -44,7 +44,12 @@ def read_date(text: Column, date_format: str) -> Column:
 
 def parse_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The date by the first format that fits the tidied text and names a real day, or null."""
-    return let(tidy(text), lambda cell: F.coalesce(*[read_date(cell, each) for each in formats]))
+    return let(tidy(text), lambda cell: first_date(cell, formats))
+
+
+def first_date(tidied: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """`parse_date` for a column that is tidy already. It needs no lambda, so Spark compiles it."""
+    return F.coalesce(*[read_date(tidied, each) for each in formats])
 
 
 def date_readings(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:

@@ -29,14 +29,14 @@ def parse_whole_number(text: Column | str) -> Column:
         return F.when(whole, value.try_cast("bigint"))
 
     def parse(cell: Column) -> Column:
-        return F.when(matches(cell, "[0-9]{1,15}"), cell.try_cast("bigint")).otherwise(let(strip(cell), any_notation))
+        return F.when(matches(cell, "[0-9]{1,15}"), cell.try_cast("bigint")).otherwise(any_notation(strip(cell)))
 
     return let(text, parse)
 
 
 def parse_number(text: Column | str) -> Column:
     """A plain number with optional thousands commas, rounded to two places. Symbols make it null."""
-    return let(F.replace(text, F.lit(",")), _to_cents)
+    return let(without_commas(text), to_cents)
 
 
 def parse_amount(text: Column | str) -> Column:
@@ -45,28 +45,36 @@ def parse_amount(text: Column | str) -> Column:
     When both separators occur the last one is the decimal mark ('1.299,00 €', '$1,299.00'). A
     comma on its own is a decimal mark only before one or two final digits ('19,99' but '2,450').
     """
+    return let(let(without_symbols(text), with_decimal_point), to_cents)
 
-    def with_decimal_point(digits: Column) -> Column:
-        comma_is_decimal = digits.contains(",") & digits.rlike(r",[0-9]{1,2}\z|\.[^.,]*+,[^.]*+\z")
-        return F.when(comma_is_decimal, F.translate(digits, ",.", ".")).otherwise(F.replace(digits, F.lit(",")))
 
-    return let(let(F.regexp_replace(text, "[^0-9.,-]+", ""), with_decimal_point), _to_cents)
+# The steps of the two parsers above. Spark interprets the lambda inside `let`, so a job that parses
+# whole tables gives each step a column of its own, and Spark then compiles them all.
+def without_commas(text: Column | str) -> Column:
+    return F.replace(text, F.lit(","))
 
 
-def _approximate(number: Column) -> Column:
-    return F.when(matches(number, _PLAIN_NUMBER), number.try_cast("double"))
+def without_symbols(text: Column | str) -> Column:
+    return F.regexp_replace(text, "[^0-9.,-]+", "")
 
 
-def _to_cents(text: Column) -> Column:
-    everyday = matches(text, r"[0-9]{1,15}(?:\.[0-9]*+)?")
-    return F.when(everyday, text.try_cast(CENTS)).otherwise(let(strip(text), _any_notation_to_cents))
+def with_decimal_point(digits: Column) -> Column:
+    comma_is_decimal = digits.contains(",") & digits.rlike(r",[0-9]{1,2}\z|\.[^.,]*+,[^.]*+\z")
+    return F.when(comma_is_decimal, F.translate(digits, ",.", ".")).otherwise(without_commas(digits))
 
 
-def _any_notation_to_cents(number: Column) -> Column:
-    def by_size(size: Column) -> Column:
-        # As a double, 999999999999999.99 is indistinguishable from the limit itself.
-        in_range = (size < MAGNITUDE_LIMIT) | ((size == MAGNITUDE_LIMIT) & number.rlike(_FIRST_SIGNIFICANT + "9"))
+def to_cents(text: Column) -> Column:
+    number = strip(text)
+    size = F.abs(_approximate(number))
+    # As a double, 999999999999999.99 is indistinguishable from the limit itself.
+    in_range = (size < MAGNITUDE_LIMIT) | ((size == MAGNITUDE_LIMIT) & number.rlike(_FIRST_SIGNIFICANT + "9"))
+    return (
+        F.when(matches(text, r"[0-9]{1,15}(?:\.[0-9]*+)?"), text.try_cast(CENTS))
         # Tiny values are settled first: a decimal cast would expand an exponent like e-999999999.
-        return F.when(size < 0.001, F.lit(0).cast(CENTS)).when(in_range, number.try_cast(CENTS))
+        .when(size < 0.001, F.lit(0).cast(CENTS))
+        .when(in_range, number.try_cast(CENTS))
+    )
+
 
-    return let(F.abs(_approximate(number)), by_size)
+def _approximate(number: Column) -> Column:
+    return F.when(matches(number, _PLAIN_NUMBER), number.try_cast("double"))

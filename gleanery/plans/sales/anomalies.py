@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import money
+from gleanery.functions.expressions import first_where
+from gleanery.functions.text import matches
 from gleanery.operators.graphs import connected_components
 from gleanery.operators.joins import lookup_join
 from gleanery.operators.medians import exact_medians
@@ -13,8 +15,27 @@ from gleanery.plans.sales.cleaning import BLANK_ORDER_ID, SOURCE_ORDER
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.exports import feed
 
-# Signs that name one currency. '$' and '¥' are each shared by several.
-_CURRENCY_SIGNS = {"€": "EUR", "£": "GBP", "₹": "INR", "₩": "KRW", "₫": "VND"}
+# Currency signs and what each may stand for, the likeliest first. A longer sign comes before those it contains.
+_CURRENCY_SIGNS = {
+    "US$": ["USD"],
+    "CA$": ["CAD"],
+    "HK$": ["HKD"],
+    "NZ$": ["NZD"],
+    "MX$": ["MXN"],
+    "AU$": ["AUD"],
+    "A$": ["AUD"],
+    "C$": ["CAD"],
+    "R$": ["BRL"],
+    "S$": ["SGD"],
+    "$": ["USD", "CAD", "AUD", "NZD", "HKD", "SGD", "TWD", "MXN", "BRL", "ARS", "CLP", "COP"],
+    "€": ["EUR"],
+    "£": ["GBP", "EGP"],
+    "¥": ["JPY", "CNY"],
+    "₹": ["INR"],
+    "₩": ["KRW"],
+    "₫": ["VND"],
+    "฿": ["THB"],
+}
 
 
 def reused_order_ids(sales: DataFrame) -> DataFrame:
@@ -72,10 +93,22 @@ def price_outliers(sales: DataFrame, factor: int = 10, min_prices: int = 5) -> D
 
 
 def currency_conflicts(sales: DataFrame, config: CleaningConfig) -> DataFrame:
-    """The sales whose `raw_unit_price` names another currency than the rules gave them, and their worth in that one."""
-    cell = F.col("raw_unit_price")
-    code = F.regexp_substr(cell, F.lit(r"(?<!\p{L})[A-Z]{3}(?!\p{L})"))
-    stated = F.coalesce(code, *[F.when(cell.contains(sign), currency) for sign, currency in _CURRENCY_SIGNS.items()])
+    """The sales whose `raw_unit_price` names another currency than the rules gave them, and their worth in that one.
+
+    A code counts, in any case, if it has a sign or occurs in the configuration; 'VAT' does not. A sign that several
+    currencies share is a conflict only if the row's currency is none of them, and then stands for the likeliest.
+    """
+    cell, currency = F.upper("raw_unit_price"), F.col("currency_original")
+    # There are only 26³ codes, whatever the size of the configuration.
+    configured = config.fx_rates.select("currency").union(config.currency_rules.select("currency"))
+    known = {code for (code,) in configured.where(matches(F.col("currency"), "[A-Z]{3}")).distinct().collect()}
+    words = F.regexp_extract_all(cell, F.lit(r"(?<!\p{L})[A-Z]{3}(?!\p{L})"), 0)
+    code = first_where(words, lambda word: word.isin(sorted(known.union(*_CURRENCY_SIGNS.values()))))
+    by_sign = [
+        F.when(cell.contains(sign), F.when(currency.isin(meanings), currency).otherwise(meanings[0]))
+        for sign, meanings in _CURRENCY_SIGNS.items()
+    ]
+    stated = F.coalesce(code, *by_sign)
     marked = pin(sales.withColumn("stated_currency", stated), "stated_currency")
     conflicts = marked.where("stated_currency != currency_original")
     rated = config.lookups.attach(conflicts, "rate", F.col("stated_currency"), "rate", SOURCE_ORDER)

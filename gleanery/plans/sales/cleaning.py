@@ -9,14 +9,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions import money
-from gleanery.functions.dates import parse_date
-from gleanery.functions.numbers import parse_amount, parse_whole_number
+from gleanery.functions import money, numbers
+from gleanery.functions.dates import first_date
 from gleanery.functions.text import match_key, matches, tidy, title_case
 from gleanery.operators.groups import first_per_key, last_per_key, with_original
 from gleanery.operators.joins import asof_join
 from gleanery.operators.rules import Rule, issues, reject_reasons
-from gleanery.operators.staging import pin
+from gleanery.operators.staging import checkpoint, pin
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.exports import feed
 
@@ -39,7 +38,9 @@ def assess(rows: DataFrame, config: CleaningConfig) -> DataFrame:
 
 def parse_cells(rows: DataFrame, config: CleaningConfig) -> DataFrame:
     """Tidy the text cells and parse date, quantity and price; what cannot be parsed is null."""
-    parsed = rows.withColumnsRenamed(RAW_CELLS).withColumns(_parsed_cells(tuple(config.date_formats)))
+    parsed = rows.withColumnsRenamed(RAW_CELLS)
+    for step in _parsing_steps(tuple(config.date_formats)):
+        parsed = parsed.withColumns(step)
     return parsed.withColumn("email_valid", matches(F.col("email"), config.email_pattern))
 
 
@@ -50,12 +51,17 @@ def with_country(parsed: DataFrame, config: CleaningConfig) -> DataFrame:
 
 
 def with_currency(located: DataFrame, config: CleaningConfig) -> DataFrame:
-    """Add `currency_original`: the currency of the row's feed or, for a 'LOCAL' feed, of its country."""
-    rows = config.lookups.attach(located, "feed currency", feed(), "by_feed", SOURCE_ORDER)
+    """Add `currency_original` by the rule for the row's file, else for its feed, and the `rule_kind` that applied.
+
+    A rule that says 'LOCAL' leaves the choice to the row's country.
+    """
+    rows = config.lookups.attach(located, "file currency", F.col("source_file"), "by_file", SOURCE_ORDER)
+    rows = config.lookups.attach(rows, "feed currency", feed(), "by_feed", SOURCE_ORDER)
     rows = config.lookups.attach(rows, "country currency", F.col("country"), "by_country", SOURCE_ORDER)
-    ruled = F.when(F.col("by_feed") == "LOCAL", F.col("by_country")).otherwise(F.col("by_feed"))
-    currency = F.coalesce(ruled, F.lit(config.default_currency))
-    return rows.withColumn("currency_original", currency).drop("by_feed", "by_country")
+    rule = F.coalesce("by_file", "by_feed")
+    currency = F.coalesce(F.when(rule == "LOCAL", F.col("by_country")).otherwise(rule), F.lit(config.default_currency))
+    kind = F.when(F.isnotnull("by_file"), "file").when(F.isnotnull("by_feed"), "feed").otherwise("default")
+    return rows.withColumns({"currency_original": currency, "rule_kind": kind}).drop("by_file", "by_feed", "by_country")
 
 
 def with_amounts(rows: DataFrame, config: CleaningConfig) -> DataFrame:
@@ -102,6 +108,13 @@ def with_outcome(assessed: DataFrame, config: CleaningConfig, *carry: str) -> Da
     return marked.withColumn("outcome", outcome)
 
 
+def currency_trail(rows: DataFrame, config: CleaningConfig, *identity: str) -> DataFrame:
+    """For every raw row, which kind of rule chose its currency, the amounts that follow and its `outcome`."""
+    shown = [*identity, "rule_kind", "currency_original", config.unit_price, config.line_total]
+    assessed = assess(rows, config).select(*dict.fromkeys([*shown, *config.sale_key, *SOURCE_ORDER, "valid"]))
+    return with_outcome(checkpoint(assessed), config).select(*shown, "outcome")
+
+
 def validation_rules(min_quantity: int, unit_price: str) -> list[Rule]:
     """The checks on a priced row, in the order in which their reasons and issues are reported."""
 
@@ -130,16 +143,24 @@ def validation_rules(min_quantity: int, unit_price: str) -> list[Rule]:
 
 # Expressions are cached because incremental and streaming jobs assess one batch after another.
 @cache
-def _parsed_cells(date_formats: tuple[str, ...]) -> dict[str, Column]:
-    return {
-        "order_id": F.coalesce(F.nullif(tidy("order_id"), F.lit("")), F.lit(BLANK_ORDER_ID)),
+def _parsing_steps(date_formats: tuple[str, ...]) -> list[dict[str, Column]]:
+    """Each step reads the columns of the one before, so that all of them stay in whole-stage code generation."""
+    price = F.col("unit_price_original")
+    tidied = {
+        "order_id": tidy("order_id"),
         "customer_name": tidy("customer_name"),
         "email": F.lower(tidy("email")),
         "product": tidy("product"),
-        "order_date": parse_date("raw_order_date", date_formats),
-        "quantity": parse_whole_number("raw_quantity"),
-        "unit_price_original": parse_amount("raw_unit_price"),
+        "order_date": tidy("raw_order_date"),
+        "quantity": numbers.parse_whole_number("raw_quantity"),
+        "unit_price_original": numbers.without_symbols("raw_unit_price"),
+    }
+    read = {
+        "order_id": F.when(F.col("order_id") == "", BLANK_ORDER_ID).otherwise(F.col("order_id")),
+        "order_date": first_date(F.col("order_date"), date_formats),
+        "unit_price_original": numbers.with_decimal_point(price),
     }
+    return [tidied, read, {"unit_price_original": numbers.to_cents(price)}]
 
 
 @cache

@@ -19,7 +19,7 @@ from gleanery.sources.tables import SCHEMAS, read_table
 # The canonical columns that every export is mapped to.
 CELL_COLUMNS = ("order_id", "customer_name", "email", "order_date", "product", "quantity", "unit_price", "country")
 
-# Starter lookups: header and country spellings, currencies by feed and by country, USD per unit.
+# Starter lookups: header and country spellings, currencies by file, feed and country, USD per unit.
 STARTER_LOOKUPS = {
     "headers": {
         "order_id": ["order id", "orderid"],
@@ -46,6 +46,7 @@ STARTER_LOOKUPS = {
         "Singapore": ["singapore", "sg"],
         "Vietnam": ["vietnam", "vn"],
     },
+    "file_currencies": {"sales_region_us.csv": "USD", "sales_region_eu.csv": "EUR", "sales_region_apac.csv": "LOCAL"},
     "feed_currencies": {"us": "USD", "eu": "EUR", "apac": "LOCAL"},
     "country_currencies": {
         "Japan": "JPY",
@@ -72,8 +73,9 @@ STARTER_LOOKUPS = {
 class CleaningConfig:
     """Lookup tables, with the schemas of `sources.tables`, and validation settings.
 
-    A feed's currency may be 'LOCAL', which means that it follows the row's country. Feeds and
-    countries without a rule use `default_currency`. `email_pattern` is a Java regular expression
+    A currency rule for one exact file name takes the place of the rule for its feed. Either may say
+    'LOCAL', which means that the currency follows the row's country. Files and countries without
+    any rule use `default_currency`. `email_pattern` is a Java regular expression
     that the whole tidied, lower-cased address must match. Incremental jobs partition their stored
     sales by the `stored_period` of the order date, which should be about as long as a batch.
     """
@@ -96,15 +98,22 @@ class CleaningConfig:
 
     @classmethod
     def from_mapping(cls, spark: SparkSession, values: Mapping[str, Any] | None = None) -> "CleaningConfig":
-        """Take lookups shaped like `STARTER_LOOKUPS` and any settings from a mapping, such as a JSON file."""
-        settings = {**STARTER_LOOKUPS, **(values or {})}
+        """Take lookups shaped like `STARTER_LOOKUPS` and any settings from a mapping, such as a JSON file.
+
+        Spellings are added to the starter ones and win where they collide, so naming some headers never leaves
+        another column unread. Currencies and rates replace the starter ones.
+        """
+        settings = {**STARTER_LOOKUPS, "headers": {}, "countries": {}, **(values or {})}
+        if unknown := set(settings["headers"]) - set(CELL_COLUMNS):
+            raise ValueError(f"headers are given for {', '.join(sorted(unknown))}; use {', '.join(CELL_COLUMNS)}")
         spellings = [
             (kind, spelling, canonical)
             for kind, key in (("header", "headers"), ("country", "countries"))
-            for canonical, variants in settings.pop(key).items()
+            for canonical, variants in [*STARTER_LOOKUPS[key].items(), *settings.pop(key).items()]
             for spelling in variants
         ]
-        rules = [(kind, *rule) for kind in ("feed", "country") for rule in settings.pop(f"{kind}_currencies").items()]
+        kinds = ("file", "feed", "country")
+        rules = [(kind, *rule) for kind in kinds for rule in settings.pop(f"{kind}_currencies").items()]
         rates = [(currency, Decimal(str(rate))) for currency, rate in settings.pop("rates_to_usd").items()]
         return cls(
             _table(spark, "name_aliases", [(number, *entry) for number, entry in enumerate(spellings, 1)]),

@@ -1,10 +1,14 @@
 """The folder job: inconsistent CSV exports in, one clean table and its audit trail out."""
 
-from pyspark.sql import SparkSession
+from decimal import Decimal
 
-from gleanery.operators.staging import checkpoint
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gleanery.functions import money
+from gleanery.operators.staging import checkpoint, checkpoint_with
 from gleanery.plans.sales import report
-from gleanery.plans.sales.cleaning import SOURCE_ORDER, assess
+from gleanery.plans.sales.cleaning import SOURCE_ORDER, assess, with_outcome
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.exports import conform
 from gleanery.sources.csv_files import folder_pieces
@@ -15,7 +19,7 @@ from gleanery.sources.store import TableStore
 def open_exports(spark: SparkSession, input_dir: str) -> TextFolder:
     """The .csv files of a folder. Raises FileNotFoundError if there are none."""
     folder = TextFolder(spark, input_dir, ".csv")
-    if folder.names().isEmpty():
+    if not folder.count:
         raise FileNotFoundError(f"there is no .csv file in {input_dir}")
     return folder
 
@@ -25,30 +29,35 @@ def clean_folder(
 ) -> TableStore:
     """Merge, validate, convert and de-duplicate every export in `input_dir`.
 
-    Publishes the tables summary, source_files, clean, rejected and issues, the files clean_csv and
-    report, and rejected_csv if any row was rejected. They replace the output of an earlier run at once.
+    Publishes cleaned_sales.csv, run_report.txt, source_files.txt, rejected_rows.csv if any row was rejected, and the
+    Parquet tables sales_summary, clean, rejected and issues. They replace the output of an earlier run.
     """
     config = config or CleaningConfig.from_mapping(spark)
     folder = open_exports(spark, input_dir)
-    rows = conform(folder_pieces(folder), config)
-    assessed = checkpoint(
-        assess(rows, config).select(*config.sale_columns, "row_no", "valid", "reject_reasons", "issues")
-    )
-    source_files = folder.names().select("source_file")
-    summary = checkpoint(report.summarize(assessed, source_files, config))
-    clean = checkpoint(report.ordered_sales(assessed, config).select("sort_no", *config.sale_columns, "row_no"))
-    issues = checkpoint(report.issue_log(assessed, config))
-    rejected = assessed.where("not valid").select(*config.sale_columns, "row_no", "reject_reasons")
+    columns = [*config.sale_columns, "row_no"]
+    assessed = assess(conform(folder_pieces(folder), config), config)
+    judged = with_outcome(checkpoint(assessed.select(*columns, "valid", "reject_reasons", "issues")), config)
+    # Each row's outcome is decided and stored once, and every output is a filter over that.
+    outcomes, figures = checkpoint_with(judged.drop("valid", "original"), **report.run_figures(config))
+    summary = _one_row(spark, {"source_files": folder.count, **figures})
+    clean = outcomes.where("outcome = 'clean'").select(*columns)
+    rejected = outcomes.where("outcome = 'rejected'").select(*columns, "reject_reasons")
+    issues = report.issue_log(outcomes)
 
     output = TableStore(spark, output_dir)
     with output.publish() as run:
-        run.replace("summary", summary)
-        run.replace("source_files", source_files.orderBy("source_file"), "text")
-        run.replace("clean", clean)
-        run.replace("clean_csv", clean.select(*config.sale_columns), "csv")
-        run.replace("rejected", rejected)
-        if summary.first().rows_rejected:
-            run.replace("rejected_csv", rejected.orderBy(*SOURCE_ORDER), "csv")
-        run.replace("issues", issues)
-        run.replace("report", report.report_lines(summary, issues, config).select("line"), "text")
+        run.replace("cleaned_sales.csv", clean.orderBy(*report.REPORT_ORDER).drop("row_no"), "csv")
+        run.replace("run_report.txt", report.report_lines(summary, issues, config).select("line"), "text")
+        if figures["rows_rejected"]:
+            run.replace("rejected_rows.csv", rejected.orderBy(*SOURCE_ORDER), "csv")
+        else:
+            run.withdraw("rejected_rows.csv")
+        run.replace("source_files.txt", folder.names().select("source_file").orderBy("source_file"), "text")
+        for name, table in {"sales_summary": summary, "clean": clean, "rejected": rejected, "issues": issues}.items():
+            run.replace(name, table)
     return output
+
+
+def _one_row(spark: SparkSession, figures: dict[str, int | Decimal]) -> DataFrame:
+    types = {name: "bigint" if isinstance(value, int) else money.TOTAL for name, value in figures.items()}
+    return spark.range(1, numPartitions=1).select(*[F.lit(figures[name]).cast(types[name]).alias(name) for name in types])

@@ -14,6 +14,7 @@ from gleanery.plans.results import for_analysis
 from gleanery.plans.sales import anomalies, cleaning, column_roles, exports, figures, incremental, profiling, report
 from gleanery.plans.sales.aliases import build_lookup
 from gleanery.plans.sales.config import CleaningConfig
+from gleanery.plans.sales.repairs import repair_log
 from gleanery.sources.csv_files import file_pieces
 from gleanery.sources.store import TableStore
 from gleanery.sources.tables import read_table
@@ -151,7 +152,9 @@ def orders_rejected(spark: SparkSession, data_dir: str, output_dir: str | None =
     rejected, seen = checkpoint_with(invalid, rows=F.count("*"))
     with TableStore(spark, output_dir).publish() as run:
         if seen["rows"]:
-            run.replace("rejected_csv", rejected, "csv")
+            run.replace("rejected_rows.csv", rejected, "csv")
+        else:
+            run.withdraw("rejected_rows.csv")
     return for_analysis(rejected)
 
 
@@ -168,22 +171,30 @@ def order_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_issue_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the audit trail: every problem found, in which row, and what was done about it."""
     rows, config = _staged(spark, data_dir)
-    issues = report.issue_log(_saved(rows, config, "raw_id", "order_id", "issues"), config, "raw_id")
+    outcomes = cleaning.with_outcome(_saved(rows, config, "raw_id", "order_id", "issues"), config)
     output = TableStore(spark, output_dir)
     with output.publish() as run:
-        run.replace("issues", issues)
+        run.replace("issues", report.issue_log(outcomes, "raw_id"))
     return output.read("issues").drop("row_no")
 
 
+def order_repair_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return every cell that cleaning changed in a kept sale, before and after, with the kind of repair."""
+    output = TableStore(spark, output_dir)
+    with output.publish() as run:
+        run.replace("repairs", repair_log(*_staged(spark, data_dir), "raw_id"))
+    return output.read("repairs")
+
+
 def order_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the run's counts and total revenue; the sorted list of source files is written too."""
     rows, config = _staged(spark, data_dir)
     source_files = checkpoint(read_table(spark, data_dir, "order_rows").select("source_file").distinct())
     output = TableStore(spark, output_dir)
     with output.publish() as run:
-        run.replace("summary", report.summarize(cleaning.assess(rows, config), source_files, config))
-        run.replace("source_files", source_files.orderBy("source_file"), "text")
-    return for_analysis(output.read("summary"))
+        run.replace("sales_summary", report.summarize(cleaning.assess(rows, config), source_files, config))
+        run.replace("source_files.txt", source_files.orderBy("source_file"), "text")
+    return for_analysis(output.read("sales_summary"))
 
 
 def order_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -191,9 +202,9 @@ def order_run_report(spark: SparkSession, data_dir: str, output_dir: str | None
     rows, config = _staged(spark, data_dir)
     assessed = _saved(rows, config, "order_id", "issues", config.line_total)
     summary = checkpoint(report.summarize(assessed, assessed.select("source_file").distinct(), config))
-    lines = checkpoint(report.report_lines(summary, report.issue_log(assessed, config), config))
+    lines = checkpoint(report.report_lines(summary, report.issue_log(cleaning.with_outcome(assessed, config)), config))
     with TableStore(spark, output_dir).publish() as run:
-        run.replace("report", lines.select("line"), "text")
+        run.replace("run_report.txt", lines.select("line"), "text")
     return lines
 
 

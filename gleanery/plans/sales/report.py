@@ -8,6 +8,8 @@ from gleanery.operators.rules import issue
 from gleanery.plans.sales.cleaning import SOURCE_ORDER, distinct_sales, with_outcome
 from gleanery.plans.sales.config import CleaningConfig
 
+REPORT_ORDER = ["order_date", "order_id", *SOURCE_ORDER]
+
 # The counts of the summary and their labels in the text report.
 _COUNT_LABELS = {
     "source_files": "Source files merged",
@@ -25,7 +27,7 @@ _WHOLE_ROW = "(row)"
 def ordered_sales(assessed: DataFrame, config: CleaningConfig, *columns: str) -> DataFrame:
     """The clean table with `columns` and `sort_no`: by order date, then order id as text, then source order."""
     sales = distinct_sales(assessed, config, *config.sale_columns, *columns)
-    return number_rows(sales, ["order_date", "order_id", *SOURCE_ORDER], "sort_no")
+    return number_rows(sales, REPORT_ORDER, "sort_no")
 
 
 def issue_entries(assessed: DataFrame, is_duplicate: Column, *columns: str) -> DataFrame:
@@ -37,9 +39,9 @@ def issue_entries(assessed: DataFrame, is_duplicate: Column, *columns: str) -> D
     return entries.select(*identity, "entry_no", "issue.*")
 
 
-def issue_log(assessed: DataFrame, config: CleaningConfig, *columns: str) -> DataFrame:
+def issue_log(outcomes: DataFrame, *columns: str) -> DataFrame:
     """Every issue with its `issue_no`: first the broken rules in source order, then the removed duplicates."""
-    entries = issue_entries(with_outcome(assessed, config), F.col("outcome") == "duplicate", *columns)
+    entries = issue_entries(outcomes, F.col("outcome") == "duplicate", *columns)
     phased = entries.withColumn("is_removal", F.col("column_name") == _WHOLE_ROW)
     numbered = number_rows(phased, ["is_removal", *SOURCE_ORDER, "entry_no"], "issue_no")
     return numbered.select("issue_no", *entries.drop("entry_no").columns)
@@ -65,23 +67,24 @@ def summarize(assessed: DataFrame, source_files: DataFrame, config: CleaningConf
 
 def outcome_counts() -> list[Column]:
     """Aggregates over rows that have an `outcome`: how many were read, kept, rejected and removed."""
-    names = {"clean": "rows_clean", "rejected": "rows_rejected", "duplicate": "duplicates_removed"}
-    counts = [F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in names.items()]
-    return [F.count("outcome").alias("rows_in"), *counts]
+    return [count.alias(name) for name, count in _outcome_counts().items()]
+
+
+def run_figures(config: CleaningConfig) -> dict[str, Column]:
+    """The figures of the summary but for the number of files, as aggregates over rows that have an `outcome`."""
+    counts = _outcome_counts()
+    revenue = _sum(F.when(F.col("outcome") == "clean", F.col(config.line_total)))
+    issues = _sum(F.array_size("issues")) + counts["duplicates_removed"]
+    return {**counts, "issues_logged": issues, _revenue_column(config): revenue}
 
 
 def file_manifest(assessed: DataFrame, source_files: DataFrame, config: CleaningConfig) -> DataFrame:
     """The summary's figures for each file. Files without rows appear with zeros."""
     rows = with_outcome(assessed, config).select("source_file", "outcome", "issues", config.line_total)
-    revenue = _sum(F.when(F.col("outcome") == "clean", F.col(config.line_total)))
     return (
         rows.unionByName(source_files.select("source_file"), allowMissingColumns=True)
         .groupBy("source_file")
-        .agg(
-            *outcome_counts(),
-            (_sum(F.array_size("issues")) + F.count_if(F.col("outcome") == "duplicate")).alias("issues_logged"),
-            revenue.alias(f"revenue_{config.reporting_currency.lower()}"),
-        )
+        .agg(*[figure.alias(name.removeprefix("total_")) for name, figure in run_figures(config).items()])
     )
 
 
@@ -109,6 +112,11 @@ def report_lines(summary: DataFrame, issues: DataFrame, config: CleaningConfig)
     return top.union(body).union(bottom).toDF("line_no", "line")
 
 
+def _outcome_counts() -> dict[str, Column]:
+    names = {"clean": "rows_clean", "rejected": "rows_rejected", "duplicate": "duplicates_removed"}
+    return {"rows_in": F.count("outcome")} | {name: F.count_if(F.col("outcome") == kind) for kind, name in names.items()}
+
+
 def _revenue_column(config: CleaningConfig) -> str:
     return f"total_revenue_{config.reporting_currency.lower()}"
 

@@ -361,14 +361,23 @@ class Sales(Tables):
                     if not usual / 10 < row.converted < usual * 10:
                         yield row.raw_id, product, row.converted, usual, "high" if row.converted > usual else "low"
 
-    def price_currency_conflicts(self):
+    def order_repair_log(self):
         for row in self.having("clean"):
-            cell = row.raw.unit_price
-            named = [word for word in re.findall(r"[^\W\d_]+", cell) if re.fullmatch("[A-Z]{3}", word)]
-            named += [code for sign, code in zip("€£₹₩₫", "EUR GBP INR KRW VND".split()) if sign in cell]
-            if named and named[0] != row.currency:
-                restated = times(rounded(times(row.price, self.rates.get(named[0]))), row.units)
-                yield row.raw_id, feed(row), row.currency, named[0], row.total, restated
+            whole, cents = divmod(abs(int(row.price * 100)), 100)
+            cleaned = {
+                "order_id": (row.order_id, "blank id"),
+                "customer_name": (row.customer_name, None),
+                "email": (row.email, "lower case"),
+                "order_date": (row.day.isoformat(), "date format"),
+                "product": (row.product, None),
+                "quantity": (str(row.units), "number format"),
+                "unit_price": (f"{'-' * (row.price < 0)}{whole}.{cents:02}", "number format"),
+                "country": (row.country, "alias" if row.country_status == "matched" else "title case"),
+            }
+            for name, (text, repair) in cleaned.items():
+                if (raw := getattr(row.raw, name) or "") != text:
+                    repair = "white space" if tidy(raw) == text else repair
+                    yield row.raw_id, name, row.source_file, row.row_no, raw, text, repair
 
     def infer_feed_currency(self):
         configured = {rule.subject for rule in self.currency_rules if rule.kind == "feed"}

@@ -8,7 +8,7 @@ import pytest
 
 from gleanery import settings
 from gleanery.plans.results import for_analysis
-from gleanery.plans.sales import queries
+from gleanery.plans.sales import anomalies, queries
 from gleanery.plans.sales.cleaning import assess
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.exports import conform
@@ -21,7 +21,7 @@ from gleanery.sources.tables import read_table
 from tests.brute_force.common import group, tidy
 from tests.brute_force.sales import Sales, feed
 from tests.comparing import assert_same_rows, rows_of
-from tests.files import csv_in, lines_in, write_files
+from tests.files import csv_in, first_rows, lines_in, write_files
 
 REGIONAL_EXPORTS = {
     "apac-2024.csv": (
@@ -56,19 +56,19 @@ def odd_exports(odd, tmp_path):
 def test_folder_job_with_the_starter_configuration_and_a_rerun(spark, tmp_path):
     output = clean_folder(spark, write_files(tmp_path / "in", REGIONAL_EXPORTS), tmp_path / "out")
     shown = ("order_id", "order_date", "unit_price_usd", "line_total_usd", "country")
-    assert [[row[name] for name in shown] for row in csv_in(output, "clean_csv")] == [
+    assert [[row[name] for name in shown] for row in csv_in(output, "cleaned_sales.csv")] == [
         ["31", "2024-01-05", "19.97", "59.91", "Japan"],
         ["21", "2024-01-07", "1402.92", "2805.84", "Germany"],
         ["11", "2024-06-01", "8.50", "85.00", "Puerto Rico"],
     ]
-    assert [(row["line_total_usd"], row["reject_reasons"]) for row in csv_in(output, "rejected_csv")] == [
+    assert [(row["line_total_usd"], row["reject_reasons"]) for row in csv_in(output, "rejected_rows.csv")] == [
         ("13.50", "missing email; unparseable date"),
         ("", "invalid quantity"),
         ("-45.00", "missing customer_name; quantity below minimum"),
     ]
-    assert tuple(output.read("summary").first()) == (3, 7, 3, 3, 1, 7, Decimal("2950.75"))
-    assert lines_in(output, "source_files") == sorted(REGIONAL_EXPORTS)
-    report = lines_in(output, "report")
+    assert tuple(output.read("sales_summary").first()) == (3, 7, 3, 3, 1, 7, Decimal("2950.75"))
+    assert lines_in(output, "source_files.txt") == sorted(REGIONAL_EXPORTS)
+    report = lines_in(output, "run_report.txt")
     assert (len(report), report[9]) == (21, " Total revenue (USD) : 2,950.75")
     assert report[13] == "  1. [apac-2024.csv] order 32 / email: missing email -> rejected"
     assert report[19].endswith("order 33 / (row): duplicate order -> removed (kept first occurrence)")
@@ -76,19 +76,55 @@ def test_folder_job_with_the_starter_configuration_and_a_rerun(spark, tmp_path):
     flawless = {"shop.csv": "client|email|date|qty|price\nOak|oak@example.com|2024-01-05|1|5\n"}
     clean_folder(spark, write_files(tmp_path / "flawless", flawless), tmp_path / "out")
     rerun = TableStore(spark, tmp_path / "out")
-    assert (len(csv_in(rerun, "clean_csv")), "rejected_csv" in rerun.tables) == (1, False)
+    assert (len(csv_in(rerun, "cleaned_sales.csv")), "rejected_rows.csv" in rerun.tables) == (1, False)
 
 
 def test_folder_job_on_odd_files(spark, odd, odd_dir, odd_exports, tmp_path, configure):
     configure({settings.MIN_SLICE_ROWS.name: "5"})
     output = clean_folder(spark, odd_exports, tmp_path / "out", CleaningConfig.from_tables(spark, odd_dir))
-    clean = output.read("clean").drop("sort_no")
+    clean = output.read("clean")
     assert_same_rows(for_analysis(clean), odd.clean_export_folder())
-    assert_same_rows(output.read("clean_csv"), rows_of(clean.drop("row_no")))
-    written = [(row["order_date"], row["order_id"]) for row in csv_in(output, "clean_csv")]
+    assert_same_rows(output.read("cleaned_sales.csv"), rows_of(clean.drop("row_no")))
+    written = [(row["order_date"], row["order_id"]) for row in csv_in(output, "cleaned_sales.csv")]
     assert written == sorted(written)
     _, *figures = zip(*odd.csv_file_manifest())
-    assert_same_rows(output.read("summary"), [(len(odd.files), *map(sum, figures))])
+    assert_same_rows(output.read("sales_summary"), [(len(odd.files), *map(sum, figures))])
+
+
+def test_a_file_rule_beats_its_feeds_and_own_headers_add_to_the_starter_ones(spark, tmp_path):
+    export = "Kunde,email,date,item,qty,price,country\n{0},a@example.com,2024-01-05,{1},1,100,Japan\n"
+    names = ["sales-eu.csv", "sales-jp.csv", "sales-us.csv", "Sales-eu.csv", "plain.csv"]
+    settings = {
+        "headers": {"customer_name": ["Kunde"]},
+        "file_currencies": {"sales-eu.csv": "EUR", "sales-jp.csv": "LOCAL", "plain.csv": "EUR"},
+        "feed_currencies": {"sales": "SGD"},
+    }
+    folder = write_files(tmp_path / "in", {name: export.format("Oak", name) for name in names})
+    clean = clean_folder(spark, folder, tmp_path / "out", CleaningConfig.from_mapping(spark, settings)).read("clean")
+    assert_same_rows(clean.select("product", "currency_original"), zip(names, ["EUR", "JPY", "SGD", "USD", "EUR"]))
+    with pytest.raises(ValueError, match="headers are given for client"):
+        CleaningConfig.from_mapping(spark, {"headers": {"client": ["Kunde"]}})
+
+
+def test_only_real_currency_names_conflict_with_a_feed(spark):
+    cases = [("12,50 € incl. VAT", "EUR", None), ("5 net", "EUR", None), ("$5", "SGD", None), ("¥5", "CNY", None)]
+    cases += [(cell, "EUR", "USD") for cell in ("$19.99", "US$ 19.99", "19.99 usd", "VAT 5 USD")]
+    cases += [("US$5", "SGD", "USD"), ("S$5", "USD", "SGD"), ("$5 HKD", "USD", "HKD"), ("5€", "USD", "EUR")]
+    sales = spark.createDataFrame([(at, *case[:2]) for at, case in enumerate(cases)], ["raw_id", "raw_unit_price", "currency_original"])
+    sales = sales.selectExpr("*", "'f' as source_file", "1.0 as unit_price_original", "2 as quantity", "0 as line_total_usd")
+    conflicts = anomalies.currency_conflicts(sales, CleaningConfig.from_mapping(spark))
+    worth = {"USD": 2.0, "SGD": 1.48, "HKD": 0.26, "EUR": 2.16}
+    expected = [(at, stated, worth[stated]) for at, (*_, stated) in enumerate(cases) if stated]
+    assert_same_rows(conflicts.select("raw_id", "stated_currency", "restated_total_usd"), expected)
+
+
+def test_merging_a_grown_table_equals_a_fresh_run_despite_late_and_tied_rows(spark, odd, odd_dir, tmp_path):
+    queries.merge_export_batches(spark, first_rows(odd_dir, "order_rows", tmp_path / "early", 0.6), tmp_path / "out")
+    assert_same_rows(queries.merge_export_batches(spark, odd_dir, tmp_path / "out"), odd.merge_export_batches())
+    store = TableStore(spark, tmp_path / "out")
+    assert store.read("quarantine").count() == len(odd.having("rejected"))
+    queries.merge_export_batches(spark, odd_dir, tmp_path / "out")
+    assert TableStore(spark, tmp_path / "out").batches == store.batches
 
 
 def test_folder_job_needs_a_csv_file(spark, tmp_path):
@@ -107,7 +143,7 @@ def test_lookups_give_the_same_inlined_and_joined(spark, odd, odd_dir, odd_expor
 def test_the_report_is_written_in_line_order(spark, odd, odd_dir, tmp_path, configure):
     configure({settings.MIN_SLICE_ROWS.name: "5"})
     queries.order_run_report(spark, odd_dir, tmp_path)
-    assert lines_in(TableStore(spark, tmp_path), "report") == [line for _, line in odd.order_run_report()]
+    assert lines_in(TableStore(spark, tmp_path), "run_report.txt") == [line for _, line in odd.order_run_report()]
 
 
 def test_the_clean_table_is_written_in_sort_order(spark, odd, odd_dir, tmp_path, configure):
@@ -119,12 +155,12 @@ def test_the_clean_table_is_written_in_sort_order(spark, odd, odd_dir, tmp_path,
 
 def test_the_summary_comes_with_the_sorted_source_files(spark, odd, odd_dir, tmp_path):
     queries.order_run_summary(spark, odd_dir, tmp_path)
-    assert lines_in(TableStore(spark, tmp_path), "source_files") == sorted({row.source_file for row in odd.rows})
+    assert lines_in(TableStore(spark, tmp_path), "source_files.txt") == sorted({row.source_file for row in odd.rows})
 
 
 def test_rejected_rows_are_written_only_if_there_are_any(spark, odd, odd_dir, empty_dir, tmp_path):
     queries.orders_rejected(spark, odd_dir, tmp_path)
-    assert_same_rows(TableStore(spark, tmp_path).read("rejected_csv"), odd.orders_rejected())
+    assert_same_rows(TableStore(spark, tmp_path).read("rejected_rows.csv"), odd.orders_rejected())
     queries.orders_rejected(spark, empty_dir, tmp_path)
     assert TableStore(spark, tmp_path).tables == []
 
