@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import html
 from gleanery.functions.expressions import let
-from gleanery.functions.numbers import parse_number
+from gleanery.functions.numbers import to_cents, without_commas
 from gleanery.functions.text import or_empty, strip, tidy
 from gleanery.functions.urls import resolve_url
 from gleanery.operators.groups import first_per_key
-from gleanery.operators.joins import lookup_join
+from gleanery.operators.joins import lookup_join, measure
 from gleanery.operators.staging import spread
 
 PageParser = Callable[[Column], Column]
@@ -85,10 +85,17 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
     return successful(fetches).groupBy("url").agg(F.max(F.struct(*FETCH_ORDER))["fetch_id"].alias("fetch_id"))
 
 
-def pages_of(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The whole rows of the `chosen` fetch ids. Choosing first means that HTML is shuffled once at most."""
+def from_pages(chosen: DataFrame, fetches: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `read`, which keeps `fetch_id`, finds on the pages of the `chosen` fetch ids. HTML never enters a join.
+
+    Few ids are broadcast to the scan. With many, all pages are read where they lie and the findings are joined.
+    """
     pages = spread(successful(fetches), "fetch_id")
-    return lookup_join(pages, chosen.select("fetch_id"), ["fetch_id"], spread_by=["fetch_id"], how="inner")
+    ids, few = measure(chosen.select("fetch_id"))
+    if few:
+        return read(pages.join(F.broadcast(ids), "fetch_id"))
+    # Spark would push a semi-join back below the parsing. The ids are unique, so an inner join selects the same rows.
+    return lookup_join(read(pages), ids, ["fetch_id"], [], "inner")
 
 
 def raw_products(pages: DataFrame, parser: PageParser = product_cards, keep_empty: bool = False) -> DataFrame:
@@ -96,14 +103,18 @@ def raw_products(pages: DataFrame, parser: PageParser = product_cards, keep_empt
 
     With `keep_empty`, a page without products gives one row whose `item_no` is null.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    found = pages.withColumnRenamed("url", "page_url").select("*", explode(_parsed_page(parser)).alias("index", "raw"))
-    return found.select("*", (F.col("index") + 1).alias("item_no"), "raw.*").drop("html", "index", "raw")
+    return _raw_cards(pages.withColumnRenamed("url", "page_url"), _parsed_page(parser), keep_empty)
 
 
 def products(pages: DataFrame, parser: PageParser = product_cards, keep_empty: bool = False) -> DataFrame:
     """`raw_products` with the typed `PRODUCT_COLUMNS`. Unreadable numbers are null and URLs are absolute."""
-    return raw_products(pages, parser, keep_empty).withColumns(_typed_fields())
+    return typed_cards(pages.withColumnRenamed("url", "page_url"), _parsed_page(parser), keep_empty)
+
+
+def typed_cards(pages: DataFrame, cards: Column, keep_empty: bool = False) -> DataFrame:
+    """`products` for rows that have a `page_url` and the `cards` that a page parser found there."""
+    plain_numbers = {name: without_commas(f"raw_{name}") for name in ("price", "rating")}
+    return _raw_cards(pages, cards, keep_empty).withColumns(plain_numbers).withColumns(_typed_fields())
 
 
 def sightings(fetches: DataFrame, parser: PageParser = product_cards) -> DataFrame:
@@ -113,6 +124,11 @@ def sightings(fetches: DataFrame, parser: PageParser = product_cards) -> DataFra
     return seen.drop("item_no")
 
 
+def _raw_cards(pages: DataFrame, cards: Column, keep_empty: bool) -> DataFrame:
+    found = pages.select("*", (F.posexplode_outer if keep_empty else F.posexplode)(cards).alias("index", "raw"))
+    return found.select("*", (F.col("index") + 1).alias("item_no"), "raw.*").drop("html", "index", "raw")
+
+
 @cache
 def _parsed_page(parser: PageParser) -> Column:
     return parser(F.col("html"))
@@ -120,11 +136,12 @@ def _parsed_page(parser: PageParser) -> Column:
 
 @cache
 def _typed_fields() -> dict[str, Column]:
+    is_card = F.isnotnull("item_no")
     return {
         "name": strip("raw_name"),
-        "price": parse_number("raw_price"),
+        "price": to_cents(F.col("price")),
         "currency": F.upper(strip("raw_currency")),
-        "in_stock": F.lower(strip(or_empty("raw_stock"))).isin(*_IN_STOCK),
-        "rating": parse_number("raw_rating"),
-        "url": resolve_url(F.col("page_url"), F.col("raw_url")),
+        "in_stock": F.when(is_card, F.lower(strip(or_empty("raw_stock"))).isin(*_IN_STOCK)),
+        "rating": to_cents(F.col("rating")),
+        "url": F.when(is_card, resolve_url(F.col("page_url"), F.col("raw_url"))),
     }

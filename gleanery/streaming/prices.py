@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.functions.dates import utc_period
+from gleanery.operators.groups import last_per_key
 from gleanery.operators.joins import lookup_join
 from gleanery.operators.ordering import over_earlier_rows, previous
 from gleanery.operators.staging import checkpoint_with
 from gleanery.plans.web import listings
+from gleanery.plans.web.catalog import SITE_BUCKETS, site_bucket
 from gleanery.plans.web.listings import FETCH_ORDER
 from gleanery.sources.store import Commit, TableStore
 from gleanery.streaming import batches
@@ -29,31 +30,36 @@ def price_changes(sightings: DataFrame) -> DataFrame:
 
 
 def track_prices(
-    fetches: DataFrame, store: TableStore, period: str = "month", every: str | None = None
+    fetches: DataFrame, store: TableStore, buckets: int = SITE_BUCKETS, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table changes current from a stream of fetches.
 
-    A late fetch can create, alter or cancel a change reported before. So the prices seen are stored,
-    and each batch works out the changes of the products it mentions again. Changes are partitioned by
-    calendar `period`, and those of periods before the batch's oldest fetch are left alone.
+    A fetch that comes in order needs only its product's row in last_prices, and its change is appended. A late one
+    can create, alter or cancel a change reported before, so that product's changes are worked out again from its
+    stored sightings. All three tables are partitioned into `buckets` by site, and a batch reads only its own.
     """
-    fetched_in, changed_in = (utc_period(name, period).cast("string") for name in ("fetched_at", "changed_at"))
+    bucket = site_bucket(buckets)
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         priced = listings.sightings(batch).where("price > 0").select("url", *FETCH_ORDER, "currency", "price")
-        arrived, seen = checkpoint_with(priced, oldest=F.min(fetched_in))
-        if not store.batches:
-            changes, revised = price_changes(arrived), []
-        elif seen["oldest"] is None:
+        arrived, seen = checkpoint_with(priced, buckets=F.collect_set(bucket))
+        if store.batches and not seen["buckets"]:
             return
+        known = store.read("last_prices", seen["buckets"]) if store.batches else arrived.limit(0)
+        firsts = arrived.groupBy("url").agg(F.min(F.struct(*FETCH_ORDER)).alias("first"))
+        met = lookup_join(known, firsts, ["url"], [], "inner").withColumn("late", F.col("first") < F.struct(*FETCH_ORDER))
+        met, late = checkpoint_with(met.drop("first"), buckets=F.collect_set(F.when(F.col("late"), bucket)))
+        context = arrived.unionByName(met.where("not late").drop("late"))
+        if late["buckets"]:
+            redone = met.where("late").select("url")
+            history, stored = (store.read(table, late["buckets"]) for table in ("sightings", "changes"))
+            changes = price_changes(context.unionByName(lookup_join(history, redone, ["url"], ["fetch_id"], "semi")))
+            changes = changes.unionByName(lookup_join(stored, redone, ["url"], ["fetch_id"], "anti"))
         else:
-            mentioned = arrived.select("url", F.lit(True).alias("mentioned")).distinct()
-            history = lookup_join(store.read("sightings"), mentioned, ["url"], ["fetch_id"], "inner").drop("mentioned")
-            revised = [each for each in store.partitions("changes") if each >= seen["oldest"]]
-            stored = lookup_join(store.read("changes", revised), mentioned, ["url"], spread_by=["fetch_id"])
-            redone = price_changes(history.unionByName(arrived)).where(changed_in >= seen["oldest"])
-            changes = redone.unionByName(stored.where("mentioned is null").drop("mentioned"))
-        commit.replace_partitions("changes", changes, changed_in, revised)
-        commit.append("sightings", arrived)
+            changes = price_changes(context)
+        latest = last_per_key(known.unionByName(arrived), ["url"], FETCH_ORDER)
+        commit.replace_partitions("changes", changes, bucket, late["buckets"])
+        commit.replace_partitions("last_prices", latest, bucket, seen["buckets"])
+        commit.append("sightings", arrived, partition_by=bucket)
 
     return batches.start(fetches, store, apply, every)

@@ -12,7 +12,7 @@ from gleanery.operators.groups import top_per_key, with_original
 from gleanery.operators.joins import lookup_join, measure
 from gleanery.operators.medians import exact_medians
 from gleanery.operators.spelling import close_spellings
-from gleanery.operators.staging import checkpoint, pin
+from gleanery.operators.staging import checkpoint, pin, scanned_bytes
 from gleanery.settings import BROADCAST_BYTES, MIN_SLICE_ROWS
 from tests.brute_force.sales import edit_distance
 from tests.comparing import assert_same_rows, rows_of
@@ -55,7 +55,7 @@ def test_the_plan_stays_small_with_thousands_of_slices(skewed, configure, capsys
     assert 12 <= capsys.readouterr().out.count("CASE WHEN") < 100
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "anti"])
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_join_equals_a_plain_join(skewed, either_size, how):
     lookup = skewed.where("not key <=> '3'").groupBy("key").count()
     assert_same_rows(lookup_join(skewed, lookup, ["key"], ["id"], how), rows_of(skewed.join(lookup, "key", how)))
@@ -76,6 +76,27 @@ def test_only_lookups_of_a_measured_small_size_are_broadcast(spark, configure):
     assert measure(digests.where("key < '01'"))[1]
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, skewed, tmp_path, capsys):
+    spark.range(2000).selectExpr("id", "array(repeat('x', 20000)) as notes").write.parquet(f"{tmp_path}/lookup")
+    lookup = spark.read.parquet(f"{tmp_path}/lookup")
+    assert scanned_bytes(lookup) < 100_000
+    lookup_join(skewed, lookup, ["id"], []).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_shuffled_join_computes_each_row_once(spark, skewed, as_if_huge):
+    evaluations = spark.sparkContext.accumulator(0)
+    parsed = skewed.withColumn("key", F.udf(lambda key: evaluations.add(1) or key)("key"))
+    assert len(lookup_join(parsed, skewed.groupBy("key").count(), ["key"], ["id"]).collect()) == evaluations.value
+
+
+def test_a_loop_of_self_joins_keeps_planning_quickly(spark):
+    rows = spark.range(2)
+    for _ in range(8):
+        rows = checkpoint(rows.join(rows.select("id"), "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= 2**63
+
+
 def test_repeats_point_to_the_first_row_among_those_compared(skewed, either_size):
     compared = F.col("id") % 5 > 0
     marked = with_original(skewed, ["key"], ["value", "id"], among=compared).where("original is not null")

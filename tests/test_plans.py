@@ -1,12 +1,18 @@
 """The physical plans keep the shape that large data needs."""
 
 import re
+from pkgutil import resolve_name
 
 import pytest
+from pyspark.sql import functions as F
 
 from gleanery.plans.invoices import queries as invoices
 from gleanery.plans.sales import queries as sales
+from gleanery.plans.sales.cleaning import parse_cells
+from gleanery.plans.sales.config import CleaningConfig
+from gleanery.plans.web import catalog, robots
 from gleanery.plans.web import queries as web
+from gleanery.sources.tables import read_table
 
 
 @pytest.fixture
@@ -40,10 +46,41 @@ def test_scans_read_only_the_needed_columns_and_rows(plan_of):
 
 
 def test_filtering_on_a_verdict_does_not_parse_twice(plan_of):
-    assert plan_of(invoices.reported_confidence_blend).count("parseJson") == 1
+    plan = plan_of(invoices.reported_confidence_blend)
+    # Besides the one parse of every answer, there is the guarded one for answers with overlong numbers.
+    assert (plan.count("parseJson"), plan.count("[0-9]{19}")) == (2, 1)
     assert plan_of(sales.reject_reason_breakdown).count("[^0-9.,-]+") == 1
 
 
-def test_choosing_the_latest_page_does_not_shuffle_html(plan_of):
-    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(web.listing_next_links, "formatted"))
-    assert shuffled and not any("html" in columns for columns in shuffled)
+def test_choosing_the_latest_page_does_not_shuffle_html(plan_of, either_size):
+    moved = re.findall(r"Exchange\nInput.*", plan_of(web.listing_next_links, "formatted"))
+    assert moved and not any("html" in columns for columns in moved)
+
+
+def test_judging_catalog_pages_by_a_large_robots_table_does_not_shuffle_html(spark, odd_dir, as_if_huge, plan_of):
+    fetches, robots_files = (read_table(spark, odd_dir, name) for name in ("listing_pages", "robots_files"))
+    plan = plan_of(lambda *_: catalog.catalog_entries(fetches, robots.site_policies(robots_files)), "formatted")
+    assert "html" in plan and not any("html" in columns for columns in re.findall(r"\) Exchange\nInput.*", plan))
+
+
+def test_sales_cells_are_parsed_by_generated_code(spark, odd_dir, plan_of):
+    rows, config = read_table(spark, odd_dir, "order_rows"), CleaningConfig.from_tables(spark, odd_dir)
+    projections = re.findall(r"(\S+) Project ", plan_of(lambda *_: parse_cells(rows, config)))
+    assert projections and set(projections) == {"*(1)"}
+
+
+@pytest.mark.parametrize(
+    "query, parser, parsed_rows",
+    [
+        (web.frontier_discovery, "gleanery.functions.html.start_tags", ("listing_pages", "status = 200")),
+        (web.delisted_products, "gleanery.plans.web.listings._parsed_page", ("listing_pages", "status = 200")),
+        (invoices.extractor_agreement, "gleanery.functions.json_values.object_span", ("model_responses", "true")),
+        (invoices.ungrounded_model_values, "gleanery.functions.json_values.object_span", ("model_responses", "true")),
+    ],
+)
+def test_large_joins_parse_each_page_or_answer_once(spark, odd_dir, as_if_huge, monkeypatch, query, parser, parsed_rows):
+    evaluations, parse = spark.sparkContext.accumulator(0), resolve_name(parser)
+    counted = F.udf(lambda _: not evaluations.add(1), "boolean")("html" if "status" in parsed_rows[1] else "response")
+    monkeypatch.setattr(parser, lambda *args: F.when(counted, parse(*args)))
+    query(spark, odd_dir).collect()
+    assert 0 < evaluations.value <= read_table(spark, odd_dir, parsed_rows[0]).where(parsed_rows[1]).count()

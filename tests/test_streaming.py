@@ -1,14 +1,17 @@
 """Each stream ends with the batch result, although rows come out of order and the query crashes on the way."""
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gleanery.plans.results import for_analysis
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.settings import WHOLE_FILE_BYTES
 from gleanery.sources.storage import Folder
 from gleanery.sources.store import TableStore
-from gleanery.sources.tables import stream_table
+from gleanery.sources.tables import SCHEMAS, stream_table
 from gleanery.streaming import invoices, prices, sales
 from tests.brute_force.common import pick
 from tests.brute_force.invoices import Invoices
@@ -64,6 +67,18 @@ def test_export_folder(spark, odd_dir, tmp_path, run_with_crashes, configure):
     assert store.read("issues").count() == sum(figures[-2] for figures in odd.csv_file_manifest())
 
 
+def test_hidden_and_oddly_named_files_are_streamed_even_if_they_arrive_alone(spark, tmp_path, configure):
+    configure({WHOLE_FILE_BYTES.name: "100"})
+    names = ["us-1.csv", "_us-2.csv", "us-3 at 10:30, long enough to be split.csv", ".us-4, long enough to be split too.csv"]
+    for arrival in (names[:1], names[1:2], names[2:], []):
+        files = {name: f'client,email,date,qty,price\n"{name}{name}",a@example.com,2024-01-05,1,5\n' for name in arrival}
+        store = TableStore(spark, tmp_path / "out")
+        sales.clean_exports(write_files(tmp_path / "in", files), CleaningConfig.from_mapping(spark), store).awaitTermination()
+        assert store.read("sales").where(F.col("source_file").isin(arrival)).count() == len(arrival)
+    assert len(store.batches) == 3
+    assert_same_rows(store.read("sales").select("source_file"), zip(names))
+
+
 def test_feed_quality(spark, odd_dir, tmp_path, run_with_crashes):
     def start(part, store):
         rows = stream_table(spark, deliver(odd_dir, "order_rows", tmp_path / "in", part, PARTS), "order_rows", 1)
@@ -103,3 +118,21 @@ def test_price_changes(spark, odd_dir, tmp_path, run_with_crashes):
         return prices.track_prices(stream_table(spark, folder, "listing_pages", 1), store)
 
     assert_same_rows(for_analysis(run_with_crashes(start).read("changes")), Web(odd_dir).stream_price_changes())
+
+
+def test_only_a_late_fetch_reads_history_and_only_that_of_its_site(spark, tmp_path, monkeypatch):
+    store, reads, read = TableStore(spark, tmp_path / "out"), [], TableStore.read
+    monkeypatch.setattr(TableStore, "read", lambda *args: reads.append(args[1:]) or read(*args))
+
+    def tables_read_for(sites, day, price):
+        page = f'<div class="product" data-price="{price}" data-url="/p"></div>'
+        rows = [(day * 100 + site, f"https://s{site}.example/", dt.datetime(2025, 1, day), 200, page) for site in range(sites)]
+        spark.createDataFrame(rows, SCHEMAS["listing_pages"]).write.parquet(f"{tmp_path}/in", mode="append")
+        reads.clear()
+        prices.track_prices(stream_table(spark, tmp_path / "in", "listing_pages"), store).awaitTermination()
+        return {table: len(partitions) for table, partitions in reads}
+
+    assert tables_read_for(sites=8, day=1, price=5) == {}
+    assert tables_read_for(sites=1, day=3, price=7) == {"last_prices": 1}
+    assert tables_read_for(sites=1, day=2, price=6) == {"last_prices": 1, "sightings": 1, "changes": 1}
+    assert_same_rows(store.read("changes").select("old_price", "new_price"), [(5.0, 6.0), (6.0, 7.0)])
