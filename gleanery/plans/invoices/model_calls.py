@@ -5,30 +5,62 @@ import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.groups import last_per_key
 from gleanery.operators.remote import call_per_row, in_waves
 from gleanery.operators.staging import checkpoint
+from gleanery.plans.invoices.answers import ANSWER_ORDER
 from gleanery.plans.invoices.schemas import prompt
 from gleanery.sources.store import TableStore
 
 _CALL_SCHEMA = "doc_id bigint, model string, responded_at timestamp, response string, error string"
 
 
+class Responder(Protocol):
+    """Where answers come from."""
+
+    name: str
+
+    def answer(self, prompts: DataFrame) -> DataFrame:
+        """For each `doc_id` and `prompt`: `doc_id`, `model`, `responded_at`, and a `response` or an `error`."""
+
+
+@dataclass(frozen=True, eq=False)
+class RecordedModel:
+    """Replays each document's latest stored response, to run the job again without paying for the calls."""
+
+    responses: DataFrame
+    name: str = "recorded"
+
+    def answer(self, prompts: DataFrame) -> DataFrame:
+        latest = last_per_key(self.responses.select("doc_id", *ANSWER_ORDER, "response"), ["doc_id"], ANSWER_ORDER)
+        error = F.when(F.isnull("response_id"), "no answer was recorded").alias("error")
+        replayed = prompts.join(latest, "doc_id", "left")
+        return replayed.select("doc_id", F.lit(self.name).alias("model"), "responded_at", "response", error)
+
+
 @dataclass(frozen=True)
 class Model:
     """A language model: its `name`, and `complete`, which sends a prompt and returns the reply.
 
     `complete` wraps the provider's client. It runs on the executors, in several threads at once, and
-    should read its credentials there. A call that raises is tried again after a doubling wait.
+    should read its credentials there. A call that raises is tried again after a doubling wait. At most
+    `threads * tasks` requests are open at a time.
     """
 
     name: str
     complete: Callable[[str], str]
     max_attempts: int = 3
     sleep: Callable[[float], None] = time.sleep
+    threads: int = 8
+    tasks: int | None = None
+
+    def answer(self, prompts: DataFrame) -> DataFrame:
+        return call_per_row(prompts, self, _CALL_SCHEMA, self.threads, self.tasks)
 
     def __call__(self, document: dict) -> Iterator[dict]:
         response = error = None
@@ -44,26 +76,19 @@ class Model:
         yield {"doc_id": document["doc_id"], **answered, "error": error}
 
 
-def ask_model(
-    documents: DataFrame,
-    model: Model,
-    store: TableStore,
-    threads: int = 8,
-    tasks: int | None = None,
-    wave_size: int = 1_000_000,
-) -> DataFrame:
+def ask_model(documents: DataFrame, model: Responder, store: TableStore, wave_size: int = 1_000_000) -> DataFrame:
     """Prompt the model for each document it has not answered yet, and return all stored responses.
 
-    At most `threads * tasks` requests are open at a time. Answers are committed to the table responses
-    after every `wave_size` documents or so, which is all that a stopped run has to pay for again.
-    Calls that kept failing are logged in failed_calls and are made again by the next run.
+    Answers are committed to the table responses after every `wave_size` documents or so, which is all
+    that a stopped run has to pay for again. Calls that kept failing are logged in failed_calls and are
+    made again by the next run.
     """
     if "responses" in store.tables:
         documents = documents.join(store.read("responses").where(F.col("model") == model.name), "doc_id", "anti")
     waves = max(1, math.ceil(documents.count() / wave_size))
     for wave in in_waves(documents.select("doc_id", "text"), F.pmod(F.xxhash64("doc_id"), F.lit(waves))):
         prompts = wave.select("doc_id", prompt("text").alias("prompt"))
-        calls = checkpoint(call_per_row(prompts, model, _CALL_SCHEMA, threads, tasks))
+        calls = checkpoint(model.answer(prompts))
         answered = calls.where("error is null").drop("error")
         with store.commit(f"wave-{len(store.batches) + 1}") as commit:
             commit.append("responses", answered.select(F.xxhash64("model", "doc_id").alias("response_id"), "*"))

@@ -12,9 +12,10 @@ from gleanery.functions.dates import iso_date_text
 from gleanery.functions.text import unix_newlines
 from gleanery.operators.staging import checkpoint, spread
 from gleanery.plans.invoices import answers, job, learning, ledger, patterns, payables, review, schemas, scoring
+from gleanery.plans.invoices.model_calls import RecordedModel, Responder, ask_model
 from gleanery.plans.results import for_analysis
 from gleanery.plans.web.catalog import best_offers
-from gleanery.plans.web.job import permitted_pages
+from gleanery.plans.web.job import from_permitted_pages
 from gleanery.plans.web.listings import products
 from gleanery.plans.web.robots import site_policies
 from gleanery.sources.store import TableStore
@@ -121,6 +122,20 @@ def triage_model_responses(spark: SparkSession, data_dir: str, output_dir: str |
     return job.publish(triaged, TableStore(spark, output_dir))
 
 
+def extract_with_live_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Responder | None = None
+) -> DataFrame:
+    """Prompt a model for every document, store its answers, then check, score and route them.
+
+    Pass a `model_calls.Model` to call a hosted one. Without, the answers in model_responses are replayed.
+    """
+    documents = read_table(spark, data_dir, "invoice_docs")
+    output = TableStore(spark, output_dir)
+    model = model or RecordedModel(read_table(spark, data_dir, "model_responses"))
+    extractor = job.by_stored_answers(ask_model(documents, model, TableStore(spark, f"{output.root}/answers")))
+    return job.publish(job.triage(documents, "doc_id", "source_file", "response_id", extractor=extractor), output)
+
+
 def resume_invoice_extraction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run_until: str = "2025-07-01T00:00:00Z"
 ) -> DataFrame:
@@ -176,6 +191,11 @@ def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return payables.repeated_entries(_records(spark, data_dir))
 
 
+def release_reviewed_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Close the review loop: publish each trusted invoice once as flat tables, and say what became of every record."""
+    return payables.release(_scored(spark, data_dir), TableStore(spark, output_dir))
+
+
 def vendor_spend_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approved, de-duplicated invoices per vendor and month in USD."""
     return for_analysis(payables.spend_by_vendor(_scored(spark, data_dir), read_table(spark, data_dir, "fx_rates")))
@@ -185,8 +205,8 @@ def invoice_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoiced unit prices against the cheapest scraped offer for the same product, to find overcharges."""
     fx_rates = read_table(spark, data_dir, "fx_rates")
     policies = site_policies(read_table(spark, data_dir, "robots_files"))
-    pages = permitted_pages(read_table(spark, data_dir, "listing_pages"), policies)
-    offers = best_offers(products(pages), fx_rates, count=1)
+    scraped = from_permitted_pages(read_table(spark, data_dir, "listing_pages"), policies, products)
+    offers = best_offers(scraped, fx_rates, count=1)
     return for_analysis(payables.overcharges(_records(spark, data_dir), offers, fx_rates))
 
 

@@ -351,3 +351,18 @@ class Invoices(Tables):
 
         for at, point in enumerate(points):
             yield *point, max(min(mean(start, end) for end in range(at, len(points))) for start in range(at + 1))
+
+    def release_reviewed_invoices(self):
+        firsts = {}
+        for record in sorted(self.invoice_records, key=lambda record: (record.received_at, record.record_id)):
+            values = [vars(record)[field] for field in FIELDS]
+            if None in values or any(not item or None in item.values() for item in record.line_items):
+                yield record.record_id, "failed", None, None, 0
+            elif record.found_wrong or (record.found_wrong is None and Score(vars(record)).reasons):
+                yield record.record_id, "rejected" if record.found_wrong else "held", None, None, 0
+            else:
+                key = match_key(record.vendor), match_key(record.invoice_number)
+                first = firsts.setdefault(key, record) if all(key) else record
+                status, lines = ("released", len(record.line_items)) if first is record else ("duplicate", 0)
+                cleared_by = "rules" if record.found_wrong is None else "reviewer"
+                yield record.record_id, status, cleared_by, first.record_id, lines
