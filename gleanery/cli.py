@@ -1,19 +1,24 @@
-"""The command line: `gleanery clean`, `gleanery scrape`, `gleanery crawl` and `gleanery extract`."""
+"""The command line: `gleanery clean`, `scrape`, `scrape-pages`, `crawl` and `extract`."""
 
 import argparse
 import json
+import os
+import re
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from gleanery.plans.invoices.job import extract_folder
+from gleanery.functions.urls import is_web
+from gleanery.plans.invoices.job import PUBLISHED_NAMES, extract_folder
 from gleanery.plans.invoices.scoring import REVIEW_THRESHOLD
 from gleanery.plans.sales.config import CleaningConfig
 from gleanery.plans.sales.job import clean_folder
-from gleanery.plans.web import fetching
-from gleanery.plans.web.job import saved_pages, scrape
-from gleanery.plans.web.robots import site_policies
+from gleanery.plans.web import answers
+from gleanery.plans.web.fetching import crawl
+from gleanery.plans.web.job import saved_pages, scrape, scrape_paths
 from gleanery.session import build_session
 from gleanery.sources.store import TableStore
 from gleanery.sources.tables import SCHEMAS, read_table
@@ -29,10 +34,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     except FileNotFoundError as missing:
         parser.exit(1, f"gleanery: {missing}\n")
     output = TableStore(spark, args.output)
-    for name, value in output.read("summary").first().asDict().items():
+    for name, value in output.read(args.summary).first().asDict().items():
         print(f"{name}: {value}")
-    for table in output.tables:
-        print(f"wrote {table} to {output.folders(table)[0]}")
+    print(f"{output.root} holds {', '.join(output.tables)}")
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -48,13 +52,19 @@ def _scrape(spark: SparkSession, args: argparse.Namespace) -> None:
     scrape(fetches, robots_files, TableStore(spark, args.output))
 
 
+def _scrape_pages(spark: SparkSession, args: argparse.Namespace) -> None:
+    paths = [path if re.match(r"[A-Za-z][A-Za-z0-9+.-]+:/", path) else os.path.abspath(path) for path in args.input]
+    records = scrape_paths(spark.createDataFrame(pa.table({"page_path": paths})), TableStore(spark, args.output))
+    for (path,) in records.where("outcome = 'missing'").select("page_path").collect():
+        print(f"gleanery: there is no page {path}", file=sys.stderr)
+
+
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
-    frontier = spark.read.text(args.input).selectExpr("trim(value) as url", "timestamp(null) as discovered_at")
-    fetcher, crawler = fetching.Fetcher(user_agent=args.user_agent), args.user_agent.partition("/")[0]
-    robots_files = fetching.fetch_robots_files(frontier, fetcher)
-    log = TableStore(spark, f"{args.output}/crawl")
-    fetches = fetching.fetch_frontier(frontier, site_policies(robots_files, crawler), log, fetcher)
-    scrape(fetches, robots_files, TableStore(spark, args.output), crawler=crawler)
+    starts = spark.read.text(args.input).selectExpr("trim(value) as url").where("url != ''")
+    if skipped := starts.where(~is_web(starts.url)).count():
+        print(f"gleanery: {skipped} of the URLs are not on the web; give saved pages to scrape-pages", file=sys.stderr)
+    web = answers.LiveWeb(TableStore(spark, args.recording), answers.Fetcher(user_agent=args.user_agent))
+    crawl(starts, web, TableStore(spark, args.output), crawler=args.user_agent.partition("/")[0])
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,19 +75,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gleanery")
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def add_job(name: str, run, purpose: str, reads: str) -> argparse.ArgumentParser:
+    def add_job(name: str, run, summary: str, purpose: str, reads: str, **input_options) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=purpose, description=purpose)
-        job.add_argument("input", help=reads)
+        job.add_argument("input", help=reads, **input_options)
         job.add_argument("output", help="folder to publish the results in")
-        job.set_defaults(run=run)
+        job.set_defaults(run=run, summary=summary)
         return job
 
-    clean = add_job("clean", _clean, "merge sales exports into one clean table", "folder of .csv files")
+    sales, products, invoices = "sales_summary", "products_summary.json", PUBLISHED_NAMES["summary"]
+    clean = add_job("clean", _clean, sales, "merge sales exports into one clean table", "folder of .csv files")
     clean.add_argument("--config", type=Path, help="JSON file with lookups and settings")
-    saved = add_job("scrape", _scrape, "turn stored listing pages into product records", "folder of .html files")
+    saved = add_job("scrape", _scrape, products, "turn stored listing pages into products", "folder of .html files")
     saved.add_argument("--tables", action="store_true", help="the input holds listing_pages and robots_files instead")
-    crawl = add_job("crawl", _crawl, "fetch listing pages politely, then scrape them", "file with one URL per line")
-    crawl.add_argument("--user-agent", default=fetching.USER_AGENT, help="how the crawler identifies itself")
-    extract = add_job("extract", _extract, "turn text documents into checked invoices", "folder of .txt files")
+    add_job("scrape-pages", _scrape_pages, products, "scrape single saved pages", "paths or file URLs", nargs="+")
+    live = add_job("crawl", _crawl, products, "fetch whole listings politely and scrape them", "file of start URLs")
+    live.add_argument("--user-agent", default=answers.USER_AGENT, help="how the crawler identifies itself")
+    live.add_argument("--recording", help="folder that keeps the sites' answers; give it again to resume a crawl")
+    extract = add_job("extract", _extract, invoices, "turn documents into checked invoices", "folder of .txt files")
     extract.add_argument("--review-threshold", type=float, default=REVIEW_THRESHOLD, help="least confidence to approve")
     return parser

@@ -34,6 +34,15 @@ def without_fragment(url: Column | str) -> Column:
     return F.substring_index(url, "#", 1)
 
 
+def as_requested(url: Column) -> Column:
+    """The URL as a site sees it: without fragment, and with its origin in lower case."""
+
+    def folded(bare: Column) -> Column:
+        return F.concat(origin(bare), F.regexp_replace(bare, rf"\A{_SCHEME}//[^/?#]*", ""))
+
+    return let(without_fragment(url), folded)
+
+
 def percent_decode(text: Column | str) -> Column:
     """Decode %XX sequences as UTF-8. Plus signs and stray percent signs stay as they are."""
 

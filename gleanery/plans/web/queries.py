@@ -1,13 +1,15 @@
 """The crawling and scraping jobs, run on the standard tables in `data_dir`.
 
 Queries that store their result take an `output_dir`; without one they write to scratch space.
+Queries that make requests take a `web`; without one they replay the recording in site_answers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators.staging import checkpoint, spread
 from gleanery.plans.results import for_analysis
-from gleanery.plans.web import catalog, crawling, job, links, listings, robots
+from gleanery.plans.web import answers, catalog, crawling, fetching, job, links, listings, robots
+from gleanery.plans.web.answers import RecordedWeb, Web
 from gleanery.sources.store import TableStore
 from gleanery.sources.tables import read_table
 
@@ -37,11 +39,13 @@ def scrape_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return for_analysis(job.scrape(fetches, robots_files, TableStore(spark, output_dir)))
 
 
-def upsert_product_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_product_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 32
+) -> DataFrame:
     """Maintain a stored catalog across crawls and return it: one current row per product URL."""
     fetches = read_table(spark, data_dir, "listing_pages")
-    stored = catalog.upsert_by_quarter(fetches, _policies(spark, data_dir), TableStore(spark, output_dir))
-    return for_analysis(stored.drop("last_fetch_id"))
+    stored = catalog.upsert_by_quarter(fetches, _policies(spark, data_dir), TableStore(spark, output_dir), buckets)
+    return for_analysis(stored.drop("fetch_id"))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +65,9 @@ def scrape_health_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's three cheapest offers in stock, compared across sites in USD."""
-    pages = job.permitted_pages(read_table(spark, data_dir, "listing_pages"), _policies(spark, data_dir))
-    return for_analysis(catalog.best_offers(listings.products(pages), read_table(spark, data_dir, "fx_rates")))
+    fetches = read_table(spark, data_dir, "listing_pages")
+    products = job.from_permitted_pages(fetches, _policies(spark, data_dir), listings.products)
+    return for_analysis(catalog.best_offers(products, read_table(spark, data_dir, "fx_rates")))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +79,8 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link to the following page on the latest fetch of every listing page."""
     fetches = read_table(spark, data_dir, "listing_pages")
-    pages = listings.pages_of(listings.latest_fetches(fetches), fetches)
-    return links.next_links(pages).drop("cards")
+    found = listings.from_pages(listings.latest_fetches(fetches), fetches, links.next_links)
+    return found.select("page_url", "fetch_id", "next_url")
 
 
 def pagination_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +125,49 @@ def crawl_compliance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawling.compliance_by_site(read_table(spark, data_dir, "listing_pages"), _policies(spark, data_dir))
 
 
+def decode_site_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recorded page as text in the charset that its site declares, with the number of characters lost."""
+    pages = listings.successful(read_table(spark, data_dir, "site_answers")).dropDuplicates(["url", "attempt"])
+    return answers.decoded(pages).select("url", "attempt", "charset", "html", "replaced")
+
+
+def fetch_robots_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, web: Web | None = None
+) -> DataFrame:
+    """Ask every site of the frontier for its robots.txt once, and write the table that the robots gate reads."""
+    files = fetching.fetch_robots_files(read_table(spark, data_dir, "crawl_frontier"), web or _replay(spark, data_dir))
+    output = TableStore(spark, output_dir)
+    with output.publish() as run:
+        run.replace("robots_files.parquet", files)
+    return output.read("robots_files.parquet")
+
+
+def redirect_targets(spark: SparkSession, data_dir: str, web: Web | None = None) -> DataFrame:
+    """Where the redirects of frontier URLs end, with every target passing the robots gate, and which are for good."""
+    frontier = read_table(spark, data_dir, "crawl_frontier")
+    return fetching.redirect_targets(frontier, _policies(spark, data_dir), web or _replay(spark, data_dir))
+
+
+def fetch_listings_live(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, web: Web | None = None
+) -> DataFrame:
+    """Fetch all permitted frontier URLs, a second apart per site and with three attempts, into a fetch log."""
+    frontier, policies = read_table(spark, data_dir, "crawl_frontier"), _policies(spark, data_dir)
+    return fetching.fetch_frontier(frontier, policies, web or _replay(spark, data_dir), TableStore(spark, output_dir))
+
+
+def crawl_sites_to_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, web: Web | None = None
+) -> DataFrame:
+    """The products of whole listings, from the frontier's start URLs alone; also exported as CSV and JSON."""
+    starts = read_table(spark, data_dir, "crawl_frontier").where("is_start")
+    return for_analysis(fetching.crawl(starts, web or _replay(spark, data_dir), TableStore(spark, output_dir)))
+
+
+def _replay(spark: SparkSession, data_dir: str) -> Web:
+    return RecordedWeb(read_table(spark, data_dir, "site_answers"))
+
+
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "listing_pages"), "fetch_id")
 

@@ -20,6 +20,7 @@ SCHEMAS = {
     "listing_pages": "fetch_id bigint, url string, fetched_at timestamp, status int, html string",
     "robots_files": "origin string, status int, body string",
     "crawl_frontier": "url string, discovered_at timestamp, is_start boolean",
+    "site_answers": "url string, attempt bigint, status int, content_type string, location string, body binary",
     "pages": "page_id bigint, url string, html string",
     "invoice_docs": "doc_id bigint, source_file string, received_at timestamp, text string",
     "model_responses": (

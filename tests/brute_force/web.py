@@ -63,6 +63,26 @@ def origin(url):
     return (scheme + host).lower() if scheme and host else ""
 
 
+def is_web(url):
+    return (url or "").lower().startswith(("http://", "https://"))
+
+
+def decode(answer):
+    """The declared charset and the text."""
+    parameters = [part.partition("=") for part in (answer.content_type or "").split(";")[1:]]
+    values = [value.strip().strip('"').lower() for name, _, value in parameters if name.strip().lower() == "charset"]
+    charset = values and values[0] or "utf-8"
+    try:
+        return charset, (answer.body or b"").decode(charset, "replace")
+    except LookupError:
+        return charset, None
+
+
+def next_url(url, html):
+    hrefs = [a.get("href") for a in tags(html, "a", "link") if "next" in a.get("rel", "").lower().split()]
+    return next((resolve(url, href).split("#")[0] for href in hrefs if href), None)
+
+
 def robots_groups(body):
     groups, current = [], None
     for line_no, line in enumerate(re.split("\r\n|\r|\n", body or ""), 1):
@@ -103,9 +123,9 @@ class Web(Tables):
     def sites(self):
         return {file.origin: (file.status, robots_groups(file.body)) for file in self.robots_files}
 
-    def verdict(self, url):
+    def verdict(self, url, rules=None):
         scheme, _, *rest = URL_PARTS.fullmatch(url).groups("")
-        status, groups = self.sites.get(origin(url), (None, []))
+        status, groups = rules or self.sites.get(origin(url), (None, []))
         if len(scheme) <= 2 or scheme.lower() == "file:":
             return True, "local", None
         if status not in (200, *range(400, 500)):
@@ -186,8 +206,13 @@ class Web(Tables):
                 yield url, at + 1, *offer, starts[at], starts[at + 1], len(run)
 
     def delisted_products(self):
+        evidence = {
+            fetch.url: (fetch.fetched_at, fetch.fetch_id)
+            for fetch in self.fetches
+            if fetch.status in (404, 410) or (fetch.status == 200 and "</html>" in (fetch.html or ""))
+        }
         for seen in self.sightings(self.fetches).values():
-            if all(self.latest[card.page_url].fetch_id != card.fetch_id for card in seen):
+            if all(evidence.get(card.page_url, ()) > (card.fetched_at, card.fetch_id) for card in seen):
                 yield *pick(seen, "url name price currency fetched_at")[-1], len(seen)
 
     def stream_price_changes(self):
@@ -225,9 +250,7 @@ class Web(Tables):
         return [(page.page_id, no, *link) for page in self.pages for no, link in enumerate(self.links_of(page), 1)]
 
     def listing_next_links(self):
-        for url, fetch in self.latest.items():
-            hrefs = [a.get("href") for a in tags(fetch.html, "a", "link") if "next" in a.get("rel", "").lower().split()]
-            yield url, fetch.fetch_id, next((resolve(url, href).split("#")[0] for href in hrefs if href), None)
+        return [(url, fetch.fetch_id, next_url(url, fetch.html)) for url, fetch in self.latest.items()]
 
     def pagination_crawl(self):
         following = {url: next_url for url, _, next_url in self.listing_next_links() if self.allowed(url)}
@@ -280,3 +303,70 @@ class Web(Tables):
             gaps = [micros(b.fetched_at - a.fetched_at) for a, b in pairwise(fetches)]
             denied, hasty = count(not self.allowed(f.url) for f in fetches), count(gap < 10**6 for gap in gaps)
             yield site, len(fetches), denied, hasty, min(gaps, default=None), not denied and not hasty
+
+    @cached_property
+    def recording(self):
+        return group(sorted(self.site_answers, key=lambda answer: -answer.attempt), lambda answer: answer.url)
+
+    def request(self, url, attempt, allowed=lambda url: True):
+        """The answers on the way through the redirects, and the URL at which robots rules ended it, if any."""
+        answers = []
+        while True:
+            url = origin(url) + url.split("#")[0][len(origin(url)) :]
+            if not allowed(url):
+                return answers, url
+            silence = SimpleNamespace(url=url, status=None)
+            answer = next((each for each in self.recording[url] if each.attempt <= attempt), silence)
+            answers.append(extend(answer, redirects=answer.status in (301, 302, 303, 307, 308) and answer.location))
+            if not answers[-1].redirects or len(answers) > 10:
+                return answers, None
+            url = resolve(url, answer.location)
+
+    def robots_file(self, site):
+        answer = self.request(f"{site}/robots.txt", 1)[0][-1]
+        try:
+            return answer.status, (answer.body or b"").decode() if answer.status == 200 else None
+        except UnicodeDecodeError:
+            return None, None
+
+    def decode_site_answers(self):
+        for key, answer in {(each.url, each.attempt): each for each in self.site_answers if each.status == 200}.items():
+            charset, html = decode(answer)
+            yield *key, charset, html, None if html is None else html.count("\ufffd")
+
+    def fetch_robots_files(self):
+        sites = {origin(row.url) for row in self.crawl_frontier if is_web(row.url)}
+        return [(site, *self.robots_file(site)) for site in sites]
+
+    def redirect_targets(self):
+        for url, *_ in self.crawl_schedule():
+            answers, denied = self.request(url, 1, self.allowed)
+            *followed, last = answers
+            outcome = "denied" if denied else "too_many" if last.redirects else "arrived"
+            permanent = outcome == "arrived" and all(answer.status in (301, 308) for answer in followed)
+            if answers[0].redirects:
+                yield url, outcome, len(followed), last.url if followed else None, last.status, denied, permanent
+
+    def visit(self, url):
+        """Outcome, attempts and text of a page, under the robots rules that its sites give when asked."""
+
+        def allowed(target):
+            status, body = self.robots_file(origin(target))
+            return self.verdict(target, (status, robots_groups(body)))[0]
+
+        for attempt in (1, 2, 3):
+            answers, denied = self.request(url, attempt, allowed)
+            if denied:
+                return "denied", attempt if answers else 0, None
+            if answers[-1].status == 200 and (html := decode(answers[-1])[1]) is not None:
+                return "fetched", attempt, html
+        return "failed", 3, None
+
+    def crawl_sites_to_products(self):
+        queue = list({row.url for row in self.crawl_frontier if row.is_start and is_web(row.url)})
+        for url in queue:
+            outcome, attempts, html = self.visit(url)
+            if next_url(url, html) not in (None, *queue):
+                queue.append(next_url(url, html))
+            cards = pick(self.cards_of(SimpleNamespace(url=url, html=html)), f"item_no {PRODUCT}")
+            yield from ((url, item_no, outcome, attempts, *rest) for item_no, *rest in cards or [(0, *[None] * 6)])

@@ -131,7 +131,7 @@ class OddTables(random.Random):
         return self.choice(["", "\ufeff"]) + newline.join(lines) + self.choice(["", newline])
 
     def export_files(self):
-        odd_names = ["us-x.CSV", "us-y.csv.bak", "_eu.csv", ".eu.csv", "é [1]+%20 {a}.csv"]
+        odd_names = ["us-x.CSV", "us-y.csv.bak", "_eu.csv", ".eu.csv", "é [1]+%20 {a} 10:30.csv"]
         files = {
             **{f"{self.choice(FEEDS[:3])}-{number}.csv": self.export(12) for number in range(14)},
             **{name: self.export(3) for name in odd_names},
@@ -245,6 +245,33 @@ class OddTables(random.Random):
         starts += ["HTTPS://A.EXAMPLE/x", "file:///saved/a.html"]
         yield from ((url, None, flag) for url in starts for flag in (True, True, False))
 
+    def site_answers(self):
+        def page(following, text="é", encoding="utf-8"):
+            card = f'<div class="product" data-name="{text}" data-price="5" data-url="p/1"></div>'
+            return (card * 2 + f'<a rel="next" href="{following}">').encode(encoding)
+
+        def moved(url, location, status=301, attempt=1):
+            return url, attempt, status, None, location, None
+
+        a, b, site = "https://a.example", "http://b.example:8080", "https://open.example"
+        yield moved(f"{a}/robots.txt", "HTTPS://CDN.EXAMPLE/rules#top")
+        yield "https://cdn.example/rules", 1, 200, "text/plain; charset=x", None, b"User-agent: *\r\nDisallow: /cart"
+        yield f"{b}/robots.txt", 1, 404, None, None, b"User-agent: *\nDisallow: /"
+        yield from [(f"{site}/robots.txt", 1, 200, None, "/ignored", None)] * 2
+        yield "https://r1.example/robots.txt", 1, 200, None, None, b"# caf\xe9"
+        yield "https://r2.example/robots.txt", 2, 200, None, None, b""
+        yield "https://late.example/robots.txt", 1, 200, None, None, "\ufeff# open".encode()
+        yield from [(f"{a}/shop/0/", 1, 200, 'TEXT/HTML; x=1;Charset= "Shift_JIS"', None, page("../1/#x", "収納", "sjis"))] * 2
+        yield f"{a}/shop/1/", 1, 200, "text/html; charset=shop-default", None, page("../9/")
+        yield moved(f"{a}/shop/1/", "https://late.example/list", 307, attempt=3)
+        yield "https://late.example/list", 2, 200, "text/html;charset=windows-1252", None, page("../0/") + b"\x81"
+        yield f"{a}/shop/5/", 1, 200, "text/html; charset=", None, page("/cart") + b"\xf0\x9f\xff"
+        yield f"{a}/x", 1, 200, "text/html; charset=ISO-8859-1", None, page("shop/5/", "\x80", "latin-1")
+        yield from (moved(a, "/cart/1", 302), moved(f"{a}/", "p/1", 308), moved(f"{a}/p/1", "//open.example/none"))
+        yield from (moved(f"{b}/l?page=0", "?page=0"), (f"{b}/l?page=0", 2, 503, None, None, None))
+        yield from (moved(f"{b}/l?page=3", ""), (f"{b}/l?page=3", 4, 200, None, None, page("")))
+        yield from ((f"{site}/none", 1, 200, "text/html; charset=x", None, None), moved(f"{site}/1", "mailto:a@x.test"))
+
     def pages(self):
         bases = ["https://a.example", "https://a.example/b/c/d;p?q#f", "http://a.example?q/x", None]
         for number in range(30):
@@ -255,7 +282,7 @@ class OddTables(random.Random):
         return self.choice(["\n", "\r\n", "\r"]).join(self.mostly(*choices) for choices in INVOICE_LINES)
 
     def invoice_docs(self):
-        odd_names = ["_a.txt", ".b.txt", "c d+%41[é].txt", "e.TXT", "f.txt.bak"]
+        odd_names = ["_a.txt", ".b.txt", "c d+%41[é] 10:30.txt", "e.TXT", "f.txt.bak"]
         for number, name in enumerate(odd_names + [f"doc{number}.txt" for number in range(115)]):
             yield number, name, self.instant(), self.mostly([self.invoice_text()], [None, ""], 0.08)
 

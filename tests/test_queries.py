@@ -36,6 +36,13 @@ SIZE_SENSITIVE = [
     "crawl_schedule",
     "product_price_history",
     "duplicate_invoices",
+    "scrape_listings",
+    "upsert_product_catalog",
+    "frontier_discovery",
+    "delisted_products",
+    "extractor_agreement",
+    "ungrounded_model_values",
+    "fetch_robots_files",
 ]
 # These return rows even without input, or loop or store in ways that could trip over nothing.
 EMPTINESS_SENSITIVE = [
@@ -44,6 +51,7 @@ EMPTINESS_SENSITIVE = [
     "merge_export_batches",
     "customer_identity_clusters",
     "pagination_crawl",
+    "crawl_sites_to_products",
     "upsert_product_catalog",
     "invoice_triage_summary",
     "review_threshold_sweep",

@@ -1,7 +1,7 @@
 """The scraping and fetching jobs end to end. All sites and pages are made up, and no request leaves the test."""
 
+import datetime as dt
 import io
-import time
 import urllib.error
 import urllib.request
 from email.message import Message
@@ -13,13 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.plans.results import for_analysis
-from gleanery.plans.web import catalog, fetching, listings, queries, robots
+from gleanery.plans.web import answers, catalog, fetching, job, links, listings, queries, robots
+from gleanery.plans.web.answers import Reply
 from gleanery.sources.store import TableStore
 from gleanery.sources.tables import SCHEMAS, read_table
 from tests.brute_force.common import group
 from tests.brute_force.web import Web, origin
 from tests.comparing import assert_same_rows
-from tests.files import csv_in, json_in
+from tests.files import csv_in, first_rows, json_in, write_files
 
 
 @pytest.fixture(scope="module")
@@ -31,15 +32,22 @@ def frontier_of(spark, urls):
     return spark.createDataFrame([(url, None, True) for url in urls], SCHEMAS["crawl_frontier"])
 
 
+def assert_polite(log, delay_seconds):
+    for fetches in group(log, lambda fetch: origin(fetch.url)).values():
+        assert all((b - a).total_seconds() >= delay_seconds for a, b in pairwise(sorted(f.fetched_at for f in fetches)))
+    for attempts in group(sorted(log, key=lambda fetch: fetch.attempt), lambda fetch: fetch.url).values():
+        assert all((b.fetched_at - a.fetched_at).total_seconds() >= 2**a.attempt for a, b in pairwise(attempts))
+
+
 def test_both_exports_hold_the_records_and_denied_pages_are_reported(spark, odd, odd_dir, tmp_path):
     queries.scrape_listings(spark, odd_dir, tmp_path)
     output, products = TableStore(spark, tmp_path), [row[2:] for row in odd.scrape_listings()]
-    assert_same_rows(output.read("products_csv"), products)
-    assert_same_rows([tuple(record.values()) for record in json_in(output, "products_json")], products)
-    assert list(csv_in(output, "products_csv")[0]) == list(listings.PRODUCT_COLUMNS)
-    assert json_in(output, "summary") == [{"records": len(products)}]
+    assert_same_rows(output.read("products.csv"), products)
+    assert_same_rows([tuple(record.values()) for record in json_in(output, "products.json")], products)
+    assert list(csv_in(output, "products.csv")[0]) == list(listings.PRODUCT_COLUMNS)
+    assert json_in(output, "products_summary.json") == [{"records": len(products)}]
     denied = [(url, *odd.verdict(url)[1:]) for url in odd.latest if not odd.allowed(url)]
-    assert_same_rows(output.read("denied_pages"), denied)
+    assert_same_rows(output.read("denied_pages.csv"), denied)
 
 
 def test_allowed_and_denied_urls_are_stored_apart(spark, odd, odd_dir, tmp_path):
@@ -56,7 +64,7 @@ def test_catalog_ignores_batch_order_and_repeated_batches(spark, odd, odd_dir, t
         catalog.upsert_batch(fetches.where(batches[name]), name, policies, TableStore(spark, tmp_path))
     store = TableStore(spark, tmp_path)
     assert store.batches == ["new", "old"]
-    assert_same_rows(for_analysis(store.read("catalog").drop("last_fetch_id")), odd.upsert_product_catalog())
+    assert_same_rows(for_analysis(store.read("catalog").drop("fetch_id")), odd.upsert_product_catalog())
 
 
 def test_a_pandas_udf_can_be_the_page_parser(spark):
@@ -71,49 +79,84 @@ def test_a_pandas_udf_can_be_the_page_parser(spark):
     assert_same_rows(products, [("Lamp", 1299.5, "USD", True, None, "https://a.example/p/1")])
 
 
-def test_a_fetcher_backs_off_and_gives_up_after_three_attempts():
-    answers, pauses = iter([503, 200, 200, None, 500, 404]), []
+def test_the_catalog_of_a_grown_log_equals_a_fresh_one(spark, odd, odd_dir, tmp_path):
+    queries.upsert_product_catalog(spark, first_rows(odd_dir, "listing_pages", tmp_path / "early", 0.4), tmp_path / "out")
+    assert_same_rows(queries.upsert_product_catalog(spark, odd_dir, tmp_path / "out"), odd.upsert_product_catalog())
+    batches = TableStore(spark, tmp_path / "out").batches
+    queries.upsert_product_catalog(spark, odd_dir, tmp_path / "out")
+    assert TableStore(spark, tmp_path / "out").batches == batches
+
+
+def test_a_product_is_delisted_only_on_evidence(spark):
+    listed = '<body><div class="product" data-url="/p"></div></body>'
+    latest = {"whole": (200, "<body></BODY >"), "missing": (404, None), "gone": (410, listed), "still": (200, listed)}
+    latest |= {"null": (200, None), "empty": (200, ""), "cut": (200, listed[:20]), "down": (503, "<body></body>")}
+    visits = [(site, day, *answer) for site in latest for day, answer in enumerate([(200, listed), latest[site]], 1)]
+    rows = [(no, f"https://{site}/", dt.datetime(2025, 1, day), *answer) for no, (site, day, *answer) in enumerate(visits)]
+    delisted = catalog.delisted(spark.createDataFrame(rows, SCHEMAS["listing_pages"]))
+    assert_same_rows(delisted.select("url"), [(f"https://{site}/p",) for site in ("whole", "missing", "gone")])
+
+
+def test_a_card_without_a_link_proposes_its_own_page(spark):
+    fetches = spark.createDataFrame([(1, "http://a/4#top", None, 200, '<div class="product">')], SCHEMAS["listing_pages"])
+    policies = robots.site_policies(spark.createDataFrame([], SCHEMAS["robots_files"]))
+    assert links.undiscovered_urls(fetches, frontier_of(spark, []), policies).first().url == "http://a/4"
 
-    def transport(url, user_agent):
-        assert user_agent == fetching.USER_AGENT
-        if (status := next(answers)) is None:
-            raise TimeoutError
-        return status, ""
 
-    log = fetching.Fetcher(transport, sleep=pauses.append)({"urls": ["a", "b", "c"]})
-    requests = [(entry["url"], entry["status"]) for entry in log]
-    assert requests == [("a", 503), ("a", 200), ("b", 200), ("c", None), ("c", 500), ("c", 404)]
-    assert pauses == [2, 1, 1, 2, 4, 1]
+def test_saved_pages_are_read_by_path_and_missing_ones_reported(spark, tmp_path):
+    write_files(tmp_path, {"a b.html": '<div class="product" data-name="x\r\ny" data-url="p">', "_empty.html": ""})
+    paths = [f"{tmp_path}/a b.html", f"file://{tmp_path}/a%20b.html", f"{tmp_path}/_empty.html", f"{tmp_path}/no.html"]
+    output = TableStore(spark, tmp_path / "out")
+    records = job.scrape_paths(spark.createDataFrame(zip(paths), "page_path string"), output)
+    found = [(1, "scraped", "x\ny", f"{base}/p") for base in (tmp_path, f"file://{tmp_path}")]
+    found += [(0, outcome, None, None) for outcome in ("no_cards", "missing")]
+    assert_same_rows(records.select("item_no", "outcome", "name", "url"), found)
+    assert_same_rows(output.read("unscraped_pages.csv"), zip(paths[2:], ["no_cards", "missing"]))
+    assert len(csv_in(output, "products.csv")) == 2
 
 
-def test_a_crawl_obeys_robots_rules_keeps_its_pace_and_resumes(spark, tmp_path):
+def test_a_replay_logs_every_attempt_at_a_polite_time(spark, odd, odd_dir):
+    log = queries.fetch_listings_live(spark, odd_dir).collect()
+    assert {fetch.url for fetch in log} == {url for url, *_ in odd.crawl_schedule()}
+    assert all(fetch.status == odd.request(fetch.url, fetch.attempt, odd.allowed)[0][-1].status for fetch in log)
+    assert_polite([fetch for fetch in log if fetch.url.islower()], 1)
+    assert {fetch.attempt for fetch in log} == {1, 2, 3}
+
+
+def test_a_live_crawl_obeys_robots_rules_keeps_its_pace_and_resumes(spark, tmp_path):
     def transport(url, user_agent):
-        if "down" in url:
+        assert user_agent == "Tester/1" and "cart" not in url
+        if "down" in url or url.endswith("/silent"):
             raise ConnectionRefusedError
-        return 200, "User-agent: *\nDisallow: /cart" if url.endswith("robots.txt") else f"page {url}"
-
-    fetcher = fetching.Fetcher(transport, delay_seconds=0.05, sleep=time.sleep)
-    wanted = [f"https://{site}.example/{number}" for site in "ab" for number in range(5)]
-    off_limits = ["https://a.example/cart", "https://down.example/", "file:///saved/a.html"]
-    frontier = frontier_of(spark, wanted * 2 + off_limits)
-    policies = robots.site_policies(fetching.fetch_robots_files(frontier, fetcher))
-    fetching.fetch_frontier(frontier_of(spark, wanted[:1]), policies, TableStore(spark, tmp_path), fetcher)
-    log = fetching.fetch_frontier(frontier, policies, TableStore(spark, tmp_path), fetcher, wave_size=3).collect()
-    assert sorted((fetch.url, fetch.html) for fetch in log) == [(url, f"page {url}") for url in wanted]
-    assert len(TableStore(spark, tmp_path).batches) == 3
-    for fetches in group(log, lambda fetch: origin(fetch.url)).values():
-        assert all((b - a).total_seconds() >= 0.05 for a, b in pairwise(sorted(f.fetched_at for f in fetches)))
+        if url.endswith("robots.txt"):
+            return Reply(200, body=b"User-agent: *\nDisallow: /cart")
+        return Reply(302, location="/cart") if url.endswith("/moved") else Reply(200, body=b'<div class="product">')
+
+    def crawl_with(fetcher):
+        web = answers.LiveWeb(TableStore(spark, tmp_path / "recording"), fetcher, wave_size=3)
+        records = fetching.crawl(frontier_of(spark, [*outcomes] * 2), web, TableStore(spark, tmp_path / "out"))
+        assert_same_rows(records.select("page_url", "outcome", "attempts"), [(url, *end) for url, end in outcomes.items()])
 
+    outcomes = {f"https://{site}.example/{number}": ("fetched", 1) for site in "ab" for number in range(4)}
+    outcomes |= {"https://a.example/cart": ("denied", 0), "https://a.example/moved": ("denied", 1)}
+    outcomes |= {"https://down.example/": ("denied", 0), "https://b.example/silent": ("failed", 3)}
+    crawl_with(answers.Fetcher(transport, "Tester/1", delay_seconds=0.05))
+    assert_polite(TableStore(spark, tmp_path / "out").read("fetch_log").collect(), 0.05)
+    crawl_with(answers.Fetcher(lambda url, user_agent: 1 / 0))
 
-def test_the_http_transport_identifies_itself_and_decodes_the_page(monkeypatch):
+
+def test_the_http_transport_identifies_itself_and_hands_redirects_back(monkeypatch):
     def answer(opener, request, timeout):
         assert request.get_header("User-agent") == "Tester/1"
-        if request.full_url != "https://a.example/caf%C3%A9?a=%20":
-            raise urllib.error.HTTPError(request.full_url, 404, "Not Found", Message(), None)
         headers = Message()
-        headers["Content-Type"] = "text/html; charset=latin-1"
+        if request.full_url != "https://a.example/caf%C3%A9?a=%20":
+            headers["Location"] = "/new"
+            raise urllib.error.HTTPError(request.full_url, 301, "Moved", headers, None)
+        headers["Content-Type"] = "text/html"
         return addinfourl(io.BytesIO(b"caf\xe9"), headers, request.full_url, 200)
 
     monkeypatch.setattr(urllib.request.OpenerDirector, "open", answer)
-    assert fetching.http_get("https://a.example/café?a=%20", "Tester/1") == (200, "café")
-    assert fetching.http_get("https://a.example/gone", "Tester/1") == (404, None)
+    assert answers.http_get("https://a.example/café?a=%20", "Tester/1") == (200, "text/html", None, b"caf\xe9")
+    assert answers.http_get("https://a.example/old", "Tester/1") == (301, None, "/new", None)
+    with pytest.raises(OSError, match="not on the web"):
+        answers.http_get("file:///saved/a.html", "Tester/1")
