@@ -5,7 +5,7 @@ extends a rolling 128-bit hash of the turns before it. A conversation whose fina
 somewhere is such a snapshot, and an anti-join removes it. The maximal conversations that remain are rendered.
 
 The rolling hash is an exclusive or of hashes of place and content, so it can be computed in slices, and a
-conversation of any length is never gathered in one task. Texts are shuffled once, to be rendered.
+conversation of any length is never gathered in one task. Texts take no part until the kept turns are rendered.
 """
 
 from dataclasses import dataclass
@@ -63,7 +63,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     conversation, turn_key = F.struct("conv_id"), F.struct("conv_id", "turn", "digest").alias("turn_key")
     kept = lookup_join(placed.withColumn("conversation", conversation), _maximal(placed), ["conversation"], ["place"])
     layout = kept.where("copies > 0").select(turn_key, "conv_id", "copies", "offset", "chars", "trained_from")
-    texts = lookup_join(rendered.select(turn_key, "text").distinct(), layout, ["turn_key"], [], "inner")
+    texts = lookup_join(rendered.select(turn_key, "text"), layout, ["turn_key"], [], "inner")
     return _joined_up(texts, template)
 
 
@@ -94,7 +94,7 @@ def _maximal(placed: DataFrame) -> DataFrame:
 
 def _joined_up(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     part = F.floor(F.col("offset") / template.part_chars).alias("part")
-    gathered = F.sort_array(F.collect_list(F.struct("offset", "chars", "trained_from", "text"))).alias("turns")
+    gathered = F.sort_array(F.collect_set(F.struct("offset", "chars", "trained_from", "text"))).alias("turns")
     parts = turns.groupBy("conv_id", part, "copies").agg(gathered, F.min("offset").alias("origin"))
 
     def span(turn: Column) -> Column:
