@@ -33,8 +33,8 @@ def shard_documents(docs: DataFrame, shards: int, order: Sequence[Column]) -> Da
     described = [row_digest, F.unhex(F.md5("text")).alias("group"), *[key.alias(name) for name, key in keys.items()]]
     outlines = checkpoint(docs.select("doc_id", *described))
     placed = assign_shards(outlines.drop("group"), links_within(outlines, "group"), shards, list(keys))
-    contents = docs.select(row_digest, row.dropFields("shard", "slot").alias("row")).distinct()
-    fetched = lookup_join(placed.select("row_digest", "shard", "slot"), contents, ["row_digest"], ["shard", "slot"])
+    contents = docs.select(row_digest, row.dropFields("shard", "slot").alias("row")).dropDuplicates(["row_digest"])
+    fetched = lookup_join(contents, placed.select("row_digest", "shard", "slot"), ["row_digest"], [], "inner")
     return fetched.select("row.*", "shard", "slot")
 
 
