@@ -27,7 +27,7 @@ from gleanery.operators.staging import checkpoint, checkpoint_with
 
 _STRIDE_WORDS = 8
 _MAX_WINDOW_STRIDES = 8
-_SEARCH_BYTES = 2**17
+_SEARCH_WORDS = 2**15
 _VERIFY_BYTES = 2**24
 _VERIFY_CELLS = 2**20
 _MATCH_SCHEMA = "doc_id bigint, item_id bigint, cosine double, overlap double, has_answer boolean"
@@ -105,7 +105,8 @@ def _item_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[list[_Ite
     items = benchmark.select(F.col("item_id").cast("bigint"), *columns).toDF("item_id", "text", "answer").distinct()
     queued = items.select("*", F.lit(0).alias("all"), F.xxhash64("*").alias("lot"))
     queued = over_earlier_rows(queued, ["all"], ["lot"], ahead=total(F.octet_length("text") + F.octet_length("answer")))
-    blocked, seen = checkpoint_with(queued.withColumn("block", F.expr(f"ahead div {search.block_bytes}")), last=F.max("block"))
+    blocked = queued.withColumn("block", F.expr(f"ahead div {search.block_bytes}"))
+    blocked, seen = checkpoint_with(blocked, last=F.max("block"))
     for block in range((seen["last"] or 0) + 1):
         table = blocked.where(F.col("block") == block).toArrow().sort_by("lot")
         packed = (latent.terms_of(table[name].combine_chunks()) for name in ("text", "answer"))
@@ -153,7 +154,7 @@ class _Searcher:
 
     def _candidates(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Document, place in `terms`, probe and cosine of the windows that are close to a probe of their width."""
-        for first, stop in arrays.runs_of_size(np.diff(bounds) + _MAX_WINDOW_STRIDES * _STRIDE_WORDS, _SEARCH_BYTES // 4):
+        for first, stop in arrays.runs_of_size(np.diff(bounds) + _MAX_WINDOW_STRIDES * _STRIDE_WORDS, _SEARCH_WORDS):
             own = terms[bounds[first] : bounds[stop]], bounds[first : stop + 1]
             rows, row_bounds = latent.in_rows(*own, _STRIDE_WORDS, _MAX_WINDOW_STRIDES)
             docs = np.repeat(np.arange(first, stop), np.diff(row_bounds))
@@ -171,8 +172,10 @@ class _Searcher:
                 probe, window = np.divmod(np.flatnonzero(products >= self._search.min_cosine * lengths), count)
                 yield docs[window], places[window], probes[probe], products[probe, window] / lengths[window]
 
-    def _verify(self, item: _Item, terms: np.ndarray, starts: np.ndarray, bounds: np.ndarray, docs: np.ndarray) -> tuple:
-        """Which of the places where the item may start are leaks, with their overlaps and whether the answer is near."""
+    def _verify(
+        self, item: _Item, terms: np.ndarray, starts: np.ndarray, bounds: np.ndarray, docs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the item's possible starts are leaks, with their overlaps and whether the answer is near."""
         slack = 2 * _STRIDE_WORDS + len(item.terms) // 4
         places = starts[:, None] + np.arange(-slack, len(item.terms) + len(item.answer) + slack)
         in_document = (places >= bounds[docs, None]) & (places < bounds[docs + 1, None])

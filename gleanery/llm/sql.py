@@ -7,24 +7,30 @@ WITH RECURSIVE texts AS (
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id,
-           list_distinct([array_to_string(words[i:i + 4], ' ')
-                          FOR i IN range(1, greatest(len(words) - 4, sign(len(words))) + 1)]) AS shingles
-    FROM texts
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
 ), held AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                     lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+    FROM placed
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 0 OR place + 5 <= n_words
+), sets AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN held USING (doc_id) GROUP BY doc_id
+), sized AS (
+    SELECT * FROM held JOIN sets USING (doc_id)
 ), links AS (
     SELECT one.doc_id AS a, other.doc_id AS b
-    FROM held one JOIN held other USING (shingle)
-    GROUP BY a, b, one.size, other.size
-    HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
+    FROM sized one JOIN sized other USING (shingle)
+    GROUP BY a, b, one.n_shingles, other.n_shingles
+    HAVING 100 * count(*) >= 75 * (one.n_shingles + other.n_shingles - count(*))
 ), reached AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION
     SELECT doc_id, b FROM reached JOIN links ON other = a
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sets JOIN reached USING (doc_id)
 GROUP BY doc_id, n_shingles
 """

@@ -51,7 +51,8 @@ def page_records(pages: DataFrame, captured: str, min_revisit_bytes: int = 100)
     judged = lookup_join(captures, originals.drop("latest"), ["digest"], ["page_id"], reread=True)
     is_revisit = F.col("page_id") > F.col("original")
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
+    content = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http = _header("HTTP/1.1 200 OK", content)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("sha256:"), "digest"))),
@@ -77,7 +78,8 @@ def add_to_archive(records: DataFrame, archive: TableStore, batch: str) -> None:
     body = F.coalesce("body", F.lit(b""))
     named = F.regexp_substr(header_field("WARC-Payload-Digest"), F.lit("(?<=^sha256:)[0-9a-f]{64}$"))
     borrowed = F.when((F.length(body) == 0) & (header_field("WARC-Type") == "revisit"), named)
-    heads = records.select("head", F.coalesce(borrowed, F.sha2(body, 256)).alias("digest"), borrowed.isNull().alias("own"))
+    address = F.coalesce(borrowed, F.sha2(body, 256))
+    heads = records.select("head", address.alias("digest"), borrowed.isNull().alias("own"))
 
     offered = records.select(F.sha2(body, 256).alias("digest"), body.alias("payload"))
     agreed = F.when(F.min("payload") == F.max("payload"), F.min("payload"))
@@ -109,7 +111,7 @@ def write_warc_files(restored: DataFrame, path: str) -> None:
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records (`head`, `body`) of plain or gzipped WARC files. A task holds one file, as it is stored, at a time."""
+    """The records (`head`, `body`) of plain or gzipped WARC files. Each file, as stored, must fit in a task."""
 
     def split(files: Batches) -> Batches:
         for content in (value.as_py() for batch in files for value in batch["content"]):

@@ -41,13 +41,15 @@ class Prose(random.Random):
 ODD_TEXTS = [
     *[None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "ONE", "É", "é", "1 2 3", "a\xa0b c d\x85e\x1f", "nul\x00 byte"],
     *["日本語のテキスト" * 9, "😀 a 😀 b 😀 c", "x" * 70_000, "x" * 69_999 + "y", "a b c d e", "A  b\tc\nd e\n"],
-    *["a b c d e f", "go " * 300, "<|endoftext|> it's #1 & <b>50%</b> | $5*", "same\r\nsame\r\nsame", Prose(9).text(30_000)],
+    *["a b c d e f", "go " * 300, "<|endoftext|> it's #1 & <b>50%</b> | $5*", "same\r\nsame\r\nsame"],
+    Prose(9).text(30_000),
 ]
 
 
 def table(spark: SparkSession, rows, schema: str = "doc_id bigint, text string") -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
 
 def cluttered(rows: DataFrame) -> DataFrame:

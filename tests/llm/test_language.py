@@ -35,7 +35,8 @@ def test_likelihoods_sum_over_all_segmentations():
         return sum(probabilities[cut].prod(axis=0) for cut in segmentations(word, trie.pieces))
 
     expected = [sum((np.log(likelihood(word)) for word in spaced_words(text)), np.zeros(2)) for text in TEXTS]
-    assert np.allclose(language.log_likelihoods(pa.array(TEXTS), LanguageModel(["x", "y"], trie, probabilities)), expected)
+    model = LanguageModel(["x", "y"], trie, probabilities)
+    assert np.allclose(language.log_likelihoods(pa.array(TEXTS), model), expected)
 
 
 def test_one_training_step_gives_the_expected_counts(spark):

@@ -35,7 +35,8 @@ def tangled_texts():
 
 def test_groups_equal_brute_force(spark, either_size):
     rows = with_odd_rows(tangled_texts())
-    assert_same_rows(find_near_duplicates(cluttered(table(spark, rows)), MinHash(tile_shingles=2000)), brute_force(rows))
+    found = find_near_duplicates(cluttered(table(spark, rows)), MinHash(tile_shingles=2000))
+    assert_same_rows(found, brute_force(rows))
 
 
 def test_members_that_resemble_each_other_but_not_the_hub_are_linked(spark):
@@ -62,7 +63,8 @@ def test_signatures_agree_as_often_as_the_sets_overlap(length):
 
 
 def test_dropping_keeps_the_first_document_with_all_its_columns(spark):
-    docs = cluttered(table(spark, [("Same words", 7), ("same  words", 3), (None, 4), (None, 5)], "text string, doc_id int"))
+    rows = [("Same words", 7), ("same  words", 3), (None, 4), (None, 5)]
+    docs = cluttered(table(spark, rows, "text string, doc_id int"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == ["text", "doc_id", *CLASHING]
     assert_same_rows(kept.select("doc_id"), [(3,), (4,), (5,)])

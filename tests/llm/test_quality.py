@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm import queries
 from gleanery.llm.quality import QualityRules, assess_quality, drop_low_quality, fit_log_ratios
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import CLASHING, Prose, cluttered, table, with_odd_rows, words_of
 
 
@@ -36,28 +36,32 @@ def test_figures_equal_brute_force_and_decide_alone_without_trusted_text(spark):
 
 def test_the_score_is_the_mean_log_ratio_of_the_hashed_counts(spark, either_size):
     prose, rules = Prose(), QualityRules(buckets=512)
-    # The last texts are corrupted on purpose.
-    texts = [prose.text(50) + "." for _ in range(30)] + [prose.text(50).replace(" ", "!! ") for _ in range(8)] + ["", "a"]
+    # The junk is corrupted on purpose.
+    junk = [prose.text(50).replace(" ", "!! ") for _ in range(8)]
+    texts = [prose.text(50) + "." for _ in range(30)] + junk + ["", "a"]
     marks = re.escape(string.punctuation)
     tokens = [re.findall(rf"[^\s{marks}]+|[{marks}]+", text) for text in texts]
     grams = [[(token, None) for token in own] + list(zip(own, own[1:])) for own in tokens]
     distinct = table(spark, {gram for own in grams for gram in own}, "a string, b string")
     bucket = {(a, b): value % 512 for a, b, value in distinct.select("a", "b", F.hash("a", "b")).collect()}
     trusted, raw = (Counter(bucket[gram] for own in some for gram in own) for some in (grams[:20], grams))
-    ratio = {key: math.log((trusted[key] + 5) / (count * trusted.total() / raw.total() + 5)) for key, count in raw.items()}
+    share = trusted.total() / raw.total()
+    ratio = {key: math.log((trusted[key] + 5) / (count * share + 5)) for key, count in raw.items()}
     expected = [sum(ratio[bucket[gram]] for gram in own) / max(len(own), 1) for own in grams]
 
     docs = cluttered(table(spark, enumerate(texts)))
-    model = fit_log_ratios(docs, table(spark, [(doc_id,) for doc_id in [*range(20), 3, None, 999]], "doc_id bigint"), rules)
+    model = fit_log_ratios(docs, table(spark, zip([*range(20), 3, None, 999]), "doc_id bigint"), rules)
     assert [row.score for row in assess_quality(docs, model, rules).sort("doc_id").collect()] == pytest.approx(expected)
     kept = drop_low_quality(docs, model, rules)
-    assert (kept.columns, sorted(rows_of(kept.select("doc_id")))) == (["doc_id", "text", *CLASHING], list(zip(range(30))))
+    assert kept.columns == ["doc_id", "text", *CLASHING]
+    assert_same_rows(kept.select("doc_id"), zip(range(30)))
 
 
 def test_documents_with_held_out_labels_are_judged_right(spark, typical_dir):
     docs, labels = (queries.read_corpus_table(spark, typical_dir, name) for name in ("documents", "labels"))
     model = fit_log_ratios(docs, queries.trusted_documents(spark, typical_dir).where("doc_id % 2 = 0"))
-    judged = assess_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id").where("not base_failed").collect()
+    held_out = labels.where("doc_id % 2 = 1")
+    judged = [row for row in assess_quality(docs, model).join(held_out, "doc_id").collect() if not row.base_failed]
     for quality in (0, 1):
         right = [row.kept == bool(quality) for row in judged if row.quality == quality]
         assert len(right) >= 5 and sum(right) >= 0.95 * len(right)

@@ -21,7 +21,8 @@ def raw_record(kind, block, extra=b""):
 
 
 def test_pages_are_described_as_they_were_archived(spark, tmp_path, either_size):
-    htmls = ["é" * 50] * 30 + ["x" * 99] * 2 + [None, "\r\n\r\nWARC/1.1\r\nWARC-Refers-To: <urn:page:1>\r\n\r\n", *ODD_TEXTS]
+    forgery = "\r\n\r\nWARC/1.1\r\nWARC-Refers-To: <urn:page:1>\r\n\r\n"
+    htmls = ["é" * 50] * 30 + ["x" * 99] * 2 + [None, forgery, *ODD_TEXTS]
     urls = ["https://a.example/", None, "https://a.example/a b\r\nWARC-Type: revisit"]
     rows = [(page_id - 5, urls[page_id % 3], html) for page_id, html in enumerate(htmls)]
     rows += [rows[1], (None, None, htmls[0])]
@@ -29,7 +30,8 @@ def test_pages_are_described_as_they_were_archived(spark, tmp_path, either_size)
 
     def described(page_id, payload):
         refers_to = -5 if payload == htmls[0].encode() and page_id not in (-5, None) else None
-        return page_id, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if refers_to else "response", refers_to
+        record_type = "revisit" if refers_to else "response"
+        return page_id, len(payload), hashlib.sha256(payload).hexdigest(), record_type, refers_to
 
     for _ in range(2):
         archived = queries.archived_pages(spark, str(tmp_path), f"{tmp_path}/archive")
@@ -41,7 +43,8 @@ def test_pages_are_described_as_they_were_archived(spark, tmp_path, either_size)
 def test_foreign_files_survive_the_archive_byte_for_byte(spark, tmp_path):
     image, http = bytes(range(256)) + b"\r\n\r\n", b"Content-Type: application/http\r\n"
     first = [raw_record(b"warcinfo", b""), raw_record(b"response", b"HTTP/1.0 200\r\nAge: 1\r\n\r\n" + image, http)]
-    second = [raw_record(b"response", b"HTTP/1.0 200\r\nAge: \xff\r\n\r\n" + image, http), raw_record(b"resource", first[1])]
+    again = raw_record(b"response", b"HTTP/1.0 200\r\nAge: \xff\r\n\r\n" + image, http)
+    second = [again, raw_record(b"resource", first[1])]
     (tmp_path / "first.warc").write_bytes(b"".join(record + b"\r\n\r\n" for record in first))
     (tmp_path / "second.warc.gz").write_bytes(b"".join(gzip.compress(record + b"\r\n\r\n") for record in second))
     archive = TableStore(spark)
