@@ -31,7 +31,8 @@ def inventory(spark: SparkSession, output_dir: str, reporting_currency: str = "U
         column = amount and amount.format(currency=reporting_currency.lower())
         if present := folder.has(name):
             schema = f"{column} double" if file_format == "json" else None
-            records = spark.read.load(escape_glob(f"{output_dir}/{name}"), file_format, schema, **FORMAT_OPTIONS[file_format])
+            path = escape_glob(f"{output_dir}/{name}")
+            records = spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
         else:
             records = spark.range(0).toDF(column or "value")
         total = F.coalesce(F.sum(F.col(column).cast("decimal(38,2)")), F.lit(0)) if column else F.lit(None)

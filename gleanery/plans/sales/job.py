@@ -60,4 +60,5 @@ def clean_folder(
 
 def _one_row(spark: SparkSession, figures: dict[str, int | Decimal]) -> DataFrame:
     types = {name: "bigint" if isinstance(value, int) else money.TOTAL for name, value in figures.items()}
-    return spark.range(1, numPartitions=1).select(*[F.lit(figures[name]).cast(types[name]).alias(name) for name in types])
+    columns = [F.lit(value).cast(types[name]).alias(name) for name, value in figures.items()]
+    return spark.range(1, numPartitions=1).select(*columns)

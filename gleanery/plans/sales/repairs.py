@@ -35,7 +35,12 @@ def repair_log(rows: DataFrame, config: CleaningConfig, *identity: str) -> DataF
 
     changes = row_per_entry({name: change(name).cast("array<string>") for name in CELL_COLUMNS})
     cells = sales.select(*identity, *SOURCE_ORDER, changes.alias("column_name", "change")).selectExpr(
-        *identity, "column_name", *SOURCE_ORDER, "change[0] as raw_text", "change[1] as clean_text", "change[2] as repair"
+        *identity,
+        "column_name",
+        *SOURCE_ORDER,
+        "change[0] as raw_text",
+        "change[1] as clean_text",
+        "change[2] as repair",
     )
     repair = F.when(tidy("raw_text") == F.col("clean_text"), "white space").otherwise(F.col("repair"))
     return cells.where("raw_text != clean_text").withColumn("repair", repair)

@@ -114,7 +114,8 @@ def report_lines(summary: DataFrame, issues: DataFrame, config: CleaningConfig)
 
 def _outcome_counts() -> dict[str, Column]:
     names = {"clean": "rows_clean", "rejected": "rows_rejected", "duplicate": "duplicates_removed"}
-    return {"rows_in": F.count("outcome")} | {name: F.count_if(F.col("outcome") == kind) for kind, name in names.items()}
+    counts = {name: F.count_if(F.col("outcome") == outcome) for outcome, name in names.items()}
+    return {"rows_in": F.count("outcome"), **counts}
 
 
 def _revenue_column(config: CleaningConfig) -> str:

@@ -47,7 +47,8 @@ def track_prices(
             return
         known = store.read("last_prices", seen["buckets"]) if store.batches else arrived.limit(0)
         firsts = arrived.groupBy("url").agg(F.min(F.struct(*FETCH_ORDER)).alias("first"))
-        met = lookup_join(known, firsts, ["url"], [], "inner").withColumn("late", F.col("first") < F.struct(*FETCH_ORDER))
+        is_late = F.col("first") < F.struct(*FETCH_ORDER)
+        met = lookup_join(known, firsts, ["url"], [], "inner").withColumn("late", is_late)
         met, late = checkpoint_with(met.drop("first"), buckets=F.collect_set(F.when(F.col("late"), bucket)))
         context = arrived.unionByName(met.where("not late").drop("late"))
         if late["buckets"]:

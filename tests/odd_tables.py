@@ -261,7 +261,8 @@ class OddTables(random.Random):
         yield "https://r1.example/robots.txt", 1, 200, None, None, b"# caf\xe9"
         yield "https://r2.example/robots.txt", 2, 200, None, None, b""
         yield "https://late.example/robots.txt", 1, 200, None, None, "\ufeff# open".encode()
-        yield from [(f"{a}/shop/0/", 1, 200, 'TEXT/HTML; x=1;Charset= "Shift_JIS"', None, page("../1/#x", "収納", "sjis"))] * 2
+        japanese = page("../1/#x", "収納", "shift_jis")
+        yield from [(f"{a}/shop/0/", 1, 200, 'TEXT/HTML; x=1;Charset= "Shift_JIS"', None, japanese)] * 2
         yield f"{a}/shop/1/", 1, 200, "text/html; charset=shop-default", None, page("../9/")
         yield moved(f"{a}/shop/1/", "https://late.example/list", 307, attempt=3)
         yield "https://late.example/list", 2, 200, "text/html;charset=windows-1252", None, page("../0/") + b"\x81"

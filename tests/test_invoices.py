@@ -59,7 +59,8 @@ def test_line_items_equal_the_plain_pattern_on_random_lines(spark):
     choose, parts = random.Random(0), ["x", "X", "@", "@", " ", "\xa0", "$", "2", "9.50", ",", "Icon Pack"]
     lines = ["3 x @2x Icon Pack @ $9.00", *("3 x" + "".join(choose.choices(parts, k=7)) for _ in range(3000))]
     found = spark.createDataFrame(zip(lines), "line string").select(patterns.line_items(F.col("line"))).collect()
-    assert [[item.asDict() for item in items] for (items,) in found] == [read_document(line)["line_items"] for line in lines]
+    expected = [read_document(line)["line_items"] for line in lines]
+    assert [[item.asDict() for item in items] for (items,) in found] == expected
     assert tuple(found[0][0][0]) == ("@2x Icon Pack", 3.0, 9.0)
 
 
@@ -76,7 +77,8 @@ def test_released_tables_hold_the_released_records_and_their_items(spark, odd, o
     output, released = TableStore(spark, tmp_path), {fate.record_id for fate in fates if fate.status == "released"}
     records = [record for record in odd.invoice_records if record.record_id in released]
     items = [(r.record_id, no, *item.values()) for r in records for no, item in enumerate(r.line_items, 1)]
-    assert_same_rows(output.read("released_invoices").select("record_id", "total"), [(r.record_id, r.total) for r in records])
+    totals = [(record.record_id, record.total) for record in records]
+    assert_same_rows(output.read("released_invoices").select("record_id", "total"), totals)
     assert_same_rows(output.read("released_line_items"), items)
     withheld = [fate[:2] for fate in fates if fate.record_id not in released]
     assert_same_rows(output.read("withheld_invoices").select("record_id", "status"), withheld)

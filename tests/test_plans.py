@@ -78,7 +78,7 @@ def test_sales_cells_are_parsed_by_generated_code(spark, odd_dir, plan_of):
         (invoices.ungrounded_model_values, "gleanery.functions.json_values.object_span", ("model_responses", "true")),
     ],
 )
-def test_large_joins_parse_each_page_or_answer_once(spark, odd_dir, as_if_huge, monkeypatch, query, parser, parsed_rows):
+def test_large_joins_parse_each_row_once(spark, odd_dir, as_if_huge, monkeypatch, query, parser, parsed_rows):
     evaluations, parse = spark.sparkContext.accumulator(0), resolve_name(parser)
     counted = F.udf(lambda _: not evaluations.add(1), "boolean")("html" if "status" in parsed_rows[1] else "response")
     monkeypatch.setattr(parser, lambda *args: F.when(counted, parse(*args)))

@@ -110,8 +110,9 @@ def test_only_real_currency_names_conflict_with_a_feed(spark):
     cases = [("12,50 € incl. VAT", "EUR", None), ("5 net", "EUR", None), ("$5", "SGD", None), ("¥5", "CNY", None)]
     cases += [(cell, "EUR", "USD") for cell in ("$19.99", "US$ 19.99", "19.99 usd", "VAT 5 USD")]
     cases += [("US$5", "SGD", "USD"), ("S$5", "USD", "SGD"), ("$5 HKD", "USD", "HKD"), ("5€", "USD", "EUR")]
-    sales = spark.createDataFrame([(at, *case[:2]) for at, case in enumerate(cases)], ["raw_id", "raw_unit_price", "currency_original"])
-    sales = sales.selectExpr("*", "'f' as source_file", "1.0 as unit_price_original", "2 as quantity", "0 as line_total_usd")
+    rows = [(raw_id, cell, currency, "shop.csv") for raw_id, (cell, currency, _) in enumerate(cases)]
+    sales = spark.createDataFrame(rows, ["raw_id", "raw_unit_price", "currency_original", "source_file"])
+    sales = sales.selectExpr("*", "1.0 as unit_price_original", "2 as quantity", "0 as line_total_usd")
     conflicts = anomalies.currency_conflicts(sales, CleaningConfig.from_mapping(spark))
     worth = {"USD": 2.0, "SGD": 1.48, "HKD": 0.26, "EUR": 2.16}
     expected = [(at, stated, worth[stated]) for at, (*_, stated) in enumerate(cases) if stated]

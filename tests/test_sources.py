@@ -27,7 +27,7 @@ def test_a_folder_gives_every_file_with_the_suffix(spark, tmp_path, configure, c
     configure({settings.LISTING_CHUNK_FILES.name: chunk_files})
     wanted = {"a.txt": "é\r\n", "empty.txt": "", "_under.txt": "u", ".dot.txt": "", "b c+%41[1].txt": "odd name"}
     wanted |= {"scan 10:30.txt": "colon", "_a:b.txt": "both", "c:.txt": "", "x; isDirectory=true; é.txt": "x"}
-    others = {"upper.TXT": "x", "a.txt.bak": "x", "year=2025/nested.txt": "x", "sync 10:30.log": "", "sub.txt/b.txt": "x"}
+    others = dict.fromkeys(["upper.TXT", "a.txt.bak", "year=2025/nested.txt", "sync 10:30.log", "sub.txt/b.txt"], "x")
     folder = TextFolder(spark, write_files(tmp_path / "in [box]", wanted | others), ".txt")
     assert_same_rows(folder.texts().select("source_file", "content"), wanted.items())
     assert sorted(row.source_file for row in folder.names().collect()) == sorted(wanted)

@@ -69,11 +69,12 @@ def test_export_folder(spark, odd_dir, tmp_path, run_with_crashes, configure):
 
 def test_hidden_and_oddly_named_files_are_streamed_even_if_they_arrive_alone(spark, tmp_path, configure):
     configure({WHOLE_FILE_BYTES.name: "100"})
-    names = ["us-1.csv", "_us-2.csv", "us-3 at 10:30, long enough to be split.csv", ".us-4, long enough to be split too.csv"]
+    names = ["us-1.csv", "_us-2.csv", "us-3 at 10:30, long enough to split.csv", ".us-4, also long enough to split.csv"]
+    config = CleaningConfig.from_mapping(spark)
     for arrival in (names[:1], names[1:2], names[2:], []):
-        files = {name: f'client,email,date,qty,price\n"{name}{name}",a@example.com,2024-01-05,1,5\n' for name in arrival}
+        files = {name: f'client,email,date,qty,price\n"{name * 2}",a@example.com,2024-01-05,1,5\n' for name in arrival}
         store = TableStore(spark, tmp_path / "out")
-        sales.clean_exports(write_files(tmp_path / "in", files), CleaningConfig.from_mapping(spark), store).awaitTermination()
+        sales.clean_exports(write_files(tmp_path / "in", files), config, store).awaitTermination()
         assert store.read("sales").where(F.col("source_file").isin(arrival)).count() == len(arrival)
     assert len(store.batches) == 3
     assert_same_rows(store.read("sales").select("source_file"), zip(names))
@@ -126,7 +127,7 @@ def test_only_a_late_fetch_reads_history_and_only_that_of_its_site(spark, tmp_pa
 
     def tables_read_for(sites, day, price):
         page = f'<div class="product" data-price="{price}" data-url="/p"></div>'
-        rows = [(day * 100 + site, f"https://s{site}.example/", dt.datetime(2025, 1, day), 200, page) for site in range(sites)]
+        rows = [(day * 10 + no, f"https://s{no}.example/", dt.datetime(2025, 1, day), 200, page) for no in range(sites)]
         spark.createDataFrame(rows, SCHEMAS["listing_pages"]).write.parquet(f"{tmp_path}/in", mode="append")
         reads.clear()
         prices.track_prices(stream_table(spark, tmp_path / "in", "listing_pages"), store).awaitTermination()

@@ -80,7 +80,8 @@ def test_a_pandas_udf_can_be_the_page_parser(spark):
 
 
 def test_the_catalog_of_a_grown_log_equals_a_fresh_one(spark, odd, odd_dir, tmp_path):
-    queries.upsert_product_catalog(spark, first_rows(odd_dir, "listing_pages", tmp_path / "early", 0.4), tmp_path / "out")
+    early = first_rows(odd_dir, "listing_pages", tmp_path / "early", 0.4)
+    queries.upsert_product_catalog(spark, early, tmp_path / "out")
     assert_same_rows(queries.upsert_product_catalog(spark, odd_dir, tmp_path / "out"), odd.upsert_product_catalog())
     batches = TableStore(spark, tmp_path / "out").batches
     queries.upsert_product_catalog(spark, odd_dir, tmp_path / "out")
@@ -92,13 +93,14 @@ def test_a_product_is_delisted_only_on_evidence(spark):
     latest = {"whole": (200, "<body></BODY >"), "missing": (404, None), "gone": (410, listed), "still": (200, listed)}
     latest |= {"null": (200, None), "empty": (200, ""), "cut": (200, listed[:20]), "down": (503, "<body></body>")}
     visits = [(site, day, *answer) for site in latest for day, answer in enumerate([(200, listed), latest[site]], 1)]
-    rows = [(no, f"https://{site}/", dt.datetime(2025, 1, day), *answer) for no, (site, day, *answer) in enumerate(visits)]
+    rows = [(no, f"https://{site}/", dt.datetime(2025, 1, day), *rest) for no, (site, day, *rest) in enumerate(visits)]
     delisted = catalog.delisted(spark.createDataFrame(rows, SCHEMAS["listing_pages"]))
     assert_same_rows(delisted.select("url"), [(f"https://{site}/p",) for site in ("whole", "missing", "gone")])
 
 
 def test_a_card_without_a_link_proposes_its_own_page(spark):
-    fetches = spark.createDataFrame([(1, "http://a/4#top", None, 200, '<div class="product">')], SCHEMAS["listing_pages"])
+    fetch = (1, "http://a/4#top", None, 200, '<div class="product">')
+    fetches = spark.createDataFrame([fetch], SCHEMAS["listing_pages"])
     policies = robots.site_policies(spark.createDataFrame([], SCHEMAS["robots_files"]))
     assert links.undiscovered_urls(fetches, frontier_of(spark, []), policies).first().url == "http://a/4"
 
@@ -135,7 +137,8 @@ def test_a_live_crawl_obeys_robots_rules_keeps_its_pace_and_resumes(spark, tmp_p
     def crawl_with(fetcher):
         web = answers.LiveWeb(TableStore(spark, tmp_path / "recording"), fetcher, wave_size=3)
         records = fetching.crawl(frontier_of(spark, [*outcomes] * 2), web, TableStore(spark, tmp_path / "out"))
-        assert_same_rows(records.select("page_url", "outcome", "attempts"), [(url, *end) for url, end in outcomes.items()])
+        expected = [(url, *ending) for url, ending in outcomes.items()]
+        assert_same_rows(records.select("page_url", "outcome", "attempts"), expected)
 
     outcomes = {f"https://{site}.example/{number}": ("fetched", 1) for site in "ab" for number in range(4)}
     outcomes |= {"https://a.example/cart": ("denied", 0), "https://a.example/moved": ("denied", 1)}
