@@ -35,7 +35,9 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `shard` and `slot`. Slots follow the order of the stored rows, so every shard keeps the curriculum."""
-    stored_order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    # Part numbers outgrow their five digits, so a longer name comes later.
+    file = F.input_file_name()
+    stored_order = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     return sharding.shard_documents(docs, SHARDS, stored_order)
 
 
