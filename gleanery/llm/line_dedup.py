@@ -22,6 +22,8 @@ from gleanery.operators.staging import checkpoint, pin
 _BITMAP_WORDS = 16
 # In UTF-32 every character has four bytes, so a shingle is cut without scanning the line from its start.
 _CHAR_BYTES = 4
+# Updating all running minima costs more than hashing, so each row of the aggregate brings several shingles.
+_SHINGLES_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -97,12 +99,16 @@ def _signatures(lines: DataFrame, method: FuzzyLines) -> DataFrame:
     A shingle is hashed once. Exclusive or with masks that are spread evenly over the hash range gives the
     permutations, each of which takes its minimum from another part of that range.
     """
-    wide = lines.select("node", F.encode("line", "UTF-32").alias("wide"))
-    starts = wide.select("node", "wide", F.explode(_shingle_starts(F.col("wide"), method)).alias("start"))
-    shingles = starts.select("node", "start", _shingle(F.col("wide"), F.col("start"), method).alias("hash"))
+    wide, start = F.col("wide"), F.col("start")
+    starts = F.sequence(F.lit(1), _last_start(wide, method), F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
+    spread_out = lines.select("node", F.encode("line", "UTF-32").alias("wide")).withColumn("start", F.explode(starts))
+    # The last row of a line repeats its last shingle, which changes no minimum.
+    places = [F.least(start + _CHAR_BYTES * step, _last_start(wide, method)) for step in range(_SHINGLES_PER_ROW)]
+    hashes = {f"hash{step}": F.shiftrightunsigned(_shingle(wide, at, method), 34) for step, at in enumerate(places)}
+    shingles = spread_out.withColumns(hashes)
     count = method.bands * method.band_rows
-    value = F.shiftrightunsigned("hash", 34)
-    minima = [F.min(value.bitwiseXOR((2**30 - 1) // (count + 1) * (index + 1))) for index in range(count)]
+    masks = [(2**30 - 1) // (count + 1) * (index + 1) for index in range(count)]
+    minima = [F.min(F.least(*[F.col(name).bitwiseXOR(mask) for name in hashes])) for mask in masks]
     bands = [F.xxhash64(F.lit(band), *minima[band :: method.bands]) for band in range(method.bands)]
     copies = F.count_if(F.col("start") == 1)
     return shingles.groupBy("node").agg(copies.alias("copies"), F.array(*bands).alias("buckets"))
@@ -140,26 +146,22 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, method: FuzzyLines) -> DataFr
     """The pairs of nodes (`a`, `b`) whose lines reach the threshold."""
     with_one = lookup_join(pairs, lines.toDF("a", "line_a"), ["a"], ["b"], "inner")
     with_both = lookup_join(with_one, lines.toDF("b", "line_b"), ["b"], ["a"], "inner")
-
-    def is_similar(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1])).cast("bigint")
-        return 100 * shared >= method.min_percent * (F.size(sets[0]) + F.size(sets[1]) - shared)
-
-    both_sets = F.array(*[_shingle_set(F.col(line), method) for line in ("line_a", "line_b")])
-    judged = with_both.select("a", "b", let(both_sets, is_similar).alias("similar"))
-    return pin(judged, "similar").where("similar").select("a", "b")
+    sets = with_both.select("a", "b", *[_shingle_set(F.col(f"line_{end}"), method).alias(f"set_{end}") for end in "ab"])
+    shared, sizes = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
+    counted = pin(sets.select("a", "b", shared.cast("bigint").alias("shared"), sizes.alias("sizes")), "shared", "sizes")
+    return counted.where(f"100 * shared >= {method.min_percent} * (sizes - shared)").select("a", "b")
 
 
 def _shingle_set(line: Column, method: FuzzyLines) -> Column:
     def hashes(wide: Column) -> Column:
-        return F.transform(_shingle_starts(wide, method), lambda start: _shingle(wide, start, method))
+        starts = F.sequence(F.lit(1), _last_start(wide, method), F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda start: _shingle(wide, start, method))
 
     return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
 
 
-def _shingle_starts(wide: Column, method: FuzzyLines) -> Column:
-    last = F.greatest(F.length(wide) - _CHAR_BYTES * method.shingle_chars + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+def _last_start(wide: Column, method: FuzzyLines) -> Column:
+    return F.greatest(F.length(wide) - _CHAR_BYTES * method.shingle_chars + 1, F.lit(1))
 
 
 def _shingle(wide: Column, start: Column, method: FuzzyLines) -> Column:
