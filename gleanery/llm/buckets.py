@@ -20,9 +20,11 @@ def shared_buckets(items: DataFrame) -> DataFrame:
     copied member is the hub, since variants tend to lie closer to their original than to each other.
     """
     entries = items.select(F.explode("buckets").alias("bucket"), "node", "copies")
-    filled = entries.groupBy("bucket").agg(F.max_by("node", "copies").alias("hub"), F.count("*").alias("members"))
-    hubs = filled.where("members > 1").select("bucket", "hub")
-    return checkpoint(lookup_join(entries.drop("copies"), hubs, ["bucket"], ["node"], "inner", reread=True))
+    # Most buckets have a single member, so the pass over all of them shuffles nothing but a count.
+    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = checkpoint(lookup_join(entries, shared, ["bucket"], ["node"], "semi", reread=True))
+    hubs = members.groupBy("bucket").agg(F.max_by("node", "copies").alias("hub"))
+    return checkpoint(lookup_join(members.drop("copies"), hubs, ["bucket"], ["node"], "inner"))
 
 
 def star_edges(members: DataFrame) -> DataFrame:

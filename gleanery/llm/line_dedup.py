@@ -57,12 +57,13 @@ def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame
     removed = F.coalesce("removed", F.array().cast("array<int>"))
 
     def rebuilt(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
-        text = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-        return F.struct(text.alias("text"), F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint").alias("n_lines"))
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    cleaned = F.inline(F.array(let(lines_of(F.col("text")), rebuilt)))
-    return marked.select("doc_id", cleaned, removed.alias("removed_lines"))
+    text = F.col("text")
+    remaining = F.when(F.isnull("removed"), text).otherwise(let(lines_of(text), rebuilt))
+    n_lines = F.zeroifnull(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1).cast("bigint")
+    return marked.select("doc_id", remaining.alias("text"), n_lines.alias("n_lines"), removed.alias("removed_lines"))
 
 
 def repeated_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -70,10 +71,9 @@ def repeated_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFr
     lines = (
         docs.where("doc_id is not null")
         .select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
-        .where(has_word(F.col("line")))
         .withColumn("node", F.xxhash64("line"))
     )
-    signed = checkpoint(_signatures(lines, method))
+    signed = checkpoint(_signatures(lines.where(has_word(F.col("line"))), method))
     members = buckets.shared_buckets(signed)
     copied = signed.where("copies > 1").selectExpr("node", "false as compared")
     involved = copied.union(members.selectExpr("node", "true")).groupBy("node").agg(F.max("compared").alias("compared"))

@@ -21,4 +21,4 @@ def lines_of(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r")) != ""
+    return F.ltrim(text, F.lit(" \t\n\x0b\x0c\r")) != ""
