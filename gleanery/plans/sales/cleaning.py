@@ -144,7 +144,7 @@ def validation_rules(min_quantity: int, unit_price: str) -> list[Rule]:
 # Expressions are cached because incremental and streaming jobs assess one batch after another.
 @cache
 def _parsing_steps(date_formats: tuple[str, ...]) -> list[dict[str, Column]]:
-    """Each step reads the columns of the one before, so that all of them stay in whole-stage code generation."""
+    """Each step reads the columns of the one before, so that none needs a lambda, which Spark would interpret."""
     price = F.col("unit_price_original")
     tidied = {
         "order_id": tidy("order_id"),

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One pass of a loop or one batch of a stream can compile more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets a method of over 8,000 bytes, which a stage that parses many cells exceeds. Beyond this
+    # limit Spark generates small methods for each operator instead, and those run twice as fast.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
