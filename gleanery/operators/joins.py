@@ -10,6 +10,8 @@ from gleanery import settings
 from gleanery.operators.staging import checkpoint, checkpoint_with, is_stored, row_bytes
 
 _SAMPLES_PER_PART = 100
+# Keys per 64-bit word of a Bloom filter. It lets 2% of other keys pass at the first density and 40% at the second.
+_FEWEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
 # Stored rows do not change, so a lookup that a loop joins again and again is measured once.
 _MEASURED_BYTES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -41,6 +43,20 @@ def lookup_join(
     return _salted_join(rows, lookup, list(keys), spread_by, how)
 
 
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An 'inner' or 'semi' `lookup_join` where few `rows` have a match and they are cheap to compute twice.
+
+    If the lookup is too large to be broadcast, a Bloom filter of its keys keeps most other rows out of the shuffle.
+    """
+    if how not in ("inner", "semi"):
+        raise ValueError(f"a sparse join keeps only matching rows, so it cannot be {how!r}")
+    lookup, small = measure(lookup)
+    candidates = rows if small else _likely_matches(rows, lookup, keys)
+    return lookup_join(candidates, lookup, keys, spread_by, how, reread=True)
+
+
 def measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The lookup, computed once, and whether its uncompressed rows are few enough to be copied to every executor."""
     if lookup not in _MEASURED_BYTES:
@@ -72,6 +88,27 @@ def asof_join(
     return lookup_join(clamped, calendar, [key, "_day"], spread_by).drop("_day")
 
 
+def _likely_matches(rows: DataFrame, measured: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are in the `measured` lookup, and some others.
+
+    The filter is a table of words in which each key has set two bits. It is never larger than a lookup that may be
+    broadcast. All rows pass if it would be too full to help, or if the keys' types, and so their hashes, differ.
+    """
+    most_keys = _MEASURED_BYTES[measured] // (8 * len(measured.columns))
+    words = min(most_keys // _FEWEST_KEYS_PER_WORD + 1, settings.BROADCAST_BYTES.get(rows.sparkSession) // 16)
+    if most_keys >= words * _MOST_KEYS_PER_WORD or rows.select(*keys).dtypes != measured.select(*keys).dtypes:
+        return rows
+    key_hash = F.xxhash64(*keys)
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    word, marks = F.pmod(F.shiftright(key_hash, 12), F.lit(words)), bit(0).bitwiseOR(bit(6))
+    bloom = measured.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(marks) == marks), "semi")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
     per_task = settings.HOT_KEY_ROWS.get(rows.sparkSession)
     key_hash = F.xxhash64(*keys)

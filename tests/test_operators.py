@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gleanery.operators import ordering
+from gleanery.operators import joins, ordering
 from gleanery.operators.graphs import connected_components, follow_chains
 from gleanery.operators.groups import top_per_key, with_original
-from gleanery.operators.joins import lookup_join, measure
+from gleanery.operators.joins import lookup_join, measure, sparse_join
 from gleanery.operators.medians import exact_medians
 from gleanery.operators.spelling import close_spellings
 from gleanery.operators.staging import checkpoint, pin, scanned_bytes
@@ -61,6 +61,25 @@ def test_lookup_join_equals_a_plain_join(skewed, either_size, how):
     assert_same_rows(lookup_join(skewed, lookup, ["key"], ["id"], how), rows_of(skewed.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("limit, kind", [(2**20, "int"), (1000, "int"), (1000, "bigint"), (16, "int"), (0, "int")])
+def test_sparse_join_equals_a_plain_join(skewed, configure, limit, kind):
+    configure({BROADCAST_BYTES.name: str(limit)})
+    keys = ["key", "value"]
+    lookup = skewed.where("id % 7 = 0").groupBy("key", F.col("value").cast(kind).alias("value")).count()
+    for how in ("inner", "semi"):
+        assert_same_rows(sparse_join(skewed, lookup, keys, ["id"], how), rows_of(skewed.join(lookup, keys, how)))
+    with pytest.raises(ValueError, match="only matching rows"):
+        sparse_join(skewed, lookup, keys, ["id"], "left")
+
+
+def test_few_rows_without_a_match_reach_the_shuffle_of_a_sparse_join(spark, configure, monkeypatch):
+    configure({BROADCAST_BYTES.name: "4000"})
+    monkeypatch.setattr(joins, "lookup_join", lambda rows, *args, **options: rows)
+    shuffled = sparse_join(spark.range(50_000), spark.range(0, 50_000, 50), ["id"], [])
+    assert shuffled.where("id % 50 = 0").count() == 1000
+    assert shuffled.count() < 2500
+
+
 def test_a_hot_key_is_shared_between_tasks(skewed, as_if_huge, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     assert largest_share_of_a_task(skewed.withColumn("no", F.row_number().over(by_value()))) > 0.66
