@@ -91,7 +91,7 @@ def document_token_counts(
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Archive a WARC record for every page, then rebuild the records from the archive and describe them."""
     archive = TableStore(spark, archive_dir)
-    warc.add_to_archive(warc.page_records(read_corpus_table(spark, data_dir, "pages"), CAPTURE_TIME), archive, data_dir)
+    warc.archive_pages(read_corpus_table(spark, data_dir, "pages"), archive, data_dir, CAPTURE_TIME)
     return warc.restore_records(archive).select(
         warc.page_id_of(warc.header_field("WARC-Record-ID", "record")).alias("page_id"),
         F.length("payload").cast("bigint").alias("payload_bytes"),

@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.expressions import holds
 from gleanery.llm.arrays import Batches, gathered
 from gleanery.llm.text import text_or_empty
 from gleanery.operators.joins import lookup_join
+from gleanery.operators.staging import checkpoint
 from gleanery.sources.store import TableStore
 
 HEADS, PAYLOADS = "heads", "payloads"
@@ -29,42 +31,24 @@ _BLANK_LINE = "\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def page_records(pages: DataFrame, captured: str, min_revisit_bytes: int = 100) -> DataFrame:
-    """A record (`head`, `body`) for each row of `pages` (`page_id`, `url`, `html`), dated `captured` (ISO 8601).
+def archive_pages(
+    pages: DataFrame, archive: TableStore, batch: str, captured: str, min_revisit_bytes: int = 100
+) -> None:
+    """Commit a record for each row of `pages` (`page_id`, `url`, `html`) as `batch`, unless that is committed already.
 
-    Of pages with equal payloads of `min_revisit_bytes` or more, the smallest id is a response and the others are
-    revisits of it, without a body. A null html is an empty payload. A null URL is 'about:blank', and white space in a
-    URL is percent-encoded. A page without an id is a response, repeated rows give equal records, other columns are
-    ignored, and no rows give no rows.
+    Records are dated `captured` (ISO 8601). Of pages with equal payloads of `min_revisit_bytes` or more, the smallest
+    id is a response and the others are revisits of it, without a body. That is decided on digests and lengths alone,
+    so the payloads pass through one shuffle however many of them repeat.
+
+    A null html is an empty payload. A null URL is 'about:blank', and white space in a URL is percent-encoded. A page
+    without an id is a response, repeated rows give equal records, other columns are ignored, and no rows give no rows.
     """
-    url = F.coalesce("url", F.lit("about:blank"))
-    for space in " \t\r\n":
-        url = F.replace(url, F.lit(space), F.lit(f"%{ord(space):02X}"))
-    captures = pages.select("page_id", url.alias("url"), text_or_empty("html").cast("binary").alias("payload"))
-    captures = captures.withColumn("digest", F.sha2("payload", 256))
-    originals = (
-        captures.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.max("page_id").alias("latest"))
-        .where("original < latest")
-    )
-    judged = lookup_join(captures, originals.drop("latest"), ["digest"], ["page_id"], reread=True)
-    is_revisit = F.col("page_id") > F.col("original")
-    body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
-    content = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
-    http = _header("HTTP/1.1 200 OK", content)
-    fields = {
-        "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
-        "WARC-Record-ID": _record_id(F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("sha256:"), "digest"))),
-        "WARC-Date": captured,
-        "WARC-Target-URI": F.col("url"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
-        "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(is_revisit, _record_id(F.col("original"))),
-        "Content-Type": "application/http; msgtype=response",
-        "Content-Length": F.octet_length(http) + F.length(body),
-    }
-    return judged.select(F.concat(_header("WARC/1.1", fields), http).cast("binary").alias("head"), body.alias("body"))
+    if batch in archive.batches:
+        return
+    captures = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
+    described = {"digest": F.sha2("payload", 256), "size": F.length("payload")}
+    outlines = checkpoint(captures.withColumns(described).drop("payload"))
+    _commit(_page_heads(outlines, captured, min_revisit_bytes), captures.select("payload"), archive, batch)
 
 
 def add_to_archive(records: DataFrame, archive: TableStore, batch: str) -> None:
@@ -80,16 +64,7 @@ def add_to_archive(records: DataFrame, archive: TableStore, batch: str) -> None:
     borrowed = F.when((F.length(body) == 0) & (header_field("WARC-Type") == "revisit"), named)
     address = F.coalesce(borrowed, F.sha2(body, 256))
     heads = records.select("head", address.alias("digest"), borrowed.isNull().alias("own"))
-
-    offered = records.select(F.sha2(body, 256).alias("digest"), body.alias("payload"))
-    agreed = F.when(F.min("payload") == F.max("payload"), F.min("payload"))
-    collision = F.raise_error(F.concat(F.lit("different payloads have the digest "), "digest"))
-    payloads = offered.groupBy("digest").agg(agreed.otherwise(collision).alias("payload"))
-    if PAYLOADS in archive.tables:
-        payloads = payloads.join(archive.read(PAYLOADS).select("digest"), "digest", "anti")
-    with archive.commit(batch) as commit:
-        commit.append(HEADS, heads)
-        commit.append(PAYLOADS, payloads)
+    _commit(heads, records.select(body.alias("payload")), archive, batch)
 
 
 def restore_records(archive: TableStore) -> DataFrame:
@@ -128,10 +103,52 @@ def header_field(name: str, column: str = "head") -> Column:
 
 
 def page_id_of(record_id: Column) -> Column:
-    """The id of the page that `page_records` named by this record id, or null."""
+    """The id of the page that `archive_pages` named by this record id, or null."""
     return F.regexp_extract(record_id, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("bigint")
 
 
+def _page_heads(outlines: DataFrame, captured: str, min_revisit_bytes: int) -> DataFrame:
+    """The rows of the table of heads for pages given as `page_id`, `url` and their payload's `digest` and `size`."""
+    originals = (
+        outlines.where(F.col("size") >= min_revisit_bytes)
+        .groupBy("digest")
+        .agg(F.min("page_id").alias("original"), F.max("page_id").alias("latest"))
+        .where("original < latest")
+    )
+    judged = lookup_join(outlines, originals.drop("latest"), ["digest"], ["page_id"])
+    is_revisit = holds(F.col("page_id") > F.col("original"))
+    url = F.coalesce("url", F.lit("about:blank"))
+    for space in " \t\r\n":
+        url = F.replace(url, F.lit(space), F.lit(f"%{ord(space):02X}"))
+    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")})
+    fields = {
+        "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
+        "WARC-Record-ID": _record_id(F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("sha256:"), "digest"))),
+        "WARC-Date": captured,
+        "WARC-Target-URI": url,
+        "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
+        "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
+        "WARC-Refers-To": F.when(is_revisit, _record_id(F.col("original"))),
+        "Content-Type": "application/http; msgtype=response",
+        "Content-Length": F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("size")),
+    }
+    head = F.concat(_header("WARC/1.1", fields), http).cast("binary")
+    return judged.select(head.alias("head"), "digest", (~is_revisit).alias("own"))
+
+
+def _commit(heads: DataFrame, offered: DataFrame, archive: TableStore, batch: str) -> None:
+    """Append the `heads`, and once each `payload` that is `offered` and not yet stored."""
+    agreed = F.when(F.min("payload") == F.max("payload"), F.min("payload"))
+    collision = F.raise_error(F.concat(F.lit("different payloads have the digest "), "digest"))
+    addressed = offered.withColumn("digest", F.sha2("payload", 256))
+    payloads = addressed.groupBy("digest").agg(agreed.otherwise(collision).alias("payload"))
+    if PAYLOADS in archive.tables:
+        payloads = payloads.join(archive.read(PAYLOADS).select("digest"), "digest", "anti")
+    with archive.commit(batch) as commit:
+        commit.append(HEADS, heads)
+        commit.append(PAYLOADS, payloads)
+
+
 def _record_id(name: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), name.cast("string"), F.lit(">"))
 

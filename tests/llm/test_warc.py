@@ -40,6 +40,16 @@ def test_pages_are_described_as_they_were_archived(spark, tmp_path, either_size)
     assert stored.count() == len({html or "" for html in htmls})
 
 
+def test_archived_pages_are_exported_as_records_of_the_declared_length(spark, tmp_path):
+    html, archive = "é" * 60, TableStore(spark)
+    pages = table(spark, [(1, "https://a.example/", html), (2, None, html), (3, None, None)], PAGES)
+    warc.archive_pages(pages, archive, "first", queries.CAPTURE_TIME)
+    warc.write_warc_files(warc.restore_records(archive), f"{tmp_path}/export")
+    described = [warc.page_id_of(warc.header_field("WARC-Record-ID")), warc.header_field("WARC-Type"), "body"]
+    exported = warc.read_warc_files(spark, f"{tmp_path}/export").select(*described)
+    assert_same_rows(exported, [(1, "response", html.encode()), (2, "revisit", b""), (3, "response", b"")])
+
+
 def test_foreign_files_survive_the_archive_byte_for_byte(spark, tmp_path):
     image, http = bytes(range(256)) + b"\r\n\r\n", b"Content-Type: application/http\r\n"
     first = [raw_record(b"warcinfo", b""), raw_record(b"response", b"HTTP/1.0 200\r\nAge: 1\r\n\r\n" + image, http)]
@@ -70,5 +80,5 @@ def test_an_altered_or_missing_payload_is_an_error(spark):
 
 def test_no_rows_give_no_rows(spark):
     archive = TableStore(spark)
-    warc.add_to_archive(warc.page_records(table(spark, [], PAGES), queries.CAPTURE_TIME), archive, "empty")
+    warc.archive_pages(table(spark, [], PAGES), archive, "empty", queries.CAPTURE_TIME)
     assert warc.restore_records(archive).isEmpty()
