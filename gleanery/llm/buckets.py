@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.graphs import connected_components
-from gleanery.operators.joins import lookup_join
+from gleanery.operators.joins import lookup_join, sparse_join
 from gleanery.operators.staging import checkpoint, checkpoint_with
 
 
@@ -22,7 +22,7 @@ def shared_buckets(items: DataFrame) -> DataFrame:
     entries = items.select(F.explode("buckets").alias("bucket"), "node", "copies")
     # Most buckets have a single member, so the pass over all of them shuffles nothing but a count.
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = checkpoint(lookup_join(entries, shared, ["bucket"], ["node"], "semi", reread=True))
+    members = checkpoint(sparse_join(entries, shared, ["bucket"], ["node"], "semi"))
     hubs = members.groupBy("bucket").agg(F.max_by("node", "copies").alias("hub"))
     return checkpoint(lookup_join(members.drop("copies"), hubs, ["bucket"], ["node"], "inner"))
 

@@ -16,7 +16,7 @@ from gleanery.functions.expressions import let
 from gleanery.llm import buckets
 from gleanery.llm.text import has_word, lines_of
 from gleanery.operators.graphs import connected_components
-from gleanery.operators.joins import lookup_join
+from gleanery.operators.joins import lookup_join, sparse_join
 from gleanery.operators.staging import checkpoint, pin
 
 _BITMAP_WORDS = 16
@@ -78,7 +78,7 @@ def repeated_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFr
     copied = signed.where("copies > 1").selectExpr("node", "false as compared")
     involved = copied.union(members.selectExpr("node", "true")).groupBy("node").agg(F.max("compared").alias("compared"))
     # The checksum keeps apart two lines whose 64-bit hashes happen to be equal.
-    found = lookup_join(lines, involved, ["node"], ["doc_id", "line_no"], "inner", reread=True).selectExpr(
+    found = sparse_join(lines, involved, ["node"], ["doc_id", "line_no"]).selectExpr(
         "doc_id", "line_no", "node", "crc32(line) as checksum", "if(compared, line, null) as line"
     )
     occurrences = checkpoint(found)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gleanery.llm import arrays, buckets
 from gleanery.llm.arrays import Batches
 from gleanery.operators.graphs import connected_components
-from gleanery.operators.joins import lookup_join
+from gleanery.operators.joins import lookup_join, sparse_join
 from gleanery.operators.staging import checkpoint
 
 _PIECE_BYTES = 2**20
@@ -78,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 def _link(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """The `root` of every `node` that is connected to a smaller one by similar pairs of bucket members."""
     involved = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = checkpoint(_shingle_table(lookup_join(texts, involved, ["doc_id"], [], "semi"), method))
+    sets = checkpoint(_shingle_table(sparse_join(texts, involved, ["doc_id"], [], "semi"), method))
     stars = members.selectExpr("hub as star", "node", "node as component", "node = hub as is_centre").distinct()
     forest = connected_components(_confirmed_links(stars, sets, method))
 
@@ -94,7 +94,7 @@ def _able_to_link(nodes: DataFrame, sets: DataFrame, method: MinHash) -> DataFra
 
     This rules out, in linear time, the many documents that share buckets only through a common passage.
     """
-    owned = lookup_join(sets, nodes.select("node", "component").distinct(), ["node"], [], "inner")
+    owned = sparse_join(sets, nodes.select("node", "component").distinct(), ["node"], [])
     held = owned.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     common = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("common")).where("common")
     shared = lookup_join(held, common.select("shingle"), ["shingle"], ["node"], "semi", reread=True)
@@ -125,7 +125,7 @@ def _confirmed_links(stars: DataFrame, sets: DataFrame, method: MinHash) -> Data
     seated = lookup_join(sized, grids.where("height > 0"), ["star"], ["node"], "inner").select(
         "node", "component", F.when(F.col("is_centre"), F.concat(as_centre, as_spoke)).otherwise(as_spoke).alias("at")
     )
-    tiles = lookup_join(sets, seated, ["node"], [], "inner").select(F.inline("at"), "component", "shingles")
+    tiles = sparse_join(sets, seated, ["node"], []).select(F.inline("at"), "component", "shingles")
 
     def compare(batches: Batches) -> Batches:
         found = []
