@@ -99,19 +99,31 @@ def _signatures(lines: DataFrame, method: FuzzyLines) -> DataFrame:
     A shingle is hashed once. Exclusive or with masks that are spread evenly over the hash range gives the
     permutations, each of which takes its minimum from another part of that range.
     """
-    wide, start = F.col("wide"), F.col("start")
-    starts = F.sequence(F.lit(1), _last_start(wide, method), F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
-    spread_out = lines.select("node", F.encode("line", "UTF-32").alias("wide")).withColumn("start", F.explode(starts))
+    wide, start, last = F.col("wide"), F.col("start"), F.col("last")
+    # Copies are merged first, so each is signed once, and the minima are then taken without a further shuffle.
+    distinct = lines.groupBy("node").agg(F.count("*").alias("copies"), F.min("line").alias("line"))
+    widened = distinct.select("node", "copies", F.encode("line", "UTF-32").alias("wide"))
+    starts = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
+    spread_out = widened.withColumn("last", _last_start(wide, method)).withColumn("start", F.explode(starts))
     # The last row of a line repeats its last shingle, which changes no minimum.
-    places = [F.least(start + _CHAR_BYTES * step, _last_start(wide, method)) for step in range(_SHINGLES_PER_ROW)]
+    places = [F.least(start + _CHAR_BYTES * step, last) for step in range(_SHINGLES_PER_ROW)]
     hashes = {f"hash{step}": F.shiftrightunsigned(_shingle(wide, at, method), 34) for step, at in enumerate(places)}
     shingles = spread_out.withColumns(hashes)
     count = method.bands * method.band_rows
     masks = [(2**30 - 1) // (count + 1) * (index + 1) for index in range(count)]
-    minima = [F.min(F.least(*[F.col(name).bitwiseXOR(mask) for name in hashes])) for mask in masks]
+    minima = [F.min(_least_masked([F.col(name) for name in hashes], mask)) for mask in masks]
     bands = [F.xxhash64(F.lit(band), *minima[band :: method.bands]) for band in range(method.bands)]
-    copies = F.count_if(F.col("start") == 1)
-    return shingles.groupBy("node").agg(copies.alias("copies"), F.array(*bands).alias("buckets"))
+    return shingles.groupBy("node", "copies").agg(F.array(*bands).alias("buckets"))
+
+
+def _least_masked(hashes: list[Column], mask: int) -> Column:
+    """The least of an even number of hashes, each under exclusive or with `mask`.
+
+    Pairs are settled by plain conditionals first, whose generated code runs faster than that of one long `least`.
+    """
+    pairs = zip(hashes[::2], hashes[1::2], strict=True)
+    winners = [F.call_function("if", a.bitwiseXOR(mask) < b.bitwiseXOR(mask), a, b) for a, b in pairs]
+    return F.least(*[winner.bitwiseXOR(mask) for winner in winners])
 
 
 def _link(members: DataFrame, lines: DataFrame, method: FuzzyLines) -> DataFrame:
@@ -147,7 +159,8 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, method: FuzzyLines) -> DataFr
     with_one = lookup_join(pairs, lines.toDF("a", "line_a"), ["a"], ["b"], "inner")
     with_both = lookup_join(with_one, lines.toDF("b", "line_b"), ["b"], ["a"], "inner")
     sets = with_both.select("a", "b", *[_shingle_set(F.col(f"line_{end}"), method).alias(f"set_{end}") for end in "ab"])
-    shared, sizes = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
+    sizes = F.size("set_a") + F.size("set_b")
+    shared = sizes - F.size(F.array_union("set_a", "set_b"))
     counted = pin(sets.select("a", "b", shared.cast("bigint").alias("shared"), sizes.alias("sizes")), "shared", "sizes")
     return counted.where(f"100 * shared >= {method.min_percent} * (sizes - shared)").select("a", "b")
 
