@@ -116,19 +116,20 @@ def _repeated_words(words: Column) -> Column:
     then sorted by their text, so a collision of hashes cannot change the count.
     """
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, _REPEAT_WINDOW)
+    def window(start: Column) -> list[Column]:
+        # Inside a lambda, fetching the words one by one is much faster than slicing the array.
+        return [words[start], *[words[start + shift] for shift in range(1, _REPEAT_WINDOW)]]
 
     def spelt_out(packed: Column) -> Column:
         start = packed.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", window(start)).alias("text"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(_REPEAT_WINDOW)))
         return F.aggregate(steps, F.lit(0).cast("bigint"), lambda total, step: total + step)
 
-    all_starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    packed = F.transform(all_starts, lambda start: F.shiftleft(F.hash(window(start)).cast("bigint"), 32) + start)
+    all_starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
+    packed = F.transform(all_starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("bigint"), 32) + start)
     suspects = F.transform(_with_equal(packed, lambda value: F.shiftright(value, 32)), spelt_out)
     repeats = _with_equal(suspects, lambda suspect: suspect["text"])
     return F.when(F.size(words) > _REPEAT_WINDOW, let(F.sort_array(repeats["start"]), covered)).otherwise(0)
