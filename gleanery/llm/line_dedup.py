@@ -8,6 +8,7 @@
 """
 
 from dataclasses import dataclass
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ class FuzzyLines:
 
     Lines are linked if their sets of `shingle_chars` consecutive characters have a Jaccard similarity of
     `min_percent` or more. A pair of similarity s shares a bucket with probability 1 - (1 - s ** band_rows) ** bands:
-    98.5% at 80% and 99.98% at 90%. Equal lines are always found.
+    98.5% at 80% and 99.98% at 90%, for short and long lines alike. Equal lines are always found.
     """
 
     shingle_chars: int = 8
@@ -96,8 +97,8 @@ def repeated_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFr
 def _signatures(lines: DataFrame, method: FuzzyLines) -> DataFrame:
     """`node`, `copies` and `buckets` of each distinct line.
 
-    A shingle is hashed once. Exclusive or with masks that are spread evenly over the hash range gives the
-    permutations, each of which takes its minimum from another part of that range.
+    A shingle is hashed once, to 32 bits. Each permutation multiplies that hash by a random odd factor of its own,
+    modulo 2 ** 32, so the bands fail independently of each other even for a line of very few shingles.
     """
     wide, start, last = F.col("wide"), F.col("start"), F.col("last")
     # Copies are merged first, so each is signed once, and the minima are then taken without a further shuffle.
@@ -107,25 +108,16 @@ def _signatures(lines: DataFrame, method: FuzzyLines) -> DataFrame:
     spread_out = widened.withColumn("last", _last_start(wide, method)).withColumn("start", F.explode(starts))
     # The last row of a line repeats its last shingle, which changes no minimum.
     places = [F.least(start + _CHAR_BYTES * step, last) for step in range(_SHINGLES_PER_ROW)]
-    hashes = {f"hash{step}": F.shiftrightunsigned(_shingle(wide, at, method), 34) for step, at in enumerate(places)}
+    hashes = {f"hash{step}": F.shiftrightunsigned(_shingle(wide, at, method), 32) for step, at in enumerate(places)}
     shingles = spread_out.withColumns(hashes)
-    count = method.bands * method.band_rows
-    masks = [(2**30 - 1) // (count + 1) * (index + 1) for index in range(count)]
-    minima = [F.min(_least_masked([F.col(name) for name in hashes], mask)) for mask in masks]
+    # Factors of 31 bits keep the products within a bigint.
+    factors = Random(0).sample(range(1, 2**31, 2), method.bands * method.band_rows)
+    permuted = [[(F.col(name) * factor).bitwiseAND(2**32 - 1) for name in hashes] for factor in factors]
+    minima = [F.min(F.least(*values)) for values in permuted]
     bands = [F.xxhash64(F.lit(band), *minima[band :: method.bands]) for band in range(method.bands)]
     return shingles.groupBy("node", "copies").agg(F.array(*bands).alias("buckets"))
 
 
-def _least_masked(hashes: list[Column], mask: int) -> Column:
-    """The least of an even number of hashes, each under exclusive or with `mask`.
-
-    Pairs are settled by plain conditionals first, whose generated code runs faster than that of one long `least`.
-    """
-    pairs = zip(hashes[::2], hashes[1::2], strict=True)
-    winners = [F.call_function("if", a.bitwiseXOR(mask) < b.bitwiseXOR(mask), a, b) for a, b in pairs]
-    return F.least(*[winner.bitwiseXOR(mask) for winner in winners])
-
-
 def _link(members: DataFrame, lines: DataFrame, method: FuzzyLines) -> DataFrame:
     """The `root` of every `node` that is connected to a smaller one by similar pairs of bucket members."""
     forest = connected_components(_confirmed(buckets.star_edges(members).toDF("a", "b"), lines, method))
