@@ -3,7 +3,7 @@
 1. Items and corpus are put into one latent space (see `latent`).
 2. A window as wide as each item slides over every document, and a high cosine makes it a candidate.
 3. The item's longest common subsequence of words with the text around a candidate decides. A looser match is enough
-   if the item's answer is there as well.
+   if the item's answer is there as well, and so is a match with a single passage of a long item.
 
 The benchmark is the query set. It goes to the executors in blocks of bounded size, and the corpus is never shuffled.
 """
@@ -41,6 +41,9 @@ class LeakSearch:
     of the item's words occur around it in order, or `min_overlap_with_answer` of them and the whole answer. An item
     without an answer has its last `closing_words` as one. An item of fewer than `min_words` words is a common phrase
     and proves nothing. A benchmark above `block_bytes` is searched block by block.
+
+    An item of over 64 words is searched as overlapping passages of 33 to 64 words. It has also leaked if `min_overlap`
+    of one passage's words occur in order. The overlap that is reported is always the share of the whole item.
     """
 
     rank: int = 128
@@ -58,8 +61,15 @@ class _Item:
     terms: np.ndarray
     answer: np.ndarray
 
+    def spans(self) -> list[slice]:
+        """Equally long passages that overlap by half, so that any excerpt of their length holds most of one."""
+        parts = math.ceil(len(self.terms) / (_MAX_WINDOW_STRIDES * _STRIDE_WORDS))
+        length = math.ceil(len(self.terms) / parts)
+        starts = np.linspace(0, len(self.terms) - length, 2 * parts - 1, dtype=int)
+        return [slice(start, start + length) for start in starts]
+
     def passages(self) -> list[np.ndarray]:
-        return np.array_split(self.terms, math.ceil(len(self.terms) / (_MAX_WINDOW_STRIDES * _STRIDE_WORDS)))
+        return [self.terms[span] for span in self.spans()]
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -123,24 +133,24 @@ class _Searcher:
 
     def __init__(self, items: list[_Item], space: latent.LatentSpace, search: LeakSearch):
         self._items, self._space, self._search = items, space, search
-        passages = [item.passages() for item in items]
-        lengths = [[len(part) for part in parts] for parts in passages]
-        self._item_of = np.repeat(np.arange(len(items)), [len(parts) for parts in passages])
-        self._offset_in_item = np.concatenate([arrays.bounds_of(own)[:-1] for own in lengths])
-        self._strides = -(-np.concatenate(lengths) // _STRIDE_WORDS)
-        self._probes = space.probes([part for parts in passages for part in parts])
+        spans = [item.spans() for item in items]
+        self._passages = [part for item in items for part in item.passages()]
+        self._lengths = np.array([len(part) for part in self._passages])
+        self._item_of = np.repeat(np.arange(len(items)), [len(own) for own in spans])
+        self._offset_in_item = np.array([span.start for own in spans for span in own])
+        self._strides = -(-self._lengths // _STRIDE_WORDS)
+        self._probes = space.probes(self._passages)
 
     def matches(self, batches: Batches) -> Batches:
         for piece in arrays.in_pieces(batches, "terms", _VERIFY_BYTES):
             terms, bounds = latent.unpack(piece["terms"])
             docs, starts, probes, cosines = map(np.concatenate, zip(*self._candidates(terms, bounds)))
-            starts -= self._offset_in_item[probes]
             by_item = np.argsort(probes, kind="stable")
             for first, stop in arrays.equal_runs(self._item_of[probes[by_item]]):
                 item = self._items[self._item_of[probes[by_item[first]]]]
                 parts = math.ceil((stop - first) * len(item.terms) / _VERIFY_CELLS)
                 for some in np.array_split(by_item[first:stop], parts):
-                    leaks, overlaps, answered = self._verify(item, terms, starts[some], bounds, docs[some])
+                    leaks, overlaps, answered = self._verify(item, probes[some], terms, starts[some], bounds, docs[some])
                     if len(leaks):
                         yield pa.record_batch(
                             {
@@ -173,21 +183,40 @@ class _Searcher:
                 yield docs[window], places[window], probes[probe], products[probe, window] / lengths[window]
 
     def _verify(
-        self, item: _Item, terms: np.ndarray, starts: np.ndarray, bounds: np.ndarray, docs: np.ndarray
+        self,
+        item: _Item,
+        probes: np.ndarray,
+        terms: np.ndarray,
+        starts: np.ndarray,
+        bounds: np.ndarray,
+        docs: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which of the item's possible starts are leaks, with their overlaps and whether the answer is near."""
-        slack = 2 * _STRIDE_WORDS + len(item.terms) // 4
-        places = starts[:, None] + np.arange(-slack, len(item.terms) + len(item.answer) + slack)
-        in_document = (places >= bounds[docs, None]) & (places < bounds[docs + 1, None])
-        regions = terms.take(places, mode="clip") * in_document
+        """Which of the item's candidates are leaks, with their overlaps and whether the answer is near."""
+        search, item_starts = self._search, starts - self._offset_in_item[probes]
+        regions = _regions(terms, item_starts, bounds, docs, len(item.terms), len(item.answer))
         overlaps = common_subsequence_lengths(item.terms, regions) / len(item.terms)
-        close = np.flatnonzero(overlaps >= min(self._search.min_overlap, self._search.min_overlap_with_answer))
+        proven = overlaps >= search.min_overlap
+        for probe in np.unique(probes[~proven & (self._lengths[probes] < len(item.terms))]):
+            passage, own = self._passages[probe], np.flatnonzero(~proven & (probes == probe))
+            around = _regions(terms, starts[own], bounds, docs[own], len(passage))
+            proven[own] = common_subsequence_lengths(passage, around) / len(passage) >= search.min_overlap
+        close = np.flatnonzero(proven | (overlaps >= search.min_overlap_with_answer))
         runs = sliding_window_view(regions[close], len(item.answer), axis=1)
         answered = (runs == item.answer).all(axis=2).any(axis=1)
-        is_leak = answered | (overlaps[close] >= self._search.min_overlap)
+        is_leak = answered | proven[close]
         return close[is_leak], overlaps[close[is_leak]], answered[is_leak]
 
 
+def _regions(
+    terms: np.ndarray, starts: np.ndarray, bounds: np.ndarray, docs: np.ndarray, length: int, trailing: int = 0
+) -> np.ndarray:
+    """A row per start: `length` and `trailing` terms with some slack on both sides, blank outside the document."""
+    slack = 2 * _STRIDE_WORDS + length // 4
+    places = starts[:, None] + np.arange(-slack, length + trailing + slack)
+    in_document = (places >= bounds[docs, None]) & (places < bounds[docs + 1, None])
+    return terms.take(places, mode="clip") * in_document
+
+
 def common_subsequence_lengths(sequence: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The length of the longest common subsequence of `sequence` with each row, by one table row at a time."""
     lengths = np.zeros((len(rows), rows.shape[1] + 1), np.int32)
