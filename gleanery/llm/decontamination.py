@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, also where they are reworded, by latent semantic retrieval.
 
 1. Items and corpus are put into one latent space (see `latent`).
-2. A window as wide as each item slides over every document, and a high cosine makes it a candidate.
+2. A window as wide as each item slides over every document, and a high cosine makes it a candidate. A verbatim copy
+   is always one: it is looked up by a checksum of its words, whatever surrounds it.
 3. The item's longest common subsequence of words with the text around a candidate decides. A looser match is enough
    if the item's answer is there as well, and so is a match with a single passage of a long item.
 
@@ -28,6 +29,7 @@ from gleanery.operators.staging import checkpoint, checkpoint_with
 _STRIDE_WORDS = 8
 _MAX_WINDOW_STRIDES = 8
 _SEARCH_WORDS = 2**15
+_OPENING_BUCKETS = 2**20
 _VERIFY_BYTES = 2**24
 _VERIFY_CELLS = 2**20
 _MATCH_SCHEMA = "doc_id bigint, item_id bigint, cosine double, overlap double, has_answer boolean"
@@ -140,6 +142,11 @@ class _Searcher:
         self._offset_in_item = np.array([span.start for own in spans for span in own])
         self._strides = -(-self._lengths // _STRIDE_WORDS)
         self._probes = space.probes(self._passages)
+        self._shortest = self._lengths.min()
+        self._is_opening = np.zeros(_OPENING_BUCKETS, bool)
+        self._is_opening[[_checksum(part[: self._shortest]) % _OPENING_BUCKETS for part in self._passages]] = True
+        self._checksums = np.array([_checksum(part) for part in self._passages])
+        self._by_checksum = np.argsort(self._checksums)
 
     def matches(self, batches: Batches) -> Batches:
         for piece in arrays.in_pieces(batches, "terms", _VERIFY_BYTES):
@@ -165,22 +172,51 @@ class _Searcher:
     def _candidates(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Document, place in `terms`, probe and cosine of the windows that are close to a probe of their width."""
         for first, stop in arrays.runs_of_size(np.diff(bounds) + _MAX_WINDOW_STRIDES * _STRIDE_WORDS, _SEARCH_WORDS):
-            own = terms[bounds[first] : bounds[stop]], bounds[first : stop + 1]
-            rows, row_bounds = latent.in_rows(*own, _STRIDE_WORDS, _MAX_WINDOW_STRIDES)
-            docs = np.repeat(np.arange(first, stop), np.diff(row_bounds))
-            places = bounds[docs] + _STRIDE_WORDS * arrays.ranges(0, np.diff(row_bounds))
-            vectors, squared_lengths = self._space.embed(rows)
-            windows, window_squares = np.zeros_like(vectors), np.zeros_like(squared_lengths)
-            for width in range(1, self._strides.max() + 1):
-                count = len(rows) - width + 1
-                windows[:count] += vectors[width - 1 :]
-                window_squares[:count] += squared_lengths[width - 1 :]
-                in_one_text = (docs[:count] == docs[width - 1 :]) & (window_squares[:count] > 0)
-                lengths = np.where(in_one_text, np.sqrt(window_squares[:count]), np.inf)
-                probes = np.flatnonzero(self._strides == width)
-                products = self._probes[probes] @ windows[:count].T
-                probe, window = np.divmod(np.flatnonzero(products >= self._search.min_cosine * lengths), count)
-                yield docs[window], places[window], probes[probe], products[probe, window] / lengths[window]
+            some = np.arange(first, stop)
+            yield from self._copies(terms, bounds, some)
+            yield from self._close_windows(terms, bounds, some, 0, self._strides.max())
+            # Windows of a single stride would not overlap, so those start at every word.
+            if self._shortest <= _STRIDE_WORDS:
+                for shift in range(1, _STRIDE_WORDS):
+                    yield from self._close_windows(terms, bounds, some, shift, 1)
+
+    def _copies(self, terms: np.ndarray, bounds: np.ndarray, some: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The candidates in `some` consecutive documents that have exactly a passage's words, and so a cosine of 1."""
+        first = bounds[some[0]]
+        sums = arrays.bounds_of(terms[first : bounds[some[-1] + 1]])
+        openings = sums[self._shortest :] - sums[: -self._shortest]
+        starts = np.flatnonzero(self._is_opening[openings & (_OPENING_BUCKETS - 1)])
+        docs = np.searchsorted(bounds, first + starts, "right") - 1
+        room = bounds[docs + 1] - first - starts
+        for length in np.unique(self._lengths):
+            probes = self._by_checksum[self._lengths[self._by_checksum] == length]
+            fitting = np.flatnonzero(room >= length)
+            checksums = sums[starts[fitting] + length] - sums[starts[fitting]]
+            low, high = (self._checksums[probes].searchsorted(checksums, side) for side in ("left", "right"))
+            if len(found := fitting.repeat(high - low)):
+                yield docs[found], first + starts[found], probes[arrays.ranges(low, high - low)], np.ones(len(found))
+
+    def _close_windows(
+        self, terms: np.ndarray, bounds: np.ndarray, some: np.ndarray, shift: int, max_strides: int
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The candidates among the windows that start `shift` words into each stride of `some` documents."""
+        counts = np.maximum(bounds[some + 1] - bounds[some] - shift, 0)
+        own = terms[arrays.ranges(bounds[some] + shift, counts)], arrays.bounds_of(counts)
+        rows, row_bounds = latent.in_rows(*own, _STRIDE_WORDS, _MAX_WINDOW_STRIDES)
+        docs = np.repeat(some, np.diff(row_bounds))
+        places = bounds[docs] + shift + _STRIDE_WORDS * arrays.ranges(0, np.diff(row_bounds))
+        vectors, squared_lengths = self._space.embed(rows)
+        windows, window_squares = np.zeros_like(vectors), np.zeros_like(squared_lengths)
+        for width in range(1, max_strides + 1):
+            count = len(rows) - width + 1
+            windows[:count] += vectors[width - 1 :]
+            window_squares[:count] += squared_lengths[width - 1 :]
+            in_one_text = (docs[:count] == docs[width - 1 :]) & (window_squares[:count] > 0)
+            lengths = np.where(in_one_text, np.sqrt(window_squares[:count]), np.inf)
+            probes = np.flatnonzero(self._strides == width)
+            products = self._probes[probes] @ windows[:count].T
+            probe, window = np.divmod(np.flatnonzero(products >= self._search.min_cosine * lengths), count)
+            yield docs[window], places[window], probes[probe], products[probe, window] / lengths[window]
 
     def _verify(
         self,
@@ -207,6 +243,11 @@ class _Searcher:
         return close[is_leak], overlaps[close[is_leak]], answered[is_leak]
 
 
+def _checksum(terms: np.ndarray) -> int:
+    """The sum of the terms' hashes, which for any window of a text is the difference of two running sums."""
+    return int(terms.sum(dtype=np.int64))
+
+
 def _regions(
     terms: np.ndarray, starts: np.ndarray, bounds: np.ndarray, docs: np.ndarray, length: int, trailing: int = 0
 ) -> np.ndarray:
