@@ -1,10 +1,12 @@
 """Folders of UTF-8 text files as tables of `source_file` (the name), `uri` and `content`."""
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery import settings
@@ -23,18 +25,18 @@ _NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"
 
 
 class Listing:
-    """The files directly inside a folder whose names end in `suffix` (case matters), and a few figures about them.
+    """The hidden, and `with_empty` also the empty, files directly inside a folder whose names end in `suffix`.
 
     `files` has their `source_file`, `uri` and `length`. It is taken over in chunks, and beyond one chunk it is a
     table on shared storage, so its size is not bounded by any process's memory.
     """
 
-    def __init__(self, spark: SparkSession, path: str, suffix: str, prefixes: tuple[str, ...] = ("",)):
+    def __init__(self, spark: SparkSession, path: str, suffix: str, with_empty: bool = False):
         self.folder = Folder(spark, path)
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no folder {path}")
-        self.count, self.largest, self.has_hidden = 0, 0, False
-        chunks = self._chunks(suffix, prefixes, settings.LISTING_CHUNK_FILES.get(spark))
+        self.count, self.has_hidden = 0, False
+        chunks = self._chunks(suffix, with_empty, settings.LISTING_CHUNK_FILES.get(spark))
         self.files = spark.createDataFrame(next(chunks, _LISTING_SCHEMA.empty_table()))
         table = None
         for chunk in chunks:
@@ -43,28 +45,44 @@ class Listing:
         if table:
             self.files = self.files.union(spark.read.parquet(table))
 
-    def _chunks(self, suffix: str, prefixes: tuple[str, ...], chunk_size: int) -> Iterator[pa.Table]:
-        base = self.folder.uri
-        for entries in self.folder.listing(chunk_size):
-            if chosen := [entry for entry in entries if entry[0].endswith(suffix) and entry[0].startswith(prefixes)]:
+    def _chunks(self, suffix: str, with_empty: bool, chunk_size: int) -> Iterator[pa.Table]:
+        base, hiding = self.folder.uri, "".join(_HIDING_PREFIXES)
+        hidden = self.folder.listing(chunk_size, f"[{hiding}]*")
+        empty = self.folder.listing(chunk_size, f"[!{hiding}]*", only_empty=True) if with_empty else []
+        for entries in chain(hidden, empty):
+            if chosen := [entry for entry in entries if entry[0].endswith(suffix)]:
                 names, lengths = zip(*chosen)
                 self.count += len(names)
-                self.largest = max(self.largest, *lengths)
                 self.has_hidden |= any(name.startswith(_HIDING_PREFIXES) for name in names)
                 uris = [f"{base}/{quote(name, _PLAIN_IN_URI)}" for name in names]
                 yield pa.table([names, uris, lengths], _LISTING_SCHEMA)
 
 
-class TextFolder(Listing):
-    """A `Listing` whose files can be read.
+class TextFolder:
+    """The files directly inside a folder whose names end in `suffix` (case matters).
 
-    Spark's readers pass over empty files and names that start with '_' or '.'. A job that accounts
-    for every file cannot, so the tables here include them.
+    `files` has their `source_file`, `uri` and `length`, from Spark's own scan. Spark's readers pass over empty files
+    and names that start with '_' or '.'. A job that accounts for every file cannot, so a `Listing` adds those.
     """
 
     def __init__(self, spark: SparkSession, path: str, suffix: str):
-        super().__init__(spark, path, suffix)
         self.spark, self._path, self._options = spark, escape_glob(path), _selecting(suffix)
+        self._skipped = Listing(spark, path, suffix, with_empty=True)
+        self._scan = self._visible(spark.read.load(self._path, "binaryFile", **self._options))
+        self.files = self._scan.select(*_LISTING_SCHEMA.names).union(self._skipped.files)
+
+    @property
+    def count(self) -> int:
+        return self._figures["files"]
+
+    @property
+    def largest(self) -> int:
+        """The length of the longest file; 0 if there is none."""
+        return self._figures["largest"] or 0
+
+    @cached_property
+    def _figures(self) -> Row:
+        return self.files.agg(F.count("*").alias("files"), F.max("length").alias("largest")).first()
 
     def names(self) -> DataFrame:
         """`source_file` and `uri` of every file."""
@@ -73,25 +91,29 @@ class TextFolder(Listing):
     def texts(self, max_bytes: int | None = None) -> DataFrame:
         """Every file, or those of up to `max_bytes`, with its whole content."""
         fits = F.lit(True) if max_bytes is None else F.col("length") <= max_bytes
-        scan = _directly_inside(self.spark.read.load(self._path, "binaryFile", **self._options), self.folder)
-        empty = self.files.where((F.col("length") == 0) & ~_is_hidden()).select("source_file", "uri", F.lit(""))
-        texts = _decoded(scan.where(fits)).union(empty)
-        if self.has_hidden:
-            texts = texts.union(whole_texts(self.files.where(_is_hidden() & fits)))
+        empty = self._skipped.files.where(~_is_hidden()).select("source_file", "uri", F.lit(""))
+        texts = _decoded(self._scan.where(fits)).union(empty)
+        if self._skipped.has_hidden:
+            texts = texts.union(whole_texts(self._skipped.files.where(_is_hidden() & fits)))
         return spread(texts, "source_file")
 
     def lines_above(self, max_bytes: int) -> DataFrame:
         """The lines of the files that are longer than `max_bytes`, in the shape of `read_lines`."""
         scan = self.spark.read.load(self._path, "text", lineSep="\n", **self._options)
-        lines = _numbered(_directly_inside(scan.where(F.col("_metadata.file_size") > max_bytes), self.folder))
-        if self.has_hidden:
-            return lines.union(named_files.read_lines(self.files.where(_is_hidden() & (F.col("length") > max_bytes))))
+        lines = _numbered(self._visible(scan.where(F.col("_metadata.file_size") > max_bytes)))
+        if self._skipped.has_hidden:
+            large = self._skipped.files.where(_is_hidden() & (F.col("length") > max_bytes))
+            return lines.union(named_files.read_lines(large))
         return lines
 
+    def _visible(self, scan: DataFrame) -> DataFrame:
+        # Spark does read a name like '_a=b', which the listing has as well.
+        return _directly_inside(scan.where(~_is_hidden("_metadata.file_name")), self._skipped.folder)
+
 
 def hidden_files(spark: SparkSession, path: str, suffix: str) -> Listing:
     """The files that Spark does not see because their names start with '_' or '.'."""
-    return Listing(spark, path, suffix, _HIDING_PREFIXES)
+    return Listing(spark, path, suffix)
 
 
 def whole_texts(files: DataFrame) -> DataFrame:
@@ -137,8 +159,8 @@ def _selecting(suffix: str) -> dict:
     return {"pathGlobFilter": f"*{escape_glob(suffix)}", "recursiveFileLookup": True, **_NO_LOCAL_CHECKSUMS}
 
 
-def _is_hidden() -> Column:
-    return F.substring("source_file", 1, 1).isin(*_HIDING_PREFIXES)
+def _is_hidden(name: str = "source_file") -> Column:
+    return F.substring(name, 1, 1).isin(*_HIDING_PREFIXES)
 
 
 def _directly_inside(scan: DataFrame, folder: Folder) -> DataFrame:

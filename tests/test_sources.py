@@ -12,6 +12,7 @@ from gleanery.sources import storage
 from gleanery.sources.arrivals import Arrivals
 from gleanery.sources.csv_files import data_records, folder_pieces
 from gleanery.sources.folders import TextFolder
+from gleanery.sources.storage import Folder
 from gleanery.sources.store import TableStore
 from tests.brute_force.sales import read_export
 from tests.comparing import assert_same_rows
@@ -33,6 +34,24 @@ def test_a_folder_gives_every_file_with_the_suffix(spark, tmp_path, configure, c
     assert sorted(row.source_file for row in folder.names().collect()) == sorted(wanted)
 
 
+def test_only_hidden_and_empty_files_are_listed_outside_the_scan(spark, tmp_path, monkeypatch):
+    listed, listing = [], Folder.listing
+
+    def recording(*args, **options):
+        for entries in listing(*args, **options):
+            listed.extend(name for name, _ in entries)
+            yield entries
+
+    monkeypatch.setattr(Folder, "listing", recording)
+    skipped = {"empty.txt": "", "_under.txt": "u", "_a=b.txt": "ab", "_metadata.txt": "m", ".txt": ""}
+    files = {f"{length}.txt": "x" * length for length in range(1, 21)} | skipped
+    folder = TextFolder(spark, write_files(tmp_path, files), ".txt")
+    assert sorted(listed) == sorted(skipped)
+    assert (folder.count, folder.largest) == (25, 20)
+    assert_same_rows(folder.files.select("source_file", "length"), [(name, len(files[name])) for name in files])
+    assert_same_rows(folder.texts().select("source_file", "content"), files.items())
+
+
 def test_bytes_that_are_not_utf8_do_not_stop_the_read(spark, tmp_path):
     # Deliberately corrupted, made-up content.
     (tmp_path / "latin.txt").write_bytes(b"caf\xe9")
