@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -59,6 +60,23 @@ def either_size(request, configure):
     configure(AS_IF_HUGE if request.param == "as_if_huge" else {})
 
 
+@pytest.fixture
+def moved_rows(spark, monkeypatch):
+    """The number of rows in each 'Broadcast' and each 'Shuffle' behind the checkpoints that a test makes."""
+    moved, frame = {"Broadcast": [], "Shuffle": []}, type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recording(rows):
+        saved = checkpoint(rows)
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        for kind, count in re.findall(r"(Broadcast|Shuffle)QueryStage .*rowCount=([^)]+)", plan):
+            moved[kind].append(float(count))
+        return saved
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    return moved
+
+
 @pytest.fixture(scope="session")
 def typical_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

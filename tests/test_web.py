@@ -12,8 +12,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gleanery import settings
+from gleanery.operators.staging import checkpoint
 from gleanery.plans.results import for_analysis
-from gleanery.plans.web import answers, catalog, fetching, job, links, listings, queries, robots
+from gleanery.plans.web import answers, catalog, fetching, job, links, listings, queries, robots, walking
 from gleanery.plans.web.answers import Reply
 from gleanery.sources.store import TableStore
 from gleanery.sources.tables import SCHEMAS, read_table
@@ -125,6 +127,21 @@ def test_a_replay_logs_every_attempt_at_a_polite_time(spark, odd, odd_dir):
     assert {fetch.attempt for fetch in log} == {1, 2, 3}
 
 
+def test_one_long_listing_does_not_broadcast_all_sites_again_for_every_page(spark, configure, moved_rows):
+    configure({settings.BROADCAST_BYTES.name: "200000"})
+    sites = [f"https://{number}.example" for number in range(300)]
+    pages = {f"{site}/0": "" for site in sites}
+    pages |= {f"{sites[0]}/{number}": f'<a rel="next" href="{(number + 1) % 3}">' for number in range(3)}
+    recorded = [(url, 1, 200, None, None, html.encode()) for url, html in pages.items()]
+    web = answers.RecordedWeb(spark.createDataFrame(recorded, SCHEMAS["site_answers"]))
+    files = spark.createDataFrame([(site, 404, None) for site in sites], SCHEMAS["robots_files"])
+    walker = walking.Walker(web, checkpoint(robots.site_policies(files)), follow_next=True)
+    steps = walker.walk(walking.page_visits(frontier_of(spark, [f"{site}/0" for site in sites])))
+    assert_same_rows(steps.select("url", "outcome"), [(url, "fetched") for url in pages])
+    # Only the first step visits all sites, and may need all rules and all answers.
+    assert sum(rows >= len(sites) for rows in moved_rows["Broadcast"]) <= 2
+
+
 def test_a_live_crawl_obeys_robots_rules_keeps_its_pace_and_resumes(spark, tmp_path):
     def transport(url, user_agent):
         assert user_agent == "Tester/1" and "cart" not in url
