@@ -180,3 +180,17 @@ def test_the_http_transport_identifies_itself_and_hands_redirects_back(monkeypat
     assert answers.http_get("https://a.example/old", "Tester/1") == (301, None, "/new", None)
     with pytest.raises(OSError, match="not on the web"):
         answers.http_get("file:///saved/a.html", "Tester/1")
+
+
+def test_a_few_requests_do_not_shuffle_the_whole_recording(spark, configure, moved_rows):
+    configure({settings.BROADCAST_BYTES.name: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    recorded = [(f"https://a.example/{no}", attempt, 200 + no) for no in range(3000) for attempt in (1, 3)]
+    recording = spark.createDataFrame([(*answer, None, None, b"") for answer in recorded], SCHEMAS["site_answers"])
+    expected = [("https://a.example/0", 2, 1, 200), ("https://a.example/4", 3, 3, 204)]
+    expected += [("https://a.example/silent", 1, None, None), (None, 1, None, None)]
+    requests = spark.createDataFrame([row[:2] for row in expected], "url string, attempt bigint")
+    answered = answers.RecordedWeb(recording).request(requests)
+    moved_rows["Shuffle"].clear()
+    found = checkpoint(answered.select("url", "attempt", "answer.recorded_attempt", "answer.status"))
+    assert_same_rows(found, expected)
+    assert 0 < sum(moved_rows["Shuffle"]) < 300
