@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,13 +10,14 @@ from pyspark.sql import functions as F
 
 from gleanery import settings
 from gleanery.functions.urls import percent_decode
-from gleanery.operators.staging import spread
+from gleanery.operators.staging import scanned_bytes, spread, task_count
 from gleanery.sources import named_files
 from gleanery.sources.storage import Folder, escape_glob, scratch_folder
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_SCHEMA = pa.schema({"source_file": pa.string(), "uri": pa.string(), "length": pa.int64()})
 _HIDING_PREFIXES = ("_", ".")
+_FILES_PER_TASK, _BYTES_PER_TASK = 10_000, 16 * 2**20
 # The characters besides letters and digits that stand for themselves in the path of a URI (RFC 3986).
 _PLAIN_IN_URI = "!$&'()*+,;=:@"
 # Hadoop's default local file system looks for a checksum beside each file, and fails at that if the name has a colon.
@@ -47,9 +47,7 @@ class Listing:
 
     def _chunks(self, suffix: str, with_empty: bool, chunk_size: int) -> Iterator[pa.Table]:
         base, hiding = self.folder.uri, "".join(_HIDING_PREFIXES)
-        hidden = self.folder.listing(chunk_size, f"[{hiding}]*")
-        empty = self.folder.listing(chunk_size, f"[!{hiding}]*", only_empty=True) if with_empty else []
-        for entries in chain(hidden, empty):
+        for entries in self.folder.listing(chunk_size, f"[!{hiding}]*", with_empty):
             if chosen := [entry for entry in entries if entry[0].endswith(suffix)]:
                 names, lengths = zip(*chosen)
                 self.count += len(names)
@@ -68,7 +66,8 @@ class TextFolder:
     def __init__(self, spark: SparkSession, path: str, suffix: str):
         self.spark, self._path, self._options = spark, escape_glob(path), _selecting(suffix)
         self._skipped = Listing(spark, path, suffix, with_empty=True)
-        self._scan = self._visible(spark.read.load(self._path, "binaryFile", **self._options))
+        scan = spark.read.load(self._path, "binaryFile", **self._options)
+        self._scan = self._visible(scan).coalesce(_tasks_for(scan))
         self.files = self._scan.select(*_LISTING_SCHEMA.names).union(self._skipped.files)
 
     @property
@@ -145,6 +144,12 @@ def read_lines(spark: SparkSession, path: str, uris: Sequence[str]) -> DataFrame
     return _numbered(_directly_inside(scan.where(F.col("_metadata.file_name").isin(names)), Folder(spark, path)))
 
 
+def _tasks_for(scan: DataFrame) -> int:
+    """Spark charges 4 MB for opening a file, so by itself it starts a task, and writes a part, for every 32 of them."""
+    by_files, by_bytes = len(scan._jdf.inputFiles()) // _FILES_PER_TASK, scanned_bytes(scan) // _BYTES_PER_TASK
+    return max(task_count(scan.sparkSession), by_files, by_bytes)
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     return lines.select(
         "source_file",

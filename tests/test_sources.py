@@ -52,6 +52,15 @@ def test_only_hidden_and_empty_files_are_listed_outside_the_scan(spark, tmp_path
     assert_same_rows(folder.texts().select("source_file", "content"), files.items())
 
 
+def test_many_small_files_are_listed_once_and_share_a_few_tasks(spark, tmp_path, monkeypatch):
+    passes, listing = [], Folder.listing
+    monkeypatch.setattr(Folder, "listing", lambda *args, **options: passes.append(1) or listing(*args, **options))
+    files = {f"{number}.txt": str(number) for number in range(640)}
+    texts = TextFolder(spark, write_files(tmp_path, files), ".txt").texts()
+    assert_same_rows(texts.select("source_file", "content"), files.items())
+    assert (len(passes), texts.rdd.getNumPartitions()) == (1, spark.sparkContext.defaultParallelism)
+
+
 def test_bytes_that_are_not_utf8_do_not_stop_the_read(spark, tmp_path):
     # Deliberately corrupted, made-up content.
     (tmp_path / "latin.txt").write_bytes(b"caf\xe9")
