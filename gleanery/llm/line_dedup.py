@@ -7,10 +7,12 @@
 4. Confirmed links are merged by distributed union-find, and each component keeps its first occurrence.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from random import Random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.expressions import let
@@ -18,13 +20,15 @@ from gleanery.llm import buckets
 from gleanery.llm.text import has_word, lines_of
 from gleanery.operators.graphs import connected_components
 from gleanery.operators.joins import lookup_join, sparse_join
-from gleanery.operators.staging import checkpoint, pin
+from gleanery.operators.staging import checkpoint, checkpoint_with, pin
 
 _BITMAP_WORDS = 16
 # In UTF-32 every character has four bytes, so a shingle is cut without scanning the line from its start.
 _CHAR_BYTES = 4
 # Updating all running minima costs more than hashing, so each row of the aggregate brings several shingles.
-_SHINGLES_PER_ROW = 4
+_SHINGLES_PER_ROW = 16
+# With ten values expected below the ceiling, one minimum in 22,000 lies above it, unless the line repeats itself.
+_BELOW_CEILING = 10
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,7 @@ def repeated_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFr
         .select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
         .withColumn("node", F.xxhash64("line"))
     )
-    signed = checkpoint(_signatures(lines.where(has_word(F.col("line"))), method))
+    signed = _signatures(lines.where(has_word(F.col("line"))), method)
     members = buckets.shared_buckets(signed)
     copied = signed.where("copies > 1").selectExpr("node", "false as compared")
     involved = copied.union(members.selectExpr("node", "true")).groupBy("node").agg(F.max("compared").alias("compared"))
@@ -95,27 +99,57 @@ def repeated_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFr
 
 
 def _signatures(lines: DataFrame, method: FuzzyLines) -> DataFrame:
-    """`node`, `copies` and `buckets` of each distinct line.
+    """`node`, `copies` and `buckets` of each distinct line, stored.
+
+    The minima of a long line are small. Looking for them below a ceiling is much faster, because nearly every
+    comparison then has the same outcome. The few lines with a minimum above it are signed again without one.
+    """
+    signed, seen = checkpoint_with(_min_hashes(lines, method, _BELOW_CEILING), missed=F.count_if(~F.col("exact")))
+    if seen["missed"]:
+        missed = sparse_join(lines, signed.where("not exact").select("node"), ["node"], ["doc_id", "line_no"], "semi")
+        signed = signed.where("exact").union(checkpoint(_min_hashes(missed, method)))
+    return signed.drop("exact")
+
+
+def _min_hashes(lines: DataFrame, method: FuzzyLines, below_ceiling: int | None = None) -> DataFrame:
+    """`node`, `copies` and `buckets` of each distinct line, and whether the buckets are `exact`.
 
     A shingle is hashed once, to 32 bits. Each permutation multiplies that hash by a random odd factor of its own,
     modulo 2 ** 32, so the bands fail independently of each other even for a line of very few shingles.
+    The ceiling is set so that `below_ceiling` values of a permutation are expected under it.
     """
-    wide, start, last = F.col("wide"), F.col("start"), F.col("last")
+    wide, start, last, ceiling = F.col("wide"), F.col("start"), F.col("last"), F.col("ceiling")
     # Copies are merged first, so each is signed once, and the minima are then taken without a further shuffle.
     distinct = lines.groupBy("node").agg(F.count("*").alias("copies"), F.min("line").alias("line"))
     widened = distinct.select("node", "copies", F.encode("line", "UTF-32").alias("wide"))
     starts = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
-    spread_out = widened.withColumn("last", _last_start(wide, method)).withColumn("start", F.explode(starts))
+    height = F.ceil(below_ceiling * _CHAR_BYTES * 2**32 / last) if below_ceiling else F.lit(2**32)
+    measured = widened.withColumn("last", _last_start(wide, method)).withColumn("ceiling", height)
     # The last row of a line repeats its last shingle, which changes no minimum.
     places = [F.least(start + _CHAR_BYTES * step, last) for step in range(_SHINGLES_PER_ROW)]
     hashes = {f"hash{step}": F.shiftrightunsigned(_shingle(wide, at, method), 32) for step, at in enumerate(places)}
-    shingles = spread_out.withColumns(hashes)
     # Factors of 31 bits keep the products within a bigint.
     factors = Random(0).sample(range(1, 2**31, 2), method.bands * method.band_rows)
-    permuted = [[(F.col(name) * factor).bitwiseAND(2**32 - 1) for name in hashes] for factor in factors]
-    minima = [F.min(F.least(*values)) for values in permuted]
-    bands = [F.xxhash64(F.lit(band), *minima[band :: method.bands]) for band in range(method.bands)]
-    return shingles.groupBy("node", "copies").agg(F.array(*bands).alias("buckets"))
+    permuted = [", ".join(f"({name} * {factor}L) & {2**32 - 1}" for name in hashes) for factor in factors]
+    minima = [F.expr(f"min(least(ceiling, {values}))") for values in permuted]
+    names = [f"minimum{number}" for number in range(len(minima))]
+    with _unchecked_arithmetic(lines.sparkSession):
+        shingles = measured.withColumn("start", F.explode(starts)).withColumns(hashes)
+        signed = shingles.groupBy("node", "copies", "ceiling").agg(*[low.alias(n) for low, n in zip(minima, names)])
+    bands = [F.xxhash64(F.lit(band), *names[band :: method.bands]) for band in range(method.bands)]
+    exact = F.array_max(F.array(*names)) < ceiling
+    return signed.select("node", "copies", F.array(*bands).alias("buckets"), exact.alias("exact"))
+
+
+@contextmanager
+def _unchecked_arithmetic(spark: SparkSession) -> Iterator[None]:
+    """Steps that are defined inside do not pay for overflow checks, whenever they run. They must not overflow."""
+    checked = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", False)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", checked)
 
 
 def _link(members: DataFrame, lines: DataFrame, method: FuzzyLines) -> DataFrame:
@@ -140,7 +174,7 @@ def _link(members: DataFrame, lines: DataFrame, method: FuzzyLines) -> DataFrame
 
 def _bitmaps(lines: DataFrame, method: FuzzyLines) -> DataFrame:
     """`node`, the `size` of its shingle set, and a bitmap in which each shingle has flipped one bit."""
-    shingles = lines.select("node", F.explode(_shingle_set(F.col("line"), method)).alias("hash"))
+    shingles = lines.select("node", F.explode(F.array_distinct(_shingles(F.col("line"), method))).alias("hash"))
     word, bit = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(hash & 63))")
     words = [F.bit_xor(F.when(word == i, bit).otherwise(0)).alias(f"bits{i}") for i in range(_BITMAP_WORDS)]
     return shingles.groupBy("node").agg(F.count("*").alias("size"), *words)
@@ -148,21 +182,29 @@ def _bitmaps(lines: DataFrame, method: FuzzyLines) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, method: FuzzyLines) -> DataFrame:
     """The pairs of nodes (`a`, `b`) whose lines reach the threshold."""
-    with_one = lookup_join(pairs, lines.toDF("a", "line_a"), ["a"], ["b"], "inner")
-    with_both = lookup_join(with_one, lines.toDF("b", "line_b"), ["b"], ["a"], "inner")
-    sets = with_both.select("a", "b", *[_shingle_set(F.col(f"line_{end}"), method).alias(f"set_{end}") for end in "ab"])
-    sizes = F.size("set_a") + F.size("set_b")
-    shared = sizes - F.size(F.array_union("set_a", "set_b"))
-    counted = pin(sets.select("a", "b", shared.cast("bigint").alias("shared"), sizes.alias("sizes")), "shared", "sizes")
-    return counted.where(f"100 * shared >= {method.min_percent} * (sizes - shared)").select("a", "b")
+    texts = pairs = checkpoint(pairs)
+    for end, other in ("ab", "ba"):
+        # Only the lines that a pair names are copied or shuffled.
+        named = sparse_join(lines.toDF(end, f"line_{end}"), pairs.select(end).distinct(), [end], [], "semi")
+        texts = lookup_join(texts, named, [end], [other], "inner", reread=True)
+    shingles = {f"of_{end}": _shingles(F.col(f"line_{end}"), method) for end in "ab"}
+    lists = pin(texts.withColumns(shingles), *shingles)
+    counted = pin(lists.withColumn("shared", F.size(F.array_intersect("of_a", "of_b")).cast("bigint")), "shared")
+
+    def reaches(union: Column) -> Column:
+        return 100 * F.col("shared") >= method.min_percent * union.cast("bigint")
+
+    # Repeated shingles only make the first figure too large, so most similar pairs need no exact union.
+    at_most, exactly = F.size("of_a") + F.size("of_b") - F.col("shared"), F.size(F.array_union("of_a", "of_b"))
+    return counted.where(reaches(at_most) | reaches(exactly)).select("a", "b")
 
 
-def _shingle_set(line: Column, method: FuzzyLines) -> Column:
+def _shingles(line: Column, method: FuzzyLines) -> Column:
     def hashes(wide: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(wide, method), F.lit(_CHAR_BYTES))
         return F.transform(starts, lambda start: _shingle(wide, start, method))
 
-    return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
+    return let(F.encode(line, "UTF-32"), hashes)
 
 
 def _last_start(wide: Column, method: FuzzyLines) -> Column:
