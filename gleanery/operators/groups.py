orders_clean: compare only sales that may repeat

Symptom: orders_clean wrote and read 377 MB of shuffle for 33 MB of order rows (a million rows).
Evidence: Every valid row was shuffled whole twice, 146 MB to drop copies and 120 MB to be numbered, though the first of these removed only 4% of the rows. Loading the table takes the other 111 MB.
Fix: Count hashes of the sale key, and group by the full key only the rows that a size-capped Bloom filter of the repeated hashes lets through. The checkpoint that numbering made is now taken before this step, so the table is still stored once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 745 -> 805 s, shuffle 3.90 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 268 -> 71 MB; at 6 GB of input CPU 3572 -> 3291 s, shuffle 16.16 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 78 -> 66 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 749 -> 816 s, shuffle 3.84 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 268 -> 71 MB.

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import lookup_join
+from gleanery.operators.joins import lookup_join, split_matches
 from gleanery.operators.staging import task_count
 
 
@@ -22,6 +22,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     return _one_per_key(F.max_by, rows, keys, order, totals)
 
 
+def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may repeat, and the rest, each of which is surely the only row of its key.
+
+    Only hashes of the keys are shuffled. Keys that merely look alike end up in the first part, which therefore still
+    has to be grouped by the keys themselves. `rows` is read once here and once for each part, so checkpoint it.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    candidates, singles = split_matches(hashed, repeated)
+    return candidates.drop("_hash"), singles.drop("_hash")
+
+
 def with_original(
     rows: DataFrame,
     keys: Sequence[str],

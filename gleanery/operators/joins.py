@@ -85,6 +85,13 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), keys, "semi") if few else _likely_matches(rows, wanted, keys)
 
 
+def split_matches(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows whose keys may be `wanted`, and the rest, whose keys surely are not."""
+    wanted, _ = measure(wanted)
+    keys = wanted.columns
+    return _likely_matches(rows, wanted, keys), _likely_matches(rows, wanted, keys, how="anti")
+
+
 def measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The lookup, computed once, and whether its uncompressed rows are few enough to be copied to every executor."""
     if lookup not in _MEASURED_BYTES:
@@ -116,16 +123,19 @@ def asof_join(
     return lookup_join(clamped, calendar, [key, "_day"], spread_by).drop("_day")
 
 
-def _likely_matches(rows: DataFrame, measured: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame:
+def _likely_matches(
+    rows: DataFrame, measured: DataFrame, keys: Sequence[str], count: int | None = None, how: str = "semi"
+) -> DataFrame:
     """All rows whose keys are in the lookup, which is `measured` or has `count` rows, and some others.
 
     The filter is a table of words in which each key has set two bits. It is never larger than a lookup that may be
     broadcast. All rows pass if it would be too full to help, or if the keys' types, and so their hashes, differ.
+    With `how` set to 'anti', the result is the rows that do not pass.
     """
     most_keys = _MEASURED_BYTES[measured] // (8 * len(measured.columns)) if count is None else count
     words = min(most_keys // _FEWEST_KEYS_PER_WORD + 1, settings.BROADCAST_BYTES.get(rows.sparkSession) // 16)
     if most_keys >= words * _MOST_KEYS_PER_WORD or rows.select(*keys).dtypes != measured.select(*keys).dtypes:
-        return rows
+        return rows if how == "semi" else rows.limit(0)
     key_hash = F.xxhash64(*keys)
 
     def bit(shift: int) -> Column:
@@ -134,7 +144,7 @@ def _likely_matches(rows: DataFrame, measured: DataFrame, keys: Sequence[str], c
 
     word, marks = F.pmod(F.shiftright(key_hash, 12), F.lit(words)), bit(0).bitwiseOR(bit(6))
     bloom = measured.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_bits"))
-    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(marks) == marks), "semi")
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(marks) == marks), how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:

@@ -52,9 +52,13 @@ def earliest(*columns: str) -> Fold:
     return Fold(F.min, F.least, lambda order: F.struct(*order, *columns))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps. The partitions of the result follow that order."""
-    sliced, _, count = _slice(rows, order)
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, reread: bool = False) -> DataFrame:
+    """Number all rows from 1 without gaps. The partitions of the result follow that order.
+
+    The rows are read several times and therefore stored first, unless `reread` says that they are merely picked
+    from stored rows, and so come out the same each time at little cost.
+    """
+    sliced, _, count = _slice(rows, order, reread)
     sizes = dict(sliced.groupBy("_slice").count().collect()) if count > 1 else {}
     offsets = constant([0, *accumulate(sizes.get(index, 0) for index in range(count))], "array<bigint>")
     number = offsets[F.col("_slice")] + F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
@@ -89,10 +93,10 @@ def over_earlier_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str
     )
 
 
-def _slice(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Column, int]:
+def _slice(rows: DataFrame, order: Sequence[str], reread: bool = False) -> tuple[DataFrame, Column, int]:
     """The checkpointed rows with their `_slice`, the array of cuts, and the number of slices."""
     spark = rows.sparkSession
-    rows, seen = checkpoint_with(rows, size=F.count("*"))
+    rows, seen = (rows, {"size": rows.count()}) if reread else checkpoint_with(rows, size=F.count("*"))
     wanted = min(task_count(spark), math.ceil(seen["size"] / settings.MIN_SLICE_ROWS.get(spark)))
     key = F.struct(*order)
     picked = []

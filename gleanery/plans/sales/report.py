@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.groups import split_repeats
 from gleanery.operators.ordering import number_rows
 from gleanery.operators.rules import issue
+from gleanery.operators.staging import checkpoint
 from gleanery.plans.sales.cleaning import SOURCE_ORDER, distinct_sales, with_outcome
 from gleanery.plans.sales.config import CleaningConfig
 
@@ -26,8 +28,12 @@ _WHOLE_ROW = "(row)"
 
 def ordered_sales(assessed: DataFrame, config: CleaningConfig, *columns: str) -> DataFrame:
     """The clean table with `columns` and `sort_no`: by order date, then order id as text, then source order."""
-    sales = distinct_sales(assessed, config, *config.sale_columns, *columns)
-    return number_rows(sales, REPORT_ORDER, "sort_no")
+    kept = dict.fromkeys([*config.sale_columns, *SOURCE_ORDER, *columns])
+    valid = checkpoint(assessed.where("valid").select(*dict.fromkeys([*kept, "valid"])))
+    # A sale that occurs once has nothing to be compared with, so it is shuffled only to be numbered.
+    candidates, singles = split_repeats(valid, config.sale_key)
+    sales = checkpoint(distinct_sales(candidates, config, *kept)).unionByName(singles.select(*kept))
+    return number_rows(sales, REPORT_ORDER, "sort_no", reread=True)
 
 
 def issue_entries(assessed: DataFrame, is_duplicate: Column, *columns: str) -> DataFrame:

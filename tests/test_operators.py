@@ -1,6 +1,7 @@
 """The table operators give what a plain window or join gives, and split a hot key over tasks."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators import joins, ordering
 from gleanery.operators.graphs import connected_components, follow_chains
-from gleanery.operators.groups import top_per_key, with_original
+from gleanery.operators.groups import split_repeats, top_per_key, with_original
 from gleanery.operators.joins import lookup_join, measure, sparse_join
 from gleanery.operators.medians import exact_medians
 from gleanery.operators.spelling import close_spellings
@@ -116,6 +117,15 @@ def test_a_loop_of_self_joins_keeps_planning_quickly(spark):
     assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= 2**63
 
 
+@pytest.mark.parametrize("limit", [2**20, 160, 0])
+def test_no_repeated_key_is_taken_for_a_single_one(skewed, configure, limit):
+    configure({BROADCAST_BYTES.name: str(limit)})
+    candidates, singles = map(rows_of, split_repeats(skewed, ["key", "value"]))
+    assert_same_rows(skewed, candidates + singles)
+    copies = Counter(row[1:] for row in candidates + singles)
+    assert {copies[row[1:]] for row in singles} == ({1} if limit else set())
+
+
 def test_repeats_point_to_the_first_row_among_those_compared(skewed, either_size):
     compared = F.col("id") % 5 > 0
     marked = with_original(skewed, ["key"], ["value", "id"], among=compared).where("original is not null")
