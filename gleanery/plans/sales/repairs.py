order_repair_log: shuffle only the cells that changed

Symptom: order_repair_log wrote and read 343 MB of shuffle for 33 MB of order rows (a million rows).
Evidence: Dropping copies took 232 MB, because every row carried all eight raw cells and all clean columns, though about two cells of a sale are logged. Loading the table takes the other 111 MB.
Fix: Compare raw and clean text before the shuffle and carry them only where they differ. The currency and the line total, which the log never shows, stay behind.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 818 -> 656 s, shuffle 3.56 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.71 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 3428 -> 2875 s, shuffle 13.69 -> 8.11 GB, spill 9.63 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 88 -> 83 s, peak JVM execution memory of a task 1040 -> 638 MB; with hot keys, at 1 GB of input CPU 737 -> 661 s, shuffle 3.51 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.68 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -24,14 +24,15 @@ def repair_log(rows: DataFrame, config: CleaningConfig, *identity: str) -> DataF
     Prices are compared in their own currency, since converting them repairs nothing.
     """
     delivered = rows.withColumn("cells", F.struct(*[or_empty(name).alias(name) for name in CELL_COLUMNS]))
-    carried = [*identity, *config.sale_columns, "country_status", "cells"]
-    sales = distinct_sales(assess(delivered, config), config, *carried)
+    changed = _changed_cells(config)
+    assessed = assess(delivered, config).withColumns(changed)
+    sales = distinct_sales(assessed, config, *identity, "country_status", *changed)
 
     def change(name: str) -> Column:
-        cleaned = F.col("unit_price_original" if name == "unit_price" else name).cast("string")
+        cleaned = F.col(name if name in config.sale_key else f"_clean_{name}").cast("string")
         relabelled = F.when(F.col("country_status") == "matched", "alias").otherwise("title case")
         kind = relabelled if name == "country" else F.lit(_REPAIRS.get(name)).cast("string")
-        return F.array(F.col("cells")[name], cleaned, kind)
+        return F.array(F.col(f"_raw_{name}"), cleaned, kind)
 
     changes = row_per_entry({name: change(name).cast("array<string>") for name in CELL_COLUMNS})
     cells = sales.select(*identity, *SOURCE_ORDER, changes.alias("column_name", "change")).selectExpr(
@@ -44,3 +45,18 @@ def repair_log(rows: DataFrame, config: CleaningConfig, *identity: str) -> DataF
     )
     repair = F.when(tidy("raw_text") == F.col("clean_text"), "white space").otherwise(F.col("repair"))
     return cells.where("raw_text != clean_text").withColumn("repair", repair)
+
+
+def _changed_cells(config: CleaningConfig) -> dict[str, Column]:
+    """Each cell's raw text and clean value, both null where they agree, so that only repairs are shuffled.
+
+    The clean values of the sale key are left out, since de-duplication carries them anyway.
+    """
+    columns = {}
+    for name in CELL_COLUMNS:
+        raw, clean = F.col("cells")[name], F.col("unit_price_original" if name == "unit_price" else name)
+        differs = raw != clean.cast("string")
+        columns[f"_raw_{name}"] = F.when(differs, raw)
+        if name not in config.sale_key:
+            columns[f"_clean_{name}"] = F.when(differs, clean)
+    return columns

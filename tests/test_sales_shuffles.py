@@ -12,7 +12,7 @@ from tests.brute_force.sales import Sales
 from tests.comparing import assert_same_rows
 from tests.odd_tables import write_tables
 
-QUERIES = ["orders_clean"]
+QUERIES = ["orders_clean", "order_repair_log"]
 CLEAN_CELLS = ("A-1", "Oak Corp.", "oak@example.com", "2024-01-05", "Mouse", "2", "8.50", "Japan")
 
 
@@ -26,6 +26,19 @@ def tables_with(folder, rows):
     return write_tables(folder, {"order_rows": rows, **lookups})
 
 
+@pytest.fixture
+def compared_rows(monkeypatch):
+    """The rows that are grouped to find the first copy of each sale."""
+    compared = []
+
+    def recording(rows, *args):
+        compared.extend(rows.collect())
+        return first_per_key(rows, *args)
+
+    monkeypatch.setattr(cleaning, "first_per_key", recording)
+    return compared
+
+
 @pytest.fixture(scope="module")
 def few_repeats_dir(spark, tmp_path_factory):
     """500 sales, ten of which come twice."""
@@ -65,13 +78,15 @@ def test_tables_without_repeats(spark, tmp_path, rows, name):
     assert_same_rows(getattr(queries, name)(spark, folder), getattr(Sales(folder), name)())
 
 
-def test_sales_that_occur_once_are_not_shuffled_to_be_compared(spark, few_repeats_dir, monkeypatch):
-    compared = []
+def test_sales_that_occur_once_are_not_shuffled_to_be_compared(spark, few_repeats_dir, compared_rows):
+    assert queries.orders_clean(spark, few_repeats_dir).count() == 500
+    assert 20 <= len(compared_rows) < 60
 
-    def recording(rows, *args):
-        compared.append(rows.count())
-        return first_per_key(rows, *args)
 
-    monkeypatch.setattr(cleaning, "first_per_key", recording)
-    assert queries.orders_clean(spark, few_repeats_dir).count() == 500
-    assert 20 <= sum(compared) < 60
+def test_the_repair_log_does_not_shuffle_cells_that_were_clean(spark, tmp_path, compared_rows):
+    folder = tables_with(tmp_path, [order_row(1, 1, quantity="2.0")])
+    expected = [(1, "quantity", "us-1.csv", 1, "2.0", "2", "number format")]
+    assert_same_rows(queries.order_repair_log(spark, folder), expected)
+    shuffled = repr(compared_rows)
+    assert [shuffled.count(repr(text)) for text in ("2.0", "Oak Corp.", "Mouse")] == [1, 1, 1]
+    assert not any(text in shuffled for text in ("A-1", "oak@example.com", "Japan", "USD"))
