order_issue_log: group and join only keys that may repeat

Symptom: order_issue_log wrote and read 194 MB of shuffle for 33 MB of order rows (a million rows).
Evidence: Finding copies sorted and shuffled the full sale key of every valid row, 75 MB, and once the repeated sales are too many to broadcast, all rows are shuffled again to join them. Loading the table takes 111 MB.
Fix: with_original counts hashes of the key first. Only the rows that a size-capped Bloom filter of the repeated hashes lets through are grouped by the full key and joined; the others skip both steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 825 -> 704 s, shuffle 3.19 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 3182 -> 2564 s, shuffle 11.46 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 73 -> 67 s, peak JVM execution memory of a task 369 -> 503 MB; with hot keys, at 1 GB of input CPU 775 -> 831 s, shuffle 3.12 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -45,14 +45,16 @@ def with_original(
 
     Adds `original`, a struct of the first row's `order` and `carry` columns plus `copies`, the
     number of rows with the key. It is null for first rows and for rows that are not `among` those
-    compared. Only keys that do repeat are joined back. `rows` is read twice.
+    compared. Only rows whose key may repeat are grouped and joined. `rows` is read several times.
     """
     compared = F.lit(True) if among is None else among
     first = F.min_by(F.struct(*order, *carry), F.struct(*order)).withField("copies", F.count("*"))
-    repeated = rows.where(compared).groupBy(*keys).agg(first.alias("original")).where("original.copies > 1")
+    candidates, singles = split_repeats(rows, keys)
+    repeated = candidates.where(compared).groupBy(*keys).agg(first.alias("original")).where("original.copies > 1")
     is_later = F.struct(*order) > F.struct(*[F.col("original")[name].alias(name) for name in order])
-    joined = lookup_join(rows, repeated, keys, spread_by=order)
-    return joined.withColumn("original", F.when(compared & F.col("original").isNotNull() & is_later, F.col("original")))
+    original = F.when(compared & F.col("original").isNotNull() & is_later, F.col("original"))
+    joined = lookup_join(candidates, repeated, keys, spread_by=order, reread=True)
+    return joined.withColumn("original", original).unionByName(singles, allowMissingColumns=True)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:

@@ -99,7 +99,7 @@ def distinct_sales(assessed: DataFrame, config: CleaningConfig, *columns: str) -
 
 
 def with_outcome(assessed: DataFrame, config: CleaningConfig, *carry: str) -> DataFrame:
-    """Add `outcome`: 'clean', 'rejected' or 'duplicate'. The input is read twice, so checkpoint it.
+    """Add `outcome`: 'clean', 'rejected' or 'duplicate'. The input is read several times, so checkpoint it.
 
     A duplicate's `original` holds the source order and the `carry` columns of the row kept in its place.
     """
